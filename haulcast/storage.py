@@ -1,0 +1,47 @@
+"""Where jobs keep intermediate results, so that they outlive the loss of any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; a temporary folder on one machine of a cluster would
+    be invisible to the others.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="haulcast-"))
+    return context.getCheckpointDir()
+
+
+def new_output_folder(spark: SparkSession, job: str) -> str:
+    """An unused shared folder, for a job whose caller named no output folder."""
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, for plans that use it several times."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A lookup table whose size follows from the schema, the calendar or the settings, never from the rows.
+
+    Passing it through Arrow puts it into the query plan with its true size. Given as a plain list it would
+    become a Python RDD of unknown size, and every query on it would start Python workers.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
