@@ -11,11 +11,18 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A plain cast would also accept `nan`, `1d` and hexadecimal numbers.
+_SPACE = r"\p{IsWhite_Space}"
+
+# A bare cast would also accept `nan`, `1d` and hexadecimal numbers. Nearly all cells are plain numbers,
+# which need neither trimming nor a test for overflow.
+_PLAIN_NUMBER = r"\A-?\d{1,20}+(?:\.\d*+)?\z"
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _NUMBER = rf"\A[+-]?{_DIGITS}\z"
 _NUMBER_OR_INFINITY = rf"\A[+-]?(?:{_DIGITS}|(?i:inf|infinity))\z"
-_MONTH = r"\A(?:19|20|21)\d\d[-/]?(?:0[1-9]|1[0-2])\z"
+_MONTH = rf"\A{_SPACE}*+((?:19|20|21)\d\d[-/]?(?:0[1-9]|1[0-2])){_SPACE}*+\z"
+
+# Up to three segments come before the group and the asset; whatever follows those is a component.
+_PATH = r"\A(?:[^-]*+-){0,3}([^-]*+)-([^-]*+)"
 
 # The columns that can hold a whole month, by preference.
 MONTH_COLUMNS = ("mes", "ano_mes", "calmonth", "amsmon")
@@ -28,22 +35,22 @@ def trimmed(cell: Column | str) -> Column:
 
 def non_blank(cell: Column | str) -> Column:
     """The trimmed cell, or null if nothing is left."""
-    text = trimmed(cell)
-    return F.when(text != "", text)
+    return F.nullif(trimmed(cell), F.lit(""))
 
 
-def parse_number(cell: Column | str) -> Column:
+def parse_number(cell: str) -> Column:
     """The finite number in a cell, or null. Decimal commas do not parse."""
-    text = trimmed(cell)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    raw, text = F.col(cell), trimmed(cell)
+    is_number = text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < float("inf"))
+    return F.when(raw.rlike(_PLAIN_NUMBER), raw).when(is_number, text).try_cast("double")
 
 
-def parse_reading(cell: Column | str) -> Column:
+def parse_reading(cell: str) -> Column:
     """A hand-typed reading: commas count as decimal points, and infinities stay so they can be reported."""
-    text = F.replace(trimmed(cell), F.lit(","), F.lit("."))
+    raw, text = F.col(cell), F.translate(trimmed(cell), ",", ".")
+    reading = F.when(raw.rlike(_PLAIN_NUMBER), raw).when(text.rlike(_NUMBER_OR_INFINITY), text)
     # Adding zero turns -0.0 into 0.0.
-    return F.when(text.rlike(_NUMBER_OR_INFINITY), text.try_cast("double") + 0.0)
+    return reading.try_cast("double") + 0.0
 
 
 def parse_month(cell: Column | str) -> Column:
@@ -51,18 +58,16 @@ def parse_month(cell: Column | str) -> Column:
 
     Years run from 1900 to 2199, so no list of months in this library is ever longer than 3,600.
     """
-    text = trimmed(cell)
-    year, month = F.substring(text, 1, 4).try_cast("int"), F.substring(text, -2, 2).try_cast("int")
-    return F.when(text.rlike(_MONTH), F.make_date(year, month, F.lit(1)))
+    text = F.regexp_extract(cell, _MONTH, 1)
+    return F.make_date(text.substr(1, 4).try_cast("int"), text.substr(-2, 2).try_cast("int"), F.lit(1))
 
 
 def row_month(columns: Sequence[str]) -> Column:
     """The month of each row of a table with these columns; null throughout if none of them holds it."""
     if "amsyear" in columns and "amsmon" in columns:
-        month = trimmed("amsmon")
-        padded = F.when(F.length(month) == 1, F.lpad(month, 2, "0")).otherwise(month)
-        stands_alone = month.rlike(r"\A\d{6}\z")
-        return parse_month(F.when(stands_alone, month).otherwise(F.concat(trimmed("amsyear"), padded)))
+        month = F.regexp_replace(trimmed("amsmon"), r"\A\d\z", "0$0")
+        year = F.when(month.rlike(r"\A\d{6}\z"), "").otherwise(trimmed("amsyear"))
+        return parse_month(F.concat(year, month))
     for name in MONTH_COLUMNS:
         if name in columns:
             return parse_month(name)
@@ -71,14 +76,12 @@ def row_month(columns: Sequence[str]) -> Column:
 
 def path_group(path: Column | str) -> Column:
     """The group in a location path: the fourth of five or more segments, else the last but one."""
-    group_and_asset = F.substring_index(F.substring_index(path, "-", 5), "-", -2)
-    return F.when(F.contains(path, F.lit("-")), non_blank(F.substring_index(group_and_asset, "-", 1)))
+    return non_blank(F.regexp_extract(path, _PATH, 1))
 
 
 def path_asset(path: Column | str) -> Column:
     """The asset in a location path: the fifth of five or more segments, else the last of at least two."""
-    asset = F.substring_index(F.substring_index(path, "-", 5), "-", -1)
-    return F.when(F.contains(path, F.lit("-")), non_blank(asset))
+    return non_blank(F.regexp_extract(path, _PATH, 2))
 
 
 def single_spaced(text: Column) -> Column:

@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.storage import materialize
-
 STATISTICS = ("sum", "mean", "median", "min", "max", "count", "nunique")
 
 # A key with more distinct values than this is sorted by several tasks.
@@ -42,7 +40,7 @@ def running_weights(values: DataFrame, keys: Sequence[str], max_values: int | No
         )
 
     # The range bounds come from a sample, so the range numbers are stored before anything relies on them.
-    ranges = materialize(values.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()))
+    ranges = values.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).checkpoint()
     parts = Window.partitionBy(*keys).orderBy("part")
     all_parts = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

@@ -7,6 +7,7 @@ per partition. `tables` is always a dictionary of raw operational tables by sour
 
 import logging
 from functools import reduce
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import parse_reading, path_group, row_month, trimmed
-from haulcast.operators.features import unpivot_fields
+from haulcast.operators.features import name_fields, unpivot_fields
 from haulcast.operators.hierarchy import (
     count_votes,
     find_ambiguous,
@@ -31,7 +32,7 @@ from haulcast.operators.indicators import (
     lost_cells,
 )
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, UNIVERSES, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -58,10 +59,12 @@ def _exported_fields(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
 
 def profile_columns(tables: dict[str, DataFrame], cleaned: DataFrame | None = None) -> DataFrame:
     """One row per source and field with its nulls, distinct values and numeric defects, from one scan."""
-    cells = unpivot_fields(tables, _exported_fields(tables))
+    fields = _exported_fields(tables)
+    counts = name_fields(unpivot_fields(tables, fields).groupBy("field_no", "cell").count(), fields)
     if cleaned is not None:
-        fields = [F.col(name).cast("string") for name in ("month", "asset_id", *MEASURES)]
-        cells = cells.unionByName(cleaned.unpivot(F.col("universe").alias("source"), fields, "field", "cell"))
+        texts = [F.col(name).cast("string") for name in ("month", "asset_id", *MEASURES)]
+        cells = cleaned.unpivot(F.col("universe").alias("source"), texts, "field", "cell")
+        counts = counts.unionByName(cells.groupBy("source", "field", "cell").count())
 
     reading, filled = F.col("reading"), trimmed("cell") != ""
     tests = {
@@ -74,9 +77,7 @@ def profile_columns(tables: dict[str, DataFrame], cleaned: DataFrame | None = No
     }
     n_rows, n_distinct, n_filled = F.col("n_rows"), F.col("n_distinct"), F.col("n_filled")
     return (
-        cells.groupBy("source", "field", "cell")
-        .count()
-        .withColumn("reading", parse_reading("cell"))
+        counts.withColumn("reading", parse_reading("cell"))
         .groupBy("source", "field")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -114,34 +115,38 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts of the operational columns from sketches, which shuffle no cell at all."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     near_unique = (F.col("n_rows") >= 10) & (100 * F.col("approx_distinct") > 95 * F.col("n_rows"))
+    fields = _exported_fields(tables)
     return (
-        unpivot_fields(tables, _exported_fields(tables))
-        .groupBy("source", "field")
+        unpivot_fields(tables, fields)
+        .groupBy("field_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.count("cell").alias("n_filled"),
             F.approx_count_distinct("cell", rsd=0.01).alias("approx_distinct"),
         )
         .withColumn("likely_near_unique", near_unique)
+        .transform(name_fields, fields)
     )
 
 
 def audit_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operational columns that hold numbers, with their unparsable, infinite and impossible cells."""
+    ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    numeric = materialize(profile_columns(tables).where(F.col("is_numeric")))
+    numeric = profile_columns(tables).where(F.col("is_numeric")).checkpoint()
 
     # Only the columns known to have bad cells are read again for examples.
     spoiled = numeric.where(F.col("n_unparsable") > 0).select("source", "field").collect()
-    text_order = Window.partitionBy("source", "field").orderBy("cell")
+    text_order = Window.partitionBy("field_no").orderBy("cell")
     samples = (
         unpivot_fields(tables, spoiled)
         .where((trimmed("cell") != "") & parse_reading("cell").isNull())
         .distinct()
         .withColumn("position", F.row_number().over(text_order))
         .where(F.col("position") <= 3)
-        .groupBy("source", "field")
+        .groupBy("field_no")
         .agg(F.sort_array(F.collect_list("cell")).alias("samples"))
+        .transform(name_fields, spoiled)
     )
     has_defects = F.greatest("n_unparsable", "n_infinite", "n_negative", "n_over_100") > 0
     return numeric.join(samples, ["source", "field"], "left").select(
@@ -179,7 +184,7 @@ def check_periods(tables: dict[str, DataFrame], cleaned: DataFrame) -> DataFrame
     indicator_months = cleaned.groupBy(F.col("universe").alias("source"), "month").agg(
         F.count("*").alias("n_rows")
     )
-    months = materialize(count_months(tables).drop("n_located").unionByName(indicator_months))
+    months = count_months(tables).drop("n_located").unionByName(indicator_months).checkpoint()
     n_sources = months.select("source").distinct().count()
     common_months = months.dropna().groupBy("month").count().where(F.col("count") == n_sources).count()
 
@@ -229,6 +234,7 @@ def resolve_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every source has valid months, and whether the sources overlap in time at all."""
+    ensure_checkpoint_dir(spark)
     sheet_rows = spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     return check_periods(tables, data_rows(sheet_rows))
@@ -263,9 +269,9 @@ def _findings(checked: DataFrame, *kinds: tuple[str, Column, Column | str, str])
 def _source_findings(
     sheet_rows: DataFrame, cleaned: DataFrame, tables: dict[str, DataFrame]
 ) -> list[DataFrame]:
-    profile = materialize(profile_columns(tables, cleaned))
+    profile = profile_columns(tables, cleaned).checkpoint()
     expected = small_table(cleaned.sparkSession, [(name,) for name in UNIVERSES + SOURCES], "source string")
-    periods = materialize(expected.join(check_periods(tables, cleaned), "source", "left"))
+    periods = expected.join(check_periods(tables, cleaned), "source", "left").checkpoint()
     overlap = periods.agg(F.lit("all").alias("source"), F.zeroifnull(F.max("common_months")).alias("months"))
     overlap_severity = F.when(F.col("months") == 0, "ERROR").otherwise("INFO")
     n_distinct = F.col("n_distinct")
@@ -305,7 +311,7 @@ def _grouping_findings(
     cleaned: DataFrame, tables: dict[str, DataFrame], group_map: DataFrame | None
 ) -> list[DataFrame]:
     if group_map is None:
-        source, votes = "hierarchy", materialize(count_votes(tables))
+        source, votes = "hierarchy", count_votes(tables).checkpoint()
         offences = [
             ("ambiguous", find_ambiguous(cleaned, votes), "assets that the paths place in several groups"),
             ("uncovered", find_uncovered(cleaned, votes), "assets that no path names"),
@@ -333,7 +339,8 @@ def audit_gate_run(
     A table that cannot be loaded, or lacks an essential column, becomes a finding and is audited as empty,
     so that one run reports everything that needs correcting.
     """
-    output_dir = output_dir or new_output_folder(spark, "audit_gate_run")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/audit_gate_run-{uuid4()}"
     tables, failures = {}, []
     for name in ["fleet_indicators", *SOURCES] + (["group_map"] if settings.use_group_map else []):
         path = f"{data_dir}/{name}.parquet"
@@ -356,14 +363,15 @@ def audit_gate_run(
     sheet_rows = tables.pop("fleet_indicators")
     absent = [name for name in SHEET_CELLS if name not in sheet_rows.columns]
     sheet_rows = sheet_rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-    cleaned = materialize(clean_sheet_rows(sheet_rows, MEASURES))
+    cleaned = clean_sheet_rows(sheet_rows, MEASURES).checkpoint()
 
     parts = _source_findings(sheet_rows, cleaned, tables) + _grouping_findings(cleaned, tables, group_map)
     zero_matters = F.col("category").isin("constant", "common_months")
-    findings = materialize(
+    findings = (
         reduce(DataFrame.unionByName, parts, small_table(spark, failures, FINDING_SCHEMA)).where(
             (F.col("value") > 0) | (zero_matters & (F.col("value") == 0))
         )
+        .checkpoint()
     )
     n_errors = findings.where(F.col("severity") == "ERROR").count()
     judged = findings.withColumn("run_status", F.lit("audit_only" if n_errors else "passed"))

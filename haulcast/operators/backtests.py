@@ -6,6 +6,7 @@ from datetime import date
 from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +38,7 @@ from haulcast.operators.training import (
     walk_forward,
 )
 from haulcast.settings import BASELINE, MODELS, SOURCES, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 INNER_FOLDS = 2
 FOLD_KEYS = ["response", "model", "fold"]
@@ -248,7 +249,8 @@ def nested_backtest(
     families: Sequence[str] = ("elastic_net",),
 ) -> DataFrame:
     """Predict every fold and the holdout with a model that was tuned and fitted on earlier months only."""
-    output_dir = output_dir or new_output_folder(spark, "nested_backtest")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/nested_backtest-{uuid4()}"
     data = compact_training(compact_panel(spark, data_dir, settings), settings)
     backtest = run_backtest(data, settings, families)
 
@@ -260,7 +262,7 @@ def nested_backtest(
 def regression_metrics(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The accuracy of the elastic net in every fold and on the holdout, and of the baseline on the holdout."""
     data = compact_training(compact_panel(spark, data_dir, settings), settings)
-    predictions = materialize(run_backtest(data, settings).predictions)
+    predictions = run_backtest(data, settings).predictions.checkpoint()
     return score_predictions(predictions, data.n_predictors)
 
 
@@ -273,7 +275,8 @@ def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Tune all three model families on `settings.grid` and compare them on the holdout. Writes the tuning."""
-    output_dir = output_dir or new_output_folder(spark, "model_leaderboard")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/model_leaderboard-{uuid4()}"
     data = compact_training(compact_panel(spark, data_dir, settings), settings)
     backtest = run_backtest(data, settings, MODELS, nested=False)
 
@@ -314,11 +317,12 @@ def lag_window_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), max_lags: Sequence[int] = (3, 6, 12)
 ) -> DataFrame:
     """What a longer memory costs in usable history, and what it gains in holdout error."""
+    ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    indicators = materialize(group_indicators(cleaned, elect_groups(count_votes(tables))))
+    indicators = group_indicators(cleaned, elect_groups(count_votes(tables))).checkpoint()
     drivers = build_driver_features(locate_by_path(tables))
-    drivers = drivers._replace(vectors=materialize(drivers.vectors))
+    drivers = drivers._replace(vectors=drivers.vectors.checkpoint())
 
     @inheritable_thread_target(spark)
     def evaluate(max_lag: int) -> DataFrame:

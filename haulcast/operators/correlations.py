@@ -8,6 +8,7 @@ at six decimals, so that rounding noise does not count as variation.
 
 import math
 from collections.abc import Sequence
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from haulcast.operators.hierarchy import locate_by_path
 from haulcast.operators.predictors import Panel, narrow_panel, predictor_catalog, screen_predictors, wide_panel
 from haulcast.operators.training import describe_folds, wide_training
 from haulcast.settings import FOCUS_RESPONSES, RESPONSES, SOURCES, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 # From this absolute correlation on, two predictors say nearly the same thing.
 REDUNDANT = 0.9
@@ -115,10 +116,11 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
     examples = constant_array([row.positions[0] for row in patterns], "int")
     present = F.transform(examples, lambda position, number: F.when(F.get("values", position).isNotNull(), number))
 
-    ties = materialize(
+    ties = (
         targets.groupBy("response", *GROUP_MONTH, _millionths("target").alias("value"))
         .agg(F.count("*").alias("weight"))
         .join(vectors.select(*GROUP_MONTH, F.array_compact(present).alias("patterns")), GROUP_MONTH)
+        .checkpoint()
     )
     max_values = ties.count()
     weight, rank = F.col("weight"), F.col("rank")
@@ -128,11 +130,12 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
         .groupBy("response", "pattern", "value")
         .agg(F.sum(weight).alias("weight"))
     )
-    target_ranks = materialize(
+    target_ranks = (
         running_weights(target_counts, ["response", "pattern"], max_values)
         .withColumn("rank", centred_rank())
         .groupBy("response", "value")
         .agg(F.collect_list(F.struct("pattern", "rank")).alias("ranks"))
+        .checkpoint()
     )
     rank_sums = (
         ties.join(target_ranks, ["response", "value"])
@@ -192,14 +195,15 @@ def correlate_responses(panel: Panel) -> DataFrame:
             p_value(F.col("spearman"), F.col("n")).alias("spearman_p"),
         )
     )
-    return materialize(correlations).orderBy("priority", F.abs("pearson").desc(), "response", "predictor")
+    return correlations.checkpoint().orderBy("priority", F.abs("pearson").desc(), "response", "predictor")
 
 
 def feature_correlations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write each response's same-month correlation with every lagged feature, and its significance."""
-    output_dir = output_dir or new_output_folder(spark, "feature_correlations")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/feature_correlations-{uuid4()}"
     correlations = correlate_responses(wide_panel(spark, data_dir, settings))
     correlations.write.mode("overwrite").parquet(f"{output_dir}/correlations")
     return spark.read.parquet(f"{output_dir}/correlations")
@@ -210,11 +214,12 @@ def top_correlations(spark: SparkSession, data_dir: str, settings: Settings = Se
     panel = wide_panel(spark, data_dir, settings)
     targets = _same_month_targets(panel, FOCUS_RESPONSES)
     strength = Window.partitionBy("response").orderBy(F.round(F.abs("pearson"), 6).desc(), "predictor")
-    winners = materialize(
+    winners = (
         pearson_by_target(targets, "response", panel.vectors, len(panel.features))
         .join(F.broadcast(predictor_catalog(spark, panel.features)), "position")
         .withColumn("place", F.row_number().over(strength))
         .where(F.col("place") == 1)
+        .checkpoint()
     )
 
     narrowed = narrow_panel(panel, winners)
@@ -238,7 +243,7 @@ def fold_feature_selection(
     Selecting on all months would let the test months choose the predictors that they are then judged on.
     """
     data, _ = wide_training(wide_panel(spark, data_dir, settings), settings, [response])
-    folds = materialize(describe_folds(data, settings))
+    folds = describe_folds(data, settings).checkpoint()
     targets = (
         data.rows.join(F.broadcast(folds), "response")
         .where(F.col("label_month") <= F.col("last_train_month"))
@@ -323,7 +328,7 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
 def weighted_vectors(panel: Panel) -> DataFrame:
     """The panel's predictors per group-month, weighted by the number of its assets."""
     weights = panel.rows.groupBy(GROUP_MONTH).agg(F.count("*").alias("weight"))
-    return materialize(panel.vectors.join(weights, GROUP_MONTH))
+    return panel.vectors.join(weights, GROUP_MONTH).checkpoint()
 
 
 def _varying_positions(vectors: DataFrame) -> DataFrame:
@@ -370,7 +375,7 @@ def prune_redundant_features(spark: SparkSession, data_dir: str, settings: Setti
     monthly = build_features(located, plan_features(located, settings))
     names = [feature.name for feature in monthly.features]
 
-    vectors = materialize(monthly.vectors)
+    vectors = monthly.vectors.checkpoint()
     newest = vectors.select("month").distinct().orderBy(F.desc("month")).limit(settings.holdout_months)
     is_older = F.col("month") < F.lit(newest.agg(F.min("month")).first()[0])
     history = vectors.where(is_older).withColumn("weight", F.lit(1))

@@ -7,12 +7,14 @@ the fit, its rank, its condition number and the variance inflation factors all f
 
 import logging
 from collections.abc import Callable, Iterator
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.statistics import can_factorize, correlation, factorize_designs
@@ -22,7 +24,7 @@ from haulcast.operators.features import GROUP_MONTH
 from haulcast.operators.predictors import Panel, compact_panel, predictor_catalog, screen_predictors
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, add_errors, compact_training
 from haulcast.settings import BASELINE, RESPONSES, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -80,10 +82,11 @@ def fit_least_squares(panel: Panel, observations: DataFrame, spare_rows: int = 3
     """Regress `observed` on the predictors per `response`, if it has `spare_rows` more rows than predictors."""
     width = len(panel.features)
     complete = panel.vectors.where(F.forall("values", lambda value: value.isNotNull()))
-    examples = materialize(
+    examples = (
         observations.groupBy(EXAMPLE_KEYS)
         .agg(F.count("*").alias("weight"), F.avg("observed").alias("observed"))
         .join(complete, GROUP_MONTH)
+        .checkpoint()
     )
     sizes = examples.groupBy("response").agg(F.sum("weight").alias("n_rows"), F.count("*").alias("n_examples"))
     sizes = sizes.collect()
@@ -114,6 +117,11 @@ def _same_month_responses(panel: Panel) -> DataFrame:
     return panel.rows.unpivot(["asset_id", *GROUP_MONTH], list(RESPONSES), "response", "observed").dropna()
 
 
+def fit_responses(panel: Panel) -> LeastSquares:
+    """The fit of each response on the predictors of its own month."""
+    return fit_least_squares(panel, _same_month_responses(panel))
+
+
 def measure_inflation(panel: Panel, settings: Settings = Settings()) -> DataFrame:
     """Each predictor's variance inflation factor: 1 / (1 - R²) of its fit on all the others."""
     all_rows = panel.rows.select(F.lit("all").alias("response"), *GROUP_MONTH, F.lit(0.0).alias("observed"))
@@ -168,7 +176,7 @@ def compute_residuals(panel: Panel, least_squares: LeastSquares) -> DataFrame:
         project, "response string, group_id string, month date, fitted double, leverage double, rank int"
     )
     rows = _same_month_responses(panel).join(projected, EXAMPLE_KEYS)
-    return materialize(rows.withColumn("residual", F.col("observed") - F.col("fitted")))
+    return rows.withColumn("residual", F.col("observed") - F.col("fitted")).checkpoint()
 
 
 def measure_influence(residuals: DataFrame, n_predictors: int) -> DataFrame:
@@ -247,54 +255,75 @@ def measure_autocorrelation(predictions: DataFrame) -> DataFrame:
     )
 
 
-def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Run every check, for the predictions of one model per response. A check that fails is an error row."""
-    spark = predictions.sparkSession
-    least_squares = cache(lambda: fit_least_squares(panel, _same_month_responses(panel)))
-    residuals = cache(lambda: compute_residuals(panel, least_squares()))
-    # Within this function a singular result travels as an infinite value.
+def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
+    """The (response, diagnostic, value, failure) of every check; a singular result has an infinite value."""
     singular = F.when(F.col("status") == "singular", float("inf"))
 
-    def count_flags(flags: DataFrame, **flag_by_name: Column) -> DataFrame:
-        return flags.groupBy("response").agg(
-            *[F.sum(flag.cast("double")).alias(name) for name, flag in flag_by_name.items()]
+    def sample() -> DataFrame:
+        return panel.rows.agg(F.count("*").alias("sample"))
+
+    def inflation() -> DataFrame:
+        return measure_inflation(panel).agg(F.max(singular.otherwise(F.col("vif"))).alias("vif"))
+
+    def redundancy() -> DataFrame:
+        matrix = correlation_matrix(weighted_vectors(panel), len(panel.features))
+        return matrix.agg(F.max(F.abs("correlation")).alias("correlation"))
+
+    def conditioning() -> DataFrame:
+        found = measure_conditioning(least_squares.result())
+        return found.withColumn("condition_number", singular.otherwise(F.col("condition_number")))
+
+    def spread() -> DataFrame:
+        found = measure_heteroscedasticity(panel, least_squares.result(), residuals.result())
+        return found.withColumnRenamed("p_value", "breusch_pagan")
+
+    def influence() -> DataFrame:
+        flagged = measure_influence(residuals.result(), len(panel.features)).dropna(subset=["studentized"])
+        return flagged.groupBy("response").agg(
+            F.count_if("is_outlier").alias("outliers"), F.count_if("is_influential").alias("influence")
         )
 
-    checks: dict[tuple[str, ...], Callable[[], DataFrame]] = {
-        ("sample",): lambda: panel.rows.agg(F.count("*").cast("double").alias("sample")),
-        ("vif",): lambda: measure_inflation(panel).agg(F.max(singular.otherwise(F.col("vif"))).alias("vif")),
-        ("correlation",): lambda: correlation_matrix(weighted_vectors(panel), len(panel.features)).agg(
-            F.max(F.abs("correlation")).alias("correlation")
-        ),
-        ("residual_rmse", "breusch_pagan"): lambda: measure_heteroscedasticity(
-            panel, least_squares(), residuals()
-        ).withColumnRenamed("p_value", "breusch_pagan"),
-        ("condition_number",): lambda: measure_conditioning(least_squares()).withColumn(
-            "condition_number", singular.otherwise(F.col("condition_number"))
-        ),
-        ("outliers", "influence"): lambda: count_flags(
-            measure_influence(residuals(), len(panel.features)).dropna(subset=["studentized"]),
-            outliers=F.col("is_outlier"),
-            influence=F.col("is_influential"),
-        ),
-        ("durbin_watson", "autocorrelation"): lambda: count_flags(
-            measure_autocorrelation(predictions).where(F.col("scope") == "holdout"),
-            durbin_watson=F.col("durbin_watson_warns"),
-            autocorrelation=F.col("autocorrelation_warns"),
-        ),
-    }
-    results = []
-    for names, check in checks.items():
+    def serial_dependence() -> DataFrame:
+        flagged = measure_autocorrelation(predictions).where(F.col("scope") == "holdout")
+        return flagged.groupBy("response").agg(
+            F.sum(F.col("durbin_watson_warns").cast("int")).alias("durbin_watson"),
+            F.sum(F.col("autocorrelation_warns").cast("int")).alias("autocorrelation"),
+        )
+
+    def run(check: Callable[[], DataFrame], names: list[str]) -> list[tuple]:
         try:
-            # A check has one row per response, or a single row that holds for all of them.
-            found, failure = {row.asDict().get("response"): row for row in check().collect()}, None
+            found = check()
+            if "response" not in found.columns:
+                found = found.withColumn("response", F.explode(F.lit(list(RESPONSES))))
+            rows, failure = {row.response: row.asDict() for row in found.collect()}, None
         except Exception as error:
-            logger.exception("The %s check failed", " and ".join(names))
-            found, failure = {}, f"the check failed: {str(error).strip().splitlines()[:1]}"
-        for response in RESPONSES:
-            row = found.get(response) or found.get(None)
-            results += [(response, name, row[name] if row else None, failure) for name in names]
+            logger.exception("The %s check failed", check.__name__)
+            rows, failure = {}, f"the check failed: {error}"
+        return [(response, name, rows.get(response, {}).get(name), failure) for response in RESPONSES for name in names]
+
+    checks = {
+        sample: ["sample"],
+        inflation: ["vif"],
+        redundancy: ["correlation"],
+        spread: ["residual_rmse", "breusch_pagan"],
+        conditioning: ["condition_number"],
+        influence: ["outliers", "influence"],
+        serial_dependence: ["durbin_watson", "autocorrelation"],
+    }
+    # The checks are independent chains of small Spark jobs, so they run side by side and share one fit.
+    in_thread = inheritable_thread_target(predictions.sparkSession)
+    with ThreadPoolExecutor(len(checks) + 2) as pool:
+        least_squares = pool.submit(in_thread(fit_responses), panel)
+        residuals = pool.submit(in_thread(lambda: compute_residuals(panel, least_squares.result())))
+        return [result for results in pool.map(in_thread(run), checks, checks.values()) for result in results]
+
 
+def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Run every check, for the predictions of one model per response. A check that fails is an error row."""
+    spark = predictions.sparkSession
+    results = small_table(
+        spark, _run_checks(panel, predictions), "response string, diagnostic string, value double, failure string"
+    )
     value = F.col("value")
     rules = {
         "sample": (F.lit(False), "asset-months in the panel"),
@@ -317,7 +346,7 @@ def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings
         .when(value.isNull() | ((diagnostic == "sample") & (value < MIN_SAMPLE)), "insufficient")
         .otherwise("ok")
     )
-    report = small_table(spark, results, "response string, diagnostic string, value double, failure string").select(
+    report = results.select(
         "response",
         "diagnostic",
         F.when(status != "singular", value).alias("value"),
@@ -405,7 +434,7 @@ def judge_elastic_net(
     panel: Panel, data: TrainingData, backtest: Backtest, dictionary: DataFrame, settings: Settings
 ) -> DataFrame:
     """Score, diagnose and judge an elastic-net backtest in which all responses use all predictors."""
-    predictions = materialize(backtest.predictions)
+    predictions = backtest.predictions.checkpoint()
     metrics = score_predictions(predictions, data.n_predictors)
     diagnostics = diagnose(panel, predictions.where(F.col("model") != BASELINE), settings)
     screened = screen_predictors(predictor_catalog(dictionary.sparkSession, panel.features), dictionary)
@@ -424,20 +453,20 @@ def variance_inflation(spark: SparkSession, data_dir: str, settings: Settings =
 def condition_number(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How strongly small changes in the data could move each response's linear fit."""
     panel = compact_panel(spark, data_dir, settings)
-    return measure_conditioning(fit_least_squares(panel, _same_month_responses(panel)))
+    return measure_conditioning(fit_responses(panel))
 
 
 def ols_influence(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The asset-months that are outliers in a response's linear fit, or that pull it unduly."""
     panel = compact_panel(spark, data_dir, settings)
-    least_squares = fit_least_squares(panel, _same_month_responses(panel))
+    least_squares = fit_responses(panel)
     return measure_influence(compute_residuals(panel, least_squares), len(panel.features))
 
 
 def breusch_pagan(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Whether the spread of each response's linear residuals depends on the predictors."""
     panel = compact_panel(spark, data_dir, settings)
-    least_squares = fit_least_squares(panel, _same_month_responses(panel))
+    least_squares = fit_responses(panel)
     return measure_heteroscedasticity(panel, least_squares, compute_residuals(panel, least_squares))
 
 
@@ -475,7 +504,8 @@ def diagnostics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write the results of all statistical checks, one row per response and check."""
-    output_dir = output_dir or new_output_folder(spark, "diagnostics_report")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/diagnostics_report-{uuid4()}"
     panel = compact_panel(spark, data_dir, settings)
     predictions = run_backtest(compact_training(panel, settings), settings, nested=False).predictions
 
@@ -488,7 +518,8 @@ def classify_validity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write whether each response's elastic net may be used, with every threshold that it violates."""
-    output_dir = output_dir or new_output_folder(spark, "classify_validity")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/classify_validity-{uuid4()}"
     dictionary = spark.read.parquet(f"{data_dir}/field_dictionary.parquet")
     panel = compact_panel(spark, data_dir, settings)
     data = compact_training(panel, settings)

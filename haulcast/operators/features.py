@@ -6,9 +6,10 @@ with the number of features. `located` is always a dictionary of located rows by
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from haulcast.operators.hierarchy import (
     usable_map,
 )
 from haulcast.settings import DRIVER_FIELDS, SOURCES, DataValidationError, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 GROUP_MONTH = ["group_id", "month"]
-FIELD_KEYS = ["source", "field", *GROUP_MONTH]
+FIELD_KEYS = ["field_no", *GROUP_MONTH]
 FEATURE_ROLES = ("numeric", "categorical", "count_only")
 PLAN_SCHEMA = "source string, field string, role string, n_distinct bigint, categories array<string>"
 
@@ -64,30 +65,40 @@ class FeatureTable(NamedTuple):
     features: list[Feature]
 
 
-def unpivot_fields(
-    tables: dict[str, DataFrame], fields: Iterable[tuple[str, str]], keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row per cell of the given (source, field) pairs: `source`, `keys`, `field` and the text `cell`."""
-    fields = list(fields)
+def unpivot_fields(tables: dict[str, DataFrame], fields: Sequence[tuple], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per text `cell` of the `fields`, each of which starts with a source and a column name.
+
+    A cell carries its `keys` and, as `field_no`, its field's place in the list. The names would be half of
+    every shuffled row; `name_fields` restores them after aggregation.
+    """
     parts = []
     for source, table in tables.items():
-        cells = [F.col(field).cast("string") for owner, field in fields if owner == source]
-        if not cells:
-            table, cells = table.limit(0), [F.lit("").alias("none")]
-        parts.append(table.unpivot([F.lit(source).alias("source"), *keys], cells, "field", "cell"))
+        own = {number: field for number, (owner, field, *_) in enumerate(fields) if owner == source}
+        if own or not parts:
+            kinds = dict(table.dtypes)
+            texts = [name if kinds[name] == "string" else F.col(name).cast("string") for name in own.values()]
+            cells = F.arrays_zip(constant_array(own, "int"), F.array(*texts).cast("array<string>"))
+            parts.append((table if own else table.limit(0)).select(*keys, F.inline(cells).alias("field_no", "cell")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def name_fields(frame: DataFrame, fields: Sequence[tuple]) -> DataFrame:
+    """Replace the `field_no` that `unpivot_fields` gave with `source` and `field`."""
+    sources = constant_array([source for source, *_ in fields], "string")
+    names = constant_array([field for _, field, *_ in fields], "string")
+    named = frame.select(F.get(sources, "field_no").alias("source"), F.get(names, "field_no").alias("field"), "*")
+    return named.drop("field_no")
+
+
 # The feature plan
 
 
 def _role_by_name(field: str, settings: Settings) -> str | None:
     """The role that rules a column out whatever it holds, if any."""
     name = field.replace("_", "").lower()
-    later_names = [later.replace("_", "").lower() for later in settings.later_names]
     if name in settings.structural_names or any(word in name for word in settings.structural_words):
         return "structural"
-    if name in later_names or any(word in name for word in settings.later_words):
+    if field in settings.later_fields or any(word in name for word in settings.later_words):
         return "later"
     if name in settings.identifier_names or name.startswith("id") or name.endswith("id"):
         return "identifier"
@@ -114,21 +125,20 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
     # Counting first means that each distinct text is parsed once.
     profile = (
         unpivot_fields(located, candidates)
-        .groupBy("source", "field", "cell")
+        .groupBy("field_no", "cell")
         .count()
-        .groupBy("source", "field")
+        .groupBy("field_no")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("cell").alias("n_distinct"),
             *[F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()],
         )
+        .transform(name_fields, candidates)
     )
     n_rows, n_distinct = F.col("n_rows"), F.col("n_distinct")
     n_dates = F.greatest("n_dashed_dates", "n_compact_dates")
     date_like = (n_dates > 0) & (100 * n_dates >= 95 * F.col("n_filled"))
-    declared_numeric = F.translate("field", "_", "").isin(
-        [name.replace("_", "").lower() for name in settings.numeric_names]
-    )
+    declared_numeric = F.col("field").isin(list(settings.numeric_fields))
     role = (
         F.when(declared_numeric | (100 * F.col("n_numbers") >= 95 * n_rows), "numeric")
         .when((n_rows >= 10) & (100 * n_distinct > 95 * n_rows), "near_unique")
@@ -145,10 +155,10 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
 def plan_features(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
     """The roles, and the categories of those columns that the roles prove to have only a few."""
     plan = plan_roles(located, settings)
-    categorical = [(item.source, item.field) for item in plan if item.role == "categorical"]
-    vocabularies = unpivot_fields(located, categorical).groupBy("source", "field").agg(F.collect_set("cell"))
-    categories = {(source, field): sorted(cells) for source, field, cells in vocabularies.collect()}
-    return [item._replace(categories=categories.get((item.source, item.field), [])) for item in plan]
+    categorical = [item for item in plan if item.role == "categorical"]
+    vocabularies = unpivot_fields(located, categorical).groupBy("field_no").agg(F.collect_set("cell"))
+    categories = {categorical[number]: sorted(cells) for number, cells in vocabularies.collect()}
+    return [item._replace(categories=categories.get(item, [])) for item in plan]
 
 
 def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -163,49 +173,47 @@ def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = Settin
 def aggregate_numbers(located: dict[str, DataFrame], plan: list[FieldPlan]) -> DataFrame:
     """The seven statistics of every numeric field per group and month."""
     numeric = [item for item in plan if item.role == "numeric"]
-    counts = (
-        unpivot_fields(located, [(item.source, item.field) for item in numeric], GROUP_MONTH)
-        .groupBy(*FIELD_KEYS, parse_number("cell").alias("value"))
-        .count()
-    )
+    cells = unpivot_fields(located, numeric, GROUP_MONTH)
+    counts = cells.groupBy(*FIELD_KEYS, parse_number("cell").alias("value")).count()
     # No group-month has more distinct values than its whole column. A frozen plan has no such counts.
     sizes = [item.n_distinct for item in numeric]
     max_values = None if None in sizes else max(sizes, default=0)
-    return summarize_value_counts(counts, FIELD_KEYS, max_values=max_values).drop("n_rows")
+    statistics = summarize_value_counts(counts, FIELD_KEYS, max_values=max_values)
+    return name_fields(statistics, numeric).drop("n_rows")
 
 
 def aggregate_texts(located: dict[str, DataFrame], plan: list[FieldPlan]) -> DataFrame:
     """The counts of every text field per group and month, and the `shares` of its planned `categories`."""
     texts = [item for item in plan if item.role in ("categorical", "count_only")]
-    cells = unpivot_fields(located, [(item.source, item.field) for item in texts], GROUP_MONTH)
-    vocabularies = small_table(cells.sparkSession, texts, PLAN_SCHEMA).select("source", "field", "categories")
-    category_count = F.when(F.array_contains("categories", F.col("cell")), F.struct("cell", "count"))
+    categories = F.get(constant_array([item.categories for item in texts], "array<string>"), "field_no")
+    category_nos = range(1, max((len(item.categories) for item in texts), default=0) + 1)
+    count, category_no = F.col("count"), F.col("category_no")
+    shares = [F.sum(F.when(category_no == number, count).otherwise(0)) / F.sum(count) for number in category_nos]
     return (
-        cells.groupBy(*FIELD_KEYS, "cell")
+        unpivot_fields(located, texts, GROUP_MONTH)
+        .groupBy(*FIELD_KEYS, "cell")
         .count()
-        .join(F.broadcast(vocabularies), ["source", "field"])
-        .groupBy(*FIELD_KEYS, "categories")
+        .withColumn("category_no", F.array_position(categories, F.col("cell")))
+        .groupBy(FIELD_KEYS)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.col("cell").isNotNull(), F.col("count")).otherwise(0)).alias("value_count"),
+            F.sum(count).alias("n_rows"),
+            F.sum(F.when(F.col("cell").isNotNull(), count).otherwise(0)).alias("value_count"),
             F.count("cell").alias("value_nunique"),
-            F.map_from_entries(F.collect_list(category_count)).alias("seen"),
+            categories.alias("categories"),
+            F.slice(F.array(*shares).cast("array<double>"), 1, F.size(categories)).alias("shares"),
         )
-        .withColumn(
-            "shares",
-            F.transform("categories", lambda name: F.zeroifnull(F.col("seen")[name]) / F.col("n_rows")),
-        )
-        .drop("seen")
+        .transform(name_fields, texts)
     )
 
 
-def _field_features(item: FieldPlan) -> list[Feature]:
-    prefix = f"{item.source}__{item.field}"
-    statistics = STATISTICS if item.role == "numeric" else ("count", "nunique")
-    return [
-        *[Feature(f"{prefix}_{name}", item.source, item.field, name) for name in statistics],
-        *[Feature(f"{prefix}_prop_{name}", item.source, item.field, "prop", name) for name in item.categories],
-    ]
+def planned_features(plan: list[FieldPlan]) -> list[Feature]:
+    """The features that a plan gives, by source and field."""
+    features = []
+    for source, field, role, _, categories in sorted(item for item in plan if item.role in FEATURE_ROLES):
+        statistics = STATISTICS if role == "numeric" else ("count", "nunique")
+        features += [Feature(f"{source}__{field}_{name}", source, field, name) for name in statistics]
+        features += [Feature(f"{source}__{field}_prop_{name}", source, field, "prop", name) for name in categories]
+    return features
 
 
 def build_features(located: dict[str, DataFrame], plan: list[FieldPlan]) -> FeatureTable:
@@ -214,14 +222,13 @@ def build_features(located: dict[str, DataFrame], plan: list[FieldPlan]) -> Feat
     Sources meet only after aggregation, in one grouping rather than a chain of outer joins. A source without
     rows in a group-month leaves all its features null there.
     """
-    used = sorted(item for item in plan if item.role in FEATURE_ROLES)
-    features = [feature for item in used for feature in _field_features(item)]
+    features = planned_features(plan)
     widths = Counter(feature.source for feature in features)
 
     number_block = F.array(*[F.col(f"value_{name}").cast("double") for name in STATISTICS])
     text_block = F.concat(F.array("value_count", "value_nunique").cast("array<double>"), "shares")
-    numbers = aggregate_numbers(located, plan).select(*FIELD_KEYS, number_block.alias("block"))
-    texts = aggregate_texts(located, plan).select(*FIELD_KEYS, text_block.alias("block"))
+    numbers = aggregate_numbers(located, plan).select("source", "field", *GROUP_MONTH, number_block.alias("block"))
+    texts = aggregate_texts(located, plan).select("source", "field", *GROUP_MONTH, text_block.alias("block"))
     blocks = numbers.unionByName(texts)
     for source in located.keys() - widths.keys():
         blocks = blocks.unionByName(located[source].select(GROUP_MONTH).distinct(), allowMissingColumns=True)
@@ -271,6 +278,7 @@ def named_values(table: FeatureTable) -> DataFrame:
 
 def monthly_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean, median, extremes, count and distinct count of every numeric field per group-month."""
+    ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
     return aggregate_numbers(located, plan_roles(located))
@@ -280,7 +288,7 @@ def approx_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two costly monthly statistics from mergeable sketches: one shuffle, and fixed memory per group."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
-    numeric = [(item.source, item.field) for item in plan_roles(located) if item.role == "numeric"]
+    numeric = [item for item in plan_roles(located) if item.role == "numeric"]
     # The distinct-count sketch takes integers, not doubles.
     fingerprint = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     return (
@@ -292,6 +300,7 @@ def approx_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("value", 0.5, accuracy=1000).alias("approx_median"),
             F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, lgConfigK=13)).alias("approx_nunique"),
         )
+        .transform(name_fields, numeric)
     )
 
 
@@ -309,7 +318,7 @@ def monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     categorical = [item for item in plan_features(located) if item.categories]
     return (
         aggregate_texts(located, categorical)
-        .select(*FIELD_KEYS, F.inline(F.arrays_zip("categories", "shares")).alias("category", "share"))
+        .select("*", F.inline(F.arrays_zip("categories", "shares")).alias("category", "share"))
         .select("source", "field", "category", *GROUP_MONTH, "share")
     )
 
@@ -318,7 +327,8 @@ def monthly_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write the complete feature table: every feature of every source for every group-month."""
-    output_dir = output_dir or new_output_folder(spark, "monthly_features")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/monthly_features-{uuid4()}"
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
     features = build_features(located, plan_features(located, settings))
@@ -335,7 +345,8 @@ def frozen_plan_features(
     A trained model needs the same features later on, even if a column's content drifts or a new category
     appears.
     """
-    output_dir = output_dir or new_output_folder(spark, "frozen_plan_features")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/frozen_plan_features-{uuid4()}"
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
 
@@ -363,12 +374,13 @@ def mapped_feature_run(
     The map's violations and the unmapped paths are written first. They stop the run unless
     `settings.override_audit` is set, in which case the unmapped rows are set aside.
     """
-    output_dir = output_dir or new_output_folder(spark, "mapped_feature_run")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/mapped_feature_run-{uuid4()}"
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     group_map = spark.read.parquet(f"{data_dir}/group_map.parquet")
 
     violations = find_map_violations(group_map)
-    lookups = materialize(look_up_keys(tables, usable_map(group_map)))
+    lookups = look_up_keys(tables, usable_map(group_map)).checkpoint()
     unmapped = lookups.where(F.col("status") == "unmapped").select("source", "source_key", "n_rows")
     violations.write.mode("overwrite").parquet(f"{output_dir}/map_violations")
     unmapped.write.mode("overwrite").parquet(f"{output_dir}/unmapped_keys")
@@ -380,7 +392,7 @@ def mapped_feature_run(
             remedy=f"correct the keys listed in {output_dir}/map_violations and {output_dir}/unmapped_keys",
         )
 
-    located = locate_by_map(tables, lookups)
+    located = locate_by_map(tables, lookups, output_dir)
     features = build_features(located, plan_features(located, settings))
     named_values(features).write.mode("overwrite").parquet(f"{output_dir}/features")
     return spark.read.parquet(f"{output_dir}/features")
@@ -461,7 +473,8 @@ def build_derived_features(located: dict[str, DataFrame], specs: list[Row]) -> F
 
 def derived_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The features configured in `feature_specs`. Writes their lineage and the specs that were refused."""
-    output_dir = output_dir or new_output_folder(spark, "derived_features")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/derived_features-{uuid4()}"
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     # The specs are a short hand-written list that shapes the query plan.
     specs = spark.read.parquet(f"{data_dir}/feature_specs.parquet").collect()
@@ -511,6 +524,7 @@ def custom_feature(
     `formula` gets one numeric column per field and returns a column, so it may be a plain expression or a
     pandas UDF. `aggregation` is one of the seven monthly statistics.
     """
+    ensure_checkpoint_dir(spark)
     if aggregation not in STATISTICS:
         raise ValueError(f"aggregation must be one of {STATISTICS}, got {aggregation!r}")
     rows = locate_by_path({source: spark.read.parquet(f"{data_dir}/{source}.parquet")})[source]

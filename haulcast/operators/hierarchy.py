@@ -5,6 +5,7 @@
 
 import logging
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from haulcast.functions.cells import non_blank, path_asset, path_group, row_month
 from haulcast.operators.indicators import clean_sheet_rows, data_rows, newest_versions
 from haulcast.settings import RESPONSES, SOURCES
-from haulcast.storage import materialize, new_output_folder
+from haulcast.storage import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
 
-# This many of the busiest paths are looked up by broadcast. Any other holds under 0.1% of the rows.
-HOT_PATHS = 1000
+# Mapped paths are broadcast while their text stays below this size. Beyond it only the hot ones are: those
+# with at least 1 / HOT_PATHS of all rows, of which there cannot be more than HOT_PATHS.
+MAX_BROADCAST_BYTES = 32 * 1024**2
+HOT_PATHS = 10_000
 
 
 # Groups from location paths
@@ -25,20 +28,23 @@ HOT_PATHS = 1000
 
 def locate_by_path(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The located rows of each table: those with a valid `month` whose path gives a `group_id`."""
-    located = {}
+    group_id, located = path_group("tplnr").alias("group_id"), {}
     for source, table in tables.items():
-        placed = table.withColumns({"group_id": path_group("tplnr"), "month": row_month(table.columns)})
-        located[source] = placed.dropna(subset=["group_id", "month"])
+        # A filter cannot be pushed through `inline`, so path and month are parsed once, not again for it.
+        place = F.inline(F.array(F.struct(group_id, row_month(table.columns).alias("month"))))
+        located[source] = table.select("*", place).dropna(subset=["group_id", "month"])
     return located
 
 
 def count_votes(tables: dict[str, DataFrame]) -> DataFrame:
     """How many operational rows place each asset in each group."""
     paths = reduce(DataFrame.unionByName, [table.select("tplnr") for table in tables.values()])
+    place = F.struct(path_asset("tplnr").alias("asset_id"), path_group("tplnr").alias("group_id"))
     return (
-        paths.groupBy(path_asset("tplnr").alias("asset_id"), path_group("tplnr").alias("group_id"))
-        .agg(F.count("*").alias("votes"))
+        paths.select(F.inline(F.array(place)))
         .dropna()
+        .groupBy("asset_id", "group_id")
+        .agg(F.count("*").alias("votes"))
     )
 
 
@@ -110,6 +116,7 @@ def find_uncovered(cleaned: DataFrame, groups: DataFrame) -> DataFrame:
 
 def split_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group and asset of every location path in use. Sources without a usable path are logged."""
+    ensure_checkpoint_dir(spark)
     paths = []
     for source in SOURCES:
         table = spark.read.parquet(f"{data_dir}/{source}.parquet")
@@ -119,7 +126,7 @@ def split_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
         paths.append(table.select(F.lit(source).alias("source"), F.col("tplnr").alias("location_path")))
 
     n_segments = F.when(non_blank("location_path").isNotNull(), F.size(F.split("location_path", "-")))
-    hierarchy = materialize(
+    hierarchy = (
         reduce(DataFrame.unionByName, paths)
         .groupBy("source", "location_path")
         .agg(F.count("*").alias("n_rows"))
@@ -131,6 +138,7 @@ def split_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
             path_asset("location_path").alias("asset_id"),
             "n_rows",
         )
+        .checkpoint()
     )
     usable = hierarchy.dropna(subset=["group_id", "asset_id"]).agg(F.collect_set("source")).first()[0]
     for source in sorted(set(SOURCES) - set(usable)):
@@ -146,22 +154,25 @@ def majority_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator assets that the exports place in a second group too often to trust the majority."""
+    ensure_checkpoint_dir(spark)
     sheet_rows = spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    return find_ambiguous(data_rows(sheet_rows), materialize(count_votes(tables)))
+    return find_ambiguous(data_rows(sheet_rows), count_votes(tables).checkpoint())
 
 
 def uncovered_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator assets that no location path names, and that therefore get no group and no forecast."""
+    ensure_checkpoint_dir(spark)
     sheet_rows = spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")
-    return find_uncovered(data_rows(sheet_rows), materialize(majority_group(spark, data_dir)))
+    return find_uncovered(data_rows(sheet_rows), majority_group(spark, data_dir).checkpoint())
 
 
 def indicator_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per asset and month with its group and responses. Writes the assets left out."""
-    output_dir = output_dir or new_output_folder(spark, "indicator_panel")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/indicator_panel-{uuid4()}"
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
-    groups = materialize(majority_group(spark, data_dir))
+    groups = majority_group(spark, data_dir).checkpoint()
 
     find_uncovered(cleaned, groups).write.mode("overwrite").parquet(f"{output_dir}/uncovered_assets")
     return group_indicators(cleaned, groups)
@@ -235,22 +246,27 @@ def look_up_keys(
     )
 
 
-def locate_by_map(tables: dict[str, DataFrame], lookups: DataFrame) -> dict[str, DataFrame]:
+def locate_by_map(tables: dict[str, DataFrame], lookups: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """The located rows of each table, with the groups that `look_up_keys` found for their paths.
 
-    One path can hold a large share of a table. The rows of the busiest paths therefore get their group by
-    broadcast, and only the evenly spread rest is shuffled.
+    A map too large to broadcast must be joined by shuffle, and one path can hold a large share of a table.
+    The hot paths are therefore looked up apart from the evenly spread rest. The result is then staged in
+    `output_dir`, so that the passes of feature building do not each repeat that shuffle.
     """
-    hot = materialize(lookups.orderBy(F.desc("n_rows"), "source", "source_key").limit(HOT_PATHS))
-    path_groups = [F.col("source_key").alias("tplnr"), "group_id"]
+    mapped = lookups.dropna(subset=["group_id"]).withColumnRenamed("source_key", "tplnr")
+    n_bytes, n_rows = mapped.agg(F.sum(F.octet_length(F.concat("tplnr", "group_id"))), F.sum("n_rows")).first()
     located = {}
     for source, table in tables.items():
-        dated = table.withColumn("month", row_month(table.columns)).dropna(subset=["tplnr", "month"])
-        hot_paths = hot.where(F.col("source") == source).select(*path_groups)
-        all_paths = lookups.where(F.col("source") == source).select(*path_groups)
-        hot_rows = dated.join(F.broadcast(hot_paths), "tplnr")
-        other_rows = dated.join(F.broadcast(hot_paths), "tplnr", "left_anti").join(all_paths, "tplnr")
-        located[source] = materialize(hot_rows.unionByName(other_rows).dropna(subset=["group_id"]))
+        dated = table.withColumn("month", row_month(table.columns)).dropna(subset=["month"])
+        paths = mapped.where(F.col("source") == source)
+        if n_bytes is None or n_bytes <= MAX_BROADCAST_BYTES:
+            located[source] = dated.join(F.broadcast(paths.select("tplnr", "group_id")), "tplnr")
+            continue
+        hot_paths = F.broadcast(paths.where(F.col("n_rows") >= n_rows / HOT_PATHS).select("tplnr", "group_id"))
+        hot_rows = dated.join(hot_paths, "tplnr")
+        other_rows = dated.join(hot_paths, "tplnr", "left_anti").join(paths.select("tplnr", "group_id"), "tplnr")
+        hot_rows.unionByName(other_rows).write.mode("overwrite").parquet(f"{output_dir}/located/{source}")
+        located[source] = table.sparkSession.read.parquet(f"{output_dir}/located/{source}")
     return located
 
 

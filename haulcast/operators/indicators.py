@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import ascii_form, parse_month, parse_reading, trimmed
@@ -16,7 +16,6 @@ FOOTER_WORDS = ("TOTAL", "FILTRO", "FILTER")
 
 # Availability, utilisation and yield are percentages.
 PERCENT_PREFIXES = ("df", "uf", "ro")
-PERCENT_MEASURES = tuple(name for name in MEASURES if name.startswith(PERCENT_PREFIXES))
 
 
 def data_rows(sheet_rows: DataFrame, cells: Sequence[str] = SHEET_CELLS) -> DataFrame:
@@ -33,17 +32,27 @@ def data_rows(sheet_rows: DataFrame, cells: Sequence[str] = SHEET_CELLS) -> Data
     )
 
 
-def is_possible(reading: Column, measure: Column) -> Column:
-    """Whether a parsed reading is finite, not negative and, for a percentage, at most 100."""
-    limit = F.when(measure.isin(*PERCENT_MEASURES), 100.0).otherwise(sys.float_info.max)
-    return reading.isNotNull() & (reading >= 0) & (reading <= limit)
+def upper_limit(measure: str) -> float:
+    """The greatest possible value of a measure. None can be negative or infinite."""
+    return 100.0 if measure.startswith(PERCENT_PREFIXES) else sys.float_info.max
 
 
 def type_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Turn the measure cells into numbers; a cell that holds no possible value becomes null."""
     readings = rows.withColumns({name: parse_reading(name) for name in measures})
     return readings.withColumns(
-        {name: F.when(is_possible(F.col(name), F.lit(name)), F.col(name)) for name in measures}
+        {name: F.when(readings[name].between(0, upper_limit(name)), readings[name]) for name in measures}
+    )
+
+
+def inspect_cells(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per non-blank measure `cell` with its `field`, its `reading`, and if typing makes it `lost`."""
+    limits = F.map_from_arrays(F.lit(list(measures)), F.lit([upper_limit(name) for name in measures]))
+    return (
+        rows.unpivot(list(keys), list(measures), "field", "cell")
+        .where(trimmed("cell") != "")
+        .withColumn("reading", parse_reading("cell"))
+        .withColumn("lost", ~F.col("reading").between(0, limits[F.col("field")]).eqNullSafe(True))
     )
 
 
@@ -94,14 +103,8 @@ def lost_cells(sheet_rows: DataFrame) -> DataFrame:
 
     A column that is mostly text is no measure in that universe and is passed over, unless it is a response.
     """
+    cells = inspect_cells(data_rows(sheet_rows), ["row_id", "universe"], MEASURES)
     reading = F.col("reading")
-    cells = (
-        data_rows(sheet_rows)
-        .unpivot(["row_id", "universe"], list(MEASURES), "field", "cell")
-        .where(trimmed("cell") != "")
-        .withColumn("reading", parse_reading("cell"))
-        .withColumn("lost", ~is_possible(reading, F.col("field")))
-    )
     is_infinite = F.abs(reading) == float("inf")
     counts = cells.groupBy("universe", "field").agg(
         F.count("*").alias("n_filled"),

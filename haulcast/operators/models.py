@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ from haulcast.operators.features import GROUP_MONTH, Feature
 from haulcast.operators.predictors import compact_panel, predictor_catalog, wide_panel
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, compact_training, wide_training
 from haulcast.settings import FOCUS_RESPONSES, Candidate, DataValidationError, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 ELASTIC_NET = Candidate("elastic_net", alpha=1.0, l1_ratio=0.5)
 RANDOM_FOREST = Candidate("random_forest", n_trees=50, max_depth=5)
@@ -293,7 +294,7 @@ def fit_large_elastic_net(data: TrainingData, trial: Trial, medians: np.ndarray)
     filled = _filled_values(data.positions[trial.window.response], medians)
     centred = F.zip_with(filled, constant_array(centers, "double"), lambda value, center: value - center)
     scaled = F.zip_with(centred, constant_array(scales, "double"), lambda value, scale: value / scale)
-    train = materialize(_spark_ml_input(data, trial.window, scaled))
+    train = _spark_ml_input(data, trial.window, scaled).checkpoint()
 
     # Spark ML scales the label to unit deviation, which divides the ridge penalty, but not the lasso, by it.
     deviation = Summarizer.std(array_to_vector(F.array("label")), F.col("weight"))
@@ -323,7 +324,7 @@ def fit_spark_trees(data: TrainingData, trial: Trial, medians: np.ndarray, setti
     else:
         learner = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, **shared)
     filled = _filled_values(data.positions[trial.window.response], medians)
-    return learner.fit(materialize(_spark_ml_input(data, trial.window, filled)))
+    return learner.fit(_spark_ml_input(data, trial.window, filled).checkpoint())
 
 
 def _grow_tree(
@@ -554,10 +555,11 @@ def impute_and_standardize(
 
     The extremes of the scaled holdout show how far it lies outside what the model has seen.
     """
-    output_dir = output_dir or new_output_folder(spark, "impute_and_standardize")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/impute_and_standardize-{uuid4()}"
     data = compact_training(compact_panel(spark, data_dir, settings), settings)
     windows = [TrainingWindow(response, data.holdout_start(response)) for response in data.months]
-    scaling = materialize(learn_scaling(data, learn_medians(data, windows)))
+    scaling = learn_scaling(data, learn_medians(data, windows)).checkpoint()
 
     standardized = (
         data.examples.select(*EXAMPLE_KEYS, "split", F.posexplode("values").alias("position", "value"))

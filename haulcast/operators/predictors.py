@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from haulcast.operators.features import (
     build_driver_features,
     build_features,
     plan_features,
+    planned_features,
     spec_problem,
 )
 from haulcast.operators.hierarchy import (
@@ -39,7 +41,7 @@ from haulcast.operators.hierarchy import (
 )
 from haulcast.operators.indicators import clean_sheet_rows
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, DataValidationError, Settings
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 # Words in a predictor's name that give away a response, or something that is known only later.
 RESPONSE_WORDS = ("DFREAL", "MTBFREAL", "MTBSREAL", "MTTR", "NICVMINA")
@@ -82,7 +84,7 @@ def add_lags(table: FeatureTable, max_lag: int, by_calendar: bool = False) -> Fe
             raise DataValidationError(
                 f"{field} is an indicator or its target and must not become a predictor",
                 source=source,
-                remedy="drop the column from the export or list it in Settings.later_names",
+                remedy="drop the column from the export or list it in Settings.later_fields",
             )
 
     history = Window.partitionBy("group_id").orderBy(F.year("month") * 12 + F.month("month"))
@@ -101,6 +103,7 @@ def lag_features(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), by_calendar: bool = False
 ) -> DataFrame:
     """Every monthly feature with its previous values in the group, one column per lag."""
+    ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
     monthly = build_features(located, plan_features(located, settings))
@@ -187,6 +190,7 @@ def count_observations(catalog: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def feature_lineage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every predictor traced to its raw field, with its observations, leakage risk and confirmation."""
+    ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     dictionary = spark.read.parquet(f"{data_dir}/field_dictionary.parquet")
     located = locate_by_path(tables)
@@ -203,10 +207,10 @@ def leakage_screen(spark: SparkSession, data_dir: str, settings: Settings = Sett
     """The predictors that could leak the future or the answer. Needs the feature plan, not the values."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     dictionary = spark.read.parquet(f"{data_dir}/field_dictionary.parquet")
-    located = locate_by_path(tables)
-    lagged = add_lags(build_features(located, plan_features(located, settings)), settings.max_lag)
+    features = planned_features(plan_features(locate_by_path(tables), settings))
+    lagged = [feature._replace(lag=lag) for feature in features for lag in range(settings.max_lag + 1)]
 
-    screened = screen_predictors(predictor_catalog(spark, lagged.features), dictionary)
+    screened = screen_predictors(predictor_catalog(spark, lagged), dictionary)
     return screened.select("predictor", "source", "field", "reason", "eligible")
 
 
@@ -278,10 +282,10 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_panel(indicators: DataFrame, monthly: FeatureTable, max_lag: int) -> Panel:
     """Lag the features, and drop the first months, in which no group can have a full set of lags."""
     lagged = add_lags(monthly, max_lag)
-    vectors = materialize(lagged.vectors)
+    vectors = lagged.vectors.checkpoint()
     first_month = vectors.agg(F.add_months(F.min("month"), max_lag)).first()[0]
     rows = indicators.where(F.col("month") >= F.lit(first_month))
-    rows = materialize(rows.select("asset_id", "month", "group_id", *RESPONSES))
+    rows = rows.select("asset_id", "month", "group_id", *RESPONSES).checkpoint()
     return Panel(rows, vectors, lagged.features, first_month)
 
 
@@ -297,6 +301,7 @@ def narrow_panel(panel: Panel, catalog: DataFrame) -> Panel:
 
 def compact_panel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Panel:
     """The indicators with the lagged monthly means of the five driver fields."""
+    ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     indicators = group_indicators(cleaned, elect_groups(count_votes(tables)))
@@ -305,6 +310,7 @@ def compact_panel(spark: SparkSession, data_dir: str, settings: Settings = Setti
 
 def wide_panel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Panel:
     """The indicators with every lagged feature that the feature plan finds."""
+    ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     indicators = group_indicators(cleaned, elect_groups(count_votes(tables)))
@@ -315,7 +321,8 @@ def wide_panel(spark: SparkSession, data_dir: str, settings: Settings = Settings
 def driver_panel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The compact modelling table: one row per asset-month, one named column per lagged driver mean."""
     panel = compact_panel(spark, data_dir, settings)
-    predictors = [F.get("values", slot).alias(feature.predictor) for slot, feature in enumerate(panel.features)]
+    by_source = sorted(enumerate(panel.features), key=lambda entry: SOURCES.index(entry[1].source))
+    predictors = [F.get("values", position).alias(feature.predictor) for position, feature in by_source]
     return panel.rows.join(panel.vectors, GROUP_MONTH, "left").select(*panel.rows.columns, *predictors)
 
 
@@ -325,15 +332,15 @@ def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, set
     The base is stored as `analytic_base/asset_months` and `analytic_base/predictors`. The second has one row
     per group, month and predictor name, and joins the first on group and month.
     """
-    cleaned = materialize(clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")))
+    cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")).checkpoint()
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
 
     if settings.use_group_map:
-        mapping = materialize(usable_map(spark.read.parquet(f"{data_dir}/group_map.parquet")))
+        mapping = usable_map(spark.read.parquet(f"{data_dir}/group_map.parquet")).checkpoint()
         groups = mapping.withColumnRenamed("source_key", "asset_id")
-        located = locate_by_map(tables, materialize(look_up_keys(tables, mapping)))
+        located = locate_by_map(tables, look_up_keys(tables, mapping).checkpoint(), output_dir)
     else:
-        votes = materialize(count_votes(tables))
+        votes = count_votes(tables).checkpoint()
         groups = elect_groups(votes)
         located = locate_by_path(tables)
         find_ambiguous(cleaned, votes).write.mode("overwrite").parquet(f"{output_dir}/ambiguous_assets")
@@ -383,7 +390,8 @@ def analytic_base(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Write the full modelling table, and read its rows back with control totals of their predictors."""
-    output_dir = output_dir or new_output_folder(spark, "analytic_base")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/analytic_base-{uuid4()}"
     panel = write_analytic_base(spark, data_dir, output_dir, settings)
 
     asset_months = spark.read.parquet(f"{output_dir}/analytic_base/asset_months")
@@ -393,7 +401,7 @@ def analytic_base(
         .agg(F.count("value").cast("int").alias("n_observed"), F.sum("value").alias("predictor_sum"))
     )
     # Adaptive execution can split a large group's rows only if the other side is no aggregate in the making.
-    return asset_months.join(materialize(totals), GROUP_MONTH, "left").select(
+    return asset_months.join(totals.checkpoint(), GROUP_MONTH, "left").select(
         *asset_months.columns,
         F.lit(len(panel.features)).alias("n_predictors"),
         F.zeroifnull("n_observed").alias("n_observed"),

@@ -20,7 +20,7 @@ from haulcast.operators.predictors import (
     wide_panel,
 )
 from haulcast.settings import BASELINE, RESPONSES, Settings
-from haulcast.storage import materialize, small_table
+from haulcast.storage import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -79,12 +79,13 @@ def split_panel(
     vectors = panel.vectors.withColumn("n_observed", F.size(F.array_compact("values")))
     enough_observed = F.try_divide("n_observed", "n_predictors") >= settings.min_coverage
     # Rounding hides the order of summation, which would otherwise decide ties between a tree's splits.
-    examples = materialize(
+    examples = (
         labelled.groupBy(*EXAMPLE_KEYS, "label_month")
         .agg(F.count("*").alias("weight"), F.round(F.avg("label"), 10).alias("label"))
         .join(vectors, GROUP_MONTH, "left")
         .join(F.broadcast(responses), "response")
         .withColumn("covered", F.coalesce(enough_observed, F.lit(False)))
+        .checkpoint()
     )
 
     covered, n_rows = F.col("covered"), F.col("n_rows")
@@ -148,7 +149,7 @@ def compact_training(
     panel: Panel, settings: Settings = Settings(), responses: Sequence[str] = RESPONSES
 ) -> TrainingData:
     """Training data in which every response uses all of the panel's predictors."""
-    labelled = materialize(label_next_month(panel.rows, responses))
+    labelled = label_next_month(panel.rows, responses).checkpoint()
     positions = {response: list(range(len(panel.features))) for response in responses}
     return split_panel(panel, labelled, positions, settings)
 
@@ -181,8 +182,8 @@ def wide_training(
     panel: Panel, settings: Settings = Settings(), responses: Sequence[str] = RESPONSES
 ) -> tuple[TrainingData, DataFrame]:
     """Training data in which each response uses the predictors kept for it, and the decisions behind it."""
-    labelled = materialize(label_next_month(panel.rows, responses))
-    decisions = materialize(decide_predictors(panel, labelled, responses))
+    labelled = label_next_month(panel.rows, responses).checkpoint()
+    decisions = decide_predictors(panel, labelled, responses).checkpoint()
     kept = decisions.where(F.col("decision") == "kept")
 
     narrowed = narrow_panel(panel, kept)

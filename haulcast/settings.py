@@ -66,14 +66,16 @@ class Settings:
         "primarykeyjoin", "eventdate", "datacriacao", "dataevento", "dataprevista", "dataexecucao",
         "year", "month", "week", "day",
     )
-    later_names: tuple[str, ...] = ()
     later_words: tuple[str, ...] = ("future", "posterior", "dataconclusao", "datarealizacao")
     identifier_names: tuple[str, ...] = (
         "aufnr", "qmnum", "aufpl", "aplzl", "vornr", "qmart", "point", "equnr",
     )
-    numeric_names: tuple[str, ...] = ()
     max_categories: int = 20
 
+    # Columns, by their exact names, that are known only later, or that are numeric however sparse they are.
+    later_fields: tuple[str, ...] = ()
+    numeric_fields: tuple[str, ...] = ()
+
     # Lags and the split into training rows and holdout.
     max_lag: int = 6
     min_coverage: float = 0.5

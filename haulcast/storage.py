@@ -1,7 +1,6 @@
 """Where jobs keep intermediate results, so that they outlive the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,8 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure that the session can checkpoint, and return its folder under `spark.checkpoint.dir`.
 
     Only a local session may leave the setting out; a temporary folder on one machine of a cluster would
     be invisible to the others.
@@ -25,17 +24,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_output_folder(spark: SparkSession, job: str) -> str:
-    """An unused shared folder, for a job whose caller named no output folder."""
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, for plans that use it several times."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A lookup table whose size follows from the schema, the calendar or the settings, never from the rows.
 

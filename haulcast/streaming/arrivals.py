@@ -8,6 +8,7 @@ which matches a table whether it is one file or a folder of files.
 
 from collections.abc import Sequence
 from functools import reduce
+from uuid import uuid4
 
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from haulcast.operators.training import compact_training
 from haulcast.plans.publishing import load_model, save_model, score
 from haulcast.settings import DRIVER_FIELDS, MEASURES, RESPONSES, SOURCES
 from haulcast.sources.deliveries import dated_records, parse_delimited, rejected_files
-from haulcast.storage import materialize, new_output_folder, small_table
+from haulcast.storage import ensure_checkpoint_dir, small_table
 
 FILES_PER_BATCH = 1000
 ASSET_BUCKETS = 16
@@ -74,7 +75,8 @@ def upsert_batch(changes: DataFrame, batch_id: int, table_dir: str, keys: Sequen
 
 def stream_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the records of export files as they land, each exactly once; return the counts per month."""
-    output_dir = output_dir or new_output_folder(spark, "stream_delivered_exports")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_delivered_exports-{uuid4()}"
     files = (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
@@ -113,7 +115,8 @@ def stream_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_monthly_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each source's driver statistics per group and month current; late rows count in their own month."""
-    output_dir = output_dir or new_output_folder(spark, "stream_monthly_drivers")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_monthly_drivers-{uuid4()}"
     table_dir, keys = f"{output_dir}/monthly_drivers", ["source", *GROUP_MONTH]
     streams = {
         source: spark.readStream.schema(schema)
@@ -148,7 +151,8 @@ def stream_monthly_drivers(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each day's bad months, unlocated rows, unusable driver cells and late rows, per source."""
-    output_dir = output_dir or new_output_folder(spark, "stream_quality_monitor")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_quality_monitor-{uuid4()}"
     table_dir = f"{output_dir}/load_quality"
     streams = []
     for source, schema in OPERATIONAL_SCHEMAS.items():
@@ -199,7 +203,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_indicator_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest cleaned indicator row per asset and month, in whatever order the versions arrive."""
-    output_dir = output_dir or new_output_folder(spark, "stream_indicator_upsert")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_indicator_upsert-{uuid4()}"
     table_dir, keys = f"{output_dir}/indicators", ["asset_id", "month"]
     sheet_rows = (
         spark.readStream.schema(INDICATOR_SCHEMA)
@@ -222,7 +227,8 @@ def stream_indicator_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the monthly errors of the persistence forecast current as actuals arrive or are restated."""
-    output_dir = output_dir or new_output_folder(spark, "stream_baseline_errors")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_baseline_errors-{uuid4()}"
     indicators_dir, errors_dir = f"{output_dir}/indicators", f"{output_dir}/baseline_errors"
     sheet_rows = (
         spark.readStream.schema(INDICATOR_SCHEMA)
@@ -232,8 +238,9 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
     indicators = newest_versions(clean_sheet_rows(sheet_rows))
 
     def revise_errors(changes: DataFrame, batch_id: int) -> None:
+        changed = upsert_batch(changes, batch_id, indicators_dir, ["asset_id", "month"], "month")
         # A changed month is the actual of its own pairs and the forecast of the next month's.
-        changed, one_month = upsert_batch(changes, batch_id, indicators_dir, ["asset_id", "month"], "month"), relativedelta(months=1)
+        one_month = relativedelta(months=1)
         label_months = sorted({*changed, *[month + one_month for month in changed]})
         needed_months = label_months + [month - one_month for month in label_months]
         current = spark.read.schema(changes.schema).parquet(indicators_dir)
@@ -274,9 +281,10 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_latest_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh an asset's availability forecast with a saved model whenever its newest month arrives."""
-    output_dir = output_dir or new_output_folder(spark, "stream_latest_forecasts")
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/stream_latest_forecasts-{uuid4()}"
     table_dir = f"{output_dir}/latest_forecasts"
-    groups = materialize(majority_group(spark, data_dir).select("asset_id", "group_id"))
+    groups = majority_group(spark, data_dir).select("asset_id", "group_id").checkpoint()
     panel = compact_panel(spark, data_dir)
     data = compact_training(panel, responses=["df_real"])
     saved = []
@@ -303,7 +311,7 @@ def stream_latest_forecasts(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     def refresh_forecasts(changes: DataFrame, batch_id: int) -> None:
-        rows = materialize(changes).where(F.col("month") >= F.lit(panel.first_month)).join(groups, "asset_id")
+        rows = changes.checkpoint().where(F.col("month") >= F.lit(panel.first_month)).join(groups, "asset_id")
         bucket = F.pmod(F.xxhash64("asset_id"), F.lit(ASSET_BUCKETS))
         forecasts = score(panel._replace(rows=rows), saved).withColumn("bucket", bucket)
         upsert_batch(forecasts.select(stored.columns), batch_id, table_dir, ["bucket", "asset_id"], "bucket")
