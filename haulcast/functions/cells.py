@@ -21,9 +21,6 @@ _NUMBER = rf"\A[+-]?{_DIGITS}\z"
 _NUMBER_OR_INFINITY = rf"\A[+-]?(?:{_DIGITS}|(?i:inf|infinity))\z"
 _MONTH = rf"\A{_SPACE}*+((?:19|20|21)\d\d[-/]?(?:0[1-9]|1[0-2])){_SPACE}*+\z"
 
-# Up to three segments come before the group and the asset; whatever follows those is a component.
-_PATH = r"\A(?:[^-]*+-){0,3}([^-]*+)-([^-]*+)"
-
 # The columns that can hold a whole month, by preference.
 MONTH_COLUMNS = ("mes", "ano_mes", "calmonth", "amsmon")
 
@@ -76,12 +73,14 @@ def row_month(columns: Sequence[str]) -> Column:
 
 def path_group(path: Column | str) -> Column:
     """The group in a location path: the fourth of five or more segments, else the last but one."""
-    return non_blank(F.regexp_extract(path, _PATH, 1))
+    group_and_asset = F.substring_index(F.substring_index(path, "-", 5), "-", -2)
+    return non_blank(F.when(F.contains(path, F.lit("-")), F.substring_index(group_and_asset, "-", 1)))
 
 
 def path_asset(path: Column | str) -> Column:
     """The asset in a location path: the fifth of five or more segments, else the last of at least two."""
-    return non_blank(F.regexp_extract(path, _PATH, 2))
+    asset = F.substring_index(F.substring_index(path, "-", 5), "-", -1)
+    return non_blank(F.when(F.contains(path, F.lit("-")), asset))
 
 
 def single_spaced(text: Column) -> Column:

@@ -79,6 +79,17 @@ def correlation(co_moment: Column, moment_x: Column, moment_y: Column) -> Column
     return F.when((moment_x > 0) & (moment_y > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
 
+def varies(x: Column, y: Column) -> Column:
+    """Aggregate: whether x takes two values in the rows that have y. A merged variance is never quite zero."""
+    paired = F.when(y.isNotNull(), x)
+    return F.min(paired) < F.max(paired)
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: like `F.corr`, but null instead of an error when a side is constant."""
+    return F.when(varies(x, y) & varies(y, x), correlation(F.regr_sxy(x, y), F.regr_sxx(x, y), F.regr_syy(x, y)))
+
+
 def summarize_value_counts(
     counts: DataFrame,
     keys: Sequence[str],

@@ -31,8 +31,8 @@ from haulcast.operators.indicators import (
     data_rows,
     lost_cells,
 )
+from haulcast.session import ensure_checkpoint_dir, small_table
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, UNIVERSES, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -162,6 +162,42 @@ def audit_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def indicator_consistency(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Recompute each indicator from the hours on its own sheet row, and count the rows that disagree.
+
+    Range checks cannot see a wrong formula, or a percentage exported as a fraction. A value agrees if it is
+    within `tolerance` of the recomputed one, or within 0.1, to which the sheets round their hours.
+    """
+    cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"), MEASURES)
+    available_hours, operating_hours = F.col("ht_real") - F.col("hm_real"), F.col("ho")
+    formulas = {
+        "df_real": F.try_divide(100 * available_hours, "ht_real"),
+        "uf_real": F.try_divide(100 * operating_hours, available_hours),
+        "ro_real": F.try_divide(100 * operating_hours, "ht_real"),
+        "mtbf_real": F.try_divide(operating_hours, "nic_vmina"),
+        "mttr": F.try_divide("hmc_real", "nic_vmina"),
+    }
+    pairs = [
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("reported"), formula.alias("recomputed"))
+        for name, formula in formulas.items()
+    ]
+    reported, recomputed = F.col("reported"), F.col("recomputed")
+    margin = F.greatest(tolerance * F.abs(recomputed), F.lit(0.1))
+    disagrees = F.abs(reported - recomputed) > margin
+    return (
+        cleaned.select("universe", F.inline(F.array(*pairs)))
+        .dropna()
+        .groupBy("universe", "field")
+        .agg(
+            F.count("*").alias("n_checked"),
+            F.count_if(disagrees).alias("n_inconsistent"),
+            F.count_if(disagrees & (F.abs(100 * reported - recomputed) <= margin)).alias("n_fractions"),
+            F.max(F.abs(reported - recomputed)).alias("max_difference"),
+        )
+        .withColumn("severity", F.when(F.col("n_inconsistent") > 0, "WARNING").otherwise("INFO"))
+    )
+
+
 # Months and keys
 
 
@@ -368,9 +404,8 @@ def audit_gate_run(
     parts = _source_findings(sheet_rows, cleaned, tables) + _grouping_findings(cleaned, tables, group_map)
     zero_matters = F.col("category").isin("constant", "common_months")
     findings = (
-        reduce(DataFrame.unionByName, parts, small_table(spark, failures, FINDING_SCHEMA)).where(
-            (F.col("value") > 0) | (zero_matters & (F.col("value") == 0))
-        )
+        reduce(DataFrame.unionByName, parts, small_table(spark, failures, FINDING_SCHEMA))
+        .where((F.col("value") > 0) | (zero_matters & (F.col("value") == 0)))
         .checkpoint()
     )
     n_errors = findings.where(F.col("severity") == "ERROR").count()

@@ -1,18 +1,16 @@
 """Tune the models by walk-forward validation, test them on months they never saw, and score the results."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from statistics import fmean
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.statistics import centred_rank, correlation, running_weights
+from haulcast.functions.statistics import centred_rank, correlation, pearson, running_weights, varies
 from haulcast.operators.features import build_driver_features
 from haulcast.operators.hierarchy import count_votes, elect_groups, group_indicators, locate_by_path
 from haulcast.operators.indicators import clean_sheet_rows
@@ -37,8 +35,8 @@ from haulcast.operators.training import (
     describe_folds,
     walk_forward,
 )
+from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import BASELINE, MODELS, SOURCES, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 INNER_FOLDS = 2
 FOLD_KEYS = ["response", "model", "fold"]
@@ -173,7 +171,7 @@ def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> D
         correlation(F.sum(count * a * b), F.sum(count * a * a), F.sum(count * b * b)).alias("spearman")
     )
 
-    spread = F.regr_syy(actual, predicted)
+    spread = F.when(varies(actual, predicted), F.regr_syy(actual, predicted))
     sizes = F.map_from_arrays(F.lit(list(n_predictors)), F.lit(list(n_predictors.values())))
     p = F.when(F.col("model") == BASELINE, 1).otherwise(sizes[F.col("response")])
     return (
@@ -187,7 +185,7 @@ def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> D
             F.avg(F.abs("pct_error")).alias("mape"),
             F.avg("pct_error").alias("mean_pct_error"),
             (1 - F.try_divide(F.sum(error * error), spread)).alias("r2"),
-            correlation(F.regr_sxy(actual, predicted), spread, F.regr_sxx(actual, predicted)).alias("pearson"),
+            pearson(actual, predicted).alias("pearson"),
         )
         .withColumn("adjusted_r2", F.when(n > p + 1, 1 - (1 - F.col("r2")) * (n - 1) / (n - p - 1)))
         .join(spearman, FOLD_KEYS, "left")
@@ -324,7 +322,6 @@ def lag_window_comparison(
     drivers = build_driver_features(locate_by_path(tables))
     drivers = drivers._replace(vectors=drivers.vectors.checkpoint())
 
-    @inheritable_thread_target(spark)
     def evaluate(max_lag: int) -> DataFrame:
         data = compact_training(align_panel(indicators, drivers, max_lag), settings)
         errors = forecast_holdout(data).groupBy("response").agg(
@@ -333,9 +330,8 @@ def lag_window_comparison(
         )
         return data.coverage.join(errors, "response").withColumn("max_lag", F.lit(max_lag))
 
-    with ThreadPoolExecutor(len(max_lags)) as pool:
-        comparison = reduce(DataFrame.unionByName, pool.map(evaluate, max_lags))
-    return comparison.select(
+    comparisons = run_concurrently(spark, [partial(evaluate, max_lag) for max_lag in max_lags])
+    return reduce(DataFrame.unionByName, comparisons).select(
         "response", "max_lag", "n_predictors", "train_months", "train_rows", "holdout_rows", "mae", "baseline_mae"
     )
 

@@ -26,8 +26,8 @@ from haulcast.operators.features import GROUP_MONTH, build_features, plan_featur
 from haulcast.operators.hierarchy import locate_by_path
 from haulcast.operators.predictors import Panel, narrow_panel, predictor_catalog, screen_predictors, wide_panel
 from haulcast.operators.training import describe_folds, wide_training
+from haulcast.session import ensure_checkpoint_dir, small_table
 from haulcast.settings import FOCUS_RESPONSES, RESPONSES, SOURCES, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 # From this absolute correlation on, two predictors say nearly the same thing.
 REDUNDANT = 0.9
@@ -75,7 +75,7 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
             F.min(_millionths("target")).alias("y_min"),
             F.max(_millionths("target")).alias("y_max"),
         )
-        .join(vectors, GROUP_MONTH)
+        .join(vectors.hint("merge"), GROUP_MONTH)
     )
     n, x = F.col("n"), F.col("x")
     return (
@@ -152,7 +152,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
 
     pattern = F.get(constant_array([pattern_of.get(position) for position in range(width)], "int"), "position")
     predictor_counts = (
-        _observed_values(rank_sums.join(vectors, GROUP_MONTH), "response", "by_pattern")
+        _observed_values(rank_sums.join(vectors.hint("merge"), GROUP_MONTH), "response", "by_pattern")
         .withColumn("sums", F.col("by_pattern")[pattern])
         .groupBy("response", "position", _millionths("value").alias("value"))
         .agg(F.sum("sums.n").alias("weight"), F.sum("sums.y").alias("y"), F.sum("sums.yy").alias("yy"))
@@ -302,7 +302,7 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
         matrices = zip(sums + extremes, products + [x_min, x_max, y_min.T, y_max.T])
         return pd.DataFrame({"left": left[i], "right": right[j]} | {name: full[i, j] for name, full in matrices})
 
-    return (
+    moments = (
         vectors.select("*", F.inline(constant_array(tiles, "struct<left: int, right: int>")))
         .select(
             "left",
@@ -314,21 +314,21 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
         )
         .groupBy("left", "right", "slice")
         .applyInPandas(multiply, "left int, right int, " + ", ".join(f"{name} double" for name in sums + extremes))
-        .groupBy("left", "right")
-        .agg(
+    )
+    if n_slices > 1:
+        moments = moments.groupBy("left", "right").agg(
             *[F.sum(name).alias(name) for name in sums],
-            ((F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))).alias("both_vary"),
+            *[F.min(name).alias(name) for name in ("x_min", "y_min")],
+            *[F.max(name).alias(name) for name in ("x_max", "y_max")],
         )
-        .where(F.col("both_vary"))
-        .select("left", "right", _pearson().alias("correlation"))
-        .dropna()
-    )
+    both_vary = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
+    return moments.where(both_vary).select("left", "right", _pearson().alias("correlation")).dropna()
 
 
 def weighted_vectors(panel: Panel) -> DataFrame:
     """The panel's predictors per group-month, weighted by the number of its assets."""
     weights = panel.rows.groupBy(GROUP_MONTH).agg(F.count("*").alias("weight"))
-    return panel.vectors.join(weights, GROUP_MONTH).checkpoint()
+    return panel.vectors.hint("merge").join(weights, GROUP_MONTH).checkpoint()
 
 
 def _varying_positions(vectors: DataFrame) -> DataFrame:

@@ -7,24 +7,23 @@ the fit, its rank, its condition number and the variance inflation factors all f
 
 import logging
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.statistics import can_factorize, correlation, factorize_designs
+from haulcast.functions.statistics import can_factorize, factorize_designs, pearson
 from haulcast.operators.backtests import Backtest, run_backtest, score_predictions
 from haulcast.operators.correlations import REDUNDANT, correlation_matrix, weighted_vectors
 from haulcast.operators.features import GROUP_MONTH
 from haulcast.operators.predictors import Panel, compact_panel, predictor_catalog, screen_predictors
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, add_errors, compact_training
+from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import BASELINE, RESPONSES, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -85,7 +84,7 @@ def fit_least_squares(panel: Panel, observations: DataFrame, spare_rows: int = 3
     examples = (
         observations.groupBy(EXAMPLE_KEYS)
         .agg(F.count("*").alias("weight"), F.avg("observed").alias("observed"))
-        .join(complete, GROUP_MONTH)
+        .join(complete.hint("merge"), GROUP_MONTH)
         .checkpoint()
     )
     sizes = examples.groupBy("response").agg(F.sum("weight").alias("n_rows"), F.count("*").alias("n_examples"))
@@ -238,7 +237,6 @@ def measure_autocorrelation(predictions: DataFrame) -> DataFrame:
     scopes = F.when(F.col("split") == "holdout", F.lit(["holdout", "all"])).otherwise(F.lit(["all"]))
     error, previous, varies = F.col("error"), F.col("previous"), F.min("error") < F.max("error")
     durbin_watson = F.try_divide(F.sum((error - previous) ** 2), F.sum(error * error))
-    lag_one = correlation(F.regr_sxy(error, previous), F.regr_sxx(error, previous), F.regr_syy(error, previous))
     return (
         add_errors(predictions)
         .withColumn("scope", F.explode(scopes))
@@ -247,7 +245,7 @@ def measure_autocorrelation(predictions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").cast("int").alias("n"),
             F.when(varies, durbin_watson).alias("durbin_watson"),
-            lag_one.alias("autocorrelation"),
+            pearson(error, previous).alias("autocorrelation"),
             F.when(varies, "ok").otherwise("insufficient").alias("status"),
         )
         .withColumn("durbin_watson_warns", ~F.col("durbin_watson").between(1, 3))
@@ -258,6 +256,8 @@ def measure_autocorrelation(predictions: DataFrame) -> DataFrame:
 def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
     """The (response, diagnostic, value, failure) of every check; a singular result has an infinite value."""
     singular = F.when(F.col("status") == "singular", float("inf"))
+    least_squares = cache(lambda: fit_responses(panel))
+    residuals = cache(lambda: compute_residuals(panel, least_squares()))
 
     def sample() -> DataFrame:
         return panel.rows.agg(F.count("*").alias("sample"))
@@ -270,15 +270,15 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
         return matrix.agg(F.max(F.abs("correlation")).alias("correlation"))
 
     def conditioning() -> DataFrame:
-        found = measure_conditioning(least_squares.result())
+        found = measure_conditioning(least_squares())
         return found.withColumn("condition_number", singular.otherwise(F.col("condition_number")))
 
     def spread() -> DataFrame:
-        found = measure_heteroscedasticity(panel, least_squares.result(), residuals.result())
+        found = measure_heteroscedasticity(panel, least_squares(), residuals())
         return found.withColumnRenamed("p_value", "breusch_pagan")
 
     def influence() -> DataFrame:
-        flagged = measure_influence(residuals.result(), len(panel.features)).dropna(subset=["studentized"])
+        flagged = measure_influence(residuals(), len(panel.features)).dropna(subset=["studentized"])
         return flagged.groupBy("response").agg(
             F.count_if("is_outlier").alias("outliers"), F.count_if("is_influential").alias("influence")
         )
@@ -290,32 +290,34 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
             F.sum(F.col("autocorrelation_warns").cast("int")).alias("autocorrelation"),
         )
 
-    def run(check: Callable[[], DataFrame], names: list[str]) -> list[tuple]:
-        try:
-            found = check()
-            if "response" not in found.columns:
-                found = found.withColumn("response", F.explode(F.lit(list(RESPONSES))))
-            rows, failure = {row.response: row.asDict() for row in found.collect()}, None
-        except Exception as error:
-            logger.exception("The %s check failed", check.__name__)
-            rows, failure = {}, f"the check failed: {error}"
-        return [(response, name, rows.get(response, {}).get(name), failure) for response in RESPONSES for name in names]
-
-    checks = {
-        sample: ["sample"],
-        inflation: ["vif"],
-        redundancy: ["correlation"],
-        spread: ["residual_rmse", "breusch_pagan"],
-        conditioning: ["condition_number"],
-        influence: ["outliers", "influence"],
-        serial_dependence: ["durbin_watson", "autocorrelation"],
-    }
-    # The checks are independent chains of small Spark jobs, so they run side by side and share one fit.
-    in_thread = inheritable_thread_target(predictions.sparkSession)
-    with ThreadPoolExecutor(len(checks) + 2) as pool:
-        least_squares = pool.submit(in_thread(fit_responses), panel)
-        residuals = pool.submit(in_thread(lambda: compute_residuals(panel, least_squares.result())))
-        return [result for results in pool.map(in_thread(run), checks, checks.values()) for result in results]
+    def run_in_turn(checks: dict[Callable[[], DataFrame], list[str]]) -> list[tuple]:
+        results = []
+        for check, names in checks.items():
+            try:
+                found = check()
+                if "response" not in found.columns:
+                    found = found.withColumn("response", F.explode(F.lit(list(RESPONSES))))
+                rows, failure = {row.response: row.asDict() for row in found.collect()}, None
+            except Exception as error:
+                logger.exception("The %s check failed", check.__name__)
+                rows, failure = {}, f"the check failed: {error}"
+            for response in RESPONSES:
+                results += [(response, name, rows.get(response, {}).get(name), failure) for name in names]
+        return results
+
+    # The checks that share the least-squares fit run in turn; the other chains are independent of them.
+    chains = [
+        {
+            spread: ["residual_rmse", "breusch_pagan"],
+            conditioning: ["condition_number"],
+            influence: ["outliers", "influence"],
+        },
+        {sample: ["sample"], inflation: ["vif"]},
+        {redundancy: ["correlation"]},
+        {serial_dependence: ["durbin_watson", "autocorrelation"]},
+    ]
+    outcomes = run_concurrently(predictions.sparkSession, [partial(run_in_turn, checks) for checks in chains])
+    return [result for results in outcomes for result in results]
 
 
 def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings()) -> DataFrame:

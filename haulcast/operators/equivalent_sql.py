@@ -226,6 +226,20 @@ FROM (SELECT *, {_reading("cell")} AS reading FROM ({_CELLS}) WHERE {trim("cell"
 GROUP BY source, field HAVING count(reading) >= 0.95 * count(*)
 """
 
+INDICATOR_CONSISTENCY = f"""
+SELECT universe, field, count(*) AS n_checked, count(*) FILTER (abs(reported - recomputed) > margin) AS n_inconsistent,
+       count(*) FILTER (abs(reported - recomputed) > margin AND abs(100 * reported - recomputed) <= margin)
+           AS n_fractions,
+       max(abs(reported - recomputed)) AS max_difference, if(n_inconsistent > 0, 'WARNING', 'INFO') AS severity
+FROM (SELECT *, greatest(0.02 * abs(recomputed), 0.1) AS margin
+      FROM (SELECT universe, unnest(['df_real', 'uf_real', 'ro_real', 'mtbf_real', 'mttr']) AS field,
+                   unnest([df_real, uf_real, ro_real, mtbf_real, mttr]) AS reported,
+                   unnest([100 * (ht_real - hm_real) / ht_real, 100 * ho / (ht_real - hm_real), 100 * ho / ht_real,
+                           ho / nic_vmina, hmc_real / nic_vmina]) AS recomputed
+            FROM ({CLEAN_INDICATORS})))
+WHERE reported IS NOT NULL AND isfinite(recomputed) GROUP BY universe, field
+"""
+
 AUDIT_PERIODS = f"""
 WITH dated AS (SELECT source, month FROM ({OPERATIONAL_ROWS}) UNION ALL SELECT universe, month FROM ({_DATA_ROWS})),
 shared AS (SELECT month FROM dated WHERE month IS NOT NULL GROUP BY month

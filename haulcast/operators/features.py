@@ -23,13 +23,13 @@ from haulcast.operators.hierarchy import (
     look_up_keys,
     usable_map,
 )
+from haulcast.session import ensure_checkpoint_dir, small_table
 from haulcast.settings import DRIVER_FIELDS, SOURCES, DataValidationError, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 GROUP_MONTH = ["group_id", "month"]
 FIELD_KEYS = ["field_no", *GROUP_MONTH]
 FEATURE_ROLES = ("numeric", "categorical", "count_only")
-PLAN_SCHEMA = "source string, field string, role string, n_distinct bigint, categories array<string>"
+PLAN_SCHEMA = "source string, field string, role string, n_distinct bigint, categories array<string>, has_rows boolean"
 
 
 class FieldPlan(NamedTuple):
@@ -40,6 +40,7 @@ class FieldPlan(NamedTuple):
     role: str
     n_distinct: int | None = None
     categories: Sequence[str] = ()
+    has_rows: bool = True
 
 
 class Feature(NamedTuple):
@@ -147,7 +148,7 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
     )
     judged = {row[:2]: row[2:] for row in profile.select("source", "field", role, n_distinct).collect()}
     return [
-        FieldPlan(*key, role) if role else FieldPlan(*key, *judged.get(key, ("categorical", 0)))
+        FieldPlan(*key, role) if role else FieldPlan(*key, *judged.get(key, ("categorical", 0)), has_rows=key in judged)
         for key, role in named_roles.items()
     ]
 
@@ -164,7 +165,8 @@ def plan_features(located: dict[str, DataFrame], settings: Settings = Settings()
 def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Which raw columns become features and of what kind, and why the others do not."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    return small_table(spark, plan_roles(locate_by_path(tables), settings), PLAN_SCHEMA).drop("categories")
+    plan = plan_roles(locate_by_path(tables), settings)
+    return small_table(spark, plan, PLAN_SCHEMA).select("source", "field", "role", "n_distinct")
 
 
 # Monthly aggregates
@@ -184,7 +186,7 @@ def aggregate_numbers(located: dict[str, DataFrame], plan: list[FieldPlan]) -> D
 
 def aggregate_texts(located: dict[str, DataFrame], plan: list[FieldPlan]) -> DataFrame:
     """The counts of every text field per group and month, and the `shares` of its planned `categories`."""
-    texts = [item for item in plan if item.role in ("categorical", "count_only")]
+    texts = [item for item in plan if item.role in ("categorical", "count_only") and item.has_rows]
     categories = F.get(constant_array([item.categories for item in texts], "array<string>"), "field_no")
     category_nos = range(1, max((len(item.categories) for item in texts), default=0) + 1)
     count, category_no = F.col("count"), F.col("category_no")
@@ -207,9 +209,10 @@ def aggregate_texts(located: dict[str, DataFrame], plan: list[FieldPlan]) -> Dat
 
 
 def planned_features(plan: list[FieldPlan]) -> list[Feature]:
-    """The features that a plan gives, by source and field."""
+    """The features that a plan gives, by source and field. A source that had no rows gives none."""
+    used = sorted(item for item in plan if item.role in FEATURE_ROLES and item.has_rows)
     features = []
-    for source, field, role, _, categories in sorted(item for item in plan if item.role in FEATURE_ROLES):
+    for source, field, role, _, categories, _ in used:
         statistics = STATISTICS if role == "numeric" else ("count", "nunique")
         features += [Feature(f"{source}__{field}_{name}", source, field, name) for name in statistics]
         features += [Feature(f"{source}__{field}_prop_{name}", source, field, "prop", name) for name in categories]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.cells import non_blank, path_asset, path_group, row_month
 from haulcast.operators.indicators import clean_sheet_rows, data_rows, newest_versions
+from haulcast.session import ensure_checkpoint_dir
 from haulcast.settings import RESPONSES, SOURCES
-from haulcast.storage import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
 
@@ -28,11 +28,14 @@ HOT_PATHS = 10_000
 
 def locate_by_path(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The located rows of each table: those with a valid `month` whose path gives a `group_id`."""
-    group_id, located = path_group("tplnr").alias("group_id"), {}
+    group_id, located = path_group("tplnr"), {}
     for source, table in tables.items():
         # A filter cannot be pushed through `inline`, so path and month are parsed once, not again for it.
-        place = F.inline(F.array(F.struct(group_id, row_month(table.columns).alias("month"))))
-        located[source] = table.select("*", place).dropna(subset=["group_id", "month"])
+        located[source] = (
+            table.withColumns({"group_id": group_id, "month": row_month(table.columns)})
+            .select(*table.columns, F.inline(F.array(F.struct("group_id", "month"))))
+            .dropna(subset=["group_id", "month"])
+        )
     return located
 
 

@@ -9,15 +9,13 @@ its own window alone. Only the models themselves reach the Spark driver.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.ml import PredictionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -36,8 +34,8 @@ from haulcast.functions.statistics import (
 from haulcast.operators.features import GROUP_MONTH, Feature
 from haulcast.operators.predictors import compact_panel, predictor_catalog, wide_panel
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, compact_training, wide_training
+from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import FOCUS_RESPONSES, Candidate, DataValidationError, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 ELASTIC_NET = Candidate("elastic_net", alpha=1.0, l1_ratio=0.5)
 RANDOM_FOREST = Candidate("random_forest", n_trees=50, max_depth=5)
@@ -184,7 +182,8 @@ def learn_scaling(data: TrainingData, medians: dict[TrainingWindow, np.ndarray])
     )
 
 
-def _filled_values(positions: Sequence[int], medians: np.ndarray) -> Column:
+def filled_values(positions: Sequence[int], medians: np.ndarray) -> Column:
+    """The chosen entries of `values`, with their nulls filled."""
     return F.zip_with(
         constant_array(positions, "int"),
         constant_array(medians, "double"),
@@ -291,7 +290,7 @@ def fit_large_elastic_net(data: TrainingData, trial: Trial, medians: np.ndarray)
     """Fit by Spark ML's iterative solver, for a window too long and too wide to be factorized."""
     scaling = learn_scaling(data, {trial.window: medians}).toArrow().sort_by("position")
     centers, scales = scaling["center"].to_numpy(), scaling["scale"].to_numpy()
-    filled = _filled_values(data.positions[trial.window.response], medians)
+    filled = filled_values(data.positions[trial.window.response], medians)
     centred = F.zip_with(filled, constant_array(centers, "double"), lambda value, center: value - center)
     scaled = F.zip_with(centred, constant_array(scales, "double"), lambda value, scale: value / scale)
     train = _spark_ml_input(data, trial.window, scaled).checkpoint()
@@ -319,58 +318,79 @@ def fit_spark_trees(data: TrainingData, trial: Trial, medians: np.ndarray, setti
     """Fit one tree ensemble with Spark ML, which spreads a window of any length over the cluster."""
     candidate = trial.candidate
     shared = {"maxDepth": candidate.max_depth, "weightCol": "weight", "seed": settings.seed}
-    if candidate.model == "random_forest":
-        learner = RandomForestRegressor(numTrees=candidate.n_trees, featureSubsetStrategy="all", **shared)
-    else:
-        learner = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, **shared)
-    filled = _filled_values(data.positions[trial.window.response], medians)
-    return learner.fit(_spark_ml_input(data, trial.window, filled).checkpoint())
+    train = _spark_ml_input(data, trial.window, filled_values(data.positions[trial.window.response], medians))
+    if candidate.model == "boosted_trees":
+        booster = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, **shared)
+        return booster.fit(train.checkpoint())
 
+    # Spark ML draws each example independently, so with a handful of them a bootstrap sample could be empty.
+    copies = math.ceil(30 / data.n_examples(*trial.window))
+    forest = RandomForestRegressor(numTrees=candidate.n_trees, featureSubsetStrategy="all", **shared)
+    return forest.fit(train.withColumn("weight", F.explode(F.array_repeat("weight", copies))).checkpoint())
 
-def _grow_tree(
-    x: np.ndarray, order: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, min_gain: float
-) -> TreeEnsemble:
-    """Grow a squared-error tree level by level.
 
-    `x` has one row per predictor, and `order` lists the examples by that predictor's value. Each level keeps
-    these lists sorted by node first, so one running sum rates every split of every node.
+def _best_splits(
+    ranks: np.ndarray, nodes: np.ndarray, deviations: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each node's best split: its gain, its predictor, and the two examples on either side of it.
+
+    `ranks` has one row per predictor and one column per example. Sorting a row by node and rank puts every
+    possible split between two neighbours, so running sums rate them all at once.
     """
-    order = order[weight[order] > 0].reshape(len(x), -1)
-    node_of, levels, n_nodes = np.zeros(len(y), np.int16), [], 0
-    while order.size:
-        members = order[0]
-        nodes = node_of[members]
-        totals = np.bincount(nodes, weight[members])
-        means = np.bincount(nodes, (weight * y)[members]) / totals
-        own_ids = n_nodes + np.arange(len(totals))
-        n_nodes += len(totals)
-        if len(levels) == max_depth or len(members) == 1:
-            levels.append((np.zeros_like(own_ids), np.full(len(totals), np.inf), own_ids, means))
+    # Integers add up to the same sum in any order, so equal splits tie exactly and the first predictor wins.
+    unit = np.abs(deviations).sum() / 2**60 or 1.0
+    deviations, weights = np.rint(deviations / unit).astype(int), weights.astype(int)
+    ordered_nodes, totals = np.sort(nodes), np.bincount(nodes, weights)
+    ends = totals.cumsum()[ordered_nodes]
+    starts = ends - totals[ordered_nodes]
+    # Node, rank and example number share one integer, which sorts much faster than three arrays.
+    node_and_example, places = (nodes << 32) | np.arange(len(nodes)), np.arange(len(nodes))
+    best_gains, best_columns = np.zeros(len(nodes)), np.zeros(len(nodes), int)
+    block = max(1, 32_768 // len(nodes))
+    for first in range(0, len(ranks), block):
+        keys = (ranks[first : first + block] << 16) | node_and_example
+        keys.sort(axis=1)
+        order = keys & 0xFFFF
+        seen = weights.take(order).cumsum(axis=1).astype(float)
+        gains = deviations.take(order).cumsum(axis=1).astype(float) ** 2
+        gains /= np.maximum((seen - starts) * (ends - seen), 1)
+        keys >>= 16
+        gains[:, :-1] *= keys[:, 1:] != keys[:, :-1]
+        improved = np.flatnonzero(gains.max(axis=0) > best_gains)
+        winners = gains[:, improved].argmax(axis=0)
+        best_gains[improved], best_columns[improved] = gains[winners, improved], first + winners
+
+    best_gains *= unit**2 * totals[ordered_nodes] * (np.diff(ordered_nodes, append=-1) == 0)
+    cuts = np.lexsort((-best_gains, ordered_nodes))[np.searchsorted(ordered_nodes, np.arange(len(totals)))]
+    columns = best_columns[cuts]
+    order = np.lexsort((ranks[columns[nodes], places], nodes))
+    return best_gains[cuts], columns, order[cuts], order.take(cuts + 1, mode="clip")
+
+
+def _grow_tree(
+    x: np.ndarray, ranks: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, min_gain: float
+) -> TreeEnsemble:
+    """Grow a squared-error tree level by level, on the examples that have a weight."""
+    members = np.flatnonzero(weight)
+    nodes, levels, n_nodes = np.zeros(len(members), int), [], 0
+    while len(members):
+        labels, weights = y[members], weight[members]
+        means = np.bincount(nodes, weights * labels) / np.bincount(nodes, weights)
+        own_ids = n_nodes + np.arange(len(means))
+        n_nodes += len(means)
+        if len(levels) == max_depth:
+            levels.append((np.zeros_like(own_ids), np.full(len(means), np.inf), own_ids, means))
             break
 
-        deviations = np.zeros(len(y))
-        deviations[members] = weight[members] * (y[members] - means[nodes])
-        values, before, nodes = np.take_along_axis(x, order, axis=1), order[:, :-1], nodes[:-1]
-        left = weight[before].cumsum(axis=1) - (totals.cumsum() - totals)[nodes]
-        balance = left * (totals[nodes] - left)
-        gains = deviations[before].cumsum(axis=1) ** 2 / np.maximum(balance, 1)
-        gains *= (values[:, 1:] > values[:, :-1]) & (balance > 0)
-
-        best = np.append(gains.max(axis=0) * totals[nodes], 0)
-        cuts = np.lexsort((-best, node_of[members]))[np.searchsorted(node_of[members], own_ids - own_ids[0])]
-        splits = best[cuts] > min_gain
-        cuts = np.where(splits, cuts, 0)
-        columns = gains[:, cuts].argmax(axis=0)
-        low, high = values[columns, cuts], values[columns, cuts + 1]
+        deviations = weights * (labels - means[nodes])
+        gains, columns, below, above = _best_splits(ranks.take(members, axis=1), nodes, deviations, weights)
+        splits, low, high = gains > min_gain, x[members[below], columns], x[members[above], columns]
         thresholds = np.where(splits, np.minimum((low + high) / 2, np.nextafter(high, low)), np.inf)
         first_child = 2 * (splits.cumsum() - 1)
         levels.append((columns, thresholds, np.where(splits, n_nodes + first_child, own_ids), means))
 
-        nodes = node_of[members]
-        child = first_child[nodes] + (x[columns[nodes], members] > thresholds[nodes])
-        node_of[members] = np.where(splits[nodes], child, len(y))
-        regrouped = np.argsort(node_of[order], axis=1, kind="stable")[:, : splits[nodes].sum()]
-        order = np.take_along_axis(order, regrouped, axis=1)
+        members, nodes = members[splits[nodes]], nodes[splits[nodes]]
+        nodes = first_child[nodes] + (x[members, columns[nodes]] > thresholds[nodes])
     return TreeEnsemble(0.0, np.zeros(1, int), *map(np.concatenate, zip(*levels)))
 
 
@@ -379,10 +399,9 @@ def grow_ensemble(
 ) -> TreeEnsemble:
     """A forest averages trees on bootstrap samples; boosting adds shrunken trees on the residuals."""
     # Predictors that order the examples alike allow the same splits, so one of them stands for all.
-    ranks = pd.DataFrame(x).rank(method="dense").to_numpy(np.int16)
-    distinct = np.sort(np.unique(ranks, axis=1, return_index=True)[1])
-    by_predictor = np.ascontiguousarray(x[:, distinct].T)
-    order = np.argsort(by_predictor, axis=1, kind="stable")
+    ranks = pd.DataFrame(x).rank(method="dense").to_numpy(np.int32).T
+    distinct = np.sort(np.unique(ranks, axis=0, return_index=True)[1])
+    x, ranks = x[:, distinct], np.ascontiguousarray(ranks[distinct])
 
     intercept = np.average(y, weights=weight)
     residual = y - intercept
@@ -392,9 +411,9 @@ def grow_ensemble(
     random, trees = np.random.default_rng(settings.seed), []
     for _ in range(candidate.n_trees):
         draws = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) if is_forest else 1
-        trees.append(_grow_tree(by_predictor, order, residual, weight * draws, candidate.max_depth, min_gain))
+        trees.append(_grow_tree(x, ranks, residual, weight * draws, candidate.max_depth, min_gain))
         if not is_forest:
-            residual = residual - share * trees[-1].predict(by_predictor.T)
+            residual = residual - share * trees[-1].predict(x)
 
     roots = np.cumsum([0] + [len(tree.outputs) for tree in trees[:-1]])
     return TreeEnsemble(
@@ -441,9 +460,9 @@ def fit_models(
     trials: Iterable[Trial],
     settings: Settings = Settings(),
     medians: dict[TrainingWindow, np.ndarray] | None = None,
-    max_task_examples: int = MAX_TASK_EXAMPLES,
+    side_by_side: bool = True,
 ) -> dict[Trial, FittedModel]:
-    """Fit all trials, each by the method that suits the size of its window."""
+    """Fit each trial by the method that suits its window's size. Without `side_by_side`, all trees use Spark ML."""
     trials = list(dict.fromkeys(trials))
     if not trials:
         return {}
@@ -455,17 +474,16 @@ def fit_models(
         if trial.candidate.model == "elastic_net":
             (linear if can_factorize(n_examples, width) else large).append(trial)
         else:
-            is_small = n_examples <= max_task_examples and n_examples * width <= MAX_TASK_CELLS
-            (small_trees if is_small else large).append(trial)
+            is_small = n_examples <= MAX_TASK_EXAMPLES and n_examples * width <= MAX_TASK_CELLS
+            (small_trees if side_by_side and is_small else large).append(trial)
 
-    @inheritable_thread_target(data.examples.sparkSession)
     def fit_large(trial: Trial) -> LinearModel | PredictionModel:
         if trial.candidate.model == "elastic_net":
             return fit_large_elastic_net(data, trial, medians[trial.window])
         return fit_spark_trees(data, trial, medians[trial.window], settings)
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        learners = dict(zip(large, pool.map(fit_large, large)))
+    large_fits = run_concurrently(data.examples.sparkSession, [partial(fit_large, trial) for trial in large])
+    learners = dict(zip(large, large_fits))
     if linear:
         learners |= _fit_elastic_nets(data, linear, medians)
     if small_trees:
@@ -486,7 +504,7 @@ def fit_before_holdout(
 ) -> list[FittedModel]:
     """One model per response on all its training months. Lone tree fits always get the whole cluster."""
     trials = [Trial(TrainingWindow(name, data.holdout_start(name)), candidate) for name in data.months]
-    return list(fit_models(data, trials, settings, max_task_examples=0).values())
+    return list(fit_models(data, trials, settings, side_by_side=False).values())
 
 
 def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence[Forecast]) -> DataFrame:
@@ -509,7 +527,7 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
         positions = [slots[name] for name in model.predictors]
         if isinstance(model.learner, PredictionModel):
             own = vectors.where((F.col("response") == response) & F.col("label_month").between(first, last))
-            filled = own.withColumn("features", array_to_vector(_filled_values(positions, model.medians)))
+            filled = own.withColumn("features", array_to_vector(filled_values(positions, model.medians)))
             parts.append(model.learner.transform(filled).select(*EXAMPLE_KEYS, F.lit(number), "prediction"))
         else:
             batched[response].append((number, first, last, np.array(positions), model.medians, model.learner))
@@ -598,9 +616,12 @@ def tree_forecast(
 ) -> DataFrame:
     """Fit a Spark ML tree ensemble on one response's training months, and predict both splits."""
     data = compact_training(compact_panel(spark, data_dir, settings), settings, [response])
-    forecasts = [Forecast(model) for model in fit_before_holdout(data, candidate, settings)]
-    return data.rows.join(predict(data.examples, data.features, forecasts), EXAMPLE_KEYS).select(
-        "asset_id", "label_month", "group_id", "split", F.col("label").alias("actual"), "predicted"
+    models = fit_before_holdout(data, candidate, settings)
+    in_holdout = F.col("label_month").isin(data.label_months(response, "holdout"))
+    return (
+        predict_assets(data, [Forecast(model) for model in models])
+        .withColumn("split", F.when(in_holdout, "holdout").otherwise("train"))
+        .select("asset_id", "label_month", "group_id", "split", "actual", "predicted")
     )
 
 

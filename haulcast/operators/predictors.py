@@ -6,7 +6,7 @@ assets only at the end, so thousands of them cost one window and are never copie
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -40,8 +40,8 @@ from haulcast.operators.hierarchy import (
     usable_map,
 )
 from haulcast.operators.indicators import clean_sheet_rows
+from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, DataValidationError, Settings
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 # Words in a predictor's name that give away a response, or something that is known only later.
 RESPONSE_WORDS = ("DFREAL", "MTBFREAL", "MTBSREAL", "MTTR", "NICVMINA")
@@ -57,7 +57,8 @@ class Panel(NamedTuple):
     """The modelling table, kept in two parts that join on `group_id` and `month`.
 
     `rows` has the responses of every asset-month from `first_month` on. `vectors` has the `values` of all
-    lagged `features` for every group-month.
+    lagged `features` for every group-month. Spark's size estimates count an array as one element and would
+    broadcast wide vectors by mistake, so joins with them carry a merge hint.
     """
 
     rows: DataFrame
@@ -282,11 +283,10 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_panel(indicators: DataFrame, monthly: FeatureTable, max_lag: int) -> Panel:
     """Lag the features, and drop the first months, in which no group can have a full set of lags."""
     lagged = add_lags(monthly, max_lag)
-    vectors = lagged.vectors.checkpoint()
+    rows = indicators.select("asset_id", "month", "group_id", *RESPONSES)
+    vectors, rows = run_concurrently(rows.sparkSession, [lagged.vectors.checkpoint, rows.checkpoint])
     first_month = vectors.agg(F.add_months(F.min("month"), max_lag)).first()[0]
-    rows = indicators.where(F.col("month") >= F.lit(first_month))
-    rows = rows.select("asset_id", "month", "group_id", *RESPONSES).checkpoint()
-    return Panel(rows, vectors, lagged.features, first_month)
+    return Panel(rows.where(F.col("month") >= F.lit(first_month)), vectors, lagged.features, first_month)
 
 
 def narrow_panel(panel: Panel, catalog: DataFrame) -> Panel:
@@ -354,7 +354,7 @@ def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, set
         # Predictors are known by name, so of specs with one name the last counts.
         valid = {spec.spec_name: spec for spec in specs if spec_problem(spec, tables) is None}
         derived = build_derived_features(located, list(valid.values()))
-        both = monthly.vectors.join(derived.vectors.withColumnRenamed("values", "derived"), GROUP_MONTH)
+        both = monthly.vectors.hint("merge").join(derived.vectors.withColumnRenamed("values", "derived"), GROUP_MONTH)
         vectors = both.select(*GROUP_MONTH, F.concat("values", "derived").alias("values"))
         monthly = FeatureTable(vectors, monthly.features + derived.features)
 
@@ -381,8 +381,8 @@ def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, set
         "excluded_columns": excluded.select("source", "field", F.col("role").alias("reason")),
         "source_coverage": measure_coverage(tables, located, indicators),
     }
-    for name, frame in outputs.items():
-        frame.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+    writes = [partial(frame.write.mode("overwrite").parquet, f"{output_dir}/{name}") for name, frame in outputs.items()]
+    run_concurrently(spark, writes)
     return panel
 
 
@@ -400,7 +400,7 @@ def analytic_base(
         .groupBy(GROUP_MONTH)
         .agg(F.count("value").cast("int").alias("n_observed"), F.sum("value").alias("predictor_sum"))
     )
-    # Adaptive execution can split a large group's rows only if the other side is no aggregate in the making.
+    # Adaptive execution splits a large group's rows only if the totals are computed apart from this join.
     return asset_months.join(totals.checkpoint(), GROUP_MONTH, "left").select(
         *asset_months.columns,
         F.lit(len(panel.features)).alias("n_predictors"),

@@ -19,8 +19,8 @@ from haulcast.operators.predictors import (
     rejection_by_name,
     wide_panel,
 )
+from haulcast.session import small_table
 from haulcast.settings import BASELINE, RESPONSES, Settings
-from haulcast.storage import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class TrainingData:
         return {response: len(positions) for response, positions in self.positions.items()}
 
     def label_months(self, response: str, split: str) -> list[date]:
-        return [month.label_month for month in self.months[response] if month.split == split]
+        return [month.label_month for month in self.months.get(response, []) if month.split == split]
 
     def holdout_start(self, response: str) -> date:
         return self.label_months(response, "holdout")[0]
@@ -82,7 +82,7 @@ def split_panel(
     examples = (
         labelled.groupBy(*EXAMPLE_KEYS, "label_month")
         .agg(F.count("*").alias("weight"), F.round(F.avg("label"), 10).alias("label"))
-        .join(vectors, GROUP_MONTH, "left")
+        .join(vectors.hint("merge"), GROUP_MONTH, "left")
         .join(F.broadcast(responses), "response")
         .withColumn("covered", F.coalesce(enough_observed, F.lit(False)))
         .checkpoint()
@@ -160,7 +160,7 @@ def decide_predictors(panel: Panel, labelled: DataFrame, responses: Sequence[str
         *[F.count_if(F.col("response") == response).alias(response) for response in responses]
     )
     observations = (
-        weights.join(panel.vectors, GROUP_MONTH)
+        weights.join(panel.vectors.hint("merge"), GROUP_MONTH)
         .select(*responses, F.posexplode("values").alias("position", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("position")

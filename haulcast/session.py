@@ -1,9 +1,11 @@
-"""Where jobs keep intermediate results, so that they outlive the loss of any executor."""
+"""What the jobs need from a Spark session: a shared checkpoint folder, small lookup tables and threads."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,3 +35,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def run_concurrently(spark: SparkSession, calls: Iterable[Callable], max_workers: int = 8) -> list:
+    """Run independent chains of Spark jobs at the same time, and return their results in order.
+
+    Each call inherits the caller's job group and scheduler pool. It is wrapped on its own, because calls
+    that share a wrapper also share, and overwrite, each other's job properties.
+    """
+    with ThreadPoolExecutor(max_workers) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        return [future.result() for future in futures]

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import parse_number, path_group, row_month, trimmed
-from haulcast.operators.features import GROUP_MONTH, driver_values
-from haulcast.operators.hierarchy import locate_by_path, majority_group
+from haulcast.operators.features import GROUP_MONTH, build_driver_features, driver_values
+from haulcast.operators.hierarchy import count_votes, elect_groups, group_indicators, locate_by_path
 from haulcast.operators.indicators import clean_sheet_rows, label_next_month, newest_versions
 from haulcast.operators.models import fit_before_holdout
-from haulcast.operators.predictors import compact_panel
+from haulcast.operators.predictors import align_panel
 from haulcast.operators.training import compact_training
 from haulcast.plans.publishing import load_model, save_model, score
-from haulcast.settings import DRIVER_FIELDS, MEASURES, RESPONSES, SOURCES
+from haulcast.session import ensure_checkpoint_dir, small_table
+from haulcast.settings import DRIVER_FIELDS, MEASURES, RESPONSES, SOURCES, Settings
 from haulcast.sources.deliveries import dated_records, parse_delimited, rejected_files
-from haulcast.storage import ensure_checkpoint_dir, small_table
 
 FILES_PER_BATCH = 1000
 ASSET_BUCKETS = 16
@@ -44,27 +44,27 @@ OPERATIONAL_SCHEMAS = {
 
 
 def upsert_batch(changes: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], partition: str) -> list:
-    """Upsert a batch of changed rows into a plain Parquet table, and return the partitions that it touched.
+    """Upsert a batch of changed rows into an existing Parquet table, and return the partitions that it touched.
 
-    The batch is first logged under its number, next to the table. The touched partitions are then rebuilt
-    from the log. Both writes replace whatever an earlier attempt left, and neither reads what it replaces,
-    so a batch can be replayed after a stop at any point. `partition` is one of the `keys`.
+    Replacing a partition is not atomic, so the merged partitions are first staged next to the table and marked
+    with the batch's number. A batch that is replayed after a stop finds its mark and only repeats the copy.
+    `partition` is one of the `keys`, and has few values.
     """
-    spark, log_dir = changes.sparkSession, f"{table_dir}_changes"
-    changes = changes.hint("rebalance", partition).persist()
-    # Sorting lets later batches skip the logged row groups of other partitions.
-    changes.sortWithinPartitions(partition).write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+    spark, staged_dir, mark_dir = changes.sparkSession, f"{table_dir}_staged", f"{table_dir}_staged_batch"
+    changes.persist()
     touched = changes.agg(F.collect_set(partition)).first()[0]
+
+    spark.range(0).write.mode("ignore").parquet(mark_dir)
+    if spark.read.schema("id bigint").parquet(mark_dir).where(F.col("id") == batch_id).isEmpty():
+        stored = spark.read.schema(changes.schema).parquet(table_dir).where(F.col(partition).isin(touched))
+        merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
+        merged.hint("rebalance", partition).write.mode("overwrite").parquet(staged_dir)
+        spark.range(batch_id, batch_id + 1, numPartitions=1).write.mode("overwrite").parquet(mark_dir)
     changes.unpersist()
 
     (
-        spark.read.schema(changes.withColumn("batch_id", F.lit(0).cast("long")).schema)
-        .parquet(log_dir)
-        .where(F.col(partition).isin(touched))
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("newest"))
-        .select("newest.*")
-        .hint("rebalance", partition)
+        spark.read.schema(changes.schema)
+        .parquet(staged_dir)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -137,7 +137,7 @@ def stream_monthly_drivers(spark: SparkSession, data_dir: str, output_dir: str |
         )
     )
 
-    spark.createDataFrame([], aggregates.schema).limit(0).write.mode("ignore").partitionBy("month").parquet(table_dir)
+    small_table(spark, [], aggregates.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
     (
         aggregates.writeStream.outputMode("update")
         .foreachBatch(lambda changes, batch_id: upsert_batch(changes, batch_id, table_dir, keys, "month"))
@@ -189,7 +189,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
     # Five rows per day are few enough to write out whole after every batch.
-    spark.createDataFrame([], counts.schema).limit(0).write.mode("ignore").parquet(table_dir)
+    small_table(spark, [], counts.schema.toDDL()).write.mode("ignore").parquet(table_dir)
     (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda table, _: table.write.mode("overwrite").parquet(table_dir))
@@ -213,7 +213,7 @@ def stream_indicator_upsert(spark: SparkSession, data_dir: str, output_dir: str
     )
     indicators = newest_versions(clean_sheet_rows(sheet_rows))
 
-    spark.createDataFrame([], indicators.schema).limit(0).write.mode("ignore").partitionBy("month").parquet(table_dir)
+    small_table(spark, [], indicators.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
     (
         indicators.writeStream.outputMode("update")
         .foreachBatch(lambda changes, batch_id: upsert_batch(changes, batch_id, table_dir, keys, "month"))
@@ -268,6 +268,7 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
 
     stored = small_table(spark, [], "response string, label_month date, n bigint, mae double, rmse double")
     stored.write.mode("ignore").partitionBy("label_month").parquet(errors_dir)
+    small_table(spark, [], indicators.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(indicators_dir)
     (
         indicators.writeStream.outputMode("update")
         .foreachBatch(revise_errors)
@@ -279,17 +280,24 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.schema(stored.schema).parquet(errors_dir).where(F.col("n") > 0).select(stored.columns)
 
 
-def stream_latest_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Refresh an asset's availability forecast with a saved model whenever its newest month arrives."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_latest_forecasts-{uuid4()}"
     table_dir = f"{output_dir}/latest_forecasts"
-    groups = majority_group(spark, data_dir).select("asset_id", "group_id").checkpoint()
-    panel = compact_panel(spark, data_dir)
-    data = compact_training(panel, responses=["df_real"])
+    history = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
+    tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
+
+    # Groups, predictors and the model are prepared in batch, from all that has arrived so far.
+    groups = elect_groups(count_votes(tables)).select("asset_id", "group_id").checkpoint()
+    drivers = build_driver_features(locate_by_path(tables))
+    panel = align_panel(group_indicators(history, groups), drivers, settings.max_lag)
+    data = compact_training(panel, settings, ["df_real"])
     saved = []
     for model in fit_before_holdout(data):
-        save_model(model, data, None, f"{output_dir}/model")
+        save_model(model, data, None, f"{output_dir}/model", settings)
         saved.append(load_model(spark, f"{output_dir}/model"))
 
     sheet_rows = (

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from haulcast.operators import backtests, equivalent_sql, reports
 from haulcast.operators.training import walk_forward
@@ -135,6 +136,14 @@ def test_error_histogram(spark, data_dir, expected):
     assert_same(reports.error_histogram(spark, data_dir), wanted, ["response", "model", "bin"])
 
 
+def test_a_constant_side_has_no_correlation_however_it_is_partitioned(spark):
+    keys = [F.lit("mttr").alias("response"), (F.col("id") % 2).cast("string").alias("model"), F.lit("0").alias("fold")]
+    sides = [F.when(F.col("id") % 2 == side, 0.1 * F.lit(7)).otherwise(F.col("id")) for side in (0, 1)]
+    predictions = spark.range(302, numPartitions=7).select(*keys, sides[0].alias("actual"), sides[1].alias("predicted"))
+    constant_actual, constant_predicted = sorted(backtests.score_predictions(predictions, {"mttr": 1}).collect())
+    assert constant_actual.r2 is constant_actual.pearson is constant_predicted.pearson is None
+
+
 def test_metrics_and_bins_of_degenerate_predictions(spark):
     cases = {
         "zero_actual": [(0.0, 1.0), (2.0, 3.0)],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions import cells
 from haulcast.operators.indicators import data_rows
-from haulcast.storage import small_table
+from haulcast.session import small_table
 
 MARCH = date(2025, 3, 1)
 

@@ -8,8 +8,8 @@ import pytest
 from haulcast.operators import diagnostics
 from haulcast.operators.features import Feature
 from haulcast.operators.predictors import Panel
+from haulcast.session import small_table
 from haulcast.settings import RESPONSES, Settings
-from haulcast.storage import small_table
 from tests.brute_force import assert_same, pearson
 
 PREDICTION_SCHEMA = "response string, asset_id string, label_month date, split string, actual double, predicted double"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
 from haulcast.operators import hierarchy, predictors
+from haulcast.session import ensure_checkpoint_dir
 from haulcast.settings import SOURCES
-from haulcast.storage import ensure_checkpoint_dir
 from tests.brute_force import assert_same
 
 

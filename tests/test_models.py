@@ -168,6 +168,12 @@ def test_permutation_importance_matches_real_shuffles(spark, data_dir, expected)
     assert_same(importances, wanted, ["response", "predictor"])
 
 
+def test_forest_permutation_importance_singles_out_the_planted_predictor(spark, fleet_dir):
+    first, *others = explanations.forest_permutation_importance(spark, fleet_dir).orderBy("position").collect()
+    assert first.predictor == PLANTED["df_real"] and first.importance > 3 * first.base_mae
+    assert len(others) == 34 and all(abs(row.importance) < 0.2 * first.base_mae for row in others)
+
+
 def test_shuffling_refuses_a_holdout_that_shares_months_with_training(fleet_data):
     by_group = F.when(F.col("group_id") == "G1", "holdout").otherwise("train")
     leaky = replace(fleet_data, examples=fleet_data.examples.withColumn("split", by_group))

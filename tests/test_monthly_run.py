@@ -56,8 +56,9 @@ def test_every_table_is_written(finished, expected):
 
 
 def test_the_saved_models_score_the_wide_panel(spark, data_dir, finished):
-    folder, _ = finished
-    manifest = pd.read_parquet(folder / "manifest")
+    folder, board = finished
+    manifest, shared = pd.read_parquet(folder / "manifest"), ["response", "model", "recommended", "verdict"]
+    assert_same(manifest[shared], board[board.model != BASELINE][shared], shared[:2])
     assert len(manifest) == 15 and set(manifest.fit_scope) == {"full_history"}
     paths = manifest.artifact_path[manifest.response == "df_real"]
     models = [publishing.load_model(spark, f"{folder}/{path}") for path in paths]

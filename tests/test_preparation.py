@@ -73,6 +73,15 @@ def test_settings_change_the_feature_plan(spark, fleet_dir):
     assert [roles[field] for field in ("hh_meta", "priok", "mandt")] == ["later", "numeric", "identifier"]
 
 
+def test_a_source_without_planned_rows_has_no_features_but_extends_the_grid(spark, sql, tmp_path):
+    newcomer = {"tplnr": "G9-G9X0", "calmonth": "202606", "imaindi189": "1"}
+    tables = build_fleet(odd_rows=False) | {"ams_counter": [], "amc_notifications": [newcomer]}
+    data_dir = write_tables(tmp_path, tables)
+    found = features.frozen_plan_features(spark, data_dir).toArrow().to_pandas()
+    assert_same(found, sql(data_dir, equivalent_sql.FROZEN_PLAN_FEATURES), ["group_id", "month", "feature"])
+    assert "G9" in set(found.group_id) and not found.feature.str.startswith(("ams_counter", "amc_")).any()
+
+
 def test_a_faulty_map_stops_the_mapped_run_after_its_reports(spark, fleet_dir, tmp_path):
     with pytest.raises(DataValidationError, match="group_map"):
         features.mapped_feature_run(spark, fleet_dir, str(tmp_path), Settings())
