@@ -56,7 +56,7 @@ def running_weights(values: DataFrame, keys: Sequence[str], max_values: int | No
     in_part = Window.partitionBy(*keys, "part").orderBy("value")
     so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranges.join(offsets, [*keys, "part"])
+        ranges.join(offsets.hint("merge"), [*keys, "part"])
         .withColumn("below", F.col("offset") + F.sum("weight").over(so_far) - F.col("weight"))
         .drop("part", "offset")
     )
@@ -134,35 +134,40 @@ def factorize_designs(
 ) -> DataFrame:
     """Shrink many tall regression problems, in one pass, to a size that depends on their width alone.
 
-    `designs` turns a batch of rows into numbered pieces of design matrices, none of which has more than
-    `n_rows` rows or `width` columns in all. Each piece is replaced by the triangle R of its QR
-    decomposition, which has the same column products and so the same regression solutions. The triangles
-    are stacked and reduced again until one task can hold a problem (tall-and-skinny QR, Demmel et al.,
-    2012). The result has the columns `problem` and `row`.
+    `rows` is a checkpointed frame. `designs` turns a batch of it into numbered pieces of design matrices, none
+    of which has more than `n_rows` rows or `width` columns in all. A partition's pieces are replaced by the
+    triangle R of their QR decomposition, which has the same column products and so the same regression
+    solutions. Neighbouring triangles are stacked and reduced again until one task can hold a problem
+    (tall-and-skinny QR, Demmel et al., 2012). The result has the columns `problem` and `row`.
     """
-    schema = "problem int, row array<double>"
 
-    def triangle(problem: int, matrix: np.ndarray) -> pd.DataFrame:
-        factor = np.linalg.qr(matrix, mode="r") if len(matrix) > matrix.shape[1] else matrix
-        return pd.DataFrame({"problem": problem, "row": list(factor[factor.any(axis=1)])})
+    def triangle(matrix: np.ndarray) -> np.ndarray:
+        return np.linalg.qr(matrix, mode="r") if len(matrix) > matrix.shape[1] else matrix
 
-    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        triangles = {}
         for batch in batches:
-            for problem, matrix in designs(batch):
-                if len(matrix):
-                    yield triangle(problem, matrix)
-
-    def reduce_slice(stacked: pd.DataFrame) -> pd.DataFrame:
-        return triangle(stacked["problem"].iloc[0], np.stack(stacked["row"]))
-
-    factors = rows.mapInPandas(reduce_batches, schema)
-    rows_per_task = max(4 * width, MATRIX_CELLS // width)
-    while n_rows > rows_per_task:
-        n_slices = math.ceil(n_rows / rows_per_task)
+            for problem, piece in designs(batch):
+                if len(piece):
+                    triangles[problem] = triangle(np.vstack([triangles.get(problem, piece[:0]), piece]))
+        for problem, factor in triangles.items():
+            yield pd.DataFrame({"problem": problem, "row": list(factor)})
+
+    def reduce_stack(key: tuple[int, int], stack: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"problem": key[0], "part": key[1], "row": list(triangle(np.stack(stack["row"])))})
+
+    factors = rows.mapInPandas(reduce_partition, "problem int, row array<double>")
+    fan_in = max(4, MATRIX_CELLS // width**2)
+    if n_rows <= fan_in * width:
+        return factors
+
+    # A triangle always moves whole, because a retried task may compute a different, equally valid one.
+    factors, n_parts = factors.withColumn("part", F.spark_partition_id()), rows.rdd.getNumPartitions()
+    while n_parts > fan_in:
         factors = (
-            factors.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(n_slices)))
-            .groupBy("problem", "slice")
-            .applyInPandas(reduce_slice, schema)
+            factors.withColumn("part", F.floor(F.col("part") / fan_in))
+            .groupBy("problem", "part")
+            .applyInPandas(reduce_stack, "problem int, part int, row array<double>")
         )
-        n_rows = n_slices * width
-    return factors
+        n_parts = math.ceil(n_parts / fan_in)
+    return factors.drop("part")

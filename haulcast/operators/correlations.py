@@ -119,7 +119,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
     ties = (
         targets.groupBy("response", *GROUP_MONTH, _millionths("target").alias("value"))
         .agg(F.count("*").alias("weight"))
-        .join(vectors.select(*GROUP_MONTH, F.array_compact(present).alias("patterns")), GROUP_MONTH)
+        .join(vectors.select(*GROUP_MONTH, F.array_compact(present).alias("patterns")).hint("merge"), GROUP_MONTH)
         .checkpoint()
     )
     max_values = ties.count()

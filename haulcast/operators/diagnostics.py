@@ -174,7 +174,7 @@ def compute_residuals(panel: Panel, least_squares: LeastSquares) -> DataFrame:
     projected = examples.where(F.col("response").isin(list(fits.index))).mapInPandas(
         project, "response string, group_id string, month date, fitted double, leverage double, rank int"
     )
-    rows = _same_month_responses(panel).join(projected, EXAMPLE_KEYS)
+    rows = _same_month_responses(panel).join(projected.hint("merge"), EXAMPLE_KEYS)
     return rows.withColumn("residual", F.col("observed") - F.col("fitted")).checkpoint()
 
 

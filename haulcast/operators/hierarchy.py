@@ -65,7 +65,7 @@ def group_indicators(cleaned: DataFrame, groups: DataFrame) -> DataFrame:
     """The newest indicator row per asset and month with the asset's group; other assets are left out."""
     return (
         newest_versions(cleaned)
-        .join(groups.select("asset_id", "group_id"), "asset_id")
+        .join(groups.select("asset_id", "group_id").hint("merge"), "asset_id")
         .select("asset_id", "month", "group_id", "row_id", "universe", *RESPONSES)
     )
 

@@ -125,6 +125,12 @@ class Forecast(NamedTuple):
 # Filling and scaling
 
 
+def _n_partitions(data: TrainingData, windows: Sequence[TrainingWindow]) -> int:
+    """Few partitions for small windows, where tasks cost more than the work, and bounded ones for large."""
+    n_cells = sum(data.n_examples(*window) for window in windows) * len(data.features)
+    return math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
+
+
 def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> DataFrame:
     """Each example once per window that it belongs to, with that window's number as `problem`."""
     numbered = small_table(
@@ -132,7 +138,9 @@ def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> D
         [(number, *window) for number, window in enumerate(windows)],
         "problem int, response string, cutoff date",
     )
-    return data.examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
+    # The examples are few next to the values that they turn into, so they are spread by the latter.
+    examples = data.examples.repartition(_n_partitions(data, windows), *EXAMPLE_KEYS)
+    return examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
 
 
 def learn_medians(data: TrainingData, windows: Iterable[TrainingWindow]) -> dict[TrainingWindow, np.ndarray]:
@@ -193,10 +201,9 @@ def filled_values(positions: Sequence[int], medians: np.ndarray) -> Column:
 
 def _spark_ml_input(data: TrainingData, window: TrainingWindow, values: Column) -> DataFrame:
     """A window's examples in a fixed layout, so that seeded sampling repeats when a task is retried."""
-    n_partitions = math.ceil(data.n_examples(*window) * len(data.features) / MATRIX_CELLS)
     return (
         data.examples.where((F.col("response") == window.response) & (F.col("label_month") < window.cutoff))
-        .repartition(n_partitions, *GROUP_MONTH)
+        .repartition(_n_partitions(data, [window]), *GROUP_MONTH)
         .sortWithinPartitions(GROUP_MONTH)
         .select(array_to_vector(values).alias("features"), "label", "weight")
     )
@@ -545,6 +552,8 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
                 keys = rows[EXAMPLE_KEYS].iloc[np.concatenate(chosen)]
                 yield keys.assign(forecast=np.concatenate(numbers), predicted=np.concatenate(predictions))
 
+    # In one plan, every task would have to load all the Spark ML models.
+    parts = run_concurrently(vectors.sparkSession, [part.checkpoint for part in parts])
     earliest = min((forecast.first_month for forecast in forecasts), default=END)
     wanted = vectors.where(F.col("response").isin(list(batched)) & (F.col("label_month") >= earliest))
     schema = "response string, group_id string, month date, forecast int, predicted double"

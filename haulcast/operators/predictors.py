@@ -21,6 +21,7 @@ from haulcast.operators.features import (
     PLAN_SCHEMA,
     Feature,
     FeatureTable,
+    FieldPlan,
     build_derived_features,
     build_driver_features,
     build_features,
@@ -57,8 +58,8 @@ class Panel(NamedTuple):
     """The modelling table, kept in two parts that join on `group_id` and `month`.
 
     `rows` has the responses of every asset-month from `first_month` on. `vectors` has the `values` of all
-    lagged `features` for every group-month. Spark's size estimates count an array as one element and would
-    broadcast wide vectors by mistake, so joins with them carry a merge hint.
+    lagged `features` for every group-month. Both grow with the fleet, but Spark underestimates them and would
+    broadcast them, so their joins carry a merge hint. Adaptive execution splits a hot group in those joins.
     """
 
     rows: DataFrame
@@ -323,15 +324,19 @@ def driver_panel(spark: SparkSession, data_dir: str, settings: Settings = Settin
     panel = compact_panel(spark, data_dir, settings)
     by_source = sorted(enumerate(panel.features), key=lambda entry: SOURCES.index(entry[1].source))
     predictors = [F.get("values", position).alias(feature.predictor) for position, feature in by_source]
-    return panel.rows.join(panel.vectors, GROUP_MONTH, "left").select(*panel.rows.columns, *predictors)
+    return panel.rows.join(panel.vectors.hint("merge"), GROUP_MONTH, "left").select(*panel.rows.columns, *predictors)
 
 
-def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings) -> Panel:
+def write_analytic_base(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, plan: list[FieldPlan] | None = None
+) -> Panel:
     """Build the wide panel from the raw tables, and write it with the reports on how it came about.
 
     The base is stored as `analytic_base/asset_months` and `analytic_base/predictors`. The second has one row
-    per group, month and predictor name, and joins the first on group and month.
+    per group, month and predictor name, and joins the first on group and month. The `plan` of an earlier run
+    gives the same predictors again; without one, the columns are planned afresh.
     """
+    ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")).checkpoint()
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
 
@@ -347,7 +352,7 @@ def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, set
     find_uncovered(cleaned, groups).write.mode("overwrite").parquet(f"{output_dir}/uncovered_assets")
     indicators = group_indicators(cleaned, groups)
 
-    plan = plan_features(located, settings)
+    plan = plan or plan_features(located, settings)
     monthly = build_features(located, plan)
     if settings.use_feature_specs:
         specs = spark.read.parquet(f"{data_dir}/feature_specs.parquet").orderBy("spec_id").collect()
@@ -372,12 +377,14 @@ def write_analytic_base(spark: SparkSession, data_dir: str, output_dir: str, set
         .join(F.broadcast(catalog), "position")
         .select(*GROUP_MONTH, "predictor", "value")
     )
-    excluded = small_table(spark, plan, PLAN_SCHEMA).where(~F.col("role").isin(*FEATURE_ROLES))
+    roles = small_table(spark, plan, PLAN_SCHEMA).drop("n_distinct")
+    excluded = roles.where(~F.col("role").isin(*FEATURE_ROLES))
     outputs = {
         "asset_groups": groups.select("asset_id", "group_id"),
         "analytic_base/asset_months": panel.rows,
         "analytic_base/predictors": predictors,
         "lineage": count_observations(catalog, panel.vectors).drop("position"),
+        "feature_plan": roles,
         "excluded_columns": excluded.select("source", "field", F.col("role").alias("reason")),
         "source_coverage": measure_coverage(tables, located, indicators),
     }

@@ -142,7 +142,7 @@ def split_panel(
         .withColumn("split", F.when(F.col("label_month") < holdout_start, "train").otherwise("holdout"))
         .drop("covered", "n_predictors")
     )
-    return TrainingData(labelled, usable, panel.features, positions, months, coverage.drop("months"))
+    return TrainingData(labelled.hint("merge"), usable, panel.features, positions, months, coverage.drop("months"))
 
 
 def compact_training(

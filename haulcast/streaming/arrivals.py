@@ -1,12 +1,16 @@
 """Keep stored tables current as files, operational rows and indicator rows arrive.
 
 Rows may come months late and in any order, and all of them count, so no stream has a watermark. State is
-kept per result row, never per input row. Each job processes what has arrived and stops; started again on the
-same `output_dir`, it resumes from its checkpoint. A stream's path is written as the pattern `{name.parquet}`,
-which matches a table whether it is one file or a folder of files.
+kept per result row, never per input row. By default a job processes what has arrived and stops; with a `trigger`
+such as `{"processingTime": "1 minute"}` it keeps running. Started again on the same `output_dir`, it resumes
+from its checkpoint.
+
+A stream's path is written as the pattern `{name.parquet}`, which matches a table whether it is one file or a
+folder of files. Batches are processed in the job's session, because a stateful stream's own session has
+adaptive execution, and with it the handling of skewed joins, turned off.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -26,6 +30,7 @@ from haulcast.session import ensure_checkpoint_dir, small_table
 from haulcast.settings import DRIVER_FIELDS, MEASURES, RESPONSES, SOURCES, Settings
 from haulcast.sources.deliveries import dated_records, parse_delimited, rejected_files
 
+AVAILABLE_NOW = {"availableNow": True}
 FILES_PER_BATCH = 1000
 ASSET_BUCKETS = 16
 
@@ -43,14 +48,16 @@ OPERATIONAL_SCHEMAS = {
 }
 
 
-def upsert_batch(changes: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], partition: str) -> list:
+def upsert_batch(
+    spark: SparkSession, changes: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], partition: str
+) -> list:
     """Upsert a batch of changed rows into an existing Parquet table, and return the partitions that it touched.
 
     Replacing a partition is not atomic, so the merged partitions are first staged next to the table and marked
     with the batch's number. A batch that is replayed after a stop finds its mark and only repeats the copy.
     `partition` is one of the `keys`, and has few values.
     """
-    spark, staged_dir, mark_dir = changes.sparkSession, f"{table_dir}_staged", f"{table_dir}_staged_batch"
+    staged_dir, mark_dir = f"{table_dir}_staged", f"{table_dir}_staged_batch"
     changes.persist()
     touched = changes.agg(F.collect_set(partition)).first()[0]
 
@@ -73,7 +80,9 @@ def upsert_batch(changes: DataFrame, batch_id: int, table_dir: str, keys: Sequen
     return touched
 
 
-def stream_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_delivered_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
+) -> DataFrame:
     """Stage the records of export files as they land, each exactly once; return the counts per month."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_delivered_exports-{uuid4()}"
@@ -101,7 +110,7 @@ def stream_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str
     (
         files.writeStream.foreachBatch(stage)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
@@ -113,7 +122,9 @@ def stream_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def stream_monthly_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
+) -> DataFrame:
     """Keep each source's driver statistics per group and month current; late rows count in their own month."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_monthly_drivers-{uuid4()}"
@@ -140,16 +151,18 @@ def stream_monthly_drivers(spark: SparkSession, data_dir: str, output_dir: str |
     small_table(spark, [], aggregates.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
     (
         aggregates.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert_batch(changes, batch_id, table_dir, keys, "month"))
+        .foreachBatch(lambda changes, batch_id: upsert_batch(spark, changes, batch_id, table_dir, keys, "month"))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
     return spark.read.schema(aggregates.schema).parquet(table_dir).select(aggregates.columns)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
+) -> DataFrame:
     """Count each day's bad months, unlocated rows, unusable driver cells and late rows, per source."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_quality_monitor-{uuid4()}"
@@ -194,14 +207,16 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda table, _: table.write.mode("overwrite").parquet(table_dir))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
     return spark.read.parquet(table_dir)
 
 
-def stream_indicator_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_indicator_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
+) -> DataFrame:
     """Keep the newest cleaned indicator row per asset and month, in whatever order the versions arrive."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_indicator_upsert-{uuid4()}"
@@ -216,16 +231,18 @@ def stream_indicator_upsert(spark: SparkSession, data_dir: str, output_dir: str
     small_table(spark, [], indicators.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
     (
         indicators.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert_batch(changes, batch_id, table_dir, keys, "month"))
+        .foreachBatch(lambda changes, batch_id: upsert_batch(spark, changes, batch_id, table_dir, keys, "month"))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
     return spark.read.schema(indicators.schema).parquet(table_dir).select(indicators.columns)
 
 
-def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_baseline_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
+) -> DataFrame:
     """Keep the monthly errors of the persistence forecast current as actuals arrive or are restated."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_baseline_errors-{uuid4()}"
@@ -238,7 +255,7 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
     indicators = newest_versions(clean_sheet_rows(sheet_rows))
 
     def revise_errors(changes: DataFrame, batch_id: int) -> None:
-        changed = upsert_batch(changes, batch_id, indicators_dir, ["asset_id", "month"], "month")
+        changed = upsert_batch(spark, changes, batch_id, indicators_dir, ["asset_id", "month"], "month")
         # A changed month is the actual of its own pairs and the forecast of the next month's.
         one_month = relativedelta(months=1)
         label_months = sorted({*changed, *[month + one_month for month in changed]})
@@ -273,7 +290,7 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
         indicators.writeStream.outputMode("update")
         .foreachBatch(revise_errors)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
@@ -281,7 +298,11 @@ def stream_baseline_errors(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_latest_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Mapping = AVAILABLE_NOW,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Refresh an asset's availability forecast with a saved model whenever its newest month arrives."""
     shared_dir = ensure_checkpoint_dir(spark)
@@ -319,17 +340,19 @@ def stream_latest_forecasts(
     )
 
     def refresh_forecasts(changes: DataFrame, batch_id: int) -> None:
-        rows = changes.checkpoint().where(F.col("month") >= F.lit(panel.first_month)).join(groups, "asset_id")
+        changes.write.mode("overwrite").parquet(f"{output_dir}/changed_assets")
+        changed = spark.read.parquet(f"{output_dir}/changed_assets")
+        rows = changed.where(F.col("month") >= F.lit(panel.first_month)).join(groups, "asset_id")
         bucket = F.pmod(F.xxhash64("asset_id"), F.lit(ASSET_BUCKETS))
         forecasts = score(panel._replace(rows=rows), saved).withColumn("bucket", bucket)
-        upsert_batch(forecasts.select(stored.columns), batch_id, table_dir, ["bucket", "asset_id"], "bucket")
+        upsert_batch(spark, forecasts.select(stored.columns), batch_id, table_dir, ["bucket", "asset_id"], "bucket")
 
     stored.write.mode("ignore").partitionBy("bucket").parquet(table_dir)
     (
         latest.writeStream.outputMode("update")
         .foreachBatch(refresh_forecasts)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )

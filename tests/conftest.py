@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from haulcast.operators.backtests import run_backtest
 from haulcast.operators.predictors import compact_panel, wide_panel
 from haulcast.operators.training import compact_training, wide_training
+from haulcast.session import ensure_checkpoint_dir
 from haulcast.settings import Settings
 from tests.brute_force import BruteForce
 from tests.fleet import build_fleet, write_tables
@@ -21,15 +22,16 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 

@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from haulcast.operators import backtests, equivalent_sql, reports
-from haulcast.operators.training import walk_forward
-from haulcast.settings import MODELS
+from haulcast.operators import backtests, equivalent_sql, models, reports
+from haulcast.operators.predictors import compact_panel
+from haulcast.operators.training import compact_training, walk_forward
+from haulcast.settings import MODELS, Candidate, Settings
 from tests.brute_force import ElasticNet, assert_same, folds, mae, splits, tune
 
 
@@ -41,6 +42,22 @@ def test_nested_backtest(spark, data_dir, expected, tmp_path):
     assert_same(pd.read_parquet(tmp_path / "folds"), wanted_folds, ["response", "fold"])
 
 
+def test_nested_backtest_of_trees_with_a_custom_grid_and_both_learners(spark, fleet_dir, monkeypatch):
+    # The later windows now count as large, and go to Spark ML.
+    monkeypatch.setattr(models, "MAX_TASK_EXAMPLES", 50)
+    families = ["random_forest", "boosted_trees"]
+    grid = [Candidate(family, n_trees=4, max_depth=depth) for family in families for depth in (0, 3)]
+    data = compact_training(compact_panel(spark, fleet_dir, Settings()), Settings(), ["df_real"])
+    backtest = backtests.run_backtest(data, Settings(grid=tuple(grid)), families)
+
+    assert [model.trial.candidate.max_depth for model in backtest.models] == [3, 3]
+    predictions = backtest.predictions.toArrow().to_pandas()
+    assert not predictions.duplicated(["model", "asset_id", "label_month"]).any()
+    errors = {keys: mae(own) for keys, own in predictions.groupby(["model", "fold"])}
+    assert len(errors) == 9
+    assert all(errors[family, fold] < errors["baseline_t1", "final"] for family in families for fold in ("2", "final"))
+
+
 def test_regression_metrics(spark, data_dir, expected):
     assert_same(backtests.regression_metrics(spark, data_dir), expected.metrics, ["response", "model", "fold"], 1e-6)
 

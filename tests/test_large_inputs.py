@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
 from haulcast.operators import hierarchy, predictors
-from haulcast.session import ensure_checkpoint_dir
 from haulcast.settings import SOURCES
 from tests.brute_force import assert_same
 
@@ -18,7 +17,6 @@ from tests.brute_force import assert_same
 @pytest.fixture
 def options(spark):
     """Sets Spark options for one test."""
-    ensure_checkpoint_dir(spark)
     changed = []
 
     def change(name, value):
@@ -60,7 +58,8 @@ def test_factors_keep_their_products_through_several_reductions(spark, monkeypat
             yield 0, batch.to_numpy()[start : start + 3]
         yield 1, 2 * batch.to_numpy()
 
-    factors = statistics.factorize_designs(spark.createDataFrame(x), designs, 600, 4).toArrow().to_pandas()
+    rows = spark.createDataFrame(x).repartition(19).checkpoint()
+    factors = statistics.factorize_designs(rows, designs, 600, 4).toArrow().to_pandas()
     for problem, scale in enumerate([1, 4]):
         factor = np.stack(factors.row[factors.problem == problem])
         assert len(factor) <= 16
@@ -83,8 +82,7 @@ def test_a_map_too_large_to_broadcast_locates_the_same_rows(spark, fleet_dir, tm
     assert_same(counts(), by_broadcast, ["tplnr", "month"])
 
 
-def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, options, monkeypatch):
-    options("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, options, monkeypatch, capsys):
     options("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     options("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     month = F.lit("2025-01-01").cast("date").alias("month")
@@ -96,4 +94,5 @@ def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, optio
 
     panel = predictors.driver_panel(spark, "unused")
     assert len(panel.collect()) == 50_000
-    assert "skew=true" in panel._jdf.queryExecution().executedPlan().toString()
+    panel.explain()
+    assert "skew=true" in capsys.readouterr().out

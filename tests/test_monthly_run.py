@@ -6,7 +6,7 @@ import pytest
 from haulcast.__main__ import main
 from haulcast.operators import equivalent_sql
 from haulcast.operators.audit import audit_gate_run
-from haulcast.operators.predictors import compact_panel, wide_panel, write_analytic_base
+from haulcast.operators.predictors import compact_panel, write_analytic_base
 from haulcast.operators.training import compact_training
 from haulcast.plans import monthly_run, publishing
 from haulcast.settings import BASELINE, MODELS, RESPONSES, Settings
@@ -55,16 +55,20 @@ def test_every_table_is_written(finished, expected):
     assert_same(pd.read_parquet(folder / "analytic_base/predictors"), values, ["group_id", "month", "predictor"])
 
 
-def test_the_saved_models_score_the_wide_panel(spark, data_dir, finished):
+def test_the_saved_models_score_predictors_rebuilt_from_the_saved_plan(spark, data_dir, finished, expected, tmp_path):
     folder, board = finished
     manifest, shared = pd.read_parquet(folder / "manifest"), ["response", "model", "recommended", "verdict"]
     assert_same(manifest[shared], board[board.model != BASELINE][shared], shared[:2])
     assert len(manifest) == 15 and set(manifest.fit_scope) == {"full_history"}
-    paths = manifest.artifact_path[manifest.response == "df_real"]
-    models = [publishing.load_model(spark, f"{folder}/{path}") for path in paths]
-    panel = wide_panel(spark, data_dir, Settings())
-    scores = publishing.score(panel, models, allow_invalid=True).toArrow().to_pandas()
-    assert scores.groupby("model").predicted.count().to_dict() == dict.fromkeys(MODELS, panel.rows.count())
+
+    latest, wanted = expected.wide_panel.sort_values("month").groupby("asset_id").tail(1), []
+    for line in manifest[manifest.recommended].itertuples():
+        model = publishing.load_model(spark, f"{folder}/{line.artifact_path}").model
+        filled = latest[model.predictors].fillna(dict(zip(model.predictors, model.medians)))
+        predicted = model.learner.predict(filled.to_numpy())
+        wanted.append(pd.DataFrame({"response": line.response, "asset_id": latest.asset_id, "predicted": predicted}))
+    scores = publishing.score_with_run(spark, data_dir, str(folder), str(tmp_path), allow_invalid=True)
+    assert_same(scores.select("response", "asset_id", "predicted"), pd.concat(wanted), ["response", "asset_id"])
 
 
 def test_audit_errors_stop_the_command_line_run(spark, fleet_dir, tmp_path, monkeypatch):
