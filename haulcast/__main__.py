@@ -6,7 +6,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from haulcast.plans.monthly_run import run
+from haulcast.plans.monthly_run import REPORT_TABLES, copy_to_csv, run
 from haulcast.settings import MODELS, Settings
 
 
@@ -16,17 +16,26 @@ def main() -> int:
     parser.add_argument("output_dir", help="the folder for the result tables and models")
     parser.add_argument("--max-lag", type=int, help="the months of memory")
     parser.add_argument("--holdout-months", type=int, help="the last label months, on which models are tested")
+    parser.add_argument("--min-train-rows", type=int, help="the fewest training rows that a response needs")
+    parser.add_argument("--min-holdout-rows", type=int, help="the fewest holdout rows that a response needs")
+    parser.add_argument("--min-coverage", type=float, help="the share of predictors that a row must have")
+    parser.add_argument("--seed", type=int, help="the seed of the forests and the shuffles")
+    for limit in ("min-baseline-improvement", "min-r2", "max-mape", "max-metric-cv", "max-vif"):
+        parser.add_argument(f"--{limit}", type=float, help="a limit that a valid model must keep")
     parser.add_argument("--override-audit", action="store_true", help="go on despite audit errors")
     parser.add_argument("--use-group-map", action="store_true", help="take groups from the map, not the paths")
     parser.add_argument("--use-feature-specs", action="store_true", help="add the configured derived features")
     parser.add_argument("--export-models", nargs="*", choices=[*MODELS, "recommended"], help="the models to save")
+    parser.add_argument("--csv", action="store_true", default=False, help="also copy the report tables to CSV")
     options = vars(parser.parse_args())
-    data_dir, output_dir = options.pop("data_dir"), options.pop("output_dir")
+    data_dir, output_dir, wants_csv = options.pop("data_dir"), options.pop("output_dir"), options.pop("csv")
     settings = Settings(**options)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("haulcast").getOrCreate()
     status = run(spark, data_dir, output_dir, settings)
+    if wants_csv and status != "failed":
+        copy_to_csv(spark, output_dir, REPORT_TABLES if status == "completed" else ["audit"])
     print(status)
     return 0 if status == "completed" else 1
 

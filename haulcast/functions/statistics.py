@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ MATRIX_CELLS = 4_000_000
 MAX_MATRIX_CELLS = 64_000_000
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array of thousands of constants as one literal; `F.lit` would build an expression for each."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

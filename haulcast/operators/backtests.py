@@ -36,7 +36,7 @@ from haulcast.operators.training import (
     walk_forward,
 )
 from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
-from haulcast.settings import BASELINE, MODELS, SOURCES, Settings
+from haulcast.settings import BASELINE, MODELS, SOURCES, Candidate, Settings
 
 INNER_FOLDS = 2
 FOLD_KEYS = ["response", "model", "fold"]
@@ -56,6 +56,10 @@ class Stage(NamedTuple):
     def window(self) -> TrainingWindow:
         return TrainingWindow(self.response, self.test_months[0])
 
+    def validations(self, candidate: Candidate) -> list[tuple[Trial, date]]:
+        """For each tuning fold, the candidate's trial and the last month that it is tested on."""
+        return [(Trial(TrainingWindow(self.response, fold[0]), candidate), fold[-1]) for fold in self.tuning_folds]
+
 
 class Backtest(NamedTuple):
     """The out-of-sample `predictions`, every candidate's `tuning` score, and the holdout's `models`."""
@@ -79,6 +83,16 @@ def plan_stages(data: TrainingData, settings: Settings, nested: bool) -> list[St
     return [stage if len(stage.tuning_folds) > 1 else stage._replace(tuning_folds=[]) for stage in stages]
 
 
+def _validation_errors(
+    data: TrainingData, fitted: dict[Trial, FittedModel], validations: Sequence[tuple[Trial, date]]
+) -> dict[tuple[Trial, date], float]:
+    """The mean absolute error of each trial from its cutoff to the given last month, all from one pass."""
+    validations = list(dict.fromkeys(validations))
+    forecasts = [Forecast(fitted[trial], trial.window.cutoff, last_month) for trial, last_month in validations]
+    errors = add_errors(predict_assets(data, forecasts)).groupBy("forecast").agg(F.avg("abs_error"))
+    return {validations[number]: mae for number, mae in errors.collect()}
+
+
 def run_backtest(
     data: TrainingData,
     settings: Settings = Settings(),
@@ -94,38 +108,31 @@ def run_backtest(
     stages = plan_stages(data, settings, nested)
     grid = [candidate for candidate in settings.grid if candidate.model in families]
     untuned = {candidate.model: candidate for candidate in settings.untuned if candidate.model in families}
-    tests = list(
-        dict.fromkeys(
-            (Trial(TrainingWindow(stage.response, fold[0]), candidate), fold[-1])
-            for stage in stages
-            for fold in stage.tuning_folds
-            for candidate in grid
-        )
-    )
-    medians = learn_medians(data, [trial.window for trial, _ in tests] + [stage.window for stage in stages])
-    # Another linear candidate costs no further pass, so all that might be chosen are fitted right away.
-    linear = [candidate for candidate in [*grid, *untuned.values()] if candidate.model == "elastic_net"]
-    in_advance = [Trial(stage.window, candidate) for stage in stages for candidate in linear]
-    fitted = fit_models(data, [trial for trial, _ in tests] + in_advance, settings, medians)
 
-    tested = predict_assets(data, [Forecast(fitted[trial], trial.window.cutoff, last) for trial, last in tests])
-    errors = add_errors(tested).groupBy("forecast").agg(F.avg("abs_error"))
-    mae = {tests[number]: error for number, error in errors.collect()}
+    # Fit and test every candidate on every tuning fold. Another linear candidate costs no further pass, so
+    # all that a stage might choose are fitted right away.
+    validations = [one for stage in stages for candidate in grid for one in stage.validations(candidate)]
+    trials = [trial for trial, _ in validations]
+    linear = [candidate for candidate in [*grid, *untuned.values()] if candidate.model == "elastic_net"]
+    trials += [Trial(stage.window, candidate) for stage in stages for candidate in linear]
+    medians = learn_medians(data, [trial.window for trial in trials] + [stage.window for stage in stages])
+    fitted = fit_models(data, trials, settings, medians)
+    mae = _validation_errors(data, fitted, validations)
 
+    # Choose each stage's candidate of each family.
     chosen, scores = [], []
     for stage in stages:
-        windows = [(TrainingWindow(stage.response, fold[0]), fold[-1]) for fold in stage.tuning_folds]
         for family in families:
             mean_mae = {
-                candidate: fmean(mae[Trial(window, candidate), last] for window, last in windows)
+                candidate: fmean(mae[validation] for validation in stage.validations(candidate))
                 for candidate in grid
-                if candidate.model == family and windows
+                if candidate.model == family and stage.tuning_folds
             }
             # Rounding lets candidates tie whose errors differ only by the order of summation.
             best = min(mean_mae, key=lambda candidate: round(mean_mae[candidate], 10), default=untuned[family])
             chosen.append((stage, Trial(stage.window, best)))
             scores += [
-                (stage.response, stage.fold, *candidate, len(windows), error, candidate == best)
+                (stage.response, stage.fold, *candidate, len(stage.tuning_folds), error, candidate == best)
                 for candidate, error in (mean_mae or {best: None}).items()
             ]
     tuning = small_table(
@@ -134,6 +141,7 @@ def run_backtest(
         f"response string, fold string, {CANDIDATE_SCHEMA}, n_folds int, mean_mae double, selected boolean",
     )
 
+    # Predict each stage's test months with the chosen candidates.
     fitted |= fit_models(data, [trial for _, trial in chosen if trial not in fitted], settings, medians)
     forecasts = [Forecast(fitted[trial], stage.test_months[0], stage.test_months[-1]) for stage, trial in chosen]
     descriptions = small_table(
@@ -154,9 +162,8 @@ def run_backtest(
     return Backtest(predictions, tuning, [fitted[trial] for stage, trial in chosen if stage.fold == "final"])
 
 
-def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> DataFrame:
-    """Nine accuracy metrics per response, model and fold. `predictions` is read several times."""
-    actual, predicted, error, n = F.col("actual"), F.col("predicted"), F.col("error"), F.col("n")
+def _rank_correlations(predictions: DataFrame) -> DataFrame:
+    """Spearman's correlation of actual and predicted per fold. Equal pairs are counted before they are ranked."""
     pairs = predictions.dropna(subset=["predicted"]).groupBy(*FOLD_KEYS, "actual", "predicted").count()
     n_predictions = predictions.count()
     ranked = pairs
@@ -167,10 +174,14 @@ def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> D
         )
         ranked = ranked.join(ranks, [*FOLD_KEYS, side])
     count, a, b = F.col("count"), F.col("actual_rank"), F.col("predicted_rank")
-    spearman = ranked.groupBy(FOLD_KEYS).agg(
+    return ranked.groupBy(FOLD_KEYS).agg(
         correlation(F.sum(count * a * b), F.sum(count * a * a), F.sum(count * b * b)).alias("spearman")
     )
 
+
+def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> DataFrame:
+    """Nine accuracy metrics per response, model and fold. `predictions` is read several times."""
+    actual, predicted, error, n = F.col("actual"), F.col("predicted"), F.col("error"), F.col("n")
     spread = F.when(varies(actual, predicted), F.regr_syy(actual, predicted))
     sizes = F.map_from_arrays(F.lit(list(n_predictors)), F.lit(list(n_predictors.values())))
     p = F.when(F.col("model") == BASELINE, 1).otherwise(sizes[F.col("response")])
@@ -188,7 +199,7 @@ def score_predictions(predictions: DataFrame, n_predictors: dict[str, int]) -> D
             pearson(actual, predicted).alias("pearson"),
         )
         .withColumn("adjusted_r2", F.when(n > p + 1, 1 - (1 - F.col("r2")) * (n - 1) / (n - p - 1)))
-        .join(spearman, FOLD_KEYS, "left")
+        .join(_rank_correlations(predictions), FOLD_KEYS, "left")
         .select(*FOLD_KEYS, "n", *METRICS)
     )
 

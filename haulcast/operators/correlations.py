@@ -37,6 +37,7 @@ TILE = 256
 
 
 def _millionths(value: str) -> Column:
+    """The value at six decimals, for comparing; far cheaper than `F.round`."""
     return F.rint(F.col(value) * 1e6)
 
 
@@ -63,6 +64,7 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
 
     `targets` has one row per key and asset-month, with its group-month and its value in `target`.
     """
+    # A key is a response or a fold, so there are only a few.
     centres = targets.groupBy(key).agg(F.avg("target").alias("centre"))
     y = F.col("target") - F.col("centre")
     group_months = (
@@ -97,25 +99,31 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
     )
 
 
-def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """`spearman` per `response` and predictor `position`, with ranks taken within each pair's own rows.
-
-    A response's ranks depend only on the group-months in which the predictor is observed. Thousands of
-    predictors share a few dozen such patterns, so the response is ranked once per pattern.
-    """
+def _observation_patterns(vectors: DataFrame) -> list[list[int]]:
+    """The predictor positions, grouped by a 128-bit fingerprint of the group-months in which they are observed."""
     stamps = [F.xxhash64(F.lit(seed), *GROUP_MONTH).alias(f"stamp_{seed}") for seed in (1, 2)]
     patterns = (
         _observed_values(vectors.select("values", *stamps), "stamp_1", "stamp_2")
         .groupBy("position")
-        .agg(F.array(F.bit_xor("stamp_1"), F.bit_xor("stamp_2")).alias("signature"))
-        .groupBy("signature")
+        .agg(F.array(F.bit_xor("stamp_1"), F.bit_xor("stamp_2")).alias("fingerprint"))
+        .groupBy("fingerprint")
         .agg(F.collect_list("position").alias("positions"))
-        .collect()
     )
-    pattern_of = {position: number for number, row in enumerate(patterns) for position in row.positions}
-    examples = constant_array([row.positions[0] for row in patterns], "int")
+    return [row.positions for row in patterns.collect()]
+
+
+def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """`spearman` per `response` and predictor `position`, with ranks taken within each pair's own rows.
+
+    A response's ranks depend only on the group-months in which the predictor is observed. Thousands of
+    predictors share a few dozen such patterns, so the response is ranked once per pattern.
+    """
+    patterns = _observation_patterns(vectors)
+    pattern_of = {position: number for number, positions in enumerate(patterns) for position in positions}
+    examples = constant_array([positions[0] for positions in patterns], "int")
     present = F.transform(examples, lambda position, number: F.when(F.get("values", position).isNotNull(), number))
 
+    # Count each group-month's equal responses, and note the patterns that the group-month belongs to.
     ties = (
         targets.groupBy("response", *GROUP_MONTH, _millionths("target").alias("value"))
         .agg(F.count("*").alias("weight"))
@@ -125,6 +133,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
     max_values = ties.count()
     weight, rank = F.col("weight"), F.col("rank")
 
+    # Rank the responses within each pattern, and add up those ranks per group-month.
     target_counts = (
         ties.select("response", F.explode("patterns").alias("pattern"), "value", "weight")
         .groupBy("response", "pattern", "value")
@@ -150,6 +159,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
         .agg(F.map_from_entries(F.collect_list(F.struct("pattern", "sums"))).alias("by_pattern"))
     )
 
+    # Rank each predictor's values, which carry the response ranks of their group-months along.
     pattern = F.get(constant_array([pattern_of.get(position) for position in range(width)], "int"), "position")
     predictor_counts = (
         _observed_values(rank_sums.join(vectors.hint("merge"), GROUP_MONTH), "response", "by_pattern")
@@ -296,6 +306,7 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
         has_x, has_y = ~np.isnan(x), ~np.isnan(y)
         x_min, x_max = _extremes_where_observed(x, has_y)
         y_min, y_max = _extremes_where_observed(y, has_x)
+        # With nulls as zeros, each matrix product sums over the rows where both predictors are observed.
         x, y, w = np.nan_to_num(x - means[left]).T, np.nan_to_num(y - means[right]), has_x.T * weight
         products = [w @ has_y, w * x @ has_y, w @ y, w * x * x @ has_y, w @ (y * y), w * x @ y]
         i, j = np.nonzero((left[:, None] < right) & (products[0] > 0))

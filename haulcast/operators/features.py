@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import parse_number, trimmed
-from haulcast.functions.statistics import STATISTICS, constant_array, summarize_value_counts
+from haulcast.functions.statistics import MAX_VALUES_PER_TASK, STATISTICS, constant_array, summarize_value_counts
 from haulcast.operators.hierarchy import (
     find_map_violations,
     locate_by_map,
@@ -75,11 +75,12 @@ def unpivot_fields(tables: dict[str, DataFrame], fields: Sequence[tuple], keys:
     parts = []
     for source, table in tables.items():
         own = {number: field for number, (owner, field, *_) in enumerate(fields) if owner == source}
-        if own or not parts:
-            kinds = dict(table.dtypes)
-            texts = [name if kinds[name] == "string" else F.col(name).cast("string") for name in own.values()]
-            cells = F.arrays_zip(constant_array(own, "int"), F.array(*texts).cast("array<string>"))
-            parts.append((table if own else table.limit(0)).select(*keys, F.inline(cells).alias("field_no", "cell")))
+        kinds = dict(table.dtypes)
+        texts = [name if kinds[name] == "string" else F.col(name).cast("string") for name in own.values()]
+        cells = F.arrays_zip(constant_array(own.keys(), "int"), F.array(*texts).cast("array<string>"))
+        # A table with none of the fields is not read at all.
+        rows = table if own else table.limit(0)
+        parts.append(rows.select(*keys, F.inline(cells).alias("field_no", "cell")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -146,11 +147,13 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
         .when((n_distinct <= settings.max_categories) & ~date_like, "categorical")
         .otherwise("count_only")
     )
-    judged = {row[:2]: row[2:] for row in profile.select("source", "field", role, n_distinct).collect()}
-    return [
-        FieldPlan(*key, role) if role else FieldPlan(*key, *judged.get(key, ("categorical", 0)), has_rows=key in judged)
-        for key, role in named_roles.items()
-    ]
+    judged = {row[:2]: FieldPlan(*row) for row in profile.select("source", "field", role, n_distinct).collect()}
+
+    plan = []
+    for key, named_role in named_roles.items():
+        without_rows = FieldPlan(*key, "categorical", n_distinct=0, has_rows=False)
+        plan.append(FieldPlan(*key, named_role) if named_role else judged.get(key, without_rows))
+    return plan
 
 
 def plan_features(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
@@ -174,14 +177,18 @@ def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = Settin
 
 def aggregate_numbers(located: dict[str, DataFrame], plan: list[FieldPlan]) -> DataFrame:
     """The seven statistics of every numeric field per group and month."""
+
+    def aggregate(fields: list[FieldPlan], max_values: int | None) -> DataFrame:
+        cells = unpivot_fields(located, fields, GROUP_MONTH)
+        counts = cells.groupBy(*FIELD_KEYS, parse_number("cell").alias("value")).count()
+        return name_fields(summarize_value_counts(counts, FIELD_KEYS, max_values=max_values), fields).drop("n_rows")
+
+    # No group-month has more distinct values than its whole column, so only the columns with very many, or
+    # with no count because the plan is an old one, pay for the splitting of hot groups.
     numeric = [item for item in plan if item.role == "numeric"]
-    cells = unpivot_fields(located, numeric, GROUP_MONTH)
-    counts = cells.groupBy(*FIELD_KEYS, parse_number("cell").alias("value")).count()
-    # No group-month has more distinct values than its whole column. A frozen plan has no such counts.
-    sizes = [item.n_distinct for item in numeric]
-    max_values = None if None in sizes else max(sizes, default=0)
-    statistics = summarize_value_counts(counts, FIELD_KEYS, max_values=max_values)
-    return name_fields(statistics, numeric).drop("n_rows")
+    unbounded = [item for item in numeric if item.n_distinct is None or item.n_distinct > MAX_VALUES_PER_TASK]
+    statistics = aggregate([item for item in numeric if item not in unbounded], MAX_VALUES_PER_TASK)
+    return statistics.unionByName(aggregate(unbounded, None)) if unbounded else statistics
 
 
 def aggregate_texts(located: dict[str, DataFrame], plan: list[FieldPlan]) -> DataFrame:
@@ -233,6 +240,7 @@ def build_features(located: dict[str, DataFrame], plan: list[FieldPlan]) -> Feat
     numbers = aggregate_numbers(located, plan).select("source", "field", *GROUP_MONTH, number_block.alias("block"))
     texts = aggregate_texts(located, plan).select("source", "field", *GROUP_MONTH, text_block.alias("block"))
     blocks = numbers.unionByName(texts)
+    # A source without features still adds its group-months to the grid.
     for source in located.keys() - widths.keys():
         blocks = blocks.unionByName(located[source].select(GROUP_MONTH).distinct(), allowMissingColumns=True)
 

@@ -231,6 +231,7 @@ def solve_elastic_net(x: np.ndarray, y: np.ndarray, lasso: float, ridge: float)
     for _ in range(1000):
         w = coefficients(residual)
         active, shortfall = x[:, w != 0], y - x @ w - residual
+        # Both branches give the same step; the smaller of the two systems is solved.
         if active.shape[1] < len(y):
             gram = active.T @ active + ridge * np.eye(active.shape[1])
             step = shortfall - active @ np.linalg.solve(gram, active.T @ shortfall)
@@ -239,6 +240,7 @@ def solve_elastic_net(x: np.ndarray, y: np.ndarray, lasso: float, ridge: float)
         landed, expected_gain = coefficients(residual + step), shortfall @ step
         if np.array_equal(np.sign(landed), np.sign(w)) or expected_gain <= 1e-24 * (y @ y):
             return landed
+        # Otherwise the step is halved until it lowers the dual enough.
         size, level = 1.0, dual(residual) + 1e-14 * (y @ y)
         while dual(residual + size * step) > level - 0.1 * size * expected_gain:
             size /= 2
@@ -266,6 +268,7 @@ def _fit_elastic_nets(
 
     def solve(factor: pd.DataFrame) -> pd.DataFrame:
         window, matrix = windows[factor["problem"].iloc[0]], np.stack(factor["row"])
+        # With the constant column at unit length, products with it are means and column lengths are deviations.
         matrix /= np.linalg.norm(matrix[:, 0])
         means = matrix[:, 0] @ matrix[:, 1:]
         centred = matrix[:, 1:] - np.outer(matrix[:, 0], means)
@@ -367,6 +370,7 @@ def _best_splits(
         winners = gains[:, improved].argmax(axis=0)
         best_gains[improved], best_columns[improved] = gains[winners, improved], first + winners
 
+    # A node's best cut is its place with the highest gain; there is none after its last example.
     best_gains *= unit**2 * totals[ordered_nodes] * (np.diff(ordered_nodes, append=-1) == 0)
     cuts = np.lexsort((-best_gains, ordered_nodes))[np.searchsorted(ordered_nodes, np.arange(len(totals)))]
     columns = best_columns[cuts]

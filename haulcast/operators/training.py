@@ -67,27 +67,8 @@ class TrainingData:
         return sum(month.n_examples for month in self.months[response] if month.label_month < before)
 
 
-def split_panel(
-    panel: Panel, labelled: DataFrame, positions: dict[str, list[int]], settings: Settings
-) -> TrainingData:
-    """Drop the rows with too few observed predictors, and hold out each response's last label months."""
-    responses = small_table(
-        labelled.sparkSession,
-        [(response, len(usable)) for response, usable in positions.items()],
-        "response string, n_predictors int",
-    )
-    vectors = panel.vectors.withColumn("n_observed", F.size(F.array_compact("values")))
-    enough_observed = F.try_divide("n_observed", "n_predictors") >= settings.min_coverage
-    # Rounding hides the order of summation, which would otherwise decide ties between a tree's splits.
-    examples = (
-        labelled.groupBy(*EXAMPLE_KEYS, "label_month")
-        .agg(F.count("*").alias("weight"), F.round(F.avg("label"), 10).alias("label"))
-        .join(vectors.hint("merge"), GROUP_MONTH, "left")
-        .join(F.broadcast(responses), "response")
-        .withColumn("covered", F.coalesce(enough_observed, F.lit(False)))
-        .checkpoint()
-    )
-
+def _summarize_coverage(examples: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
+    """Per response: its dropped rows, the split of its other label `months`, and whether these are enough."""
     covered, n_rows = F.col("covered"), F.col("n_rows")
     recency = F.count_if(n_rows > 0).over(Window.partitionBy("response").orderBy(F.desc("label_month")))
     split = F.when(recency <= settings.holdout_months, "holdout").otherwise("train")
@@ -108,7 +89,7 @@ def split_panel(
         & (F.col("train_rows") >= settings.min_train_rows)
         & (F.col("holdout_rows") >= settings.min_holdout_rows)
     )
-    coverage = (
+    return (
         label_months.groupBy("response")
         .agg(
             F.sum(n_rows + F.col("n_dropped")).alias("labelled_rows"),
@@ -126,6 +107,30 @@ def split_panel(
         .withColumn("status", F.when(sufficient, "ok").otherwise("insufficient"))
     )
 
+
+def split_panel(
+    panel: Panel, labelled: DataFrame, positions: dict[str, list[int]], settings: Settings
+) -> TrainingData:
+    """Drop the rows with too few observed predictors, and hold out each response's last label months."""
+    responses = small_table(
+        labelled.sparkSession,
+        [(response, len(usable)) for response, usable in positions.items()],
+        "response string, n_predictors int",
+    )
+    vectors = panel.vectors.withColumn("n_observed", F.size(F.array_compact("values")))
+    enough_observed = F.try_divide("n_observed", "n_predictors") >= settings.min_coverage
+    # Rounding hides the order of summation, which would otherwise decide ties between a tree's splits.
+    examples = (
+        labelled.groupBy(*EXAMPLE_KEYS, "label_month")
+        .agg(F.count("*").alias("weight"), F.round(F.avg("label"), 10).alias("label"))
+        .join(vectors.hint("merge"), GROUP_MONTH, "left")
+        .join(F.broadcast(responses), "response")
+        .withColumn("covered", F.coalesce(enough_observed, F.lit(False)))
+        .checkpoint()
+    )
+
+    # One row per response comes back, with its list of months.
+    coverage = _summarize_coverage(examples, responses, settings)
     months, holdout_start = {}, F.lit(None).cast("date")
     for row in sorted(coverage.collect()):
         if row.status == "ok":
@@ -138,7 +143,7 @@ def split_panel(
                 row.response, row.train_months, row.train_rows, row.holdout_rows,
             )
     usable = (
-        examples.where(covered & F.col("response").isin(list(months)))
+        examples.where(F.col("covered") & F.col("response").isin(list(months)))
         .withColumn("split", F.when(F.col("label_month") < holdout_start, "train").otherwise("holdout"))
         .drop("covered", "n_predictors")
     )

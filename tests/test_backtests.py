@@ -58,6 +58,16 @@ def test_nested_backtest_of_trees_with_a_custom_grid_and_both_learners(spark, fl
     assert all(errors[family, fold] < errors["baseline_t1", "final"] for family in families for fold in ("2", "final"))
 
 
+def test_with_too_few_folds_the_untuned_candidates_serve(spark, fleet_dir):
+    settings = Settings(holdout_months=19)
+    data = compact_training(compact_panel(spark, fleet_dir, Settings()), settings, ["mttr"])
+    backtest = backtests.run_backtest(data, settings, MODELS)
+    assert len(data.label_months("mttr", "train")) == 4
+    assert tuple(model.trial.candidate for model in backtest.models) == settings.untuned
+    assert {(row.n_folds, row.mean_mae, row.selected) for row in backtest.tuning.collect()} == {(0, None, True)}
+    assert {row.fold for row in backtest.predictions.collect()} == {"0", "final"}
+
+
 def test_regression_metrics(spark, data_dir, expected):
     assert_same(backtests.regression_metrics(spark, data_dir), expected.metrics, ["response", "model", "fold"], 1e-6)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
-from haulcast.operators import hierarchy, predictors
+from haulcast.operators import equivalent_sql, features, hierarchy, predictors
 from haulcast.settings import SOURCES
 from tests.brute_force import assert_same
 
@@ -48,6 +48,12 @@ def test_a_hot_key_is_split_into_ranges_and_stays_exact(spark, options):
     assert ranked.where(F.col("key") == 0).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_fields_with_few_and_with_many_values_are_aggregated_alike(spark, sql, fleet_dir, monkeypatch):
+    monkeypatch.setattr(features, "MAX_VALUES_PER_TASK", 20)
+    wanted = sql(fleet_dir, equivalent_sql.MONTHLY_NUMERIC)
+    assert_same(features.monthly_numeric(spark, fleet_dir), wanted, ["source", "field", "group_id", "month"], 1e-9)
+
+
 def test_factors_keep_their_products_through_several_reductions(spark, monkeypatch):
     monkeypatch.setattr(statistics, "MATRIX_CELLS", 1)
     x = np.random.default_rng(0).normal(size=(600, 4))
@@ -82,6 +88,14 @@ def test_a_map_too_large_to_broadcast_locates_the_same_rows(spark, fleet_dir, tm
     assert_same(counts(), by_broadcast, ["tplnr", "month"])
 
 
+def test_the_compact_features_read_only_the_columns_they_need(spark, fleet_dir, capsys):
+    tables = {source: spark.read.parquet(f"{fleet_dir}/{source}.parquet") for source in SOURCES}
+    features.build_driver_features(hierarchy.locate_by_path(tables)).vectors.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<tplnr:string,calmonth:string,imaindi37:string>" in plan
+    assert plan.count(") Exchange") == 1 and "Python" not in plan
+
+
 def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, options, monkeypatch, capsys):
     options("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     options("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -89,7 +103,7 @@ def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, optio
     group_id = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000).alias("group_id")
     rows = spark.range(50_000).select(F.col("id").alias("asset_id"), month, group_id).checkpoint()
     vectors = rows.groupBy("group_id", "month").agg(F.array(F.avg("asset_id")).alias("values")).checkpoint()
-    feature = predictors.Feature("hours", SOURCES[0], "hours", "mean")
+    feature = features.Feature("hours", SOURCES[0], "hours", "mean")
     monkeypatch.setattr(predictors, "compact_panel", lambda *_: predictors.Panel(rows, vectors, [feature], None))
 
     panel = predictors.driver_panel(spark, "unused")

@@ -55,6 +55,16 @@ def test_every_table_is_written(finished, expected):
     assert_same(pd.read_parquet(folder / "analytic_base/predictors"), values, ["group_id", "month", "predictor"])
 
 
+def test_csv_copies(spark, finished):
+    folder, board = finished
+    monthly_run.copy_to_csv(spark, str(folder))
+    copies = {
+        name: pd.concat(map(pd.read_csv, folder.glob(f"csv/{name}/*.csv"))) for name in monthly_run.REPORT_TABLES
+    }
+    assert all(len(copy) == len(pd.read_parquet(folder / name)) for name, copy in copies.items())
+    assert_same(copies["leaderboard"], board, ["response", "model"])
+
+
 def test_the_saved_models_score_predictors_rebuilt_from_the_saved_plan(spark, data_dir, finished, expected, tmp_path):
     folder, board = finished
     manifest, shared = pd.read_parquet(folder / "manifest"), ["response", "model", "recommended", "verdict"]
@@ -72,9 +82,9 @@ def test_the_saved_models_score_predictors_rebuilt_from_the_saved_plan(spark, da
 
 
 def test_audit_errors_stop_the_command_line_run(spark, fleet_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(sys, "argv", ["haulcast", fleet_dir, str(tmp_path), "--export-models", "recommended"])
+    monkeypatch.setattr(sys, "argv", ["haulcast", fleet_dir, str(tmp_path), "--export-models", "recommended", "--csv"])
     assert main() == 1
-    assert {folder.name for folder in tmp_path.iterdir()} == {"audit", "run_status"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"audit", "csv", "run_status"}
     assert pd.read_parquet(tmp_path / "run_status").status.tolist() == ["audit_only"]
 
 
