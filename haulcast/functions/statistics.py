@@ -148,6 +148,8 @@ def factorize_designs(
         triangles = {}
         for batch in batches:
             for problem, piece in designs(batch):
+                if not (np.abs(piece) < 1e150).all():
+                    raise OverflowError("a value is too large to be squared; correct it in the raw tables")
                 if len(piece):
                     triangles[problem] = triangle(np.vstack([triangles.get(problem, piece[:0]), piece]))
         for problem, factor in triangles.items():

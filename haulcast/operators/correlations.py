@@ -51,9 +51,17 @@ def _observed_values(vectors: DataFrame, *carried: Column | str) -> DataFrame:
     return vectors.select(*carried, F.posexplode("values").alias("position", "value")).dropna(subset=["value"])
 
 
-def _column_means(vectors: DataFrame, width: int) -> list[float]:
-    means = dict(_observed_values(vectors).groupBy("position").avg("value").collect())
-    return [means.get(position, 0.0) for position in range(width)]
+def _centre(value: str) -> Column:
+    """Aggregate: a value to measure from. It affects only rounding, so a rough median will do.
+
+    The mean will not: one huge outlier drags it far from all the rows of a pair that lacks the outlier.
+    """
+    return F.percentile_approx(value, 0.5, accuracy=20).alias("centre")
+
+
+def _column_centres(vectors: DataFrame, width: int) -> list[float]:
+    centres = dict(_observed_values(vectors).groupBy("position").agg(_centre("value")).collect())
+    return [centres.get(position, 0.0) for position in range(width)]
 
 
 # Predictors against targets
@@ -65,7 +73,7 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
     `targets` has one row per key and asset-month, with its group-month and its value in `target`.
     """
     # A key is a response or a fold, so there are only a few.
-    centres = targets.groupBy(key).agg(F.avg("target").alias("centre"))
+    centres = targets.groupBy(key).agg(_centre("target"))
     y = F.col("target") - F.col("centre")
     group_months = (
         targets.join(F.broadcast(centres), key)
@@ -79,10 +87,11 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
         )
         .join(vectors.hint("merge"), GROUP_MONTH)
     )
+    x_centres = constant_array(_column_centres(vectors, width), "double")
     n, x = F.col("n"), F.col("x")
     return (
         _observed_values(group_months, key, "n", "y", "yy", "y_min", "y_max")
-        .withColumn("x", F.col("value") - F.get(constant_array(_column_means(vectors, width), "double"), "position"))
+        .withColumn("x", F.col("value") - F.get(x_centres, "position"))
         .groupBy(key, "position")
         .agg(
             F.sum(n).alias("n"),
@@ -293,7 +302,7 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
     tiles and the rows into slices. A task multiplies one slice of one tile, so its memory depends on neither
     the rows nor the predictors, and Spark adds up the slices.
     """
-    means = np.array(_column_means(vectors, width))
+    centres = np.array(_column_centres(vectors, width))
     n_slices = max(1, math.ceil(vectors.count() * min(width, TILE) / MATRIX_CELLS))
     starts = range(0, width, TILE)
     tiles = [{"left": left, "right": right} for left in starts for right in starts if left <= right]
@@ -307,7 +316,7 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
         x_min, x_max = _extremes_where_observed(x, has_y)
         y_min, y_max = _extremes_where_observed(y, has_x)
         # With nulls as zeros, each matrix product sums over the rows where both predictors are observed.
-        x, y, w = np.nan_to_num(x - means[left]).T, np.nan_to_num(y - means[right]), has_x.T * weight
+        x, y, w = np.nan_to_num(x - centres[left]).T, np.nan_to_num(y - centres[right]), has_x.T * weight
         products = [w @ has_y, w * x @ has_y, w @ y, w * x * x @ has_y, w @ (y * y), w * x @ y]
         i, j = np.nonzero((left[:, None] < right) & (products[0] > 0))
         matrices = zip(sums + extremes, products + [x_min, x_max, y_min.T, y_max.T])

@@ -16,8 +16,9 @@ def assert_same(actual, expected, keys, tolerance=1e-7):
     for table in (actual, expected):
         table = table.toArrow() if hasattr(table, "toArrow") else table
         frame = table.to_pandas() if hasattr(table, "to_pandas") else pd.DataFrame(table)
-        assert not frame.duplicated(keys).any()
-        frames.append(frame.sort_values(keys, ignore_index=True))
+        places = [tuple((0,) if pd.isna(part) else (1, part) for part in key) for key in frame[keys].to_numpy()]
+        assert len(set(places)) == len(places)
+        frames.append(frame.iloc[sorted(range(len(places)), key=places.__getitem__)].reset_index(drop=True))
     actual, expected = frames
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
@@ -102,6 +103,12 @@ def splits(rows):
         yield response, own[own.split == "train"], own[own.split == "holdout"]
 
 
+def widen(values, name):
+    """One row per group-month and one column per name. `pivot` would cut names short at a NUL character."""
+    rows = {key: dict(zip(own[name], own.value)) for key, own in values.groupby(["group_id", "month"])}
+    return pd.DataFrame(list(rows.values()), pd.MultiIndex.from_tuples(rows, names=["group_id", "month"]))
+
+
 class BruteForce:
     """The intermediate results that several tests start from."""
 
@@ -120,8 +127,7 @@ class BruteForce:
     @cached_property
     def wide_panel(self):
         values = self.query(equivalent_sql.PREDICTOR_VALUES)
-        predictors = values.pivot(index=["group_id", "month"], columns="predictor", values="value")
-        return self.panel.iloc[:, :8].join(predictors, on=["group_id", "month"])
+        return self.panel.iloc[:, :8].join(widen(values, "predictor"), on=["group_id", "month"])
 
     def wide_training(self, response):
         decisions = self.query(equivalent_sql.SELECT_PREDICTORS)

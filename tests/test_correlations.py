@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators import correlations, equivalent_sql
 from haulcast.settings import FOCUS_RESPONSES, RESPONSES
-from tests.brute_force import assert_same, folds, pearson
+from tests.brute_force import assert_same, folds, pearson, widen
 
 
 def varies(values):
@@ -64,6 +64,17 @@ def test_top_correlations(spark, data_dir, wanted_correlations):
     assert_same(correlations.top_correlations(spark, data_dir), wanted, ["response"])
 
 
+def test_outliers_outside_a_pair_cost_it_no_precision(spark):
+    pairs = [(1.0, 2.0), (2.0, 1.0), (3.0, 5.0), (4.0, 4.5), (1e14, None), (None, 1e14)]
+    rows = spark.createDataFrame(
+        [("mttr", str(number), 0, [x], y) for number, (x, y) in enumerate(pairs)],
+        "response string, group_id string, month int, values array<double>, target double",
+    )
+    targets, vectors = rows.drop("values").dropna(), rows.select("group_id", "month", "values")
+    [found] = correlations.pearson_by_target(targets, "response", vectors, 1).collect()
+    assert (found.n, found.pearson) == (4, pytest.approx(pearson(*zip(*pairs[:4])), abs=1e-12))
+
+
 def test_p_values_with_closed_forms(spark):
     cases = [(0.5, 4), (0.0, 10), (-1.0, 5), (0.5, 3), (0.9, 10**9), (None, 5)]
     found = spark.range(1).select([correlations.p_value(F.lit(r).cast("double"), F.lit(n)) for r, n in cases]).first()
@@ -89,6 +100,7 @@ def test_correlation_matrix_across_tiles_and_slices(spark, monkeypatch):
     x = random.normal(size=(60, 8)) + [0, 2e7, 0, 0, 0, 0, 0, 0]
     x[random.random(x.shape) < 0.2] = np.nan
     x[:30, 2], x[30:, 3], x[:, 4], x[:, 5] = 0.1, np.nan, np.nan, 1 + 1e-9 * x[:, 0]
+    x[40, 6] = 1e14
     weights = random.integers(1, 4, 60)
     rows = [(str(i), i, int(weights[i]), [None if np.isnan(v) else float(v) for v in x[i]]) for i in range(60)]
     vectors = spark.createDataFrame(rows, "group_id string, month int, weight long, values array<double>")
@@ -101,7 +113,7 @@ def test_correlation_matrix_across_tiles_and_slices(spark, monkeypatch):
 def test_prune_redundant_features(spark, data_dir, expected):
     values = expected.query(equivalent_sql.MONTHLY_FEATURES)
     older = values[values.month < sorted(set(values.month))[-3]]
-    table = older.pivot(index=["group_id", "month"], columns="feature", values="value")
+    table = widen(older, "feature")
     matrix, kept, rows = pairwise(table), [], []
     for name in sorted(table.columns):
         originals = [other for other in kept if abs(matrix[name][other]) >= 0.9]

@@ -58,7 +58,8 @@ def wanted(expected):
     for response in RESPONSES:
         rows = complete.dropna(subset=response)
         condition = np.linalg.cond(design(rows))
-        conditioning.append((response, len(rows), condition, "ok", severity(condition <= 1000)))
+        outcome = (condition, "ok") if condition <= 1e7 else (None, "singular")
+        conditioning.append((response, len(rows), *outcome, severity(condition <= 1000)))
         influences.append(influence(rows, response))
         squares = (rows[response] - influences[-1].fitted).to_numpy() ** 2
         statistic = len(rows) * r_squared(design(rows), squares)

@@ -5,6 +5,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +73,12 @@ def test_factors_keep_their_products_through_several_reductions(spark, monkeypat
         assert factor.T @ factor == pytest.approx(scale * x.T @ x)
 
 
+def test_values_too_large_to_square_are_refused(spark):
+    rows = spark.range(1).select(F.lit(1e200).alias("value"))
+    with pytest.raises(PythonException, match="too large to be squared"):
+        statistics.factorize_designs(rows, lambda batch: [(0, batch.to_numpy())], 1, 1).collect()
+
+
 def test_a_map_too_large_to_broadcast_locates_the_same_rows(spark, fleet_dir, tmp_path, options, monkeypatch):
     tables = {source: spark.read.parquet(f"{fleet_dir}/{source}.parquet") for source in SOURCES[:2]}
     mapping = hierarchy.usable_map(spark.read.parquet(f"{fleet_dir}/group_map.parquet"))
