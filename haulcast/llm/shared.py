@@ -1,4 +1,4 @@
-"""What several corpus jobs need: the words of an Arrow batch as integers, and checkpoints that free disk."""
+"""What several corpus jobs need: checkpoints that free disk, hot keys split by salt, and words as integers."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -8,11 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.session import ensure_checkpoint_dir
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# At most so many keys are salted. Any other key holds less than this fraction of all rows.
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 128
+MAX_SALTS = 10_000
+
 
 def checkpoint_and_release(frame: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder, and let Spark drop the shuffle files that led there at once.
@@ -30,6 +36,26 @@ def checkpoint_and_release(frame: DataFrame) -> DataFrame:
         spark.conf.set(RELEASE_SHUFFLES, before)
 
 
+def join_with_salt(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to the summary of their group, although one group may hold a large part of all rows.
+
+    `groups` is checkpointed and has one row per `key`, with the number of its rows as `size`. The rows of the
+    largest groups are dealt over many tasks by a hash of their content, and each task gets a copy of the summary.
+    """
+    hot = F.broadcast(
+        groups.where(F.col("size") > ROWS_PER_SALT)
+        .orderBy(F.desc("size"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts"))
+    )
+    n_salts = F.col("n_salts")
+    own_salt = F.when(n_salts.isNotNull(), F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(n_salts, F.lit(1)) - 1))
+    salted_rows = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("salt"))
+    salted_groups = groups.join(hot, key, "left").select(*groups.columns, every_salt.alias("salt"))
+    return salted_rows.join(salted_groups.hint("merge"), [key, "salt"], how).drop("salt")
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even slices of about `max_bytes` of `column`, to bound a task's arrays."""
     for batch in batches:
