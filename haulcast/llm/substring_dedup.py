@@ -1,10 +1,11 @@
 """Remove every passage that occurs twice in the corpus, exactly, with suffix arrays built by induced sorting.
 
 A window is a string of `min_bytes`. Its anchor is the smallest hash among its substrings of a fixed length, so
-equal windows have equal anchors, and consecutive windows with one anchor form a fragment. Spark drops the fragments
-whose anchor is unique, counts identical ones, and shards the rest by anchor. The suffixes of each shard are sorted
-externally; neighbours with a common prefix of `min_bytes` are repeated windows. An anchor with too many fragments
-for one task sends them through the same steps with longer anchors, until an anchor is the whole window.
+equal windows have equal anchors. Spark drops the windows whose anchor is unique, and gives every other anchor a
+home: the first place in which it occurs. Consecutive windows with one home form a fragment, identical fragments
+are counted, and the rest are sharded by home. The suffixes of each shard are sorted externally; neighbours with a
+common prefix of `min_bytes` are repeated windows. A home with too many fragments for one task sends them through
+the same steps with longer anchors, until an anchor is the whole window.
 """
 
 import tempfile
@@ -28,9 +29,13 @@ from haulcast.llm.shared import (
 )
 from haulcast.session import ensure_checkpoint_dir
 
-MAX_FRAGMENT_WINDOWS = 1024
+MAX_RUN_WINDOWS = 1024
 HASH_BLOCK = 2**14
 
+# A home is a stretch of so many bytes of a text. An anchor that occurs more often than this is a home of its own.
+HOME_BYTES = 2**13
+POPULAR = 64
+
 # Marks a common prefix that induction cannot give, and that is measured on the text instead.
 UNKNOWN = -1
 
@@ -43,7 +48,7 @@ class Scratch:
     """
 
     folder: str | None = None
-    memory_bytes: int = 16 * 2**20
+    memory_bytes: int = 8 * 2**20
     block: int = 2**15
 
     def array(self, length: int, dtype: np.dtype | type | str) -> np.ndarray:
@@ -91,12 +96,15 @@ class SuffixQueue:
         if len(self.common):
             self.common[slots] = common
 
-    def pop(self) -> slice:
-        """The slots of the next tuples: up to a block of those that nothing can overtake any more."""
-        waiting = self.suffixes[self.front : self.front + self.block] < 0
-        slots = slice(self.front, self.front + (int(waiting.argmax()) or len(waiting)))
-        self.front = slots.stop
-        return slots
+    def peek(self) -> np.ndarray:
+        """The next suffixes: up to a block of those that nothing can overtake any more."""
+        suffixes = self.suffixes[self.front : self.front + self.block]
+        return suffixes[: (suffixes < 0).argmax() or None].astype(np.intp)
+
+    def pop(self, n_tuples: int) -> slice:
+        """Remove the next tuples, and return their slots."""
+        self.front += n_tuples
+        return slice(self.front - n_tuples, self.front)
 
 
 class InducedSort:
@@ -111,29 +119,42 @@ class InducedSort:
         self.text, self.scratch = text, scratch
         self.position_type = np.dtype(np.int32 if len(text) < 2**30 else np.int64)
 
-        # A suffix's code is its priority: its first symbol, then whether it rises.
-        self.top_code = 2 * alphabet - 1
-        self.codes = scratch.array(len(text), np.min_scalar_type(self.top_code))
-        self.sizes = scratch.array(2 * alphabet, np.int64)
-        next_symbol, next_rises = -1, False
+        # A suffix's kind is its first symbol and whether it rises; `repeats` counts that symbol's further copies.
+        kinds = scratch.array(len(text), np.min_scalar_type(2 * alphabet))
+        repeats, longest = scratch.array(len(text), self.position_type), scratch.array(2 * alphabet, np.int64)
+        self.rises = scratch.array(len(text), bool)
+        next_symbol, next_rises, next_repeats = -1, False, 0
         for block in reversed(scratch.blocks(0, len(text))):
             symbols = text[block].astype(np.int64)
-            steps = np.diff(symbols, append=next_symbol)
-            next_step = np.minimum.accumulate(np.where(steps != 0, np.arange(len(steps)), len(steps))[::-1])[::-1]
-            rises = np.append(steps > 0, next_rises)[next_step]
-            self.codes[block] = codes = 2 * symbols + rises
-            np.add.at(self.sizes, codes, 1)
-            next_symbol, next_rises = symbols[0], rises[0]
-
-        self.seeded_sizes = scratch.array(2 * alphabet, np.int64)
-        self.seeded_sizes[0::2] = self.sizes[0::2]
+            steps, places = np.diff(symbols, append=next_symbol), np.arange(len(symbols))
+            run_ends = np.minimum.accumulate(np.where(steps != 0, places, len(steps))[::-1])[::-1]
+            self.rises[block] = rises = np.append(steps > 0, next_rises)[run_ends]
+            repeats[block] = ahead = run_ends - places + (run_ends == len(steps)) * next_repeats
+            kinds[block] = own_kinds = 2 * symbols + rises
+            np.maximum.at(longest, own_kinds, ahead + 1)
+            next_symbol, next_rises, next_repeats = symbols[0], rises[0], ahead[0]
+
+        # Kind and repeats make up a suffix's priority, its code, so a whole run of one symbol is induced at once.
+        # `run_before` is the length of the run that ends just before a position, negative if that run falls.
+        code_ends = np.cumsum(longest, out=scratch.array(2 * alphabet, np.int64))
+        self.top_code = int(code_ends[-1]) - 1
+        self.codes = scratch.array(len(text), np.min_scalar_type(self.top_code))
+        self.sizes, self.seeded_sizes = (scratch.array(self.top_code + 1, np.int64) for _ in range(2))
+        self.run_before = scratch.array(len(text) + 1, np.min_scalar_type(-1 - int(longest.max())))
         seeds, n_seeds = scratch.array(len(text) // 2, self.position_type), 0
-        for block in scratch.blocks(1, len(text)):
-            rises = self.codes[block.start - 1 : block.stop] & 1
-            found = block.start + np.flatnonzero(rises[1:] > rises[:-1])
+        for block in scratch.blocks(0, len(text)):
+            own_kinds, ahead, rises = kinds[block].astype(np.int64), repeats[block], self.rises[block]
+            self.codes[block] = codes = code_ends[own_kinds] - np.where(rises, ahead + 1, longest[own_kinds] - ahead)
+            earlier_kinds = np.append(kinds[block.start - 1] if block.start else -1, own_kinds[:-1])
+            starts = np.flatnonzero(own_kinds != earlier_kinds)
+            lengths = ahead[starts] + 1
+            self.run_before[block.start + starts + lengths] = np.where(rises[starts], lengths, -lengths)
+            is_seed = rises & (earlier_kinds & 1 == 0)
+            found = block.start + np.flatnonzero(is_seed)
             seeds[n_seeds : n_seeds + len(found)] = found
             n_seeds += len(found)
-            np.add.at(self.seeded_sizes, self.codes[found], 1)
+            np.add.at(self.sizes, codes, 1)
+            np.add.at(self.seeded_sizes, codes, (is_seed | ~rises).astype(np.int64))
         self.seeds = seeds[:n_seeds]
 
     def sort(self, max_common: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +204,8 @@ class InducedSort:
     def _induce(self, seeds: np.ndarray, max_common: int) -> tuple[np.ndarray, np.ndarray]:
         scratch, codes = self.scratch, self.codes
         upwards = SuffixQueue(self.seeded_sizes, self.position_type, scratch, max_common > 0)
-        upwards.push(codes[-1:], np.array([len(codes) - 1]))
+        last_run = len(codes) - 1 - np.arange(-self.run_before[-1])
+        upwards.push(codes[last_run], last_run)
         for block in scratch.blocks(0, len(seeds)):
             priorities = codes[seeds[block]]
             by_priority = np.argsort(priorities, kind="stable")
@@ -193,8 +215,8 @@ class InducedSort:
         downwards = SuffixQueue(self.sizes[::-1], self.position_type, scratch, max_common > 0)
         for block in reversed(scratch.blocks(0, upwards.length)):
             suffixes = upwards.suffixes[block][::-1]
-            own_codes, common = codes[suffixes], UNKNOWN
-            falling = np.flatnonzero(own_codes & 1 == 0)
+            own_codes, common = codes.take(suffixes), UNKNOWN
+            falling = np.flatnonzero(~self.rises.take(suffixes))
             if max_common:
                 inherited = np.where(own_codes[1:] == own_codes[:-1], upwards.common[block][:0:-1], UNKNOWN)
                 common = np.append(UNKNOWN, inherited)[falling]
@@ -204,26 +226,30 @@ class InducedSort:
         return downwards.suffixes[::-1], downwards.common[::-1]
 
     def _drain(self, queue: SuffixQueue, max_common: int, rising: bool) -> None:
-        """Pop every suffix, and push the one that starts a symbol earlier if it is of the kind being induced.
+        """Pop every suffix, and push the run of one symbol before it if that run is of the kind being induced.
 
-        Two suffixes pushed in turn with one priority share that symbol, and then the least of the common prefixes
+        Two suffixes pushed in turn with one priority share their run, and then the least of the common prefixes
         that were popped between the two pushes (Fischer, 2011). `least` holds that minimum for each priority.
         """
         if max_common:
-            least = np.full(len(queue.tails), UNKNOWN - 1, np.int16)
+            least = np.full(len(queue.tails), UNKNOWN, np.int16)
             padded = self.scratch.array(len(self.text) + max_common, self.text.dtype)
             padded[: len(self.text)] = self.text
             prefixes = np.lib.stride_tricks.sliding_window_view(padded, max_common + 1)
         while queue.front < queue.length:
-            slots = queue.pop()
-            earlier = np.subtract(queue.suffixes[slots], 1, dtype=np.intp)
-            codes = self.codes.take(earlier)
-            (sources,) = ((codes & 1 == rising) & (earlier >= 0)).nonzero()
-            priorities = self.top_code - codes.take(sources) if rising else codes.take(sources)
+            suffixes = queue.peek()
+            runs = self.run_before.take(suffixes)
+            lengths = np.maximum(runs if rising else -runs, 0, dtype=np.intp)
+            ends = lengths.cumsum()
+            lengths = lengths[: ends.searchsorted(queue.block) + 1]
+            slots = queue.pop(len(lengths))
+            sources = np.arange(len(lengths)).repeat(lengths)
+            induced = (suffixes - ends).take(sources) + np.arange(len(sources))
+            priorities = self.top_code - self.codes.take(induced) if rising else self.codes.take(induced)
             by_priority = priorities.argsort(kind="stable")
-            sources, priorities = sources.take(by_priority), priorities.take(by_priority)
+            induced, priorities = induced.take(by_priority), priorities.take(by_priority)
             if not max_common:
-                queue.push(priorities, earlier[sources])
+                queue.push(priorities, induced)
                 continue
 
             queue.common[0] = 0
@@ -234,14 +260,15 @@ class InducedSort:
             mismatches[:, -1] = True
             queue.common[unknown] = np.minimum(mismatches.argmax(axis=1), len(self.text) - np.maximum(first, second))
 
-            popped = np.append(common, np.int16(max_common))
+            sources, popped = sources.take(by_priority), np.append(common, np.int16(max_common))
             firsts = run_starts(priorities)
             lasts = np.roll(firsts, -1) - 1
             between = np.roll(np.minimum.reduceat(popped, sources + 1), 1)
             between[firsts] = np.minimum(least[priorities[firsts]], np.minimum.accumulate(popped)[sources[firsts]])
             np.minimum(least, popped.min(), out=least)
             least[priorities[lasts]] = np.minimum.accumulate(popped[::-1])[::-1][sources[lasts] + 1]
-            queue.push(priorities, earlier[sources], np.minimum(between + 1, max_common))
+            shared = np.minimum(between + (suffixes.take(sources) - induced), max_common)
+            queue.push(priorities, induced, np.where(between == UNKNOWN, UNKNOWN, shared))
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
@@ -301,8 +328,8 @@ def _window_anchors(content: np.ndarray, min_bytes: int, anchor_bytes: int) -> t
     return minima, hashes[: len(minima)]
 
 
-def _cut_fragments(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    """List the fragments of texts that have a window. `recurs` marks those that may hold one window twice."""
+def _anchor_runs(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
+    """List each text's runs of windows with one anchor. `recurs` marks those that may hold one window twice."""
     content, offsets = unpack_bytes(batch["content"])
     changes, anchors, recurrences = [], [], []
     for first in range(0, len(content) - min_bytes + 1, HASH_BLOCK):
@@ -319,13 +346,13 @@ def _cut_fragments(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) ->
     cuts = np.sort(np.concatenate([changes, offsets[:-1], limits]))
     cuts = cuts[run_starts(cuts)]
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    n_parts = np.where(cuts[:-1] < limits[rows], -(-np.diff(cuts) // MAX_FRAGMENT_WINDOWS), 0)
+    n_parts = np.where(cuts[:-1] < limits[rows], -(-np.diff(cuts) // MAX_RUN_WINDOWS), 0)
     runs = np.repeat(np.arange(len(n_parts)), n_parts)
-    starts = cuts[runs] + MAX_FRAGMENT_WINDOWS * (np.arange(len(runs)) - (np.cumsum(n_parts) - n_parts)[runs])
+    starts = cuts[runs] + MAX_RUN_WINDOWS * (np.arange(len(runs)) - (np.cumsum(n_parts) - n_parts)[runs])
     columns = {
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
         "start": (starts - offsets[rows[runs]]).astype(np.int32),
-        "n_windows": np.minimum(cuts[runs + 1] - starts, MAX_FRAGMENT_WINDOWS).astype(np.int16),
+        "n_windows": np.minimum(cuts[runs + 1] - starts, MAX_RUN_WINDOWS).astype(np.int16),
         "recurs": np.searchsorted(recurrences, cuts[runs], "right") < np.searchsorted(recurrences, cuts[runs + 1]),
     }
     per_text = np.searchsorted(starts, offsets)
@@ -340,8 +367,8 @@ class Sharding:
     Without `scratch`, the queues use the checkpoint folder if it is a mounted file system, and memory otherwise.
     """
 
-    shard_bytes: int = 6 * 2**20
-    max_anchor_fragments: int = 1024
+    shard_bytes: int = 3 * 2**20
+    max_home_fragments: int = 1024
     scratch: Scratch | None = None
 
 
@@ -353,7 +380,7 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "content", 4 * 2**20):
-            yield _cut_fragments(batch, min_bytes, anchor_sizes[0])
+            yield _anchor_runs(batch, min_bytes, anchor_sizes[0])
 
     fields = ["anchor", "start", "n_windows", "recurs"]
     schema = "anchor array<long>, start array<int>, n_windows array<short>, recurs array<boolean>"
@@ -365,13 +392,28 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
     places = outlines.select("digest", "copies", F.inline(F.arrays_zip(*fields)))
     shared_anchors = checkpoint_and_release(
         places.groupBy("anchor")
-        .agg(F.sum(F.when(F.col("recurs") | (F.col("copies") > 1), 2).otherwise(1)).alias("size"))
+        .agg(
+            F.sum(F.when(F.col("recurs") | (F.col("copies") > 1), 2).otherwise(1)).alias("size"),
+            F.min(F.shiftleft(F.xxhash64("digest"), 20) + F.floor(F.col("start") / HOME_BYTES)).alias("first_place"),
+        )
         .where(F.col("size") > 1)
+        .select("anchor", "size", F.when(F.col("size") <= POPULAR, F.col("first_place")).alias("home"))
     )
+
+    def continues(before: Column, after: Column) -> Column:
+        return ((before.home == after.home) & (before.start + before.n_windows == after.start)).eqNullSafe(True)
+
+    def fragment(first: Column, last: Column) -> Column:
+        n_windows, home = last.start + last.n_windows - first.start, F.coalesce(first.home, first.anchor)
+        return F.struct(first.start.alias("start"), n_windows.alias("n_windows"), home.alias("home"))
+
+    firsts = F.filter("runs", lambda run, i: ~continues(F.get("runs", i - 1), run))
+    lasts = F.filter("runs", lambda run, i: ~continues(run, F.get("runs", i + 1)))
     wanted = checkpoint_and_release(
         join_with_salt(places.select("anchor", "digest", "start", "n_windows"), shared_anchors, "anchor")
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor"))).alias("places"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor", "home"))).alias("runs"))
+        .select("digest", F.zip_with(firsts, lasts, fragment).alias("places"))
     )
 
     def with_content(place: Column) -> Column:
@@ -385,26 +427,26 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
         .withColumn("digest", F.unhex(F.md5("content")))
     )
     fragments = checkpoint_and_release(
-        occurrences.groupBy("digest", "anchor").agg(
+        occurrences.groupBy("digest", "home").agg(
             F.count("*").alias("size"), F.sum("copies").alias("copies"), F.first("content").alias("content")
         )
     )
 
-    # A fragment with copies is repeated as a whole. It is sorted only if it shares its anchor with a single one.
-    open_anchors = checkpoint_and_release(
-        fragments.groupBy("anchor")
+    # A fragment with copies is repeated as a whole. It is sorted only if it shares its home with a single one.
+    open_homes = checkpoint_and_release(
+        fragments.groupBy("home")
         .agg(F.count("*").alias("size"), F.sum(F.length("content")).alias("n_bytes"), F.min("copies").alias("fewest"))
         .where(F.col("fewest") == 1)
-        .withColumn("crowded", (F.col("size") > sharding.max_anchor_fragments) & (len(anchor_sizes) > 1))
+        .withColumn("crowded", (F.col("size") > sharding.max_home_fragments) & (len(anchor_sizes) > 1))
     )
-    n_bytes, any_crowded = open_anchors.agg(F.sum("n_bytes"), F.bool_or("crowded")).first()
-    undecided = join_with_salt(fragments.drop("size"), open_anchors, "anchor")
+    n_bytes, any_crowded = open_homes.agg(F.sum("n_bytes"), F.bool_or("crowded")).first()
+    undecided = join_with_salt(fragments.drop("size"), open_homes, "home")
 
     folder = urlparse(ensure_checkpoint_dir(texts.sparkSession))
     scratch = sharding.scratch or Scratch(folder.path if folder.scheme in ("", "file") else None)
     found = (
         undecided.where(~F.col("crowded"))
-        .repartition((n_bytes or 0) // sharding.shard_bytes + 1, "anchor")
+        .repartition((n_bytes or 0) // sharding.shard_bytes + 1, "home")
         .select("digest", "content")
         .mapInArrow(lambda batches: _search_shard(batches, min_bytes, scratch), "digest binary, first long, last long")
     )
@@ -435,8 +477,8 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
 
     Only texts matter, so ids may be null, and repeated rows are copies of each other. A null text is empty.
     """
-    if not 2 <= min_bytes < 2**15 - MAX_FRAGMENT_WINDOWS:
-        raise ValueError(f"min_bytes must lie between 2 and 31,743, got {min_bytes}")
+    if not 2 <= min_bytes < 2**15:
+        raise ValueError(f"min_bytes must lie between 2 and 32,767, got {min_bytes}")
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = documents.where(F.length(content) >= min_bytes).select(
         F.unhex(F.md5(content)).alias("digest"), F.lit(1).cast("long").alias("copies"), content.alias("content")
