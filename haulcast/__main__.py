@@ -6,14 +6,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from haulcast.plans.monthly_run import REPORT_TABLES, copy_to_csv, run
+from haulcast.plans.monthly_run import REPORT_TABLES, STARTS, copy_to_csv, run
 from haulcast.settings import MODELS, Settings
 
 
 def main() -> int:
     parser = argparse.ArgumentParser(prog="haulcast", description=__doc__, argument_default=argparse.SUPPRESS)
-    parser.add_argument("data_dir", help="the folder that holds the raw tables")
+    parser.add_argument("data_dir", help="the folder that holds the raw tables, or the nine raw files")
     parser.add_argument("output_dir", help="the folder for the result tables and models")
+    parser.add_argument("--start-from", choices=STARTS, default="tables", help="what to read from the data folder")
     parser.add_argument("--max-lag", type=int, help="the months of memory")
     parser.add_argument("--holdout-months", type=int, help="the last label months, on which models are tested")
     parser.add_argument("--min-train-rows", type=int, help="the fewest training rows that a response needs")
@@ -29,11 +30,12 @@ def main() -> int:
     parser.add_argument("--csv", action="store_true", default=False, help="also copy the report tables to CSV")
     options = vars(parser.parse_args())
     data_dir, output_dir, wants_csv = options.pop("data_dir"), options.pop("output_dir"), options.pop("csv")
+    start_from = options.pop("start_from")
     settings = Settings(**options)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("haulcast").getOrCreate()
-    status = run(spark, data_dir, output_dir, settings)
+    status = run(spark, data_dir, output_dir, settings, start_from)
     if wants_csv and status != "failed":
         copy_to_csv(spark, output_dir, REPORT_TABLES if status == "completed" else ["audit"])
     print(status)

@@ -14,9 +14,8 @@ STATISTICS = ("sum", "mean", "median", "min", "max", "count", "nunique")
 # A key with more distinct values than this is sorted by several tasks.
 MAX_VALUES_PER_TASK = 1_000_000
 
-# The number of doubles that a task should hold in one matrix, and the most that it may.
+# The number of doubles that a task should hold in one matrix.
 MATRIX_CELLS = 4_000_000
-MAX_MATRIX_CELLS = 64_000_000
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:
@@ -121,16 +120,12 @@ def summarize_value_counts(
     )
 
 
-def can_factorize(n_rows: int, width: int) -> bool:
-    """Whether the result of `factorize_designs` fits one task. Up to 4,000 columns it always does."""
-    return min(n_rows, 4 * width) * width <= MAX_MATRIX_CELLS
-
-
 def factorize_designs(
     rows: DataFrame,
     designs: Callable[[pd.DataFrame], Iterator[tuple[int, np.ndarray]]],
     n_rows: int,
     width: int,
+    n_carried: int = 0,
 ) -> DataFrame:
     """Shrink many tall regression problems, in one pass, to a size that depends on their width alone.
 
@@ -139,17 +134,20 @@ def factorize_designs(
     triangle R of their QR decomposition, which has the same column products and so the same regression
     solutions. Neighbouring triangles are stacked and reduced again until one task can hold a problem
     (tall-and-skinny QR, Demmel et al., 2012). The result has the columns `problem` and `row`.
+
+    Pieces may end in `n_carried` further columns. These keep only their products with the first `width`, which is
+    all that regressing them on those needs, and they do not make the result any taller.
     """
 
     def triangle(matrix: np.ndarray) -> np.ndarray:
-        return np.linalg.qr(matrix, mode="r") if len(matrix) > matrix.shape[1] else matrix
+        if len(matrix) <= matrix.shape[1] - n_carried:
+            return matrix
+        return np.linalg.qr(matrix[:, :-n_carried]).Q.T @ matrix if n_carried else np.linalg.qr(matrix, mode="r")
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         triangles = {}
         for batch in batches:
             for problem, piece in designs(batch):
-                if not (np.abs(piece) < 1e150).all():
-                    raise OverflowError("a value is too large to be squared; correct it in the raw tables")
                 if len(piece):
                     triangles[problem] = triangle(np.vstack([triangles.get(problem, piece[:0]), piece]))
         for problem, factor in triangles.items():
@@ -159,7 +157,7 @@ def factorize_designs(
         return pd.DataFrame({"problem": key[0], "part": key[1], "row": list(triangle(np.stack(stack["row"])))})
 
     factors = rows.mapInPandas(reduce_partition, "problem int, row array<double>")
-    fan_in = max(4, MATRIX_CELLS // width**2)
+    fan_in = max(4, MATRIX_CELLS // (width * (width + n_carried)))
     if n_rows <= fan_in * width:
         return factors
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.statistics import centred_rank, correlation, pearson, running_weights, varies
-from haulcast.operators.features import build_driver_features
-from haulcast.operators.hierarchy import count_votes, elect_groups, group_indicators, locate_by_path
+from haulcast.operators.features import groups_and_drivers
+from haulcast.operators.hierarchy import group_indicators
 from haulcast.operators.indicators import clean_sheet_rows
 from haulcast.operators.models import (
     ELASTIC_NET,
@@ -102,7 +102,7 @@ def run_backtest(
     """Tune and test each model family at every stage, next to the baseline.
 
     Training windows always start at the first month, so many stages share them, and each trial is fitted
-    once however many stages ask for it.
+    once however many stages ask for it. A response with a trial that cannot be fitted is left out.
     """
     spark = data.examples.sparkSession
     stages = plan_stages(data, settings, nested)
@@ -117,7 +117,9 @@ def run_backtest(
     trials += [Trial(stage.window, candidate) for stage in stages for candidate in linear]
     medians = learn_medians(data, [trial.window for trial in trials] + [stage.window for stage in stages])
     fitted = fit_models(data, trials, settings, medians)
-    mae = _validation_errors(data, fitted, validations)
+    failed = {trial.window.response for trial in trials if trial not in fitted}
+    stages = [stage for stage in stages if stage.response not in failed]
+    mae = _validation_errors(data, fitted, [(trial, month) for trial, month in validations if trial in fitted])
 
     # Choose each stage's candidate of each family.
     chosen, scores = [], []
@@ -143,6 +145,9 @@ def run_backtest(
 
     # Predict each stage's test months with the chosen candidates.
     fitted |= fit_models(data, [trial for _, trial in chosen if trial not in fitted], settings, medians)
+    failed |= {stage.response for stage, trial in chosen if trial not in fitted}
+    chosen = [(stage, trial) for stage, trial in chosen if stage.response not in failed]
+    data = data.of_responses([response for response in data.months if response not in failed])
     forecasts = [Forecast(fitted[trial], stage.test_months[0], stage.test_months[-1]) for stage, trial in chosen]
     descriptions = small_table(
         spark,
@@ -329,8 +334,8 @@ def lag_window_comparison(
     ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    indicators = group_indicators(cleaned, elect_groups(count_votes(tables))).checkpoint()
-    drivers = build_driver_features(locate_by_path(tables))
+    groups, drivers = groups_and_drivers(tables)
+    indicators = group_indicators(cleaned, groups).checkpoint()
     drivers = drivers._replace(vectors=drivers.vectors.checkpoint())
 
     def evaluate(max_lag: int) -> DataFrame:

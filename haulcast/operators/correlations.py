@@ -7,7 +7,7 @@ at six decimals, so that rounding noise does not count as variation.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -35,6 +35,9 @@ REDUNDANT = 0.9
 # The correlation matrix is computed in square tiles of this many predictors.
 TILE = 256
 
+# A task adds up the moments of at most so many row slices of a tile.
+FAN_IN = 16
+
 
 def _millionths(value: str) -> Column:
     """The value at six decimals, for comparing; far cheaper than `F.round`."""
@@ -59,7 +62,8 @@ def _centre(value: str) -> Column:
     return F.percentile_approx(value, 0.5, accuracy=20).alias("centre")
 
 
-def _column_centres(vectors: DataFrame, width: int) -> list[float]:
+def column_centres(vectors: DataFrame, width: int) -> list[float]:
+    """A value to measure each predictor from."""
     centres = dict(_observed_values(vectors).groupBy("position").agg(_centre("value")).collect())
     return [centres.get(position, 0.0) for position in range(width)]
 
@@ -87,7 +91,7 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
         )
         .join(vectors.hint("merge"), GROUP_MONTH)
     )
-    x_centres = constant_array(_column_centres(vectors, width), "double")
+    x_centres = constant_array(column_centres(vectors, width), "double")
     n, x = F.col("n"), F.col("x")
     return (
         _observed_values(group_months, key, "n", "y", "yy", "y_min", "y_max")
@@ -156,7 +160,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
         .checkpoint()
     )
     rank_sums = (
-        ties.join(target_ranks, ["response", "value"])
+        ties.join(target_ranks.hint("merge"), ["response", "value"])
         .select("response", *GROUP_MONTH, "weight", F.inline("ranks"))
         .groupBy("response", *GROUP_MONTH, "pattern")
         .agg(
@@ -295,35 +299,60 @@ def _extremes_where_observed(x: np.ndarray, observed: np.ndarray) -> tuple[np.nd
     return np.column_stack(lows)[:, pattern_of], np.column_stack(highs)[:, pattern_of]
 
 
-def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
-    """The defined entries of the correlation matrix: `correlation` for positions `left` < `right`.
+def pair_moments(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, x_centres: np.ndarray, y_centres: np.ndarray
+) -> np.ndarray:
+    """For every column of `x` and of `y`, over the rows that have both: six sums, two minima and two maxima."""
+    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
+    x_min, x_max = _extremes_where_observed(x, has_y)
+    y_min, y_max = _extremes_where_observed(y, has_x)
+    # With nulls as zeros, each matrix product sums over the rows where both predictors are observed.
+    x, y, w = np.nan_to_num(x - x_centres).T, np.nan_to_num(y - y_centres), has_x.T * weight
+    sums = [w @ has_y, w * x @ has_y, w @ y, w * x * x @ has_y, w @ (y * y), w * x @ y]
+    return np.stack([*sums, x_min, y_min.T, x_max, y_max.T])
+
+
+def merge_moments(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Combine the flattened `pair_moments` of several sets of rows, into ten rows with an entry per pair."""
+    stacked = np.stack(parts).reshape(len(parts), 10, -1)
+    return np.concatenate([stacked[:, :6].sum(axis=0), stacked[:, 6:8].min(axis=0), stacked[:, 8:].max(axis=0)])
+
+
+def pair_correlations(moments: np.ndarray) -> np.ndarray:
+    """Pearson's r of each pair, or NaN where either side is constant."""
+    n, x, y, xx, yy, xy, x_min, y_min, x_max, y_max = moments
+    with np.errstate(all="ignore"):
+        x_spread, y_spread = xx - x * x / n, yy - y * y / n
+        r = np.clip((xy - x * y / n) / np.sqrt(x_spread * y_spread), -1, 1)
+    return np.where((x_min < x_max) & (y_min < y_max) & (x_spread > 0) & (y_spread > 0), r, np.nan)
+
+
+def correlation_tiles(vectors: DataFrame, width: int) -> DataFrame:
+    """The upper half of the correlation matrix, one row per tile: its corner (`left`, `right`) and its `cells`.
 
-    `vectors` has a `weight` and `values` per group-month, and is read several times. The matrix is cut into
-    tiles and the rows into slices. A task multiplies one slice of one tile, so its memory depends on neither
-    the rows nor the predictors, and Spark adds up the slices.
+    `vectors` has a `weight` and `values` per group-month, and is read several times. The rows are cut into
+    slices. A task multiplies one slice of one tile, so its memory depends on neither the rows nor the
+    predictors, and the slices of a tile are then added up as whole arrays. No pair ever becomes a row.
     """
-    centres = np.array(_column_centres(vectors, width))
+    centres = np.array(column_centres(vectors, width))
     n_slices = max(1, math.ceil(vectors.count() * min(width, TILE) / MATRIX_CELLS))
     starts = range(0, width, TILE)
-    tiles = [{"left": left, "right": right} for left in starts for right in starts if left <= right]
-    sums = ["n", "x", "y", "xx", "yy", "xy"]
-    extremes = ["x_min", "x_max", "y_min", "y_max"]
+    corners = [{"left": left, "right": right} for left in starts for right in starts if left <= right]
+    keys, schema = ["left", "right", "slice"], "left int, right int, slice long, cells array<double>"
+
+    def tile_row(key: tuple[int, int, int], moments: np.ndarray) -> pd.DataFrame:
+        cells = pair_correlations(moments) if n_slices == 1 else moments
+        return pd.DataFrame([(*key, cells.ravel())], columns=[*keys, "cells"])
 
     def multiply(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
         x, y, weight = np.stack(rows["x"]), np.stack(rows["y"]), rows["weight"].to_numpy(float)
-        left, right = key[0] + np.arange(x.shape[1]), key[1] + np.arange(y.shape[1])
-        has_x, has_y = ~np.isnan(x), ~np.isnan(y)
-        x_min, x_max = _extremes_where_observed(x, has_y)
-        y_min, y_max = _extremes_where_observed(y, has_x)
-        # With nulls as zeros, each matrix product sums over the rows where both predictors are observed.
-        x, y, w = np.nan_to_num(x - centres[left]).T, np.nan_to_num(y - centres[right]), has_x.T * weight
-        products = [w @ has_y, w * x @ has_y, w @ y, w * x * x @ has_y, w @ (y * y), w * x @ y]
-        i, j = np.nonzero((left[:, None] < right) & (products[0] > 0))
-        matrices = zip(sums + extremes, products + [x_min, x_max, y_min.T, y_max.T])
-        return pd.DataFrame({"left": left[i], "right": right[j]} | {name: full[i, j] for name, full in matrices})
-
-    moments = (
-        vectors.select("*", F.inline(constant_array(tiles, "struct<left: int, right: int>")))
+        return tile_row(key, pair_moments(x, y, weight, centres[key[0] :][:TILE], centres[key[1] :][:TILE]))
+
+    def add_up(key: tuple[int, int, int], slices: pd.DataFrame) -> pd.DataFrame:
+        return tile_row(key, merge_moments(list(slices["cells"])))
+
+    tiles = (
+        vectors.select("*", F.inline(constant_array(corners, "struct<left: int, right: int>")))
         .select(
             "left",
             "right",
@@ -332,17 +361,35 @@ def correlation_matrix(vectors: DataFrame, width: int) -> DataFrame:
             F.slice("values", F.col("left") + 1, TILE).alias("x"),
             F.slice("values", F.col("right") + 1, TILE).alias("y"),
         )
-        .groupBy("left", "right", "slice")
-        .applyInPandas(multiply, "left int, right int, " + ", ".join(f"{name} double" for name in sums + extremes))
+        .groupBy(keys)
+        .applyInPandas(multiply, schema)
+    )
+    while n_slices > 1:
+        n_slices = math.ceil(n_slices / FAN_IN)
+        tiles = tiles.withColumn("slice", F.floor(F.col("slice") / FAN_IN)).groupBy(keys).applyInPandas(add_up, schema)
+    return tiles.drop("slice")
+
+
+def strongest_correlations(vectors: DataFrame, width: int) -> DataFrame:
+    """Each `position`'s `max_abs_correlation` and its `partner`. Only the maxima of a tile leave its task."""
+
+    def tile_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for left, right, cells in batch.itertuples(index=False):
+                strengths = np.nan_to_num(np.abs(cells), nan=-1.0).reshape(min(TILE, width - left), -1)
+                if left == right:
+                    np.fill_diagonal(strengths, -1.0)
+                for own, other, matrix in ((left, right, strengths), (right, left, strengths.T)):
+                    positions, partners = own + np.arange(len(matrix)), other + matrix.argmax(axis=1)
+                    yield pd.DataFrame({"position": positions, "partner": partners, "strength": matrix.max(axis=1)})
+
+    return (
+        correlation_tiles(vectors, width)
+        .mapInPandas(tile_maxima, "position int, partner int, strength double")
+        .where(F.col("strength") >= 0)
+        .groupBy("position")
+        .agg(F.max("strength").alias("max_abs_correlation"), F.max_by("partner", "strength").alias("partner"))
     )
-    if n_slices > 1:
-        moments = moments.groupBy("left", "right").agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[F.min(name).alias(name) for name in ("x_min", "y_min")],
-            *[F.max(name).alias(name) for name in ("x_max", "y_max")],
-        )
-    both_vary = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
-    return moments.where(both_vary).select("left", "right", _pearson().alias("correlation")).dropna()
 
 
 def weighted_vectors(panel: Panel) -> DataFrame:
@@ -369,13 +416,7 @@ def max_feature_correlation(spark: SparkSession, data_dir: str, settings: Settin
     panel = narrow_panel(panel, screened.where(F.col("eligible")))
     vectors = weighted_vectors(panel)
 
-    strength, other = F.abs("correlation"), F.col("left") + F.col("right") - F.col("position")
-    strongest = (
-        correlation_matrix(vectors, len(panel.features))
-        .withColumn("position", F.explode(F.array("left", "right")))
-        .groupBy("position")
-        .agg(F.max(strength).alias("max_abs_correlation"), F.max_by(other, strength).alias("partner"))
-    )
+    strongest = strongest_correlations(vectors, len(panel.features))
     names = constant_array([feature.predictor for feature in panel.features], "string")
     return _varying_positions(vectors).join(strongest, "position", "left").select(
         F.get(names, "position").alias("predictor"),
@@ -385,41 +426,56 @@ def max_feature_correlation(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
+def find_redundant(vectors: DataFrame, width: int) -> dict[int, tuple[int, float]]:
+    """The positions that nearly duplicate an earlier one that is kept, with the first such and their correlation.
+
+    A position's fate depends on that of all before it, so the columns of tiles are decided in turn, each against
+    what has been kept so far. Only the decisions leave the task.
+    """
+    tiles, redundant = correlation_tiles(vectors, width).checkpoint(), {}
+
+    def decide(column: pd.DataFrame) -> pd.DataFrame:
+        start = column["right"].iloc[0]
+        matrix = np.concatenate(list(column.sort_values("left")["cells"])).reshape(-1, min(TILE, width - start))
+        is_kept, dropped = ~np.isin(np.arange(len(matrix)), list(redundant)), []
+        for position, r in enumerate(matrix.T, start):
+            if len(close := np.flatnonzero(is_kept[:position] & (np.abs(r[:position]) >= REDUNDANT))):
+                is_kept[position] = False
+                dropped.append((position, close[0], r[close[0]]))
+        return pd.DataFrame(dropped, columns=["position", "original", "r"])
+
+    for right in range(0, width, TILE):
+        column_of_tiles = tiles.where(F.col("right") == right).groupBy("right")
+        decided = column_of_tiles.applyInPandas(decide, "position int, original int, r double")
+        redundant |= {position: (original, r) for position, original, r in decided.collect()}
+    return redundant
+
+
 def prune_redundant_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Drop constant features and, in order of name, those that nearly duplicate one already kept.
 
     The newest months are left out, so that the holdout has no say in the choice.
     """
+    ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
     monthly = build_features(located, plan_features(located, settings))
-    names = [feature.name for feature in monthly.features]
+    by_name = sorted(range(len(monthly.features)), key=lambda position: monthly.features[position].name)
+    names = [monthly.features[position].name for position in by_name]
 
-    vectors = monthly.vectors.checkpoint()
+    ordered = F.transform(constant_array(by_name, "int"), lambda position: F.get("values", position))
+    vectors = monthly.vectors.checkpoint().withColumn("values", ordered)
     newest = vectors.select("month").distinct().orderBy(F.desc("month")).limit(settings.holdout_months)
     is_older = F.col("month") < F.lit(newest.agg(F.min("month")).first()[0])
     history = vectors.where(is_older).withColumn("weight", F.lit(1))
 
-    # One row per feature comes back. The pass over them is sequential by nature: a feature's fate depends
-    # on that of all the names before it.
     varying = {row.position for row in _varying_positions(history).collect()}
-    partner = F.struct(F.col("left") + F.col("right") - F.col("position"), "correlation")
-    close = dict(
-        correlation_matrix(history, len(names))
-        .where(F.abs("correlation") >= REDUNDANT)
-        .withColumn("position", F.explode(F.array("left", "right")))
-        .groupBy("position")
-        .agg(F.map_from_entries(F.collect_list(partner)))
-        .collect()
-    )
-    kept, decisions = [], []
-    for name, position in sorted(zip(names, range(len(names)))):
-        original = next((other for other in kept if other in close.get(position, {})), None)
-        if position not in varying:
-            decisions.append((name, "constant", None, None))
-        elif original is not None:
-            decisions.append((name, "redundant", names[original], close[position][original]))
+    redundant = find_redundant(history, len(names))
+    decisions = []
+    for position, name in enumerate(names):
+        if position in redundant:
+            original, r = redundant[position]
+            decisions.append((name, "redundant", names[original], r))
         else:
-            decisions.append((name, "kept", None, None))
-            kept.append(position)
+            decisions.append((name, "kept" if position in varying else "constant", None, None))
     return small_table(spark, decisions, "feature string, decision string, duplicate_of string, correlation double")

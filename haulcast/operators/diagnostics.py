@@ -1,11 +1,13 @@
 """Check the assumptions behind the forecasts, and give each response's model a verdict.
 
 The regression checks rest on an unpenalised fit of the same month's response on the predictors, over the
-rows where all of them are known. Spark reduces those rows to a triangular factor per response, from which
-the fit, its rank, its condition number and the variance inflation factors all follow.
+rows where all of them are known. The predictors are taken a block at a time: Spark reduces the rows to a small
+factor, and every row then sheds what the block explains of its remaining columns. The fit, its rank and the
+leverages build up in the rows, so no task and no driver ever holds a matrix of all predictors by all.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 from typing import NamedTuple
@@ -13,12 +15,13 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.statistics import can_factorize, factorize_designs, pearson
+from haulcast.functions.statistics import MATRIX_CELLS, factorize_designs, pearson
 from haulcast.operators.backtests import Backtest, run_backtest, score_predictions
-from haulcast.operators.correlations import REDUNDANT, correlation_matrix, weighted_vectors
+from haulcast.operators.correlations import REDUNDANT, strongest_correlations, weighted_vectors
 from haulcast.operators.features import GROUP_MONTH
 from haulcast.operators.predictors import Panel, compact_panel, predictor_catalog, screen_predictors
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, add_errors, compact_training
@@ -31,12 +34,19 @@ SIGNIFICANCE = 0.05
 MAX_CONDITION = 1000.0
 MIN_SAMPLE = 30
 
+# The number of predictors that one pass of a least-squares fit eliminates.
+BLOCK = 256
+
+# Words in a predictor's name which suggest that it is computed from other predictors.
+RATIO_WORDS = ("ratio", "razao", "per")
+
 
 class LeastSquares(NamedTuple):
     """The fits of several responses on the same predictors.
 
-    `examples` are the weighted group-months that were used, and `n_rows` counts their asset-months. `fits`
-    has a row for each response with enough of them, and its size depends on the predictors alone.
+    `n_rows` counts each response's complete asset-months. For the responses with enough of them, `examples` has
+    the `fitted` value and `leverage` of every group-month and the `rank` of its design, and `fits` has a row with
+    the `explained` sum of squares, the `condition` number and, if asked for, each predictor's `vif`.
     """
 
     examples: DataFrame
@@ -44,42 +54,121 @@ class LeastSquares(NamedTuple):
     fits: pd.DataFrame
 
 
-FIT_SCHEMA = (
-    "response string, rank int, means array<double>, intercept double, slopes array<double>, "
-    "whitening array<double>, explained double, condition double, vif array<double>"
+# A row under elimination. `values` are its remaining columns, of which the response is the last.
+#
+# A probe is a weightless row with a 1 in the column of its number, the constant being column 0. It undergoes the
+# same steps, so its `coordinates` become a row of the inverse of the design's factor, its `leverage` an entry on
+# the diagonal of the inverse Gram matrix, and its `slack` the column's part in linear dependencies.
+ROW_SCHEMA = (
+    "response string, group_id string, month date, probe long, weight double, observed double, constant double, "
+    "values array<double>, leverage double, slack double, coordinates array<double>"
+)
+STEP_SCHEMA = (
+    "response string, condition double, means array<double>, lengths array<double>, "
+    "directions array<double>, strengths array<double>, loadings array<double>"
 )
 
 
-def _solve_least_squares(matrix: np.ndarray) -> dict:
-    """Solve a factorized design whose columns are a constant, the predictors and the response."""
-    singular_values = np.linalg.svd(matrix[:, :-1], compute_uv=False)
-    full_rank = len(singular_values) == matrix.shape[1] - 1 and singular_values[-1] > 0
+class Progress(NamedTuple):
+    """A fit between two blocks. `level` and `spent` are the norms of what each remaining column has shed."""
+
+    spare_rank: int
+    level: np.ndarray
+    spent: np.ndarray
+    lengths: np.ndarray = np.empty(0)
+    rank: int = 1
+
+
+def _solve_block(matrix: np.ndarray, size: int, before: Progress) -> dict:
+    """Regress all later columns of a factor on its constant column and the `size` that follow it."""
+    singular_values = np.linalg.svd(matrix[:, : size + 1], compute_uv=False)
+    full_rank = len(singular_values) == size + 1 and singular_values[-1] > 0
 
     means = matrix[:, 0] @ matrix[:, 1:] / (matrix[:, 0] @ matrix[:, 0])
     centred = matrix[:, 1:] - np.outer(matrix[:, 0], means)
-    lengths = np.linalg.norm(centred[:, :-1], axis=0)
-    lengths[lengths <= 1e-12 * np.linalg.norm(matrix[:, 1:-1], axis=0)] = np.inf
-    u, s, vt = np.linalg.svd(centred[:, :-1] / lengths, full_matrices=False)
-    independent = s > 1e-10
-    directions, projection = vt[independent].T / s[independent], u[:, independent].T @ centred[:, -1]
-    whitening = directions / lengths[:, None]
-    # A predictor with a part outside the independent directions is constant or depends on the others.
-    dependent = (vt[independent] ** 2).sum(axis=0) < 1 - 1e-9
+    lengths = np.hypot.reduce([before.spent[:size], *centred[:, :size]])
+    lengths[lengths <= 1e-12 * np.hypot.reduce([before.level[:size], *matrix[:, 1 : size + 1]])] = np.inf
+    u, s, vt = np.linalg.svd(centred[:, :size] / lengths, full_matrices=False)
+    rank = min(np.count_nonzero(s > 1e-9), before.spare_rank)
     return {
-        "rank": 1 + independent.sum(),
-        "means": means[:-1],
-        "intercept": means[-1],
-        "slopes": whitening @ projection,
-        "whitening": whitening.ravel(),
-        "explained": projection @ projection,
         "condition": singular_values[0] / singular_values[-1] if full_rank else np.inf,
-        "vif": np.where(dependent, np.inf, np.maximum((directions**2).sum(axis=1), 1)),
+        "means": means,
+        "lengths": lengths,
+        "directions": vt[:rank].ravel(),
+        "strengths": s[:rank],
+        "loadings": (u[:, :rank].T @ centred[:, size:]).ravel(),
     }
 
 
-def fit_least_squares(panel: Panel, observations: DataFrame, spare_rows: int = 3) -> LeastSquares:
+def _eliminate_block(
+    rows: DataFrame, size: int, progress: dict[str, Progress], n_examples: int
+) -> tuple[DataFrame, dict[str, Progress], dict[str, float]]:
+    """Remove the first `size` remaining columns. Returns the rows, the new progress and the block's condition."""
+    responses = list(progress)
+
+    def designs(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        for response, own in batch.groupby("response"):
+            matrix = np.column_stack([np.ones(len(own)), np.stack(own["values"])])
+            yield responses.index(response), matrix * np.sqrt(own[["weight"]].to_numpy())
+
+    def solve(factor: pd.DataFrame) -> pd.DataFrame:
+        response = responses[factor["problem"].iloc[0]]
+        return pd.DataFrame([{"response": response, **_solve_block(np.stack(factor["row"]), size, progress[response])}])
+
+    examples = rows.where(F.col("probe").isNull()).select("response", "weight", "values")
+    n_carried = len(progress[responses[0]].spent) - size
+    factors = factorize_designs(examples, designs, n_examples, size + 1, n_carried)
+    steps = factors.groupBy("problem").applyInPandas(solve, STEP_SCHEMA).toArrow().to_pandas().set_index("response")
+
+    def eliminate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for response, own in batch.groupby("response"):
+                _, means, lengths, directions, strengths, loadings = steps.loc[response]
+                directions = directions.reshape(len(strengths), size)
+                centred = np.stack(own["values"]) - np.outer(own["constant"], means)
+                scaled = centred[:, :size] / lengths
+                along = scaled @ directions.T
+                whitened = along / strengths
+                yield own.assign(
+                    values=list(centred[:, size:] - whitened @ loadings.reshape(len(strengths), n_carried)),
+                    leverage=own["leverage"] + (whitened**2).sum(axis=1),
+                    slack=own["slack"] + ((scaled - along @ directions) ** 2).sum(axis=1),
+                    coordinates=[a if a is None else np.append(a, b) for a, b in zip(own["coordinates"], whitened)],
+                )
+
+    advanced = {}
+    for response, before in progress.items():
+        _, means, lengths, _, strengths, loadings = steps.loc[response]
+        advanced[response] = Progress(
+            spare_rank=before.spare_rank - len(strengths),
+            level=np.hypot(before.level[size:], means[size:] * math.sqrt(n_examples)),
+            spent=np.hypot.reduce([before.spent[size:], *loadings.reshape(len(strengths), n_carried)]),
+            lengths=np.append(before.lengths, lengths),
+            rank=before.rank + len(strengths),
+        )
+    return rows.mapInPandas(eliminate, ROW_SCHEMA), advanced, dict(steps["condition"])
+
+
+def _probes(spark: SparkSession, responses: list[str], width: int) -> DataFrame:
+    columns = F.sequence(F.lit(1), F.lit(width + 1))
+    return spark.range(width + 1, numPartitions=len(responses) * width**2 // MATRIX_CELLS + 1).select(
+        F.explode(F.lit(responses).cast("array<string>")).alias("response"),
+        F.col("id").alias("probe"),
+        (F.col("id") == 0).cast("double").alias("constant"),
+        F.transform(columns, lambda column: (column == F.col("id")).cast("double")).alias("values"),
+    )
+
+
+def _spectral_norm(rows: DataFrame) -> float:
+    """The largest singular value of the matrix whose rows are the arrays in the frame's only column."""
+    return RowMatrix(rows.rdd.map(lambda row: row[0])).computeSVD(1).s[0]
+
+
+def fit_least_squares(
+    panel: Panel, observations: DataFrame, spare_rows: int = 3, with_vif: bool = False
+) -> LeastSquares:
     """Regress `observed` on the predictors per `response`, if it has `spare_rows` more rows than predictors."""
-    width = len(panel.features)
+    spark, width, response = observations.sparkSession, len(panel.features), F.col("response")
     complete = panel.vectors.where(F.forall("values", lambda value: value.isNotNull()))
     examples = (
         observations.groupBy(EXAMPLE_KEYS)
@@ -87,29 +176,64 @@ def fit_least_squares(panel: Panel, observations: DataFrame, spare_rows: int = 3
         .join(complete.hint("merge"), GROUP_MONTH)
         .checkpoint()
     )
-    sizes = examples.groupBy("response").agg(F.sum("weight").alias("n_rows"), F.count("*").alias("n_examples"))
-    sizes = sizes.collect()
-    enough = [size for size in sizes if size.n_rows >= max(10, width + spare_rows)]
-    responses, n_examples = [size.response for size in enough], max((size.n_examples for size in enough), default=0)
-    if not can_factorize(n_examples, width + 2):
-        raise ValueError(f"{width} predictors are too many for an unpenalised fit; prune them first")
-
-    def designs(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        for response, rows in batch.groupby("response"):
-            matrix = np.column_stack([np.ones(len(rows)), np.stack(rows["values"]), rows["observed"]])
-            yield responses.index(response), matrix * np.sqrt(rows[["weight"]].to_numpy())
-
-    def solve(factor: pd.DataFrame) -> pd.DataFrame:
-        solution = _solve_least_squares(np.stack(factor["row"]))
-        return pd.DataFrame([{"response": responses[factor["problem"].iloc[0]], **solution}])
-
-    fits = (
-        factorize_designs(examples.where(F.col("response").isin(responses)), designs, n_examples, width + 2)
-        .groupBy("problem")
-        .applyInPandas(solve, FIT_SCHEMA)
+    sizes = examples.groupBy("response").agg(F.sum("weight"), F.count("*")).collect()
+    n_rows = {name: n for name, n, _ in sizes}
+    n_examples = {name: count for name, n, count in sizes if n >= max(10, width + spare_rows)}
+    progress = {name: Progress(count - 1, *np.zeros((2, width + 1))) for name, count in n_examples.items()}
+
+    def by_response(values: dict[str, int]) -> Column:
+        return F.coalesce(*[F.when(response == name, value) for name, value in values.items()], F.lit(1))
+
+    rows = (
+        examples.where(response.isin(list(progress)))
+        .withColumn("values", F.array_append("values", F.col("observed")))
+        .withColumns({"probe": F.lit(None).cast("long"), "constant": F.lit(1.0)})
+    )
+    if with_vif or width > BLOCK:
+        rows = rows.unionByName(_probes(spark, list(progress), width), allowMissingColumns=True)
+    is_probe, on_constant = F.col("probe").isNotNull(), F.col("constant") / F.sqrt(by_response(n_rows))
+    rows = rows.withColumns(
+        {"leverage": on_constant**2, "slack": F.lit(0.0), "coordinates": F.when(is_probe, F.array(on_constant))}
+    )
+    conditions = {}
+    for start in range(0, max(width, 1) if progress else 0, BLOCK):
+        if start:
+            # The condition number needs probes only as long as the design has full rank.
+            probed = [name for name, fit in progress.items() if with_vif or fit.rank > start]
+            rows = rows.where(~is_probe | response.isin(probed)).checkpoint()
+        size = min(BLOCK, width - start)
+        rows, progress, conditions = _eliminate_block(rows, size, progress, max(n_examples.values()))
+
+    def condition(name: str) -> float:
+        if width <= BLOCK:
+            return conditions[name]
+        if progress[name].rank <= width:
+            return np.inf
+        weighted = F.transform(F.array_prepend("values", 1.0), lambda value: value * F.sqrt("weight"))
+        inverse = rows.where(is_probe & (response == name)).select("coordinates")
+        return _spectral_norm(examples.where(response == name).select(weighted)) * _spectral_norm(inverse)
+
+    def inflation(name: str) -> np.ndarray:
+        probes = rows.where((F.col("probe") > 0) & (response == name)).select("probe", "leverage", "slack")
+        probes, squares = probes.toArrow().sort_by("probe").to_pandas(), progress[name].lengths ** 2
+        is_independent = probes["slack"] * squares < 1e-9
+        return np.where(is_independent, np.maximum(probes["leverage"] * squares, 1), np.inf)
+
+    fits = pd.DataFrame(
+        [
+            (fit.spent[0] ** 2, None if with_vif else condition(name), inflation(name) if with_vif else None)
+            for name, fit in progress.items()
+        ],
+        index=list(progress),
+        columns=["explained", "condition", "vif"],
     )
-    n_rows = {size.response: size.n_rows for size in sizes}
-    return LeastSquares(examples, n_rows, fits.toArrow().to_pandas().set_index("response"))
+    fitted = rows.where(~is_probe).select(
+        *EXAMPLE_KEYS,
+        (F.col("observed") - F.get("values", 0)).alias("fitted"),
+        "leverage",
+        by_response({name: fit.rank for name, fit in progress.items()}).alias("rank"),
+    )
+    return LeastSquares(fitted, n_rows, fits)
 
 
 def _same_month_responses(panel: Panel) -> DataFrame:
@@ -124,7 +248,7 @@ def fit_responses(panel: Panel) -> LeastSquares:
 def measure_inflation(panel: Panel, settings: Settings = Settings()) -> DataFrame:
     """Each predictor's variance inflation factor: 1 / (1 - R²) of its fit on all the others."""
     all_rows = panel.rows.select(F.lit("all").alias("response"), *GROUP_MONTH, F.lit(0.0).alias("observed"))
-    _, n_rows, fits = fit_least_squares(panel, all_rows, spare_rows=2)
+    _, n_rows, fits = fit_least_squares(panel, all_rows, spare_rows=2, with_vif=True)
     factors = fits["vif"].get("all", [None] * len(panel.features))
     vif = F.col("vif")
     return (
@@ -157,24 +281,7 @@ def measure_conditioning(least_squares: LeastSquares) -> DataFrame:
 
 def compute_residuals(panel: Panel, least_squares: LeastSquares) -> DataFrame:
     """The `fitted` value, `residual` and `leverage` of every asset-month in each response's fit."""
-    examples, n_rows, fits = least_squares
-
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for response, rows in batch.groupby("response"):
-                fit = fits.loc[response]
-                x = np.stack(rows["values"]) - fit["means"]
-                whitened = x @ fit["whitening"].reshape(x.shape[1], fit["rank"] - 1)
-                yield rows[EXAMPLE_KEYS].assign(
-                    fitted=fit["intercept"] + x @ fit["slopes"],
-                    leverage=1 / n_rows[response] + (whitened**2).sum(axis=1),
-                    rank=fit["rank"],
-                )
-
-    projected = examples.where(F.col("response").isin(list(fits.index))).mapInPandas(
-        project, "response string, group_id string, month date, fitted double, leverage double, rank int"
-    )
-    rows = _same_month_responses(panel).join(projected.hint("merge"), EXAMPLE_KEYS)
+    rows = _same_month_responses(panel).join(least_squares.examples.hint("merge"), EXAMPLE_KEYS)
     return rows.withColumn("residual", F.col("observed") - F.col("fitted")).checkpoint()
 
 
@@ -266,8 +373,8 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
         return measure_inflation(panel).agg(F.max(singular.otherwise(F.col("vif"))).alias("vif"))
 
     def redundancy() -> DataFrame:
-        matrix = correlation_matrix(weighted_vectors(panel), len(panel.features))
-        return matrix.agg(F.max(F.abs("correlation")).alias("correlation"))
+        strongest = strongest_correlations(weighted_vectors(panel), len(panel.features))
+        return strongest.agg(F.max("max_abs_correlation").alias("correlation"))
 
     def conditioning() -> DataFrame:
         found = measure_conditioning(least_squares())
@@ -321,7 +428,10 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
 
 
 def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Run every check, for the predictions of one model per response. A check that fails is an error row."""
+    """Run every check, for the predictions of one model per response.
+
+    A check that fails is a row of severity ERROR, so a model that could not be checked is never approved.
+    """
     spark = predictions.sparkSession
     results = small_table(
         spark, _run_checks(panel, predictions), "response string, diagnostic string, value double, failure string"
@@ -348,12 +458,13 @@ def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings
         .when(value.isNull() | ((diagnostic == "sample") & (value < MIN_SAMPLE)), "insufficient")
         .otherwise("ok")
     )
+    severity = F.when(status == "error", "ERROR").when(warns | (status != "ok"), "WARNING").otherwise("INFO")
     report = results.select(
         "response",
         "diagnostic",
         F.when(status != "singular", value).alias("value"),
         status.alias("status"),
-        F.when(warns | (status != "ok"), "WARNING").otherwise("INFO").alias("severity"),
+        severity.alias("severity"),
         F.coalesce("failure", meaning).alias("message"),
     )
     relations = [
@@ -361,6 +472,10 @@ def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings
         for response in RESPONSES
         for number, relation in enumerate(settings.algebraic_relations, start=1)
     ]
+    ratios = sorted({item.name for item in panel.features if any(word in item.name.lower() for word in RATIO_WORDS)})
+    if ratios and not relations:
+        message = f"features named like ratios of others: {', '.join(ratios)}"
+        relations = [(response, "algebra", float(len(ratios)), "ok", "WARNING", message) for response in RESPONSES]
     return report.unionByName(small_table(spark, relations, report.schema.toNullable().toDDL()))
 
 

@@ -5,18 +5,20 @@ name and content; the columns are then unpivoted and aggregated together, so the
 with the number of features. `located` is always a dictionary of located rows by source name.
 """
 
+import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.cells import parse_number, trimmed
+from haulcast.functions.cells import parse_number, path_asset, path_group, row_month, trimmed
 from haulcast.functions.statistics import MAX_VALUES_PER_TASK, STATISTICS, constant_array, summarize_value_counts
 from haulcast.operators.hierarchy import (
+    elect_groups,
     find_map_violations,
     locate_by_map,
     locate_by_path,
@@ -44,7 +46,7 @@ class FieldPlan(NamedTuple):
 
 
 class Feature(NamedTuple):
-    """A monthly feature at one lag, with its origin."""
+    """A monthly feature at one lag, with its origin. Only a user's feature has a `row_transform` and many fields."""
 
     name: str
     source: str
@@ -53,6 +55,7 @@ class Feature(NamedTuple):
     category: str | None = None
     semantic_status: str | None = None
     lag: int = 0
+    row_transform: str | None = None
 
     @property
     def predictor(self) -> str:
@@ -107,14 +110,18 @@ def _role_by_name(field: str, settings: Settings) -> str | None:
     return None
 
 
-def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
-    """Give every raw column its role. Only one row per column reaches the Spark driver."""
-    named_roles = {
+def _roles_by_name(located: dict[str, DataFrame], settings: Settings) -> dict[tuple[str, str], str | None]:
+    return {
         (source, field): _role_by_name(field, settings)
         for source, rows in located.items()
         for field in rows.columns
         if field not in ("loaded_at", *GROUP_MONTH)
     }
+
+
+def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
+    """Give every raw column its role. Only one row per column reaches the Spark driver."""
+    named_roles = _roles_by_name(located, settings)
     candidates = [key for key, role in named_roles.items() if role is None]
 
     text = trimmed("cell")
@@ -269,14 +276,36 @@ def driver_values(located: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_driver_features(located: dict[str, DataFrame]) -> FeatureTable:
-    """The compact feature set: the monthly mean of each source's driver field."""
-    means = [F.avg(F.when(F.col("source") == source, F.col("value"))) for source in DRIVER_FIELDS]
-    vectors = driver_values(located).groupBy(GROUP_MONTH).agg(F.array(*means).alias("values"))
-    features = [
-        Feature(f"{source}__{field}_mean", source, field, "mean") for source, field in DRIVER_FIELDS.items()
-    ]
-    return FeatureTable(vectors, features)
+def tally_drivers(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and driver sums per asset, group and month: one scan that serves both the votes and the driver means."""
+    parts = []
+    for source, table in tables.items():
+        place = F.struct(
+            path_asset("tplnr").alias("asset_id"),
+            path_group("tplnr").alias("group_id"),
+            row_month(table.columns).alias("month"),
+        )
+        parts.append(table.select(F.inline(F.array(place)), parse_number(DRIVER_FIELDS[source]).alias(source)))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .dropna(subset=["group_id"])
+        .groupBy("asset_id", *GROUP_MONTH)
+        .agg(
+            F.count("*").alias("votes"),
+            *[F.sum(source).alias(f"{source}_sum") for source in tables],
+            *[F.count(source).alias(f"{source}_count") for source in tables],
+        )
+    )
+
+
+def groups_and_drivers(tables: dict[str, DataFrame]) -> tuple[DataFrame, FeatureTable]:
+    """Each asset's majority group, and the compact feature set: the monthly mean of each source's driver field."""
+    tally = tally_drivers(tables).checkpoint()
+    votes = tally.dropna(subset=["asset_id"]).groupBy("asset_id", "group_id").agg(F.sum("votes").alias("votes"))
+    means = [F.try_divide(F.sum(f"{source}_sum"), F.sum(f"{source}_count")) for source in DRIVER_FIELDS]
+    vectors = tally.dropna(subset=["month"]).groupBy(GROUP_MONTH).agg(F.array(*means).alias("values"))
+    features = [Feature(f"{source}__{field}_mean", source, field, "mean") for source, field in DRIVER_FIELDS.items()]
+    return elect_groups(votes), FeatureTable(vectors, features)
 
 
 def named_values(table: FeatureTable) -> DataFrame:
@@ -299,7 +328,11 @@ def approx_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two costly monthly statistics from mergeable sketches: one shuffle, and fixed memory per group."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
-    numeric = [item for item in plan_roles(located) if item.role == "numeric"]
+    # The numeric role needs only two counts per column, so no cell is shuffled to find it.
+    candidates = [key for key, role in _roles_by_name(located, Settings()).items() if role is None]
+    mostly_numbers = 100 * F.count(parse_number("cell")) >= 95 * F.count("*")
+    judged = unpivot_fields(located, candidates).groupBy("field_no").agg(mostly_numbers).collect()
+    numeric = [candidates[number] for number, is_numeric in sorted(judged) if is_numeric]
     # The distinct-count sketch takes integers, not doubles.
     fingerprint = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     return (
@@ -412,6 +445,32 @@ def mapped_feature_run(
 # Features that users define
 
 
+class Formula(NamedTuple):
+    """A feature computed from each row's numeric `fields`, then aggregated by one of the seven monthly statistics.
+
+    `compute` gets one column per field and returns a column, so it may be a plain expression or a pandas UDF.
+    """
+
+    name: str
+    source: str
+    fields: Sequence[str]
+    compute: Callable[..., Column]
+    aggregation: str = "sum"
+    semantic_status: str = "nao_confirmado"
+    row_transform: str = "formula"
+
+
+def _row_sum(*numbers: Column) -> Column:
+    return sum(F.coalesce(number, F.lit(0.0)) for number in numbers)
+
+
+def _row_mean(*numbers: Column) -> Column:
+    return F.try_divide(_row_sum(*numbers), sum(number.isNotNull().cast("int") for number in numbers))
+
+
+ROW_TRANSFORMS = {"sum": _row_sum, "mean": _row_mean, "difference": operator.sub}
+
+
 def spec_problem(spec: Row, tables: dict[str, DataFrame]) -> str | None:
     """Why a row of `feature_specs` cannot be computed on these raw tables, or None if it can."""
     if not (spec.spec_name or "").strip():
@@ -423,7 +482,7 @@ def spec_problem(spec: Row, tables: dict[str, DataFrame]) -> str | None:
     text_columns = {name for name, kind in tables[spec.source_name].dtypes if kind == "string"}
     if unknown := [field for field in spec.field_names if field not in text_columns]:
         return f"{spec.source_name} has no text fields {unknown}"
-    if spec.row_transform not in ("sum", "mean", "difference"):
+    if spec.row_transform not in ROW_TRANSFORMS:
         return f"unknown row transform {spec.row_transform!r}"
     if spec.row_transform == "difference" and len(spec.field_names) != 2:
         return "a difference needs exactly two fields"
@@ -432,25 +491,41 @@ def spec_problem(spec: Row, tables: dict[str, DataFrame]) -> str | None:
     return None
 
 
-def _row_result(spec: Row) -> Column:
-    numbers = [F.col(field) for field in spec.field_names]
-    if spec.row_transform == "difference":
-        return numbers[0] - numbers[1]
-    total = sum(F.coalesce(number, F.lit(0.0)) for number in numbers)
-    if spec.row_transform == "sum":
-        return total
-    return F.try_divide(total, sum(number.isNotNull().cast("int") for number in numbers))
+def accept_specs(specs: DataFrame, tables: dict[str, DataFrame], output_dir: str) -> dict[int, Formula]:
+    """The formula of each valid spec by its id. The others are written to `invalid_specs` with their reason."""
+    formulas, problems = {}, []
+    # The specs are a short hand-written list that shapes the query plan.
+    for spec in specs.orderBy("spec_id").collect():
+        if problem := spec_problem(spec, tables):
+            problems.append((spec.spec_id, spec.spec_name, problem))
+            continue
+        formulas[spec.spec_id] = Formula(
+            spec.spec_name,
+            spec.source_name,
+            spec.field_names,
+            ROW_TRANSFORMS[spec.row_transform],
+            aggregation=spec.aggregation or "sum",
+            semantic_status=(spec.semantic_status or "").strip().lower() or "nao_confirmado",
+            row_transform=spec.row_transform,
+        )
+    refused = small_table(specs.sparkSession, problems, "spec_id bigint, spec_name string, reason string")
+    refused.write.mode("overwrite").parquet(f"{output_dir}/invalid_specs")
+    return formulas
 
 
-def build_derived_features(located: dict[str, DataFrame], specs: list[Row]) -> FeatureTable:
-    """One feature per valid spec, in order, for every group-month; each source is scanned once."""
-    statistics = [spec.aggregation or "sum" for spec in specs]
+def build_user_features(located: dict[str, DataFrame], formulas: Sequence[Formula]) -> FeatureTable:
+    """One feature per formula, in order, for every group-month; each source is scanned once."""
+    statistics = [formula.aggregation for formula in formulas]
     parts = []
     for source, rows in located.items():
-        own = {position: spec for position, spec in enumerate(specs) if spec.source_name == source}
-        fields = {field for spec in own.values() for field in spec.field_names}
-        # A source without specs still adds its group-months to the grid.
-        results = {position: _row_result(spec) for position, spec in own.items()} or {-1: F.lit(0.0)}
+        own = {position: formula for position, formula in enumerate(formulas) if formula.source == source}
+        fields = {field for formula in own.values() for field in formula.fields}
+        results = {
+            position: F.nanvl(formula.compute(*map(F.col, formula.fields)).cast("double"), F.lit(None))
+            for position, formula in own.items()
+        }
+        # A source without formulas still adds its group-months to the grid.
+        results = results or {-1: F.lit(0.0)}
         entries = [
             F.struct(F.lit(position).alias("position"), result.alias("value"))
             for position, result in results.items()
@@ -470,14 +545,8 @@ def build_derived_features(located: dict[str, DataFrame], specs: list[Row]) -> F
         .agg(F.array(*values).cast("array<double>").alias("values"))
     )
     features = [
-        Feature(
-            spec.spec_name,
-            spec.source_name,
-            ",".join(spec.field_names),
-            statistic,
-            semantic_status=(spec.semantic_status or "").strip().lower() or "nao_confirmado",
-        )
-        for spec, statistic in zip(specs, statistics)
+        Feature(name, source, ",".join(fields), statistic, semantic_status=status, row_transform=transform)
+        for name, source, fields, _, statistic, status, transform in formulas
     ]
     return FeatureTable(vectors, features)
 
@@ -487,21 +556,14 @@ def derived_features(spark: SparkSession, data_dir: str, output_dir: str | None
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/derived_features-{uuid4()}"
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    # The specs are a short hand-written list that shapes the query plan.
-    specs = spark.read.parquet(f"{data_dir}/feature_specs.parquet").collect()
-
-    problems = [(spec.spec_id, spec.spec_name, spec_problem(spec, tables)) for spec in specs]
-    refused = small_table(spark, problems, "spec_id bigint, spec_name string, reason string")
-    refused.dropna(subset=["reason"]).write.mode("overwrite").parquet(f"{output_dir}/invalid_specs")
+    formulas = accept_specs(spark.read.parquet(f"{data_dir}/feature_specs.parquet"), tables, output_dir)
 
-    valid = [spec for spec in specs if spec_problem(spec, tables) is None]
-    derived = build_derived_features(locate_by_path(tables), valid)
+    derived = build_user_features(locate_by_path(tables), list(formulas.values()))
     lineage = small_table(
         spark,
         [
-            (position, spec.spec_id, feature.name, feature.source, spec.field_names, spec.row_transform,
-             feature.statistic, feature.semantic_status)
-            for position, (spec, feature) in enumerate(zip(valid, derived.features))
+            (position, spec_id, *formula[:3], formula.row_transform, formula.aggregation, formula.semantic_status)
+            for position, (spec_id, formula) in enumerate(formulas.items())
         ],
         "position int, spec_id bigint, feature string, source string, fields array<string>, "
         "row_transform string, aggregation string, semantic_status string",
@@ -521,12 +583,17 @@ def overdue_pressure(pending_hours: Column, days_until_due: Column, crew_size: C
     return F.try_divide(pending_hours * F.log1p(days_overdue), crew_size)
 
 
+OVERDUE_PRESSURE = Formula(
+    "overdue_pressure", "backlog_orders", ("imaindi37", "dias_para_venc_new", "imaindi381"), overdue_pressure
+)
+
+
 def custom_feature(
     spark: SparkSession,
     data_dir: str,
-    name: str = "overdue_pressure",
-    source: str = "backlog_orders",
-    fields: Sequence[str] = ("imaindi37", "dias_para_venc_new", "imaindi381"),
+    name: str = OVERDUE_PRESSURE.name,
+    source: str = OVERDUE_PRESSURE.source,
+    fields: Sequence[str] = OVERDUE_PRESSURE.fields,
     formula: Callable[..., Column] = overdue_pressure,
     aggregation: str = "sum",
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Fit and apply the three model families: elastic net, random forest and boosted trees.
 
 A backtest needs hundreds of fits that differ only in response, training months and hyperparameters. They
-are therefore fitted together: one aggregation finds the medians of all training windows, one pass reduces
-all linear problems, and one pass makes all predictions. Every model learns its medians and scaling from
-its own window alone. Only the models themselves reach the Spark driver.
+therefore share their work: one aggregation finds the medians of all training windows, the linear problems
+share their passes, and the tree ensembles, all grown by Spark ML, share each prepared window. Every model
+learns its medians and scaling from its own window alone. Only the models themselves reach the Spark driver.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,16 +17,17 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.statistics import (
     MATRIX_CELLS,
-    can_factorize,
     constant_array,
     factorize_designs,
     running_weights,
@@ -37,6 +39,8 @@ from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, compact_trai
 from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import FOCUS_RESPONSES, Candidate, DataValidationError, Settings
 
+logger = logging.getLogger(__name__)
+
 ELASTIC_NET = Candidate("elastic_net", alpha=1.0, l1_ratio=0.5)
 RANDOM_FOREST = Candidate("random_forest", n_trees=50, max_depth=5)
 BOOSTED_TREES = Candidate("boosted_trees", n_trees=100, max_depth=5)
@@ -44,9 +48,8 @@ BOOSTED_TREES = Candidate("boosted_trees", n_trees=100, max_depth=5)
 # Earlier and later than every valid month.
 BEGINNING, END = date(1899, 12, 1), date(2200, 2, 1)
 
-# Tree ensembles on windows up to this size are grown side by side, one per task. Larger ones use Spark ML.
-MAX_TASK_EXAMPLES = 4_000
-MAX_TASK_CELLS = 12_000_000
+# An elastic net is first solved on so many predictors, and may double them in each further pass.
+WORKING_SET = 128
 
 
 class TrainingWindow(NamedTuple):
@@ -64,7 +67,7 @@ class Trial(NamedTuple):
 
 
 class LinearModel(NamedTuple):
-    """Coefficients of standardized predictors."""
+    """Coefficients of standardized predictors. The scaling of a predictor without effect is arbitrary."""
 
     intercept: float
     centers: np.ndarray
@@ -77,32 +80,7 @@ class LinearModel(NamedTuple):
         return self.intercept + terms.sum(axis=1)
 
 
-class TreeEnsemble(NamedTuple):
-    """Trees whose leaf `outputs` add up, as arrays over all their nodes.
-
-    A node's children are `children` and the node after it. A leaf is its own child and has no threshold.
-    """
-
-    intercept: float
-    roots: np.ndarray
-    columns: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    outputs: np.ndarray
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        previous, nodes = None, np.tile(self.roots, (len(x), 1))
-        while not np.array_equal(previous, nodes):
-            goes_right = np.take_along_axis(x, self.columns[nodes], axis=1) > self.thresholds[nodes]
-            previous, nodes = nodes, self.children[nodes] + goes_right
-        return self.intercept + self.outputs[nodes].sum(axis=1)
-
-
 LINEAR_SCHEMA = "intercept double, centers array<double>, scales array<double>, coefficients array<double>"
-ENSEMBLE_SCHEMA = (
-    "intercept double, roots array<int>, columns array<int>, thresholds array<double>, "
-    "children array<int>, outputs array<double>"
-)
 
 
 class FittedModel(NamedTuple):
@@ -111,7 +89,7 @@ class FittedModel(NamedTuple):
     trial: Trial
     predictors: list[str]
     medians: np.ndarray
-    learner: LinearModel | TreeEnsemble | PredictionModel
+    learner: LinearModel | PredictionModel
 
 
 class Forecast(NamedTuple):
@@ -125,9 +103,8 @@ class Forecast(NamedTuple):
 # Filling and scaling
 
 
-def _n_partitions(data: TrainingData, windows: Sequence[TrainingWindow]) -> int:
+def partitions_for(n_cells: int) -> int:
     """Few partitions for small windows, where tasks cost more than the work, and bounded ones for large."""
-    n_cells = sum(data.n_examples(*window) for window in windows) * len(data.features)
     return math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
 
 
@@ -139,7 +116,8 @@ def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> D
         "problem int, response string, cutoff date",
     )
     # The examples are few next to the values that they turn into, so they are spread by the latter.
-    examples = data.examples.repartition(_n_partitions(data, windows), *EXAMPLE_KEYS)
+    n_cells = sum(data.n_examples(*window) for window in windows) * len(data.features)
+    examples = data.examples.repartition(partitions_for(n_cells), *EXAMPLE_KEYS)
     return examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
 
 
@@ -199,16 +177,6 @@ def filled_values(positions: Sequence[int], medians: np.ndarray) -> Column:
     )
 
 
-def _spark_ml_input(data: TrainingData, window: TrainingWindow, values: Column) -> DataFrame:
-    """A window's examples in a fixed layout, so that seeded sampling repeats when a task is retried."""
-    return (
-        data.examples.where((F.col("response") == window.response) & (F.col("label_month") < window.cutoff))
-        .repartition(_n_partitions(data, [window]), *GROUP_MONTH)
-        .sortWithinPartitions(GROUP_MONTH)
-        .select(array_to_vector(values).alias("features"), "label", "weight")
-    )
-
-
 # Elastic net
 
 
@@ -248,38 +216,55 @@ def solve_elastic_net(x: np.ndarray, y: np.ndarray, lasso: float, ridge: float)
     raise ArithmeticError("the elastic net did not converge")
 
 
-def _fit_elastic_nets(
-    data: TrainingData, trials: Sequence[Trial], medians: dict[TrainingWindow, np.ndarray]
+def _window_batches(
+    batch: pd.DataFrame, medians: dict[TrainingWindow, np.ndarray], positions: dict[str, list[int]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window, by its number: the predictors, labels and weights of its examples in the batch."""
+    for response, examples in batch.groupby("response"):
+        x = np.stack(examples["values"])[:, positions[response]]
+        labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy(float)
+        for problem, window in enumerate(medians):
+            if window.response == response:
+                seen = (examples["label_month"] < window.cutoff).to_numpy()
+                # Measured from the median, a filled null and a constant predictor are exactly zero.
+                yield problem, np.nan_to_num(x[seen] - medians[window]), labels[seen], weights[seen]
+
+
+def _solve_working_sets(
+    data: TrainingData,
+    trials: Sequence[Trial],
+    medians: dict[TrainingWindow, np.ndarray],
+    working: dict[TrainingWindow, np.ndarray],
 ) -> dict[Trial, LinearModel]:
-    """Reduce all windows in one pass, then solve each window's candidates from its triangular factor."""
-    windows = sorted({trial.window for trial in trials})
-    positions = data.positions
+    """Factorize the `working` predictors of all windows in one pass, and solve each trial on these alone."""
+    windows, positions = list(medians), data.positions
 
     def designs(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-        for response, examples in batch.groupby("response"):
-            x = np.stack(examples["values"])[:, positions[response]]
-            labels, roots = examples["label"].to_numpy(), np.sqrt(examples[["weight"]].to_numpy())
-            for problem, window in enumerate(windows):
-                if window.response == response:
-                    seen = (examples["label_month"] < window.cutoff).to_numpy()
-                    # Measured from the median, a filled null and a constant predictor are exactly zero.
-                    offsets = np.nan_to_num(x[seen] - medians[window])
-                    yield problem, np.column_stack([np.ones(len(offsets)), offsets, labels[seen]]) * roots[seen]
+        for problem, x, labels, weights in _window_batches(batch, medians, positions):
+            design = np.column_stack([np.ones(len(x)), x[:, working[windows[problem]]], labels])
+            yield problem, design * np.sqrt(weights)[:, None]
 
     def solve(factor: pd.DataFrame) -> pd.DataFrame:
         window, matrix = windows[factor["problem"].iloc[0]], np.stack(factor["row"])
+        if not np.isfinite(matrix).all():
+            return pd.DataFrame()
         # With the constant column at unit length, products with it are means and column lengths are deviations.
+        # Nothing is squared before it is scaled, so even absurdly large values do not overflow.
         matrix /= np.linalg.norm(matrix[:, 0])
         means = matrix[:, 0] @ matrix[:, 1:]
         centred = matrix[:, 1:] - np.outer(matrix[:, 0], means)
-        scales = np.linalg.norm(centred[:, :-1], axis=0)
-        scales[scales == 0] = 1.0
-        x, y, centers = centred[:, :-1] / scales, centred[:, -1], medians[window] + means[:-1]
+        deviations = np.hypot.reduce(centred, axis=0, initial=0.0)
+        deviations[deviations == 0] = 1.0
+        x, y, unit = centred[:, :-1] / deviations[:-1], centred[:, -1] / deviations[-1], deviations[-1]
+
+        chosen, centers, scales = working[window], medians[window].copy(), np.ones(len(medians[window]))
+        centers[chosen] += means[:-1]
+        scales[chosen] = deviations[:-1]
         solutions = []
         for number, (own_window, candidate) in enumerate(trials):
             if own_window == window:
-                lasso = candidate.alpha * candidate.l1_ratio
-                coefficients = solve_elastic_net(x, y, lasso, candidate.alpha - lasso)
+                lasso, coefficients = candidate.alpha * candidate.l1_ratio, np.zeros(len(scales))
+                coefficients[chosen] = unit * solve_elastic_net(x, y, lasso / unit, candidate.alpha - lasso)
                 solutions.append((number, means[-1], centers, scales, coefficients))
         return pd.DataFrame(solutions, columns=["trial", *LinearModel._fields])
 
@@ -287,7 +272,7 @@ def _fit_elastic_nets(
     examples = data.examples.select("response", "label_month", "weight", "label", "values")
     n_tasks = min(len(windows), examples.sparkSession.sparkContext.defaultParallelism)
     solved = (
-        factorize_designs(examples, designs, n_rows, len(data.features) + 2)
+        factorize_designs(examples, designs, n_rows, max(map(len, working.values())) + 2)
         .repartitionById(n_tasks, "problem")
         .groupBy("problem")
         .applyInPandas(solve, f"trial int, {LINEAR_SCHEMA}")
@@ -296,171 +281,120 @@ def _fit_elastic_nets(
     return {trials[number]: LinearModel(*parts) for number, *parts in rows}
 
 
-def fit_large_elastic_net(data: TrainingData, trial: Trial, medians: np.ndarray) -> LinearModel:
-    """Fit by Spark ML's iterative solver, for a window too long and too wide to be factorized."""
-    scaling = learn_scaling(data, {trial.window: medians}).toArrow().sort_by("position")
-    centers, scales = scaling["center"].to_numpy(), scaling["scale"].to_numpy()
-    filled = filled_values(data.positions[trial.window.response], medians)
-    centred = F.zip_with(filled, constant_array(centers, "double"), lambda value, center: value - center)
-    scaled = F.zip_with(centred, constant_array(scales, "double"), lambda value, scale: value / scale)
-    train = _spark_ml_input(data, trial.window, scaled).checkpoint()
-
-    # Spark ML scales the label to unit deviation, which divides the ridge penalty, but not the lasso, by it.
-    deviation = Summarizer.std(array_to_vector(F.array("label")), F.col("weight"))
-    lasso = trial.candidate.alpha * trial.candidate.l1_ratio
-    ridge = (trial.candidate.alpha - lasso) * (float(train.select(deviation).first()[0][0]) or 1.0)
-    model = LinearRegression(
-        regParam=lasso + ridge,
-        elasticNetParam=lasso / (lasso + ridge),
-        weightCol="weight",
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=10_000,
-        tol=1e-12,
-    ).fit(train)
-    return LinearModel(model.intercept, centers, scales, model.coefficients.toArray())
-
+def _measure_pulls(
+    data: TrainingData, models: dict[Trial, LinearModel], medians: dict[TrainingWindow, np.ndarray]
+) -> dict[TrainingWindow, np.ndarray]:
+    """Each predictor's steepest slope of the squared error under a window's models, beyond their lasso penalty."""
+    windows, positions = list(medians), data.positions
+    candidates = list(dict.fromkeys(trial.candidate for trial in models))
+    sums = ["n", "x", "xx", *[f"xr_{number}" for number in range(len(candidates))]]
 
-# Trees
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for problem, x, labels, weights in _window_batches(batch, medians, positions):
+                window, totals = windows[problem], [weights.sum(), weights @ x, weights @ x**2]
+                for candidate in candidates:
+                    model = models.get(Trial(window, candidate))
+                    totals.append(weights * (labels - model.predict(x + medians[window])) @ x if model else 0.0)
+                yield pd.DataFrame({"problem": problem, "position": np.arange(x.shape[1])} | dict(zip(sums, totals)))
+
+    n = F.col("n")
+    spread = F.sqrt(F.greatest(n * F.col("xx") - F.col("x") ** 2, F.lit(0.0)))
+    pulls = [
+        F.abs(F.try_divide(name, spread)) - candidate.alpha * candidate.l1_ratio
+        for name, candidate in zip(sums[3:], candidates)
+    ]
+    # A predictor whose squares overflow is left to the factorization.
+    pull = F.when(spread < float("inf"), F.greatest(F.lit(0.0), *pulls)).otherwise(float("inf"))
+    found = (
+        data.examples.select("response", "label_month", "weight", "label", "values")
+        .mapInPandas(add_up, "problem int, position int, " + ", ".join(f"{name} double" for name in sums))
+        .groupBy("problem", "position")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .groupBy("problem")
+        .agg(F.sort_array(F.collect_list(F.struct("position", pull.alias("pull"))))["pull"])
+    )
+    return {windows[problem]: np.array(values) for problem, values in found.collect()}
 
 
-def fit_spark_trees(data: TrainingData, trial: Trial, medians: np.ndarray, settings: Settings) -> PredictionModel:
-    """Fit one tree ensemble with Spark ML, which spreads a window of any length over the cluster."""
-    candidate = trial.candidate
-    shared = {"maxDepth": candidate.max_depth, "weightCol": "weight", "seed": settings.seed}
-    train = _spark_ml_input(data, trial.window, filled_values(data.positions[trial.window.response], medians))
-    if candidate.model == "boosted_trees":
-        booster = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, **shared)
-        return booster.fit(train.checkpoint())
+def _fit_elastic_nets(
+    data: TrainingData, trials: Sequence[Trial], medians: dict[TrainingWindow, np.ndarray]
+) -> dict[Trial, LinearModel]:
+    """Solve each window exactly on a working set of predictors, which grows until no other would enter the model.
 
-    # Spark ML draws each example independently, so with a handful of them a bootstrap sample could be empty.
-    copies = math.ceil(30 / data.n_examples(*trial.window))
-    forest = RandomForestRegressor(numTrees=candidate.n_trees, featureSubsetStrategy="all", **shared)
-    return forest.fit(train.withColumn("weight", F.explode(F.array_repeat("weight", copies))).checkpoint())
+    The rows stay distributed. One pass factorizes the working set, and another adds up the gradients of all
+    predictors. A task's memory thus follows the number of predictors that matter, not the size of the window.
+    """
+    working = {trial.window: np.arange(min(len(medians[trial.window]), WORKING_SET)) for trial in trials}
+    learners = {}
+    while working:
+        solved = _solve_working_sets(data, trials, {window: medians[window] for window in working}, working)
+        unchecked = {window: medians[window] for window, _ in solved if len(working[window]) < len(medians[window])}
+        grown = {}
+        for window, pulls in (_measure_pulls(data, solved, unchecked) if unchecked else {}).items():
+            pulls[working[window]] = 0
+            if n_entering := min(np.count_nonzero(pulls > 0), len(working[window])):
+                grown[window] = np.union1d(working[window], np.argsort(-pulls, kind="stable")[:n_entering])
+        learners |= {trial: learner for trial, learner in solved.items() if trial.window not in grown}
+        working = grown
+    return learners
 
 
-def _best_splits(
-    ranks: np.ndarray, nodes: np.ndarray, deviations: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each node's best split: its gain, its predictor, and the two examples on either side of it.
+# Trees
 
-    `ranks` has one row per predictor and one column per example. Sorting a row by node and rank puts every
-    possible split between two neighbours, so running sums rate them all at once.
-    """
-    # Integers add up to the same sum in any order, so equal splits tie exactly and the first predictor wins.
-    unit = np.abs(deviations).sum() / 2**60 or 1.0
-    deviations, weights = np.rint(deviations / unit).astype(int), weights.astype(int)
-    ordered_nodes, totals = np.sort(nodes), np.bincount(nodes, weights)
-    ends = totals.cumsum()[ordered_nodes]
-    starts = ends - totals[ordered_nodes]
-    # Node, rank and example number share one integer, which sorts much faster than three arrays.
-    node_and_example, places = (nodes << 32) | np.arange(len(nodes)), np.arange(len(nodes))
-    best_gains, best_columns = np.zeros(len(nodes)), np.zeros(len(nodes), int)
-    block = max(1, 32_768 // len(nodes))
-    for first in range(0, len(ranks), block):
-        keys = (ranks[first : first + block] << 16) | node_and_example
-        keys.sort(axis=1)
-        order = keys & 0xFFFF
-        seen = weights.take(order).cumsum(axis=1).astype(float)
-        gains = deviations.take(order).cumsum(axis=1).astype(float) ** 2
-        gains /= np.maximum((seen - starts) * (ends - seen), 1)
-        keys >>= 16
-        gains[:, :-1] *= keys[:, 1:] != keys[:, :-1]
-        improved = np.flatnonzero(gains.max(axis=0) > best_gains)
-        winners = gains[:, improved].argmax(axis=0)
-        best_gains[improved], best_columns[improved] = gains[winners, improved], first + winners
-
-    # A node's best cut is its place with the highest gain; there is none after its last example.
-    best_gains *= unit**2 * totals[ordered_nodes] * (np.diff(ordered_nodes, append=-1) == 0)
-    cuts = np.lexsort((-best_gains, ordered_nodes))[np.searchsorted(ordered_nodes, np.arange(len(totals)))]
-    columns = best_columns[cuts]
-    order = np.lexsort((ranks[columns[nodes], places], nodes))
-    return best_gains[cuts], columns, order[cuts], order.take(cuts + 1, mode="clip")
-
-
-def _grow_tree(
-    x: np.ndarray, ranks: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, min_gain: float
-) -> TreeEnsemble:
-    """Grow a squared-error tree level by level, on the examples that have a weight."""
-    members = np.flatnonzero(weight)
-    nodes, levels, n_nodes = np.zeros(len(members), int), [], 0
-    while len(members):
-        labels, weights = y[members], weight[members]
-        means = np.bincount(nodes, weights * labels) / np.bincount(nodes, weights)
-        own_ids = n_nodes + np.arange(len(means))
-        n_nodes += len(means)
-        if len(levels) == max_depth:
-            levels.append((np.zeros_like(own_ids), np.full(len(means), np.inf), own_ids, means))
-            break
-
-        deviations = weights * (labels - means[nodes])
-        gains, columns, below, above = _best_splits(ranks.take(members, axis=1), nodes, deviations, weights)
-        splits, low, high = gains > min_gain, x[members[below], columns], x[members[above], columns]
-        thresholds = np.where(splits, np.minimum((low + high) / 2, np.nextafter(high, low)), np.inf)
-        first_child = 2 * (splits.cumsum() - 1)
-        levels.append((columns, thresholds, np.where(splits, n_nodes + first_child, own_ids), means))
-
-        members, nodes = members[splits[nodes]], nodes[splits[nodes]]
-        nodes = first_child[nodes] + (x[members, columns[nodes]] > thresholds[nodes])
-    return TreeEnsemble(0.0, np.zeros(1, int), *map(np.concatenate, zip(*levels)))
-
-
-def grow_ensemble(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, candidate: Candidate, settings: Settings
-) -> TreeEnsemble:
-    """A forest averages trees on bootstrap samples; boosting adds shrunken trees on the residuals."""
-    # Predictors that order the examples alike allow the same splits, so one of them stands for all.
-    ranks = pd.DataFrame(x).rank(method="dense").to_numpy(np.int32).T
-    distinct = np.sort(np.unique(ranks, axis=0, return_index=True)[1])
-    x, ranks = x[:, distinct], np.ascontiguousarray(ranks[distinct])
-
-    intercept = np.average(y, weights=weight)
-    residual = y - intercept
-    min_gain = 1e-12 * (weight @ residual**2)
-    is_forest = candidate.model == "random_forest"
-    share = 1 / candidate.n_trees if is_forest else settings.learning_rate
-    random, trees = np.random.default_rng(settings.seed), []
-    for _ in range(candidate.n_trees):
-        draws = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) if is_forest else 1
-        trees.append(_grow_tree(x, ranks, residual, weight * draws, candidate.max_depth, min_gain))
-        if not is_forest:
-            residual = residual - share * trees[-1].predict(x)
-
-    roots = np.cumsum([0] + [len(tree.outputs) for tree in trees[:-1]])
-    return TreeEnsemble(
-        intercept,
-        roots,
-        columns=np.concatenate([distinct[tree.columns] for tree in trees]),
-        thresholds=np.concatenate([tree.thresholds for tree in trees]),
-        children=np.concatenate([root + tree.children for root, tree in zip(roots, trees)]),
-        outputs=np.concatenate([share * tree.outputs for tree in trees]),
-    )
 
+def _tree_input(data: TrainingData, window: TrainingWindow, family: str, medians: np.ndarray) -> DataFrame:
+    """A filled window in a fixed layout, so that seeded sampling repeats when a task is retried.
 
-def _fit_small_trees(
+    A forest draws its bootstrap samples from the asset-months. Boosting draws none, so it takes the merged examples.
+    """
+    in_window = (F.col("response") == window.response) & (F.col("label_month") < window.cutoff)
+    features = array_to_vector(filled_values(data.positions[window.response], medians))
+    rows = data.examples.where(in_window).select(*GROUP_MONTH, features.alias("features"), "label", "weight")
+    keys, n_rows = GROUP_MONTH, data.n_examples(*window)
+    if family == "random_forest":
+        rows = data.labelled.where(in_window).join(rows.drop("label").withColumn("weight", F.lit(1)), GROUP_MONTH)
+        keys, n_rows = ["asset_id", "month"], data.n_rows(*window)
+    spread = rows.repartition(partitions_for(n_rows * len(medians)), *keys).sortWithinPartitions(keys)
+    return spread.select("features", "label", "weight").checkpoint()
+
+
+def _grow_trees(train: DataFrame, candidate: Candidate, settings: Settings) -> PredictionModel:
+    shared = {"maxDepth": candidate.max_depth, "weightCol": "weight"}
+    if candidate.model == "boosted_trees":
+        booster = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, seed=settings.seed, **shared)
+        return booster.fit(train)
+
+    # Spark ML draws each row independently, so a sample of a handful of rows can be empty. Its tree is a single
+    # leaf that predicts 0, and the forest is drawn again.
+    estimator = RandomForestRegressor(numTrees=candidate.n_trees, featureSubsetStrategy="all", **shared)
+    n_rows, lowest = train.agg(F.count("*"), F.min("label")).first()
+    can_be_empty = candidate.n_trees * math.exp(-n_rows) > 1e-9 and lowest > 0
+    for seed in range(settings.seed, settings.seed + 100):
+        forest = estimator.setSeed(seed).fit(train)
+        origin = Vectors.zeros(forest.numFeatures)
+        if not (can_be_empty and any(tree.predict(origin) == 0 for tree in forest.trees)):
+            return forest
+    raise ValueError(f"{n_rows} rows are too few to draw {candidate.n_trees} bootstrap samples from")
+
+
+def _fit_trees(
     data: TrainingData, trials: Sequence[Trial], medians: dict[TrainingWindow, np.ndarray], settings: Settings
-) -> dict[Trial, TreeEnsemble]:
-    """Grow many small ensembles in one stage. Spark ML would run a job for every level of every tree."""
-    trials = sorted(trials, key=lambda trial: -data.n_examples(*trial.window))
-    positions = data.positions
-
-    def grow(examples: pd.DataFrame) -> pd.DataFrame:
-        number, examples = examples["problem"].iloc[0], examples.sort_values(GROUP_MONTH)
-        window, candidate = trials[number]
-        x = np.stack(examples["values"])[:, positions[window.response]]
-        labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy(float)
-        ensemble = grow_ensemble(np.where(np.isnan(x), medians[window], x), labels, weights, candidate, settings)
-        return pd.DataFrame([(number, *ensemble)], columns=["trial", *TreeEnsemble._fields])
+) -> dict[Trial, PredictionModel]:
+    """Fit the ensembles with Spark ML, several at a time. The candidates of a family share each prepared window."""
 
-    grown = (
-        _window_examples(data, [trial.window for trial in trials])
-        .select("problem", *GROUP_MONTH, "weight", "label", "values")
-        .repartitionById(len(trials), "problem")
-        .groupBy("problem")
-        .applyInPandas(grow, f"trial int, {ENSEMBLE_SCHEMA}")
-    )
-    rows = grown.toArrow().to_pandas().itertuples(index=False)
-    return {trials[number]: TreeEnsemble(*parts) for number, *parts in rows}
+    def fit_family(family: str, window: TrainingWindow) -> dict[Trial, PredictionModel]:
+        own = [trial for trial in trials if (trial.candidate.model, trial.window) == (family, window)]
+        try:
+            train = _tree_input(data, window, family, medians[window])
+            return {trial: _grow_trees(train, trial.candidate, settings) for trial in own}
+        except (PySparkException, Py4JJavaError, ValueError):
+            logger.exception("Cannot fit %s to %s before %s", family, *window)
+            return {}
+
+    groups = sorted({(trial.candidate.model, trial.window) for trial in trials})
+    fits = run_concurrently(data.examples.sparkSession, [partial(fit_family, *group) for group in groups])
+    return {trial: learner for fit in fits for trial, learner in fit.items()}
 
 
 # Fitting and predicting
@@ -471,35 +405,20 @@ def fit_models(
     trials: Iterable[Trial],
     settings: Settings = Settings(),
     medians: dict[TrainingWindow, np.ndarray] | None = None,
-    side_by_side: bool = True,
 ) -> dict[Trial, FittedModel]:
-    """Fit each trial by the method that suits its window's size. Without `side_by_side`, all trees use Spark ML."""
+    """Fit the trials. One that cannot be fitted is logged and left out; if none can, that is an error."""
     trials = list(dict.fromkeys(trials))
     if not trials:
         return {}
     medians = medians or learn_medians(data, [trial.window for trial in trials])
-
-    linear, small_trees, large = [], [], []
-    for trial in trials:
-        n_examples, width = data.n_examples(*trial.window), len(data.features) + 2
-        if trial.candidate.model == "elastic_net":
-            (linear if can_factorize(n_examples, width) else large).append(trial)
-        else:
-            is_small = n_examples <= MAX_TASK_EXAMPLES and n_examples * width <= MAX_TASK_CELLS
-            (small_trees if side_by_side and is_small else large).append(trial)
-
-    def fit_large(trial: Trial) -> LinearModel | PredictionModel:
-        if trial.candidate.model == "elastic_net":
-            return fit_large_elastic_net(data, trial, medians[trial.window])
-        return fit_spark_trees(data, trial, medians[trial.window], settings)
-
-    large_fits = run_concurrently(data.examples.sparkSession, [partial(fit_large, trial) for trial in large])
-    learners = dict(zip(large, large_fits))
-    if linear:
-        learners |= _fit_elastic_nets(data, linear, medians)
-    if small_trees:
-        learners |= _fit_small_trees(data, small_trees, medians, settings)
-
+    linear = [trial for trial in trials if trial.candidate.model == "elastic_net"]
+    trees = [trial for trial in trials if trial.candidate.model != "elastic_net"]
+    learners = _fit_elastic_nets(data, linear, medians) | _fit_trees(data, trees, medians, settings)
+
+    if failed := sorted({(trial.window.response, trial.candidate.model) for trial in trials if trial not in learners}):
+        if not learners:
+            raise ArithmeticError(f"no model could be fitted: {failed}")
+        logger.error("These models could not be fitted and are left out: %s", failed)
     names = {
         response: [data.features[position].predictor for position in positions]
         for response, positions in data.positions.items()
@@ -507,15 +426,16 @@ def fit_models(
     return {
         trial: FittedModel(trial, names[trial.window.response], medians[trial.window], learners[trial])
         for trial in trials
+        if trial in learners
     }
 
 
 def fit_before_holdout(
     data: TrainingData, candidate: Candidate = ELASTIC_NET, settings: Settings = Settings()
 ) -> list[FittedModel]:
-    """One model per response on all its training months. Lone tree fits always get the whole cluster."""
+    """One model per response on all its training months."""
     trials = [Trial(TrainingWindow(name, data.holdout_start(name)), candidate) for name in data.months]
-    return list(fit_models(data, trials, settings, side_by_side=False).values())
+    return list(fit_models(data, trials, settings).values())
 
 
 def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence[Forecast]) -> DataFrame:
@@ -541,7 +461,7 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
             filled = own.withColumn("features", array_to_vector(filled_values(positions, model.medians)))
             parts.append(model.learner.transform(filled).select(*EXAMPLE_KEYS, F.lit(number), "prediction"))
         else:
-            batched[response].append((number, first, last, np.array(positions), model.medians, model.learner))
+            batched[response].append((number, first, last, np.array(positions, int), model.medians, model.learner))
 
     def apply_models(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -4,7 +4,8 @@ Predictors belong to a group-month, not to an asset. They stay in one array per
 assets only at the end, so thousands of them cost one window and are never copied for each asset.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,16 +19,18 @@ from haulcast.functions.statistics import constant_array
 from haulcast.operators.features import (
     FEATURE_ROLES,
     GROUP_MONTH,
+    OVERDUE_PRESSURE,
     PLAN_SCHEMA,
     Feature,
     FeatureTable,
     FieldPlan,
-    build_derived_features,
-    build_driver_features,
+    Formula,
+    accept_specs,
     build_features,
+    build_user_features,
+    groups_and_drivers,
     plan_features,
     planned_features,
-    spec_problem,
 )
 from haulcast.operators.hierarchy import (
     count_votes,
@@ -131,7 +134,7 @@ def predictor_catalog(spark: SparkSession, features: Sequence[Feature]) -> DataF
         spark,
         [(position, feature.predictor, *feature) for position, feature in enumerate(features)],
         "position int, predictor string, feature string, source string, field string, statistic string, "
-        "category string, declared_status string, lag int",
+        "category string, declared_status string, lag int, row_transform string",
     )
 
 
@@ -145,6 +148,18 @@ def rejection_by_name(predictor: Column) -> Column:
     )
 
 
+def _leak_by_name(name: Column) -> Column:
+    key = name_key(F.upper(name))
+    suspect = F.when(key.rlike("|".join(ANSWER_WORDS)), "response").when(key.rlike("|".join(LATER_WORDS)), "later_name")
+    return F.coalesce(rejection_by_name(name), suspect)
+
+
+def rejection_by_origin(test: Callable[[Column], Column]) -> Column:
+    """The first result of a name test on a catalog row. A user's name may hide its fields, so they are tested too."""
+    fields = F.when(F.col("row_transform").isNotNull(), F.split("field", ",")).otherwise(F.array())
+    return F.get(F.array_compact(F.transform(F.array_prepend(fields, F.col("predictor")), test)), 0)
+
+
 def screen_predictors(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add what engineers have recorded about each predictor's field, and the `reason` why it may leak."""
     notes = ["semantic_status", "leakage_risk", "availability"]
@@ -162,14 +177,7 @@ def screen_predictors(catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("position")
         .agg(*[F.max_by(note, F.struct(suspicion, "field")).alias(note) for note in notes])
     )
-    key = name_key(F.upper("predictor"))
-    reason = F.coalesce(
-        rejection_by_name(F.col("predictor")),
-        F.when(key.rlike("|".join(ANSWER_WORDS)), "response")
-        .when(key.rlike("|".join(LATER_WORDS)), "later_name")
-        .when(leaks, "risk")
-        .when(comes_later, "later_available"),
-    )
+    reason = F.coalesce(rejection_by_origin(_leak_by_name), F.when(leaks, "risk").when(comes_later, "later_available"))
     return (
         catalog.join(recorded, "position", "left")
         .withColumn("reason", reason)
@@ -305,8 +313,8 @@ def compact_panel(spark: SparkSession, data_dir: str, settings: Settings = Setti
     ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    indicators = group_indicators(cleaned, elect_groups(count_votes(tables)))
-    return align_panel(indicators, build_driver_features(locate_by_path(tables)), settings.max_lag)
+    groups, drivers = groups_and_drivers(tables)
+    return align_panel(group_indicators(cleaned, groups), drivers, settings.max_lag)
 
 
 def wide_panel(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Panel:
@@ -328,13 +336,22 @@ def driver_panel(spark: SparkSession, data_dir: str, settings: Settings = Settin
 
 
 def write_analytic_base(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, plan: list[FieldPlan] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: Settings,
+    plan: list[FieldPlan] | None = None,
+    specs: DataFrame | None = None,
+    formulas: Sequence[Formula] = (),
 ) -> Panel:
     """Build the wide panel from the raw tables, and write it with the reports on how it came about.
 
     The base is stored as `analytic_base/asset_months` and `analytic_base/predictors`. The second has one row
     per group, month and predictor name, and joins the first on group and month. The `plan` of an earlier run
     gives the same predictors again; without one, the columns are planned afresh.
+
+    The user's features join the automatic ones: those of `specs`, which `settings.use_feature_specs` takes from
+    the data folder, and the `formulas`. A spec that shares its name with another feature gets its id appended.
     """
     ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")).checkpoint()
@@ -352,13 +369,18 @@ def write_analytic_base(
     find_uncovered(cleaned, groups).write.mode("overwrite").parquet(f"{output_dir}/uncovered_assets")
     indicators = group_indicators(cleaned, groups)
 
-    plan = plan or plan_features(located, settings)
+    plan = plan_features(located, settings) if plan is None else plan
     monthly = build_features(located, plan)
-    if settings.use_feature_specs:
-        specs = spark.read.parquet(f"{data_dir}/feature_specs.parquet").orderBy("spec_id").collect()
-        # Predictors are known by name, so of specs with one name the last counts.
-        valid = {spec.spec_name: spec for spec in specs if spec_problem(spec, tables) is None}
-        derived = build_derived_features(located, list(valid.values()))
+    if specs is None and settings.use_feature_specs:
+        specs = spark.read.parquet(f"{data_dir}/feature_specs.parquet")
+    configured = {} if specs is None else accept_specs(specs, tables, output_dir)
+    uses = Counter(feature.name for feature in [*monthly.features, *configured.values(), *formulas])
+    renamed = [
+        formula._replace(name=f"{formula.name}_{spec_id}") if uses[formula.name] > 1 else formula
+        for spec_id, formula in configured.items()
+    ]
+    if renamed or formulas:
+        derived = build_user_features(located, [*renamed, *formulas])
         both = monthly.vectors.hint("merge").join(derived.vectors.withColumnRenamed("values", "derived"), GROUP_MONTH)
         vectors = both.select(*GROUP_MONTH, F.concat("values", "derived").alias("values"))
         monthly = FeatureTable(vectors, monthly.features + derived.features)
@@ -414,3 +436,40 @@ def analytic_base(
         F.zeroifnull("n_observed").alias("n_observed"),
         "predictor_sum",
     )
+
+
+def user_feature_base(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(use_feature_specs=True),
+    specs: DataFrame | None = None,
+    formulas: Sequence[Formula] = (OVERDUE_PRESSURE,),
+) -> DataFrame:
+    """Write the modelling table with the user's features beside the automatic ones, and read the former back.
+
+    Each asset-month gets a row per user feature with its lags, and whether the leakage screen lets it pass.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/user_feature_base-{uuid4()}"
+    dictionary = spark.read.parquet(f"{data_dir}/field_dictionary.parquet")
+    panel = write_analytic_base(spark, data_dir, output_dir, settings, specs=specs, formulas=formulas)
+
+    catalog = predictor_catalog(spark, [feature for feature in panel.features if feature.row_transform])
+    screened = screen_predictors(catalog, dictionary).where(F.col("lag") == 0)
+    user_features = [row.asDict() for row in screened.select("feature", "semantic_status", "eligible").collect()]
+    described = constant_array(user_features, "struct<feature: string, semantic_status: string, eligible: boolean>")
+    lags = {f"lag_{lag}": F.max(F.when(F.col("lag") == lag, F.col("value"))) for lag in range(settings.max_lag + 1)}
+    values = (
+        spark.read.parquet(f"{output_dir}/analytic_base/predictors")
+        .join(F.broadcast(catalog), "predictor")
+        .groupBy(*GROUP_MONTH, "feature")
+        .agg(*[value.alias(name) for name, value in lags.items()])
+        .checkpoint()
+    )
+    return (
+        spark.read.parquet(f"{output_dir}/analytic_base/asset_months")
+        .select("asset_id", *GROUP_MONTH, F.inline(described))
+        .join(values.hint("merge"), [*GROUP_MONTH, "feature"], "left")
+        .select("asset_id", "month", "group_id", "feature", *lags, "semantic_status", "eligible")
+    )

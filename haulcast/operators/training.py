@@ -17,6 +17,7 @@ from haulcast.operators.predictors import (
     narrow_panel,
     predictor_catalog,
     rejection_by_name,
+    rejection_by_origin,
     wide_panel,
 )
 from haulcast.session import small_table
@@ -33,9 +34,9 @@ class TrainingData:
     """A labelled panel, ready for fitting.
 
     `labelled` has one row per response and asset-month. The assets of a group-month share their predictors,
-    so `examples` merges them into one row with their number as `weight` and their mean `label`. Every
-    squared-error fit gives the same model on both, and in `examples` no group is larger than another.
-    It holds only rows with enough observed predictors, of responses with enough such rows.
+    so `examples` merges them into one row with their number as `weight` and their mean `label`. A
+    squared-error fit that draws no sample gives the same model on both, and in `examples` no group is larger
+    than another. It holds only rows with enough observed predictors, of responses with enough such rows.
 
     `months` lists those responses' label months in order, each with its `split`, `n_rows` and `n_examples`.
     `positions` says which of the `features` each response may use, and `coverage` what was left out.
@@ -66,6 +67,13 @@ class TrainingData:
     def n_examples(self, response: str, before: date) -> int:
         return sum(month.n_examples for month in self.months[response] if month.label_month < before)
 
+    def n_rows(self, response: str, before: date) -> int:
+        return sum(month.n_rows for month in self.months[response] if month.label_month < before)
+
+    def of_responses(self, responses: Sequence[str]) -> "TrainingData":
+        examples = self.examples.where(F.col("response").isin(list(responses)))
+        return replace(self, examples=examples, months={response: self.months[response] for response in responses})
+
 
 def _summarize_coverage(examples: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
     """Per response: its dropped rows, the split of its other label `months`, and whether these are enough."""
@@ -98,11 +106,12 @@ def _summarize_coverage(examples: DataFrame, responses: DataFrame, settings: Set
             F.sum(F.when(in_training, n_rows)).alias("train_rows"),
             F.sum(F.when(in_holdout, n_rows)).alias("holdout_rows"),
             F.count_if(in_training).cast("int").alias("train_months"),
+            F.sort_array(F.collect_list(F.when(in_holdout, F.col("label_month")))).alias("holdout_months"),
             F.sort_array(F.collect_list(kept_month)).alias("months"),
         )
         .join(responses, "response", "right")
         .fillna(0)
-        .withColumn("dropped_label_months", F.coalesce("dropped_label_months", F.array()))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("dropped_label_months", "holdout_months")})
         .withColumn("dropped_months", F.transform("dropped_label_months", lambda day: F.add_months(day, -1)))
         .withColumn("status", F.when(sufficient, "ok").otherwise("insufficient"))
     )
@@ -174,7 +183,7 @@ def decide_predictors(panel: Panel, labelled: DataFrame, responses: Sequence[str
     by_content = F.when(F.col("n_observed") == 0, "never_observed").otherwise("kept")
     return (
         predictor_catalog(labelled.sparkSession, panel.features)
-        .withColumn("rejection", rejection_by_name(F.col("predictor")))
+        .withColumn("rejection", rejection_by_origin(rejection_by_name))
         .join(observations, "position", "left")
         .unpivot(["position", "predictor", "rejection"], list(responses), "response", "n_observed")
         .fillna({"n_observed": 0})

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import parse_number, path_group, row_month, trimmed
-from haulcast.operators.features import GROUP_MONTH, build_driver_features, driver_values
-from haulcast.operators.hierarchy import count_votes, elect_groups, group_indicators, locate_by_path
+from haulcast.operators.features import GROUP_MONTH, driver_values, groups_and_drivers
+from haulcast.operators.hierarchy import group_indicators, locate_by_path
 from haulcast.operators.indicators import clean_sheet_rows, label_next_month, newest_versions
 from haulcast.operators.models import fit_before_holdout
 from haulcast.operators.predictors import align_panel
@@ -32,7 +32,9 @@ from haulcast.sources.deliveries import dated_records, parse_delimited, rejected
 
 AVAILABLE_NOW = {"availableNow": True}
 FILES_PER_BATCH = 1000
-ASSET_BUCKETS = 16
+
+# Every so many batches, the changes to the assets' latest rows are folded into a snapshot.
+COMPACT_EVERY = 16
 
 LANDING_SCHEMA = "file_id bigint, source_name string, file_name string, file_bytes binary"
 INDICATOR_SCHEMA = "row_id bigint, universe string, ano_mes string, equipamento string, " + ", ".join(
@@ -304,16 +306,23 @@ def stream_latest_forecasts(
     trigger: Mapping = AVAILABLE_NOW,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Refresh an asset's availability forecast with a saved model whenever its newest month arrives."""
+    """Refresh an asset's availability forecast with a saved model whenever its newest month arrives.
+
+    Each asset's latest indicator row is stored apart from its forecast. Every start prepares the model, groups and
+    predictors anew and scores all stored rows again, so a resumed job ends like a fresh one.
+
+    Both tables are rings of slots in which an asset's newest row counts. A batch writes only its own changes to
+    one slot, which a replay replaces. Now and then a batch instead folds all slots into one of two snapshots.
+    """
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_latest_forecasts-{uuid4()}"
-    table_dir = f"{output_dir}/latest_forecasts"
+    rows_dir, forecasts_dir = f"{output_dir}/latest_rows", f"{output_dir}/latest_forecasts"
     history = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet"))
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
 
     # Groups, predictors and the model are prepared in batch, from all that has arrived so far.
-    groups = elect_groups(count_votes(tables)).select("asset_id", "group_id").checkpoint()
-    drivers = build_driver_features(locate_by_path(tables))
+    groups, drivers = groups_and_drivers(tables)
+    groups = groups.select("asset_id", "group_id").checkpoint()
     panel = align_panel(group_indicators(history, groups), drivers, settings.max_lag)
     data = compact_training(panel, settings, ["df_real"])
     saved = []
@@ -326,34 +335,39 @@ def stream_latest_forecasts(
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{fleet_indicators.parquet}}")
     )
-    latest = (
-        clean_sheet_rows(sheet_rows)
-        .groupBy("asset_id")
-        .agg(F.max(F.struct("month", "row_id", "df_real")).alias("latest"))
-        .select("asset_id", "latest.month", F.col("latest.df_real").alias("current_value"))
-    )
-    stored = small_table(
-        spark,
-        [],
-        "asset_id string, group_id string, reference_month date, forecast_month date, "
-        "current_value double, predicted double, bucket bigint",
-    )
-
-    def refresh_forecasts(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{output_dir}/changed_assets")
-        changed = spark.read.parquet(f"{output_dir}/changed_assets")
-        rows = changed.where(F.col("month") >= F.lit(panel.first_month)).join(groups, "asset_id")
-        bucket = F.pmod(F.xxhash64("asset_id"), F.lit(ASSET_BUCKETS))
-        forecasts = score(panel._replace(rows=rows), saved).withColumn("bucket", bucket)
-        upsert_batch(spark, forecasts.select(stored.columns), batch_id, table_dir, ["bucket", "asset_id"], "bucket")
-
-    stored.write.mode("ignore").partitionBy("bucket").parquet(table_dir)
+    no_rows = small_table(spark, [], "asset_id string, month date, row_id bigint, df_real double, slot int")
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        placed = rows.where(F.col("month") >= F.lit(panel.first_month)).join(groups.hint("merge"), "asset_id")
+        return score(panel._replace(rows=placed), saved).withColumnRenamed("df_real", "current_value")
+
+    def refresh_forecasts(batch: DataFrame, batch_id: int) -> None:
+        cycle, slot = divmod(batch_id, COMPACT_EVERY)
+        if slot == 0:
+            slot = -1 - cycle % 2
+            others = batch.sparkSession.read.schema(no_rows.schema).parquet(rows_dir).where(F.col("slot") != slot)
+            batch = batch.unionByName(others, allowMissingColumns=True)
+        latest = batch.groupBy("asset_id").agg(F.max(F.struct("month", "row_id", "df_real")).alias("latest"))
+        latest.select("asset_id", "latest.*").write.mode("overwrite").parquet(f"{rows_dir}/slot={slot}")
+        changed = spark.read.parquet(f"{rows_dir}/slot={slot}")
+        forecast(changed).write.mode("overwrite").parquet(f"{forecasts_dir}/slot={slot}")
+
+    no_rows.write.mode("ignore").partitionBy("slot").parquet(rows_dir)
+    rescored = forecast(spark.read.schema(no_rows.schema).parquet(rows_dir))
+    rescored.write.option("partitionOverwriteMode", "static").parquet(forecasts_dir, "overwrite", partitionBy="slot")
     (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(refresh_forecasts)
+        clean_sheet_rows(sheet_rows)
+        .writeStream.foreachBatch(refresh_forecasts)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(stored.schema).parquet(table_dir).drop("bucket")
+    current = F.struct("group_id", "reference_month", "forecast_month", "current_value", "predicted")
+    return (
+        spark.read.schema(rescored.schema)
+        .parquet(forecasts_dir)
+        .groupBy("asset_id")
+        .agg(F.max_by(current, F.struct("reference_month", "row_id")).alias("current"))
+        .select("asset_id", "current.*")
+    )

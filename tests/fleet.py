@@ -13,12 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from haulcast.settings import DRIVER_FIELDS, MEASURES, SOURCES, UNIVERSES
+from haulcast.settings import DRIVER_FIELDS, MEASURES, SOURCES, UNIVERSES, Candidate, Settings
 
 N_MONTHS = 30
 ASSETS = {"G0": 7, "G1": 3, "G2": 2, "G3": 2, "G4": 2, "G5": 1}
 ODD_CELLS = ["92,5", " 7. ", ".5", "1e1", "inf", "-Infinity", "1e999", "-3", "150", "nan", "1d", "", None, "0", "-0"]
 
+# The default elastic nets, beside ensembles of a few trees.
+SMALL_TREES = (Candidate("random_forest", n_trees=3, max_depth=2), Candidate("boosted_trees", n_trees=2, max_depth=2))
+QUICK = Settings(grid=Settings().grid[:4] + SMALL_TREES, untuned=Settings().untuned[:1] + SMALL_TREES)
+
 COLUMNS = {
     "fleet_indicators": ["row_id", "universe", "ano_mes", "equipamento", *MEASURES, "loaded_at"],
     "ams_counter": ["point", "tplnr", "calmonth", "imaindi383", "utilizacao", "rotacao", "loaded_at"],

@@ -8,6 +8,7 @@ from haulcast.operators.predictors import compact_panel
 from haulcast.operators.training import compact_training, walk_forward
 from haulcast.settings import MODELS, Candidate, Settings
 from tests.brute_force import ElasticNet, assert_same, folds, mae, splits, tune
+from tests.fleet import QUICK, SMALL_TREES
 
 
 @pytest.mark.parametrize(
@@ -42,9 +43,7 @@ def test_nested_backtest(spark, data_dir, expected, tmp_path):
     assert_same(pd.read_parquet(tmp_path / "folds"), wanted_folds, ["response", "fold"])
 
 
-def test_nested_backtest_of_trees_with_a_custom_grid_and_both_learners(spark, fleet_dir, monkeypatch):
-    # The later windows now count as large, and go to Spark ML.
-    monkeypatch.setattr(models, "MAX_TASK_EXAMPLES", 50)
+def test_nested_backtest_of_trees_with_a_custom_grid(spark, fleet_dir):
     families = ["random_forest", "boosted_trees"]
     grid = [Candidate(family, n_trees=4, max_depth=depth) for family in families for depth in (0, 3)]
     data = compact_training(compact_panel(spark, fleet_dir, Settings()), Settings(), ["df_real"])
@@ -83,7 +82,7 @@ def test_metric_stability(spark, data_dir, expected):
 
 
 def test_leaderboard(spark, data_dir, expected, tmp_path):
-    board = backtests.model_leaderboard(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    board = backtests.model_leaderboard(spark, data_dir, str(tmp_path), QUICK).toArrow().to_pandas()
     final = expected.metrics[expected.metrics.fold == "final"].set_index(["response", "model"])
     for response, own in board.set_index("model").groupby("response"):
         assert sorted(own.index) == sorted(MODELS)
@@ -95,6 +94,11 @@ def test_leaderboard(spark, data_dir, expected, tmp_path):
     tuning = pd.read_parquet(tmp_path / "tuning")
     assert len(tuning[tuning.selected]) == len(board) == 15
 
+    for candidate in SMALL_TREES:
+        forecast = models.tree_forecast(spark, data_dir, "mtbf_real", candidate).toArrow().to_pandas()
+        listed = board.set_index(["response", "model"]).mae["mtbf_real", candidate.model]
+        assert listed == pytest.approx(mae(forecast[forecast.split == "holdout"]))
+
 
 def test_rolling_origin(spark, data_dir, expected):
     rows = []

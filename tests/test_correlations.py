@@ -96,6 +96,7 @@ def test_max_feature_correlation(spark, data_dir, expected):
 def test_correlation_matrix_across_tiles_and_slices(spark, monkeypatch):
     monkeypatch.setattr(correlations, "TILE", 3)
     monkeypatch.setattr(correlations, "MATRIX_CELLS", 40)
+    monkeypatch.setattr(correlations, "FAN_IN", 3)
     random = np.random.default_rng(3)
     x = random.normal(size=(60, 8)) + [0, 2e7, 0, 0, 0, 0, 0, 0]
     x[random.random(x.shape) < 0.2] = np.nan
@@ -105,9 +106,12 @@ def test_correlation_matrix_across_tiles_and_slices(spark, monkeypatch):
     rows = [(str(i), i, int(weights[i]), [None if np.isnan(v) else float(v) for v in x[i]]) for i in range(60)]
     vectors = spark.createDataFrame(rows, "group_id string, month int, weight long, values array<double>")
 
-    wanted = pairwise(pd.DataFrame(np.repeat(x, weights, axis=0))).stack().rename_axis(["left", "right"])
-    wanted = wanted.reset_index(name="correlation").query("left < right")
-    assert_same(correlations.correlation_matrix(vectors, 8), wanted, ["left", "right"])
+    matrix = np.full((8, 8), np.nan)
+    for left, right, cells in correlations.correlation_tiles(vectors, 8).collect():
+        tile = matrix[left : left + 3, right : right + 3]
+        tile[:] = np.array(cells, float).reshape(tile.shape)
+    wanted, above = pairwise(pd.DataFrame(np.repeat(x, weights, axis=0))).to_numpy(), np.triu_indices(8, 1)
+    np.testing.assert_allclose(matrix[above], wanted[above], atol=1e-7)
 
 
 def test_prune_redundant_features(spark, data_dir, expected):

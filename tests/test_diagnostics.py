@@ -4,6 +4,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from haulcast.operators import diagnostics
 from haulcast.operators.features import Feature
@@ -220,7 +221,18 @@ def collinear(spark):
     return frame, Panel(small_table(spark, rows, schema), vectors, features, date(2025, 1, 1))
 
 
-def test_dependent_predictors_are_singular_and_spoil_no_others(collinear):
+def test_the_condition_number_is_the_same_in_blocks(collinear, monkeypatch):
+    monkeypatch.setattr(diagnostics, "BLOCK", 2)
+    frame, panel = collinear
+    values = F.array(*[F.get("values", position) for position in (0, 2, 4)])
+    independent = panel._replace(vectors=panel.vectors.withColumn("values", values), features=panel.features[::2])
+    found = diagnostics.fit_responses(independent).fits["condition"]["df_real"]
+    assert found == pytest.approx(np.linalg.cond(design(frame)[:, [0, 1, 3, 5]]))
+
+
+@pytest.mark.parametrize("block", [256, 1])
+def test_dependent_predictors_are_singular_and_spoil_no_others(collinear, monkeypatch, block):
+    monkeypatch.setattr(diagnostics, "BLOCK", block)
     frame, panel = collinear
     inflation = {row.predictor[0]: row for row in diagnostics.measure_inflation(panel).collect()}
     assert [inflation[name].status for name in "abcde"] == ["singular", "singular", "ok", "singular", "ok"]
@@ -238,11 +250,12 @@ def test_a_failing_check_becomes_an_error_row(spark, collinear, monkeypatch):
     def fail(*_):
         raise MemoryError("made up for the test")
 
-    monkeypatch.setattr(diagnostics, "correlation_matrix", fail)
+    monkeypatch.setattr(diagnostics, "strongest_correlations", fail)
     settings = Settings(algebraic_relations=("b = 3a + 1",))
     report = diagnostics.diagnose(collinear[1], small_table(spark, [], PREDICTION_SCHEMA), settings).collect()
     status = {(row.response, row.diagnostic): row.status for row in report}
     assert status["df_real", "correlation"] == "error"
+    assert {row.severity for row in report if row.status == "error"} == {"ERROR"}
     assert status["df_real", "vif"] == status["df_real", "condition_number"] == "singular"
     assert status["df_real", "breusch_pagan"] == status["df_real", "sample"] == "ok"
     assert status["mtbf_real", "breusch_pagan"] == status["mtbf_real", "outliers"] == "insufficient"

@@ -5,12 +5,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
-from haulcast.operators import equivalent_sql, features, hierarchy, predictors
+from haulcast.operators import equivalent_sql, features, hierarchy, models, predictors, training
+from haulcast.plans import publishing
 from haulcast.settings import SOURCES
 from tests.brute_force import assert_same
 
@@ -73,10 +73,13 @@ def test_factors_keep_their_products_through_several_reductions(spark, monkeypat
         assert factor.T @ factor == pytest.approx(scale * x.T @ x)
 
 
-def test_values_too_large_to_square_are_refused(spark):
-    rows = spark.range(1).select(F.lit(1e200).alias("value"))
-    with pytest.raises(PythonException, match="too large to be squared"):
-        statistics.factorize_designs(rows, lambda batch: [(0, batch.to_numpy())], 1, 1).collect()
+def test_carried_columns_keep_their_products_without_making_a_factor_taller(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "MATRIX_CELLS", 1)
+    x = np.random.default_rng(0).normal(size=(100, 30))
+    rows = spark.createDataFrame(x).repartition(5).checkpoint()
+    factors = statistics.factorize_designs(rows, lambda batch: [(0, batch.to_numpy())], 100, 3, n_carried=27)
+    factor = np.stack(factors.toArrow().to_pandas().row)
+    assert len(factor) <= 6 and factor[:, :3].T @ factor == pytest.approx(x[:, :3].T @ x)
 
 
 def test_a_map_too_large_to_broadcast_locates_the_same_rows(spark, fleet_dir, tmp_path, options, monkeypatch):
@@ -97,23 +100,34 @@ def test_a_map_too_large_to_broadcast_locates_the_same_rows(spark, fleet_dir, tm
 
 def test_the_compact_features_read_only_the_columns_they_need(spark, fleet_dir, capsys):
     tables = {source: spark.read.parquet(f"{fleet_dir}/{source}.parquet") for source in SOURCES}
-    features.build_driver_features(hierarchy.locate_by_path(tables)).vectors.explain("formatted")
+    features.tally_drivers(tables).explain("formatted")
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<tplnr:string,calmonth:string,imaindi37:string>" in plan
     assert plan.count(") Exchange") == 1 and "Python" not in plan
 
 
-def test_adaptive_execution_can_split_a_hot_group_in_the_panel_join(spark, options, monkeypatch, capsys):
+@pytest.mark.parametrize("join", ["panel", "training rows", "predictions", "scores"])
+def test_adaptive_execution_splits_a_hot_group_in_the_joins_of_assets(spark, options, monkeypatch, capsys, join):
     options("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     options("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     month = F.lit("2025-01-01").cast("date").alias("month")
-    group_id = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000).alias("group_id")
+    group_id = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000).cast("string").alias("group_id")
     rows = spark.range(50_000).select(F.col("id").alias("asset_id"), month, group_id).checkpoint()
     vectors = rows.groupBy("group_id", "month").agg(F.array(F.avg("asset_id")).alias("values")).checkpoint()
     feature = features.Feature("hours", SOURCES[0], "hours", "mean")
     monkeypatch.setattr(predictors, "compact_panel", lambda *_: predictors.Panel(rows, vectors, [feature], None))
 
-    panel = predictors.driver_panel(spark, "unused")
-    assert len(panel.collect()) == 50_000
-    panel.explain()
+    constants = {"response": F.lit("mttr"), "label": F.lit(1.0), "n_observed": F.lit(1), "split": F.lit("train")}
+    labelled = rows.withColumns({"response": F.lit("mttr"), "label": F.lit(1.0)}).checkpoint().hint("merge")
+    data = training.TrainingData(labelled, vectors.withColumns(constants).checkpoint(), [feature], {}, {}, None)
+    trial = models.Trial(models.TrainingWindow("mttr", models.END), models.ELASTIC_NET)
+    model = models.FittedModel(trial, [feature.predictor], np.zeros(1), models.LinearModel(0.0, *np.ones((3, 1))))
+    joined = {
+        "panel": predictors.driver_panel(spark, "unused"),
+        "training rows": data.rows,
+        "predictions": models.predict_assets(data, [models.Forecast(model)]),
+        "scores": publishing.score(predictors.compact_panel(), [publishing.SavedModel(model, None)]),
+    }[join]
+    assert len(joined.collect()) == 50_000
+    joined.explain()
     assert "skew=true" in capsys.readouterr().out

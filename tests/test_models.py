@@ -3,13 +3,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from haulcast.operators import equivalent_sql, explanations, models
 from haulcast.operators.models import TrainingWindow, Trial
 from haulcast.operators.predictors import compact_panel
 from haulcast.operators.training import compact_training
-from haulcast.settings import FOCUS_RESPONSES, Candidate, DataValidationError, Settings
+from haulcast.settings import FOCUS_RESPONSES, DataValidationError, Settings
 from tests.brute_force import ElasticNet, assert_same, mae, proximal_gradient, splits
 
 FORECAST_COLUMNS = ["response", "asset_id", "label_month", "group_id", "actual", "predicted"]
@@ -33,42 +34,6 @@ def test_solver_finds_the_optimum_despite_duplicate_and_constant_columns(n_rows,
     assert w[2] == 0
 
 
-def exhaustive_tree(x, y, weight, depth):
-    """The training predictions of a tree that tries every split of every node."""
-
-    def error(rows):
-        return weight[rows] @ (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2
-
-    sides = [column <= value for column in x.T for value in np.unique(column)[:-1]]
-    predictions = np.full(len(y), np.average(y, weights=weight))
-    if depth and sides:
-        left = min(sides, key=lambda rows: error(rows) + error(~rows))
-        for rows in (left, ~left):
-            predictions[rows] = exhaustive_tree(x[rows], y[rows], weight[rows], depth - 1)
-    return predictions
-
-
-@pytest.mark.parametrize(("n_rows", "depth"), [(60, 1), (60, 3), (40, 30), (1, 3), (2, 3)])
-def test_boosting_matches_exhaustive_trees(n_rows, depth):
-    random = np.random.default_rng(depth)
-    x = np.column_stack([random.integers(0, 6, (n_rows, 3)), np.ones(n_rows)])
-    x = np.column_stack([x, 2 * x[:, 0]])
-    y, weight = random.normal(size=n_rows) + x[:, 1], random.integers(1, 5, n_rows).astype(float)
-    wanted = np.full(n_rows, np.average(y, weights=weight))
-    for _ in range(4):
-        wanted += 0.3 * exhaustive_tree(x, y - wanted, weight, depth)
-    ensemble = models.grow_ensemble(x, y, weight, Candidate("boosted_trees", n_trees=4, max_depth=depth), Settings())
-    assert ensemble.predict(x) == pytest.approx(wanted)
-
-
-def test_forest_predicts_unseen_rows_within_the_range_of_its_labels():
-    x = np.random.default_rng(1).uniform(size=(600, 4))
-    y = 10 * (x[:, 0] > 0.5) + 5 * x[:, 1]
-    predicted = models.grow_ensemble(x[:400], y[:400], np.ones(400), models.RANDOM_FOREST, Settings()).predict(x[400:])
-    assert np.abs(predicted - y[400:]).mean() < 0.3
-    assert y[:400].min() <= predicted.min() and predicted.max() <= y[:400].max()
-
-
 def test_elastic_net_forecast_and_its_coefficients(spark, data_dir, expected):
     fits = {response: (ElasticNet(train), holdout) for response, train, holdout in splits(expected.training)}
     forecasts = pd.concat([model.predict(holdout) for model, holdout in fits.values()])
@@ -100,26 +65,56 @@ def test_wide_forecast_and_its_top_features(spark, data_dir, expected):
     assert_same(explanations.top_features(spark, data_dir), top, ["response", "predictor"])
 
 
-def test_windows_too_large_to_factorize_reach_the_same_optimum(fleet_data, monkeypatch):
-    window = TrainingWindow("mtbf_real", fleet_data.holdout_start("mtbf_real"))
-    trial = Trial(window, Candidate("elastic_net", alpha=1.0, l1_ratio=0.2))
-    exact = models.fit_models(fleet_data, [trial])[trial].learner
-    monkeypatch.setattr(models, "can_factorize", lambda n_rows, width: False)
-    iterative = models.fit_models(fleet_data, [trial])[trial].learner
-    for found, wanted in zip(iterative, exact):
-        assert found == pytest.approx(wanted, abs=1e-4)
+def test_a_growing_working_set_reaches_the_same_optimum(fleet_data, monkeypatch):
+    # The first three months hold fewer examples than there are predictors.
+    window = TrainingWindow("mtbf_real", fleet_data.label_months("mtbf_real", "train")[3])
+    trials = [Trial(window, candidate) for candidate in Settings().grid[:4]]
+    at_once = models.fit_models(fleet_data, trials)
+    monkeypatch.setattr(models, "WORKING_SET", 3)
+    for trial, grown in models.fit_models(fleet_data, trials).items():
+        assert grown.learner.coefficients == pytest.approx(at_once[trial].learner.coefficients, abs=1e-9)
+
+
+def test_an_absurd_label_affects_only_its_own_response(fleet_data):
+    # Damage made up for the test: one label too large to square, and one that is not even finite.
+    is_first = (F.col("group_id") == "G1") & (F.col("label_month") == fleet_data.label_months("mttr", "train")[0])
+    label = (
+        F.when(is_first & (F.col("response") == "mttr"), 1e200)
+        .when(is_first & (F.col("response") == "nic_vmina"), float("inf"))
+        .otherwise(F.col("label"))
+    )
+    spoiled = replace(fleet_data, examples=fleet_data.examples.withColumn("label", label))
+    before, after = (
+        {model.trial.window.response: model.learner.coefficients for model in models.fit_before_holdout(data)}
+        for data in (fleet_data, spoiled)
+    )
+    assert before.keys() - after.keys() == {"nic_vmina"} and np.isfinite(after["mttr"]).all()
+    assert after["df_real"] == pytest.approx(before["df_real"])
+
+
+def test_a_forest_on_a_handful_of_rows_stays_within_their_labels(fleet_data):
+    window = TrainingWindow("df_real", fleet_data.label_months("df_real", "train")[4])
+    labelled = fleet_data.labelled.where(F.col("asset_id") == "G2X0").withColumn("label", F.lit(90.0))
+    [model] = models.fit_models(replace(fleet_data, labelled=labelled), [Trial(window, models.RANDOM_FOREST)]).values()
+    assert model.learner.predict(Vectors.dense(model.medians)) == pytest.approx(90)
 
 
 def test_holdout_labels_and_partitioning_never_change_a_model(fleet_data):
     window = TrainingWindow("df_real", fleet_data.holdout_start("df_real"))
-    candidates = [models.ELASTIC_NET, models.RANDOM_FOREST, models.BOOSTED_TREES]
+    candidates = [models.ELASTIC_NET, models.RANDOM_FOREST, models.BOOSTED_TREES._replace(n_trees=5)]
     trials = [Trial(window, candidate) for candidate in candidates]
-    spoiled_label = F.when(F.col("split") == "holdout", -1e6).otherwise(F.col("label"))
-    spoiled = replace(fleet_data, examples=fleet_data.examples.withColumn("label", spoiled_label).repartition(3))
+    spoiled_label = F.when(F.col("label_month") >= window.cutoff, -1e6).otherwise(F.col("label"))
+    spoiled = replace(
+        fleet_data,
+        examples=fleet_data.examples.withColumn("label", spoiled_label).repartition(3),
+        labelled=fleet_data.labelled.withColumn("label", spoiled_label).repartition(3),
+    )
     before, after = models.fit_models(fleet_data, trials), models.fit_models(spoiled, trials)
     x = np.random.default_rng(0).uniform(20, 60, (50, 35))
-    for trial in trials:
-        assert after[trial].learner.predict(x) == pytest.approx(before[trial].learner.predict(x), abs=1e-9)
+    assert after[trials[0]].learner.predict(x) == pytest.approx(before[trials[0]].learner.predict(x), abs=1e-9)
+    for trial in trials[1:]:
+        for row in map(Vectors.dense, x):
+            assert after[trial].learner.predict(row) == pytest.approx(before[trial].learner.predict(row), abs=1e-9)
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,11 @@
+import shutil
 import sys
+from dataclasses import replace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from haulcast.__main__ import main
 from haulcast.operators import equivalent_sql
@@ -9,15 +13,16 @@ from haulcast.operators.audit import audit_gate_run
 from haulcast.operators.predictors import compact_panel, write_analytic_base
 from haulcast.operators.training import compact_training
 from haulcast.plans import monthly_run, publishing
-from haulcast.settings import BASELINE, MODELS, RESPONSES, Settings
+from haulcast.settings import BASELINE, MODELS, RESPONSES, DataValidationError, Settings
 from tests.brute_force import ElasticNet, assert_same, mae
-from tests.fleet import build_fleet, write_tables
+from tests.fleet import QUICK, build_fleet, write_tables
 
 
 @pytest.fixture(scope="module")
 def finished(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
-    return folder, monthly_run.reliability_run(spark, data_dir, str(folder)).toArrow().to_pandas()
+    board = monthly_run.reliability_run(spark, data_dir, str(folder), replace(QUICK, override_audit=True))
+    return folder, board.toArrow().to_pandas()
 
 
 def test_leaderboard(finished, expected):
@@ -39,6 +44,15 @@ def test_leaderboard(finished, expected):
     assert (errors["elastic_net"], errors[BASELINE]) == pytest.approx((mae(scored), mae(scored, "current_value")))
 
 
+def test_each_verdict_has_its_own_reason(finished, request):
+    if request.config.getoption("--tables"):
+        pytest.skip("the reasons are planted in the built fleet")
+    verdicts = pd.read_parquet(finished[0] / "verdicts").set_index("response")
+    # Availability is forecast well, but from a field that the dictionary marks as leaking. Job counts are noise.
+    assert verdicts.reason["df_real"] == "leakage" and verdicts.mae["df_real"] < verdicts.baseline_mae["df_real"] / 3
+    assert (verdicts.reason["nic_vmina"], list(verdicts.violations["nic_vmina"])) == ("thresholds", ["r2 below 0.0"])
+
+
 def test_every_table_is_written(finished, expected):
     folder, _ = finished
     names = """audit asset_groups ambiguous_assets uncovered_assets lineage excluded_columns source_coverage
@@ -75,10 +89,29 @@ def test_the_saved_models_score_predictors_rebuilt_from_the_saved_plan(spark, da
     for line in manifest[manifest.recommended].itertuples():
         model = publishing.load_model(spark, f"{folder}/{line.artifact_path}").model
         filled = latest[model.predictors].fillna(dict(zip(model.predictors, model.medians)))
-        predicted = model.learner.predict(filled.to_numpy())
-        wanted.append(pd.DataFrame({"response": line.response, "asset_id": latest.asset_id, "predicted": predicted}))
-    scores = publishing.score_with_run(spark, data_dir, str(folder), str(tmp_path), allow_invalid=True)
-    assert_same(scores.select("response", "asset_id", "predicted"), pd.concat(wanted), ["response", "asset_id"])
+        if line.model == "elastic_net":
+            predicted = model.learner.predict(filled.to_numpy())
+        else:
+            predicted = [model.learner.predict(Vectors.dense(row)) for row in filled.to_numpy()]
+        counts = {"n_predictors": len(model.predictors), "n_observed": latest[model.predictors].count(axis=1)}
+        wanted.append(latest[["asset_id"]].assign(response=line.response, predicted=predicted, **counts))
+    scores = monthly_run.score_with_run(spark, data_dir, str(folder), str(tmp_path), allow_invalid=True)
+    assert_same(scores.select(*wanted[0].columns), pd.concat(wanted), ["response", "asset_id"])
+
+
+def test_scoring_refuses_a_missing_field_and_a_run_that_did_not_complete(spark, data_dir, finished, tmp_path):
+    run_dir, newer_dir = shutil.copytree(finished[0], tmp_path / "run"), write_tables(tmp_path / "data", {})
+    backlog = f"{newer_dir}/backlog_orders.parquet"
+    pq.write_table(pq.read_table(backlog).drop_columns("imaindi37"), backlog)
+    with pytest.raises(DataValidationError, match="backlog_orders.*imaindi37"):
+        monthly_run.score_with_run(spark, newer_dir, str(run_dir), allow_invalid=True)
+
+    assert monthly_run.run(spark, str(tmp_path / "nowhere"), str(run_dir), start_from="files") == "failed"
+    assert "caminhao" in pd.read_parquet(run_dir / "run_status").reason[0]
+    with pytest.raises(DataValidationError, match="status is failed"):
+        monthly_run.score_with_run(spark, data_dir, str(run_dir), allow_invalid=True)
+    with pytest.raises(DataValidationError, match="status is failed"):
+        publishing.load_model(spark, f"{run_dir}/models/v1/df_real/elastic_net")
 
 
 def test_audit_errors_stop_the_command_line_run(spark, fleet_dir, tmp_path, monkeypatch):
@@ -100,21 +133,30 @@ def test_an_unexpected_error_is_recorded(spark, tmp_path, monkeypatch):
 def test_a_failing_response_does_not_stop_the_others(spark, fleet_dir, monkeypatch):
     real_backtest = monthly_run.run_backtest
 
-    def fail_except_for_mttr(data, settings, _):
-        if set(data.months) - {"mttr"}:
+    def fail_for_three(data, settings, _):
+        if set(data.months) - {"mttr", "df_real"}:
             raise ArithmeticError("made up for the test")
         return real_backtest(data, settings)
 
     data = compact_training(compact_panel(spark, fleet_dir, Settings()), Settings())
-    monkeypatch.setattr(monthly_run, "run_backtest", fail_except_for_mttr)
+    monkeypatch.setattr(monthly_run, "run_backtest", fail_for_three)
     backtest = monthly_run.backtest_responses(data, Settings())
-    assert backtest.predictions.select("response").distinct().collect() == [("mttr",)]
+    assert {row.response for row in backtest.predictions.collect()} == {"mttr", "df_real"}
+
+    def fail_for_availability(data, models, seed):
+        if "df_real" in data.months:
+            raise ArithmeticError("made up for the test")
+        return spark.range(len(models))
+
+    monkeypatch.setattr(monthly_run, "shuffle_predictors", fail_for_availability)
+    backtest, metrics, _ = monthly_run.evaluate_responses(data, backtest, Settings())
+    assert {row.response for table in (backtest.predictions, metrics) for row in table.collect()} == {"mttr"}
 
 
 def test_empty_tables_give_invalid_verdicts(spark, tmp_path):
-    board = monthly_run.reliability_run(spark, write_tables(tmp_path, {})).collect()
+    board = monthly_run.raw_files_run(spark, write_tables(tmp_path, {})).collect()
     assert len(board) == len(RESPONSES) * 4
-    assert {row[2:] for row in board} == {(0, 0, 0, None, None, False, "INVALIDO")}
+    assert all(row[2:] == (0, 0, 0, 0, [], None, None, False, "INVALIDO") for row in board)
 
 
 def test_a_sound_map_and_derived_features(spark, sql, tmp_path):
