@@ -21,6 +21,8 @@ from haulcast.operators.hierarchy import (
     find_ambiguous,
     find_map_violations,
     find_uncovered,
+    judge_own_groups,
+    keep_grouped_rows,
     look_up_keys,
     usable_map,
 )
@@ -32,7 +34,7 @@ from haulcast.operators.indicators import (
     lost_cells,
 )
 from haulcast.session import ensure_checkpoint_dir, small_table
-from haulcast.settings import MEASURES, RESPONSES, SOURCES, UNIVERSES, Settings
+from haulcast.settings import MEASURES, RESPONSES, SOURCES, UNIVERSES, DataValidationError, Settings
 
 logger = logging.getLogger(__name__)
 
@@ -184,6 +186,7 @@ def indicator_consistency(spark: SparkSession, data_dir: str, tolerance: float =
     reported, recomputed = F.col("reported"), F.col("recomputed")
     margin = F.greatest(tolerance * F.abs(recomputed), F.lit(0.1))
     disagrees = F.abs(reported - recomputed) > margin
+    is_fraction = F.substring("field", 1, 2).isin(*PERCENT_PREFIXES) & (F.abs(100 * reported - recomputed) <= margin)
     return (
         cleaned.select("universe", F.inline(F.array(*pairs)))
         .dropna()
@@ -191,7 +194,7 @@ def indicator_consistency(spark: SparkSession, data_dir: str, tolerance: float =
         .agg(
             F.count("*").alias("n_checked"),
             F.count_if(disagrees).alias("n_inconsistent"),
-            F.count_if(disagrees & (F.abs(100 * reported - recomputed) <= margin)).alias("n_fractions"),
+            F.count_if(disagrees & is_fraction).alias("n_fractions"),
             F.max(F.abs(reported - recomputed)).alias("max_difference"),
         )
         .withColumn("severity", F.when(F.col("n_inconsistent") > 0, "WARNING").otherwise("INFO"))
@@ -372,8 +375,8 @@ def audit_gate_run(
 ) -> DataFrame:
     """Write all audit findings; `run_status` is `audit_only` if any of them is an ERROR, else `passed`.
 
-    A table that cannot be loaded, or lacks an essential column, becomes a finding and is audited as empty,
-    so that one run reports everything that needs correcting.
+    A table that cannot be loaded becomes a finding and is audited as empty; an essential column that is absent
+    becomes a finding and is audited as null. One run thus reports everything that needs correcting.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/audit_gate_run-{uuid4()}"
@@ -382,17 +385,16 @@ def audit_gate_run(
         path = f"{data_dir}/{name}.parquet"
         try:
             table = spark.read.parquet(path)
+            absent = [column for column in ESSENTIAL_COLUMNS[name] if column not in table.columns]
+            tables[name] = table.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
             problems = [
                 ("missing_column", column, f"{name} at {path} lacks {column}; export it again with that column")
-                for column in ESSENTIAL_COLUMNS[name]
-                if column not in table.columns
+                for column in absent
             ]
         except (PySparkException, Py4JJavaError):
             logger.exception("Cannot load %s", path)
+            tables[name] = small_table(spark, [], ", ".join(f"{column} string" for column in ESSENTIAL_COLUMNS[name]))
             problems = [("load_failure", "", f"{name} at {path} cannot be read; load a Parquet table there")]
-        if problems:
-            table = small_table(spark, [], ", ".join(f"{column} string" for column in ESSENTIAL_COLUMNS[name]))
-        tables[name] = table
         failures += [(name, category, field, 1, "ERROR", message) for category, field, message in problems]
 
     group_map = tables.pop("group_map", None)
@@ -414,3 +416,38 @@ def audit_gate_run(
     if n_errors:
         logger.error("The audit failed with %d errors; see %s/audit", n_errors, output_dir)
     return spark.read.parquet(f"{output_dir}/audit")
+
+
+def gate_own_groups(
+    sources: dict[str, DataFrame], group_map: DataFrame | None, output_dir: str, override: bool = False
+) -> DataFrame:
+    """Group sources that may carry their own `equipamento` or `grupo`, and return the `status` of every key.
+
+    Blank groups, unmapped keys, conflicts with the map and the map's own violations are written to `group_findings`
+    as errors, and stop the run unless overridden. Each source's sound rows then go to `grouped/<source>`.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = judge_own_groups(sources, None if group_map is None else usable_map(group_map)).checkpoint()
+
+    findings = keys.where(F.col("status").isin("blank_group", "unmapped", "conflict")).select(
+        "source", F.col("status").alias("category"), "source_key", "own_group", "n_rows"
+    )
+    if group_map is not None:
+        violations = find_map_violations(group_map).select(
+            F.lit("group_map"), "violation", "map_key", F.array_join("group_ids", ", "), "n_lines"
+        )
+        findings = findings.union(violations)
+    findings.withColumn("severity", F.lit("ERROR")).write.mode("overwrite").parquet(f"{output_dir}/group_findings")
+    n_errors = spark.read.parquet(f"{output_dir}/group_findings").count()
+    if n_errors and not override:
+        raise DataValidationError(
+            f"{n_errors} keys have no sound group",
+            source="groups",
+            remedy=f"correct the keys listed in {output_dir}/group_findings",
+        )
+
+    for source, rows in sources.items():
+        grouped = keep_grouped_rows(rows, keys.where(F.col("source") == source))
+        grouped.write.mode("overwrite").parquet(f"{output_dir}/grouped/{source}")
+    return keys.withColumn("run_status", F.lit("audit_only" if n_errors else "passed"))

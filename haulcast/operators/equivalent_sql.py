@@ -228,8 +228,8 @@ GROUP BY source, field HAVING count(reading) >= 0.95 * count(*)
 
 INDICATOR_CONSISTENCY = f"""
 SELECT universe, field, count(*) AS n_checked, count(*) FILTER (abs(reported - recomputed) > margin) AS n_inconsistent,
-       count(*) FILTER (abs(reported - recomputed) > margin AND abs(100 * reported - recomputed) <= margin)
-           AS n_fractions,
+       count(*) FILTER (abs(reported - recomputed) > margin AND abs(100 * reported - recomputed) <= margin
+                        AND field IN ('df_real', 'uf_real', 'ro_real')) AS n_fractions,
        max(abs(reported - recomputed)) AS max_difference, if(n_inconsistent > 0, 'WARNING', 'INFO') AS severity
 FROM (SELECT *, greatest(0.02 * abs(recomputed), 0.1) AS margin
       FROM (SELECT universe, unnest(['df_real', 'uf_real', 'ro_real', 'mtbf_real', 'mttr']) AS field,

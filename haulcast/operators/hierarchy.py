@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.cells import non_blank, path_asset, path_group, row_month
 from haulcast.operators.indicators import clean_sheet_rows, data_rows, newest_versions
 from haulcast.session import ensure_checkpoint_dir
-from haulcast.settings import RESPONSES, SOURCES
+from haulcast.settings import RESPONSES, SOURCES, DataValidationError
 
 logger = logging.getLogger(__name__)
 
@@ -284,3 +284,60 @@ def apply_group_map(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     group_map = spark.read.parquet(f"{data_dir}/group_map.parquet")
     return look_up_keys(tables, usable_map(group_map), data_rows(sheet_rows))
+
+
+# Groups that a source carries itself
+
+
+def _own_keys(columns: list[str]) -> Column:
+    """A row's `source_key`, which is its asset if the source has that column and else its path, and its `own_group`."""
+    absent = F.lit(None).cast("string")
+    source_key = next((F.col(name).cast("string") for name in ("equipamento", "tplnr") if name in columns), absent)
+    own_group = non_blank("grupo") if "grupo" in columns else absent
+    return F.struct(source_key.alias("source_key"), own_group.alias("own_group"))
+
+
+def judge_own_groups(sources: dict[str, DataFrame], mapping: DataFrame | None) -> DataFrame:
+    """Compare each source's distinct keys and own groups with the usable map; `group_id` is null unless all is ok.
+
+    Without a map the own groups stand unchallenged, and a source that has none is refused.
+    """
+    with_groups = [source for source, rows in sources.items() if "grupo" in rows.columns]
+    keyed = [
+        rows.select(F.lit(source).alias("source"), _own_keys(rows.columns).alias("own")).select("source", "own.*")
+        for source, rows in sources.items()
+    ]
+    counts = reduce(DataFrame.unionByName, keyed).groupBy("source", "source_key", "own_group").count()
+    own, mapped = F.col("own_group"), F.col("group_id")
+    if mapping is None:
+        for source in sorted(sources.keys() - with_groups):
+            raise DataValidationError("it has no group column", source=source, remedy="add GRUPO or give a group map")
+        looked_up, is_unmapped = counts.withColumn("group_id", own), F.lit(False)
+    else:
+        looked_up = counts.join(mapping.hint("merge"), "source_key", "left")
+        is_unmapped = F.col("source_key").isNotNull() & mapped.isNull()
+    status = (
+        F.when(F.col("source").isin(with_groups) & own.isNull(), "blank_group")
+        .when(is_unmapped, "unmapped")
+        .when(own != mapped, "conflict")
+        .when(own.isNull() & mapped.isNull(), "no_group")
+        .otherwise("ok")
+    )
+    return looked_up.select(
+        "source",
+        "source_key",
+        "own_group",
+        F.col("count").alias("n_rows"),
+        status.alias("status"),
+        F.when(status == "ok", F.coalesce(own, mapped)).alias("group_id"),
+    )
+
+
+def keep_grouped_rows(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """A source's rows with the `group_id` that `judge_own_groups` gave them. Rows of hot keys are never shuffled."""
+    n_rows = judged.agg(F.sum("n_rows")).first()[0] or 0
+    groups = judged.select(F.struct("source_key", "own_group").alias("own_keys"), "group_id", "n_rows")
+    hot = F.broadcast(groups.where(F.col("n_rows") >= n_rows / HOT_PATHS).drop("n_rows"))
+    keyed = rows.drop("group_id").withColumn("own_keys", _own_keys(rows.columns))
+    others = keyed.join(hot, "own_keys", "left_anti").join(groups.drop("n_rows").hint("merge"), "own_keys")
+    return keyed.join(hot, "own_keys").unionByName(others).dropna(subset=["group_id"]).drop("own_keys")

@@ -30,7 +30,9 @@ def test_audit_reports_tables_that_cannot_be_loaded(spark, tmp_path):
     errors = {row[:3]: row.message for row in findings if row.severity == "ERROR"}
     assert f"{data_dir}/fleet_indicators.parquet" in errors["fleet_indicators", "load_failure", ""]
     assert "export it again" in errors["ams_counter", "missing_column", "tplnr"]
-    assert Counter(category for _, category, _ in errors) == {"load_failure": 1, "missing_column": 1, "missing": 5}
+    assert Counter(category for _, category, _ in errors) == {"load_failure": 1, "missing_column": 1, "missing": 4}
+    of_counter = {row[1:3]: row.value for row in findings if row.source == "ams_counter"}
+    assert of_counter["rows", ""] == of_counter["nulls", "tplnr"] == len(pd.read_parquet(counter))
 
 
 def test_sources_without_a_valid_path_are_reported(spark, tmp_path, caplog):
