@@ -475,7 +475,8 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
     struct `document`, whatever its columns are called, beside its maximal removed byte ranges (`spans`, end excluded),
     its `kept_bytes`, and its `kept_text`, which also lacks the characters that a span cut in two.
 
-    Only texts matter, so ids may be null, and repeated rows are copies of each other. A null text is empty.
+    Only texts matter, so ids may be null, and repeated rows are copies of each other. A null text has no bytes,
+    and its `kept_text` is null.
     """
     if not 2 <= min_bytes < 2**15:
         raise ValueError(f"min_bytes must lie between 2 and 32,767, got {min_bytes}")
@@ -515,7 +516,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
         "document",
         F.arrays_zip("start", "end").alias("spans"),
         F.array_join(gaps, "").cast("binary").alias("kept_bytes"),
-        F.array_join(F.transform(gaps, readable), "").alias("kept_text"),
+        F.when(F.col("document.text").isNotNull(), F.array_join(F.transform(gaps, readable), "")).alias("kept_text"),
     )
 
 
