@@ -22,10 +22,10 @@ from haulcast.session import ensure_checkpoint_dir
 def _with_kept_text(cleaned: DataFrame) -> DataFrame:
     """The `document` of each row, with `kept_text` as its text."""
     fields = cleaned.schema["document"].dataType
-    document = F.col("document").withField("text", F.col("kept_text"))
-    if "n_chars" in fields.names:
-        document = document.withField("n_chars", F.length("kept_text").cast(fields["n_chars"].dataType))
-    return cleaned.select(F.inline(F.array(document)))
+    columns = {name: F.col("document")[name] for name in fields.names} | {"text": F.col("kept_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("kept_text").cast(fields["n_chars"].dataType)
+    return cleaned.select([column.alias(name) for name, column in columns.items()])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
