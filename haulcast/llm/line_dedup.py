@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.llm.shared import checkpoint_and_release, join_with_salt
+from haulcast.llm.shared import checkpoint_and_release, join_with_salt, let
 
 # Lines whose lengths fall into one class of this width are cut at the same places and share an index.
 LENGTH_CLASS = 32
@@ -25,11 +25,6 @@ ROW = ["owner", "version"]
 POSITION = [*ROW, "line_no"]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for all its uses in `body`; Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _common_length(agree: Callable[[Column], Column], limit: Column) -> Column:
     """The greatest length up to `limit` on which two strings `agree`, by binary search."""
     steps = F.sequence(F.floor(F.log2(limit + 1)).cast("int"), F.lit(0), F.lit(-1))
@@ -70,7 +65,7 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
             F.when(F.get(rows, before.column + (bit - max_edits)) == character, 2**bit).otherwise(0)
             for bit in range(width)
         )
-        return F.when(before.distance > max_edits, before).otherwise(_let(_let(matches, keeps_diagonal), next_state))
+        return F.when(before.distance > max_edits, before).otherwise(let(let(matches, keeps_diagonal), next_state))
 
     start = state(F.lit(0), F.lit(band - above), F.lit(above), F.abs(F.size(rows) - F.size(columns)))
     return F.aggregate(columns, start, advance, lambda last: last.distance)
@@ -87,17 +82,17 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
 
     def between(prefix: Column, suffix: Column) -> Column:
         cores = F.array(core(first, prefix, suffix), core(second, prefix, suffix))
-        return _let(cores, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
+        return let(cores, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
 
     def distance(shorter: Column) -> Column:
         def after(prefix: Column) -> Column:
             suffix = _common_length(lambda n: F.endswith(first, F.right(second, n)), shorter - prefix)
-            return _let(suffix, lambda length: between(prefix, length))
+            return let(suffix, lambda length: between(prefix, length))
 
-        return _let(_common_length(lambda n: F.startswith(first, F.left(second, n)), shorter), after)
+        return let(_common_length(lambda n: F.startswith(first, F.left(second, n)), shorter), after)
 
     comparable = F.abs(F.length(first) - F.length(second)) <= max_edits
-    return F.when(comparable, _let(F.least(F.length(first), F.length(second)), distance) <= max_edits).otherwise(False)
+    return F.when(comparable, let(F.least(F.length(first), F.length(second)), distance) <= max_edits).otherwise(False)
 
 
 def _substring_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
@@ -212,7 +207,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length:
         .groupBy(*ROW)
         .agg(F.collect_list(F.struct("line_no", "key", "is_segment", "size")).alias("hits"))
     )
-    with_lines = _let(
+    with_lines = let(
         F.split(text, "\n"), lambda lines: F.transform("hits", lambda hit: hit.withField("line", lines[hit.line_no]))
     )
     candidates = rows.join(hits.hint("merge"), ROW).select(*ROW, F.inline(with_lines))

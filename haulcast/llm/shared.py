@@ -1,13 +1,13 @@
 """What several corpus jobs need: checkpoints that free disk, hot keys split by salt, and words as integers."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.session import ensure_checkpoint_dir
@@ -56,6 +56,14 @@ def join_with_salt(rows: DataFrame, groups: DataFrame, key: str, how: str = "inn
     return salted_rows.join(salted_groups.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for all its uses in `body`.
+
+    Inside a lambda Spark shares no subexpressions, and copies a binary column anew for every element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even slices of about `max_bytes` of `column`, to bound a task's arrays."""
     for batch in batches:

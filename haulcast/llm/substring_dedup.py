@@ -22,6 +22,7 @@ from haulcast.llm.shared import (
     checkpoint_and_release,
     in_slices,
     join_with_salt,
+    let,
     pack_bytes,
     run_starts,
     scramble,
@@ -416,14 +417,16 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
         .select("digest", F.zip_with(firsts, lasts, fragment).alias("places"))
     )
 
-    def with_content(place: Column) -> Column:
-        return place.withField("content", F.substring("content", place.start + 1, place.n_windows + (min_bytes - 1)))
+    def cut_out(text: Column) -> Column:
+        return F.transform(
+            "places", lambda at: at.withField("content", F.substring(text, at.start + 1, at.n_windows + min_bytes - 1))
+        )
 
     occurrences = checkpoint_and_release(
         texts.groupBy("digest")
         .agg(F.sum("copies").alias("copies"), F.first("content").alias("content"))
         .join(wanted.hint("merge"), "digest")
-        .select(F.col("digest").alias("source"), "copies", F.inline(F.transform("places", with_content)))
+        .select(F.col("digest").alias("source"), "copies", F.inline(let(F.col("content"), cut_out)))
         .withColumn("digest", F.unhex(F.md5("content")))
     )
     fragments = checkpoint_and_release(
@@ -503,15 +506,18 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
         .join(spans.hint("merge"), "digest", "left")
         .select("document", content.alias("content"), *[F.coalesce(c, F.array()).alias(c) for c in ("start", "end")])
     )
-    gaps = F.zip_with(
-        F.array_prepend("end", 0),
-        F.array_append("start", F.length("content")),
-        lambda start, end: F.substring("content", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
-    )
+
+    def between_spans(text: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend("end", 0),
+            F.array_append("start", F.length(text)),
+            lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
+        )
 
     def readable(gap: Column) -> Column:
-        return F.coalesce(F.try_validate_utf8(gap), F.btrim(F.make_valid_utf8(gap), F.lit("�")))
+        return F.coalesce(F.try_validate_utf8(gap), F.btrim(F.make_valid_utf8(gap), F.lit("\ufffd")))
 
+    gaps = let(F.col("content"), between_spans)
     return joined.select(
         "document",
         F.arrays_zip("start", "end").alias("spans"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from haulcast.llm.shared import checkpoint_and_release, in_slices, join_with_salt
+from haulcast.llm.shared import checkpoint_and_release, in_slices, join_with_salt, let
 from haulcast.session import ensure_checkpoint_dir
 
 CHUNK_BYTES = 2**16
@@ -118,10 +118,9 @@ def chunk_pages(
             "Content-Length": F.length(http_header) + stored_bytes,
         },
     )
-    chunks = F.transform(
-        F.sequence(F.lit(0), last_chunk),
-        lambda n: F.substring("payload", n * chunk_bytes + 1, F.least(stored_bytes, F.lit(chunk_bytes))),
-    )
+    starts = F.sequence(F.lit(1), last_chunk * chunk_bytes + 1, F.lit(chunk_bytes))
+    stored = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
+    chunks = let(stored, lambda whole: F.transform(starts, lambda start: F.substring(whole, start, chunk_bytes)))
     return (
         records.join(revisits.hint("merge"), "record_id", "left")
         .withColumns({"warc_header": warc_header, "http_header": http_header, "last_chunk": last_chunk})

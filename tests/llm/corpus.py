@@ -13,7 +13,7 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "one",
     "Two words",
-    "It's <|endoftext|>x İSTANBUL ΟΔΟΣ é a b\x1cc\x85d 12ab3 ×÷ ÿß 日本語 😀 \x00",
+    "It's <|endoftext|>x İSTANBUL ΟΔΟΣ e\u0301 a\u00a0b\x1cc\x85d 12ab3 ×÷ ÿß 日本語 😀 \x00",
     "ends with a line feed\n",
 ]
 
