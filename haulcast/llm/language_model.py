@@ -160,4 +160,5 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document against the documents that are labelled as being of good quality."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.col("quality") == 1).select("doc_id")
-    return cross_entropy_difference(documents, documents.join(good, "doc_id", "left_semi"))
+    # Labels grow with the corpus, so they are never broadcast.
+    return cross_entropy_difference(documents, documents.join(good.hint("merge"), "doc_id", "left_semi"))
