@@ -355,12 +355,14 @@ def _tree_input(data: TrainingData, window: TrainingWindow, family: str, medians
     if family == "random_forest":
         rows = data.labelled.where(in_window).join(rows.drop("label").withColumn("weight", F.lit(1)), GROUP_MONTH)
         keys, n_rows = ["asset_id", "month"], data.n_rows(*window)
-    spread = rows.repartition(partitions_for(n_rows * len(medians)), *keys).sortWithinPartitions(keys)
+    # Every partition sends a histogram of every predictor for every node, so they are as few as memory allows.
+    spread = rows.repartition(n_rows * len(medians) // MATRIX_CELLS + 1, *keys).sortWithinPartitions(keys)
     return spread.select("features", "label", "weight").checkpoint()
 
 
 def _grow_trees(train: DataFrame, candidate: Candidate, settings: Settings) -> PredictionModel:
-    shared = {"maxDepth": candidate.max_depth, "weightCol": "weight"}
+    # Several ensembles grow at once, so each keeps fewer histograms in memory than Spark ML would by default.
+    shared = {"maxDepth": candidate.max_depth, "weightCol": "weight", "maxMemoryInMB": 64}
     if candidate.model == "boosted_trees":
         booster = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, seed=settings.seed, **shared)
         return booster.fit(train)

@@ -12,6 +12,7 @@ from haulcast.operators.predictors import compact_panel
 from haulcast.operators.training import compact_training
 from haulcast.settings import FOCUS_RESPONSES, DataValidationError, Settings
 from tests.brute_force import ElasticNet, assert_same, mae, proximal_gradient, splits
+from tests.fleet import build_fleet, write_tables
 
 FORECAST_COLUMNS = ["response", "asset_id", "label_month", "group_id", "actual", "predicted"]
 PLANTED = {"df_real": "ams_counter__imaindi383_mean_lag_0", "mtbf_real": "backlog_orders__imaindi37_mean_lag_1"}
@@ -163,7 +164,9 @@ def test_permutation_importance_matches_real_shuffles(spark, data_dir, expected)
     assert_same(importances, wanted, ["response", "predictor"])
 
 
-def test_forest_permutation_importance_singles_out_the_planted_predictor(spark, fleet_dir):
+def test_forest_permutation_importance_singles_out_the_planted_predictor(spark, tmp_path):
+    # The wild labels among the odd rows would make up most of the base error.
+    fleet_dir = write_tables(tmp_path, build_fleet(odd_rows=False))
     first, *others = explanations.forest_permutation_importance(spark, fleet_dir).orderBy("position").collect()
     assert first.predictor == PLANTED["df_real"] and first.importance > 3 * first.base_mae
     assert len(others) == 34 and all(abs(row.importance) < 0.2 * first.base_mae for row in others)
