@@ -103,11 +103,6 @@ class Forecast(NamedTuple):
 # Filling and scaling
 
 
-def partitions_for(n_cells: int) -> int:
-    """Few partitions for small windows, where tasks cost more than the work, and bounded ones for large."""
-    return math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
-
-
 def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> DataFrame:
     """Each example once per window that it belongs to, with that window's number as `problem`."""
     numbered = small_table(
@@ -117,7 +112,8 @@ def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> D
     )
     # The examples are few next to the values that they turn into, so they are spread by the latter.
     n_cells = sum(data.n_examples(*window) for window in windows) * len(data.features)
-    examples = data.examples.repartition(partitions_for(n_cells), *EXAMPLE_KEYS)
+    n_partitions = math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
+    examples = data.examples.repartition(n_partitions, *EXAMPLE_KEYS)
     return examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
 
 
