@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.shared import (
     Words,
+    checkpoint_and_release,
     hash_strings,
     in_slices,
     pack_bytes,
@@ -19,7 +20,7 @@ from haulcast.llm.shared import (
     split_words,
     unpack_bytes,
 )
-from haulcast.session import ensure_checkpoint_dir
+from haulcast.session import small_table
 
 SYMBOL = r"[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -237,11 +238,15 @@ def _leader(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return shrunk / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def _train_shard(examples: pa.Table, state: np.ndarray, training: Training) -> pa.Table:
-    """Continue FTRL-Proximal (McMahan et al., 2013) from `state` over one shard, an example at a time."""
+def _train_shard(examples: pa.Table, common: pa.Table, training: Training) -> pa.Table:
+    """Continue FTRL-Proximal (McMahan et al., 2013) from the `common` state over one shard, an example at a time."""
+    if not len(examples):
+        return common.slice(0, 0)
     examples = examples.sort_by([("turn", "ascending"), ("features", "ascending")])
     features, offsets = unpack_bytes(examples["features"].combine_chunks(), FEATURE)
-    z, n = state = state.copy()
+    z, n = state = np.zeros((2, training.n_features))
+    if len(common):
+        state += np.frombuffer(common["state"][0].as_buffer()).reshape(state.shape)
     for _ in range(training.passes_per_round):
         for label, example in zip(examples["label"].to_numpy(), np.split(features, offsets[1:-1])):
             index, value = example["index"].astype(np.intp), example["value"].astype(np.float64)
@@ -253,6 +258,12 @@ def _train_shard(examples: pa.Table, state: np.ndarray, training: Training) -> p
     return pa.table({"shard": examples["shard"][:1], "n_examples": [len(examples)], "state": [state.tobytes()]})
 
 
+def _average_shards(shards: pa.Table) -> pa.Table:
+    states, _ = unpack_bytes(shards.sort_by("shard")["state"].combine_chunks(), "f8")
+    mean = states.reshape(len(shards), -1).mean(axis=0)
+    return pa.table({"n_examples": [pc.sum(shards["n_examples"]).as_py()], "state": [mean.tobytes()]})
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Logistic regression on `hashed_features`. Without examples all weights are 0, and every score is 0.5."""
@@ -282,7 +293,6 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     and their order follow from the ids, so the model does not depend on how the input is partitioned. Labels with
     a null id or quality, or without a document, are ignored; conflicting labels of a document are averaged.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -297,24 +307,30 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
             features = pack_bytes(*hashed_features(batch["text"], training.n_features))
             yield batch.drop_columns("text").append_column("features", features)
 
-    examples = (
+    examples = checkpoint_and_release(
         documents.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id")
         .select(F.pmod("turn", F.lit(training.n_shards)).alias("shard"), "turn", "label", "text")
         .mapInArrow(featurize, "shard long, turn long, label double, features binary")
-        .checkpoint()
     )
 
-    def train(shard: pa.Table) -> pa.Table:
-        return _train_shard(shard, state, training)
+    def train(shard: pa.Table, common: pa.Table) -> pa.Table:
+        return _train_shard(shard, common, training)
 
-    state, shards = np.zeros((2, training.n_features)), []
+    # The state is a table of one row, so only the last one reaches the Spark driver.
+    schema = "n_examples long, state binary"
+    state = small_table(documents.sparkSession, [], schema)
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(training.n_shards - 1))).alias("shard")
     for _ in range(training.n_rounds):
-        trained = examples.groupBy("shard").applyInArrow(train, "shard long, n_examples long, state binary")
-        shards = sorted(trained.collect())
-        if shards:
-            state = np.mean([np.frombuffer(shard.state).reshape(state.shape) for shard in shards], axis=0)
-    return QualityModel(_leader(*state, training), sum(shard.n_examples for shard in shards))
+        state = checkpoint_and_release(
+            examples.groupBy("shard")
+            .cogroup(state.select(every_shard, "*").groupBy("shard"))
+            .applyInArrow(train, f"shard long, {schema}")
+            .groupBy()
+            .applyInArrow(_average_shards, schema)
+        )
+    n_examples, sums = state.first() or (0, bytes(16 * training.n_features))
+    return QualityModel(_leader(*np.frombuffer(sums).reshape(2, -1), training), n_examples)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from haulcast.llm.shared import in_slices, pack_bytes, split_words, unpack_bytes
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+EMPTY_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # How word-level vocabularies prepare text: composed, in lower case, and cut into pieces without white space.
 WORD_NORMALIZERS = [
@@ -69,8 +70,7 @@ class BytePairCodec:
 
     def __init__(self, path: str | None = None):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
-        content = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(content)
+        spec = json.loads(Path(path).read_bytes())
         model, added = spec["model"], spec["added_tokens"]
         splitters = (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"] or {}])
         options = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
@@ -80,7 +80,7 @@ class BytePairCodec:
         if model["type"] != "BPE" or not is_byte_level or any(options):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
 
-        tokenizer = Tokenizer.from_str(content)
+        tokenizer = Tokenizer.from_str(json.dumps(spec | {"model": EMPTY_MODEL, "added_tokens": []}))
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         normalizers = (spec["normalizer"] or {}).get("normalizers")
         self.is_word_level = normalizers == WORD_NORMALIZERS and splitters[:-1] == [WORD_SPLIT]
@@ -96,7 +96,7 @@ class BytePairCodec:
         self.last_byte_ids = np.array([ids[character + suffix] for character in alphabet])
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
-        self.rank_of_pair = {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+        self._rank_of_pair = None
         self.merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
 
         self.n_ids = max(ids.values()) + 1
@@ -107,6 +107,13 @@ class BytePairCodec:
         self.spellings = pa.array(spellings, pa.binary())
         self.separator = b"" if decoder else b" "
 
+    @property
+    def rank_of_pair(self) -> dict[int, int]:
+        """The ranks for single lookups. Only a task that meets a long piece builds them."""
+        if self._rank_of_pair is None:
+            self._rank_of_pair = {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+        return self._rank_of_pair
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Every distinct word is split once, and every distinct piece merged once."""
         if not self.is_word_level:
@@ -226,13 +233,13 @@ class BytePairCodec:
 
     def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
         """Merge one long piece. Its merges depend on each other, so plain integers are faster than arrays."""
-        size = symbols.size
+        size, ranks = symbols.size, self.rank_of_pair
         tree, flat = memoryview(self._plant_trees(symbols)), memoryview(symbols.flatten())
         preceding, following = memoryview(np.roll(np.arange(size), 1)), memoryview(np.arange(size) + 1)
 
         def update(position: int, neighbour: int) -> None:
             node = size + position
-            rank = self.rank_of_pair.get(flat[position] << 32 | flat[neighbour], NO_RANK)
+            rank = ranks.get(flat[position] << 32 | flat[neighbour], NO_RANK)
             value = rank << POSITION_BITS | position
             while node and tree[node] != value:
                 tree[node] = value
