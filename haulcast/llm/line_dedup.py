@@ -95,18 +95,20 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
     return F.when(comparable, let(F.least(F.length(first), F.length(second)), distance) <= max_edits).otherwise(False)
 
 
-def _substring_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
+def _substring_keys(utf32: Column, length: Column, max_edits: int, min_length: int) -> Column:
     """The index keys that a line looks up. The first `max_edits + 1` are its own segments.
 
     Some unchanged segment i has at most i edits before it and the others after it. So the first segment is sought
-    only at the start, the last only at the end, and segment i at most i places from its own.
+    only at the start, the last only at the end, and segment i at most i places from its own. The line comes
+    as UTF-32, in which a substring is found without walking over the characters before it.
     """
 
     def keys(length_class: Column) -> Column:
         size = F.floor(F.greatest(length_class * LENGTH_CLASS, F.lit(min_length)) / (max_edits + 1)).cast("int")
-        places = [(i, i * size + 1) for i in range(max_edits)] + [(max_edits, length - size + 1)]
-        places += [(i, i * size + 1 + shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
-        return F.array(*[F.xxhash64(length_class, F.lit(i), F.substring(line, start, size)) for i, start in places])
+        places = [(i, i * size) for i in range(max_edits)] + [(max_edits, length - size)]
+        places += [(i, i * size + shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
+        substrings = [(F.lit(i), F.substring(utf32, 4 * start + 1, 4 * size)) for i, start in places]
+        return F.array(*[F.xxhash64(length_class, *substring) for substring in substrings])
 
     own, lowest, highest = (F.floor((length + change) / LENGTH_CLASS) for change in (0, -max_edits, max_edits))
     neighbouring = F.when(lowest != highest, keys(lowest + highest - own)).otherwise(F.array())
@@ -182,11 +184,12 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length:
     )
 
     # Exact repeats collapse before the shuffle, which carries digests and keys but no text.
-    keys = _substring_keys(line, F.col("length"), max_edits, min_length)
+    keys = _substring_keys(F.col("utf32"), F.col("length"), max_edits, min_length)
     first_lines = checkpoint_and_release(
         rows.select(*ROW, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
         .where(line.rlike(r"\S"))
-        .withColumn("length", F.length(line))
+        .withColumn("utf32", F.encode(line, "UTF-32"))
+        .withColumn("length", F.shiftright(F.length("utf32"), 2))
         .select(F.unhex(F.md5(line)).alias("digest"), F.struct(*POSITION, keys.alias("keys")).alias("entry"))
         .groupBy("digest")
         .agg(F.min("entry").alias("entry"))
