@@ -20,7 +20,6 @@ from haulcast.llm.shared import (
     split_words,
     unpack_bytes,
 )
-from haulcast.session import small_table
 
 SYMBOL = r"[#*$%&|<>]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -238,15 +237,11 @@ def _leader(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return shrunk / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def _train_shard(examples: pa.Table, common: pa.Table, training: Training) -> pa.Table:
-    """Continue FTRL-Proximal (McMahan et al., 2013) from the `common` state over one shard, an example at a time."""
-    if not len(examples):
-        return common.slice(0, 0)
+def _train_shard(examples: pa.Table, state: np.ndarray, training: Training) -> pa.Table:
+    """Continue FTRL-Proximal (McMahan et al., 2013) from `state` over one shard, an example at a time."""
     examples = examples.sort_by([("turn", "ascending"), ("features", "ascending")])
     features, offsets = unpack_bytes(examples["features"].combine_chunks(), FEATURE)
-    z, n = state = np.zeros((2, training.n_features))
-    if len(common):
-        state += np.frombuffer(common["state"][0].as_buffer()).reshape(state.shape)
+    z, n = state = state.astype(np.float64)
     for _ in range(training.passes_per_round):
         for label, example in zip(examples["label"].to_numpy(), np.split(features, offsets[1:-1])):
             index, value = example["index"].astype(np.intp), example["value"].astype(np.float64)
@@ -255,11 +250,12 @@ def _train_shard(examples: pa.Table, common: pa.Table, training: Training) -> pa
             gradient = (_sigmoid(weights @ value) - label) * value
             n[index] = grown = squares + gradient**2
             z[index] += gradient - weights * (np.sqrt(grown) - np.sqrt(squares)) / training.alpha
-    return pa.table({"shard": examples["shard"][:1], "n_examples": [len(examples)], "state": [state.tobytes()]})
+    packed = state.astype(np.float32).tobytes()
+    return pa.table({"shard": examples["shard"][:1], "n_examples": [len(examples)], "state": [packed]})
 
 
 def _average_shards(shards: pa.Table) -> pa.Table:
-    states, _ = unpack_bytes(shards.sort_by("shard")["state"].combine_chunks(), "f8")
+    states, _ = unpack_bytes(shards.sort_by("shard")["state"].combine_chunks(), "f4")
     mean = states.reshape(len(shards), -1).mean(axis=0)
     return pa.table({"n_examples": [pc.sum(shards["n_examples"]).as_py()], "state": [mean.tobytes()]})
 
@@ -311,26 +307,22 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
         documents.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id")
         .select(F.pmod("turn", F.lit(training.n_shards)).alias("shard"), "turn", "label", "text")
+        .repartitionById(training.n_shards, F.col("shard").cast("int"))
         .mapInArrow(featurize, "shard long, turn long, label double, features binary")
     )
 
-    def train(shard: pa.Table, common: pa.Table) -> pa.Table:
-        return _train_shard(shard, common, training)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
+            yield from _train_shard(pa.Table.from_batches(shard), state, training).to_batches()
 
-    # The state is a table of one row, so only the last one reaches the Spark driver.
+    # Each partition is a shard, so examples are shuffled once. Only the averaged state reaches the Spark driver.
     schema = "n_examples long, state binary"
-    state = small_table(documents.sparkSession, [], schema)
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(training.n_shards - 1))).alias("shard")
+    n_examples, state = 0, np.zeros((2, training.n_features), np.float32)
     for _ in range(training.n_rounds):
-        state = checkpoint_and_release(
-            examples.groupBy("shard")
-            .cogroup(state.select(every_shard, "*").groupBy("shard"))
-            .applyInArrow(train, f"shard long, {schema}")
-            .groupBy()
-            .applyInArrow(_average_shards, schema)
-        )
-    n_examples, sums = state.first() or (0, bytes(16 * training.n_features))
-    return QualityModel(_leader(*np.frombuffer(sums).reshape(2, -1), training), n_examples)
+        averaged = examples.mapInArrow(train, f"shard long, {schema}").groupBy().applyInArrow(_average_shards, schema)
+        for row in averaged.collect():
+            n_examples, state = row.n_examples, np.frombuffer(row.state, np.float32).reshape(state.shape)
+    return QualityModel(_leader(*state.astype(np.float64), training), n_examples)
 
 
 def is_held_out(doc_id: Column) -> Column:
