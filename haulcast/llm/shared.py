@@ -31,7 +31,8 @@ def checkpoint_and_release(frame: DataFrame) -> DataFrame:
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        return frame.checkpoint()
+        # A frame reads the setting when it is made.
+        return frame.select("*").checkpoint()
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
 
