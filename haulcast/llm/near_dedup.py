@@ -191,7 +191,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` of the links (`node`, `other`) to its `root`, the smallest node reachable. Roots are left out.
 
     In each round a node hands its smaller neighbours to the least of them, and every edge then skips one step
-    towards the root: the small-star and large-star moves of Kiveris et al. (2014). Edges never multiply.
+    towards the root: the small-star and large-star moves of Kiveris et al. (2014). Edges never multiply, and those
+    of a node with many neighbours are spread over many tasks.
     """
     node, root = F.col("node"), F.col("root")
     edges = checkpoint_and_release(
@@ -200,16 +201,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         .withColumn("moved", F.lit(True))
     )
     while edges.where(F.col("moved")).count():
-        # Both sides of these joins are plain shuffles, so adaptive execution can split a hot root.
-        lowest = checkpoint_and_release(edges.groupBy("node").agg(F.min("root").alias("lowest"))).hint("merge")
-        is_extra = root != F.col("lowest")
+        nodes = checkpoint_and_release(
+            edges.unionByName(edges.select(root.alias("node")), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.count("*").alias("size"), F.min("root").alias("lowest"))
+        )
+        children = nodes.dropna(subset=["lowest"]).withColumnRenamed("size", "degree")
+        parents = nodes.select(node.alias("lowest"), "size", F.coalesce("lowest", "node").alias("target"))
+        moves = checkpoint_and_release(
+            join_with_salt(children, parents, "lowest").drop("size").withColumnRenamed("degree", "size")
+        )
+        mover = F.when(root == F.col("lowest"), node).otherwise(root)
         edges = checkpoint_and_release(
-            edges.join(lowest, "node")
-            .withColumns({"node": F.when(is_extra, root).otherwise(node), "root": F.col("lowest"), "moved": is_extra})
-            .drop("lowest")
-            .join(lowest.withColumnRenamed("node", "root"), "root", "left")
-            .groupBy("node", F.coalesce("lowest", "root").alias("root"))
-            .agg(F.bool_or(F.col("moved") | F.col("lowest").isNotNull()).alias("moved"))
+            join_with_salt(edges, moves, "node")
+            .select(mover.alias("node"), F.col("target").alias("root"), (root != F.col("target")).alias("moved"))
+            .groupBy("node", "root")
+            .agg(F.bool_or("moved").alias("moved"))
         )
     return edges.select("node", "root")
 
@@ -318,13 +325,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     mixed_tiles = join_with_salt(labelled, mixed_buckets, "bucket").select(
         "band", "doc_id", "component", in_main.alias("in_main"), F.inline(seats)
     )
-    merges = connected_components(_link_tiles(mixed_tiles, candidates, similarity)).toDF("star", "merged")
+    links = _link_tiles(mixed_tiles, candidates, similarity).unionByName(stars.toDF("node", "other"))
+    components = connected_components(links).toDF("doc_id", "root")
 
     resolved_sets = checkpoint_and_release(
-        distinct_sets.join(stars.hint("merge"), "doc_id", "left")
-        .withColumn("star", F.coalesce("star", "doc_id"))
-        .join(merges.hint("merge"), "star", "left")
-        .select("digest", "size", F.coalesce("merged", "star").alias("component_id"))
+        distinct_sets.join(components.hint("merge"), "doc_id", "left")
+        .select("digest", "size", F.coalesce("root", "doc_id").alias("component_id"))
     )
     linked = join_with_salt(sketches.where(takes_part).drop("registers"), resolved_sets, "digest")
     return (

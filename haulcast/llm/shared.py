@@ -50,7 +50,9 @@ def join_with_salt(rows: DataFrame, groups: DataFrame, key: str, how: str = "inn
         .select(key, F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts"))
     )
     n_salts = F.col("n_salts")
-    own_salt = F.when(n_salts.isNotNull(), F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0)
+    # A struct may hold a map, which Spark hashes only as text.
+    content = [F.col(name).cast("string") if kind.startswith("struct") else name for name, kind in rows.dtypes]
+    own_salt = F.when(n_salts.isNotNull(), F.pmod(F.xxhash64(*content), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(n_salts, F.lit(1)) - 1))
     salted_rows = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("salt"))
     salted_groups = groups.join(hot, key, "left").select(*groups.columns, every_salt.alias("salt"))

@@ -374,7 +374,7 @@ class Sharding:
 
 
 def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], sharding: Sharding) -> DataFrame:
-    """Disjoint ranges (`digest`, `first`, `last`) of the starts of all repeated windows.
+    """Disjoint ranges (`digest`, `copies`, `first`, `last`) of the starts of all repeated windows.
 
     A row of `texts` stands for `copies` occurrences of its `content`, which its `digest` identifies.
     """
@@ -455,7 +455,7 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
     )
     if any_crowded:
         crowd = checkpoint_and_release(undecided.where(F.col("crowded")).select("digest", "copies", "content"))
-        found = found.unionByName(_repeated_windows(crowd, min_bytes, anchor_sizes[1:], sharding))
+        found = found.unionByName(_repeated_windows(crowd, min_bytes, anchor_sizes[1:], sharding).drop("copies"))
 
     partly = found.groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     wholly = F.array(F.struct(F.lit(0).alias("first"), (F.col("n_bytes") - min_bytes).alias("last")))
@@ -465,9 +465,9 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
         .select("digest", "size", F.when(F.col("copies") > 1, wholly).otherwise(F.col("ranges")).alias("ranges"))
     )
     return (
-        join_with_salt(occurrences.select("digest", "source", "start"), decided, "digest")
-        .select(F.col("source").alias("digest"), "start", F.inline("ranges"))
-        .select("digest", *[(F.col("start") + F.col(edge)).alias(edge) for edge in ("first", "last")])
+        join_with_salt(occurrences.select("digest", "source", "copies", "start"), decided, "digest")
+        .select(F.col("source").alias("digest"), "copies", "start", F.inline("ranges"))
+        .select("digest", "copies", *[(F.col("start") + F.col(edge)).alias(edge) for edge in ("first", "last")])
     )
 
 
@@ -492,19 +492,20 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
 
     # The ranges are disjoint, so their starts and ends are in the same order, and a span ends at every gap.
     edges = windows.groupBy("digest").agg(
+        F.max("copies").alias("size"),
         F.sort_array(F.collect_list("first")).alias("starts"),
         F.sort_array(F.collect_list(F.col("last") + min_bytes)).alias("ends"),
     )
     starts = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
-    spans = checkpoint_and_release(edges.select("digest", starts.alias("start"), ends.alias("end")))
+    spans = checkpoint_and_release(edges.select("digest", "size", starts.alias("start"), ends.alias("end")))
 
+    # Copies of a long text are salted. Those of a short one, which has no spans, get keys that match nothing.
     content = F.coalesce(F.col("document.text").cast("string"), F.lit("")).cast("binary")
-    joined = (
-        documents.select(F.struct("*").alias("document"))
-        .withColumn("digest", F.unhex(F.md5(content)))
-        .join(spans.hint("merge"), "digest", "left")
-        .select("document", content.alias("content"), *[F.coalesce(c, F.array()).alias(c) for c in ("start", "end")])
+    key = F.when(F.length(content) >= min_bytes, F.md5(content)).otherwise(F.sha1(F.col("document").cast("string")))
+    rows = documents.select(F.struct("*").alias("document")).withColumn("digest", F.unhex(key))
+    joined = join_with_salt(rows, spans, "digest", "left").select(
+        "document", content.alias("content"), *[F.coalesce(edge, F.array()).alias(edge) for edge in ("start", "end")]
     )
 
     def between_spans(text: Column) -> Column:
