@@ -12,7 +12,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import parse_number, path_asset, path_group, row_month, trimmed
@@ -119,8 +119,8 @@ def _roles_by_name(located: dict[str, DataFrame], settings: Settings) -> dict[tu
     }
 
 
-def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
-    """Give every raw column its role. Only one row per column reaches the Spark driver."""
+def plan_features(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
+    """Give every raw column its role and categories, in one scan. One row per column reaches the Spark driver."""
     named_roles = _roles_by_name(located, settings)
     candidates = [key for key, role in named_roles.items() if role is None]
 
@@ -132,16 +132,23 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
         "n_compact_dates": text.rlike(r"\A\d{8}\z") & F.try_to_date(text, "yyyyMMdd").isNotNull(),
     }
     # Counting first means that each distinct text is parsed once.
-    profile = (
-        unpivot_fields(located, candidates)
-        .groupBy("field_no", "cell")
-        .count()
+    counts = unpivot_fields(located, candidates).groupBy("field_no", "cell").count()
+    # These are all the cells of a categorical column, null included. Each task drops the rest before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("field_no").orderBy(F.desc("count")))
+    commonest = (
+        counts.withColumn("rank", rank)
+        .where(F.col("rank") <= settings.max_categories + 1)
         .groupBy("field_no")
+        .agg(F.sort_array(F.collect_list("cell")).alias("commonest"))
+    )
+    profile = (
+        counts.groupBy("field_no")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("cell").alias("n_distinct"),
             *[F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()],
         )
+        .join(commonest, "field_no")
         .transform(name_fields, candidates)
     )
     n_rows, n_distinct = F.col("n_rows"), F.col("n_distinct")
@@ -154,28 +161,21 @@ def plan_roles(located: dict[str, DataFrame], settings: Settings = Settings()) -
         .when((n_distinct <= settings.max_categories) & ~date_like, "categorical")
         .otherwise("count_only")
     )
-    judged = {row[:2]: FieldPlan(*row) for row in profile.select("source", "field", role, n_distinct).collect()}
+    categories = F.when(role == "categorical", F.col("commonest")).otherwise(F.array())
+    rows = profile.select("source", "field", role, n_distinct, categories).collect()
+    judged = {row[:2]: FieldPlan(*row) for row in rows}
 
     plan = []
     for key, named_role in named_roles.items():
-        without_rows = FieldPlan(*key, "categorical", n_distinct=0, has_rows=False)
-        plan.append(FieldPlan(*key, named_role) if named_role else judged.get(key, without_rows))
+        without_rows = FieldPlan(*key, "categorical", n_distinct=0, categories=[], has_rows=False)
+        plan.append(FieldPlan(*key, named_role, categories=[]) if named_role else judged.get(key, without_rows))
     return plan
 
 
-def plan_features(located: dict[str, DataFrame], settings: Settings = Settings()) -> list[FieldPlan]:
-    """The roles, and the categories of those columns that the roles prove to have only a few."""
-    plan = plan_roles(located, settings)
-    categorical = [item for item in plan if item.role == "categorical"]
-    vocabularies = unpivot_fields(located, categorical).groupBy("field_no").agg(F.collect_set("cell"))
-    categories = {categorical[number]: sorted(cells) for number, cells in vocabularies.collect()}
-    return [item._replace(categories=categories.get(item, [])) for item in plan]
-
-
 def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Which raw columns become features and of what kind, and why the others do not."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
-    plan = plan_roles(locate_by_path(tables), settings)
+    plan = plan_features(locate_by_path(tables), settings)
     return small_table(spark, plan, PLAN_SCHEMA).select("source", "field", "role", "n_distinct")
 
 
@@ -321,7 +321,7 @@ def monthly_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
-    return aggregate_numbers(located, plan_roles(located))
+    return aggregate_numbers(located, plan_features(located))
 
 
 def approx_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def monthly_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled and the distinct cells of every text field per group-month."""
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
     located = locate_by_path(tables)
-    return aggregate_texts(located, plan_roles(located)).drop("categories", "shares")
+    return aggregate_texts(located, plan_features(located)).drop("categories", "shares")
 
 
 def monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:

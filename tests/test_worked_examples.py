@@ -6,10 +6,10 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from haulcast.operators import audit, features, hierarchy, indicators, predictors, reports
+from haulcast.operators import audit, features, hierarchy, indicators, models, predictors, reports, training
 from haulcast.plans import refresh
 from haulcast.session import small_table
-from haulcast.settings import DataValidationError
+from haulcast.settings import DRIVER_FIELDS, DataValidationError
 from tests.fleet import write_tables
 
 JANUARY, FEBRUARY, APRIL = date(2025, 1, 1), date(2025, 2, 1), date(2025, 4, 1)
@@ -104,17 +104,118 @@ def test_job_gives_the_worked_result(spark, folder, job, where, columns, wanted)
     assert len(found) == len(wanted) and all(found.count(row) == wanted.count(row) for row in wanted)
 
 
+MONTHS = [date(2024 + place // 12, place % 12 + 1, 1) for place in range(15)]
+
+
+@pytest.fixture(scope="module")
+def history(tmp_path_factory):
+    """Fifteen months in which three sources of group G read the month's number, from 0, and availability rises by 2.
+
+    G has the assets A0 to A5, of which A0 has no repair times, and R, which retires after month 9. The group of
+    asset N has no dated rows. Months 6 to 10 are thus for training, and months 11 to 13 are the holdout.
+    """
+    n_months = {f"A{number}": 15 for number in range(6)} | {"R": 10, "N": 15}
+    sheet = [
+        {"ano_mes": f"{month:%Y%m}", "equipamento": asset, "df_real": str(50 + 2 * place)}
+        | {"mttr": "4" if "A1" <= asset <= "A5" else None}
+        for asset, length in n_months.items()
+        for place, month in enumerate(MONTHS[:length])
+    ]
+    readings = [
+        {"tplnr": "G-A0", "calmonth": f"{month:%Y%m}"} | dict.fromkeys(DRIVER_FIELDS.values(), str(place))
+        for place, month in enumerate(MONTHS)
+    ]
+    tables = {
+        "fleet_indicators": [row | {"row_id": i, "universe": "carga"} for i, row in enumerate(sheet)],
+        "amc_notifications": [{"tplnr": f"{'H' if asset == 'N' else 'G'}-{asset}"} for asset in n_months],
+        **dict.fromkeys(["ams_counter", "apr_activities", "backlog_orders"], readings),
+    }
+    return write_tables(tmp_path_factory.mktemp("history"), tables)
+
+
+HISTORY_CASES = [
+    (
+        predictors.driver_panel,
+        {"asset_id": "R"},
+        f"df_real {HOURS}_lag_0 {HOURS}_lag_6 ams_calendar__imaindi265_mean_lag_0",
+        [(62, 6, 0, None), (64, 7, 1, None), (66, 8, 2, None), (68, 9, 3, None)],
+    ),
+    (
+        predictors.analytic_base,
+        {"month": MONTHS[6]},
+        "group_id n_predictors n_observed predictor_sum",
+        [("G", 287, 287, 357)] * 7 + [("H", 287, 0, None)],
+    ),
+    (
+        training.select_predictors,
+        {"predictor": f"{HOURS}_lag_0"},
+        "n_observed decision",
+        [(51, "kept"), (40, "kept")] + [(0, "never_observed")] * 3,
+    ),
+    (
+        training.row_coverage_audit,
+        {"n_predictors": 259},
+        "response labelled_rows dropped_rows train_rows holdout_rows train_months status",
+        [("df_real", 59, 8, 33, 18, 5, "ok"), ("mttr", 40, 0, 25, 15, 5, "insufficient")],
+    ),
+    (
+        training.column_coverage_filter,
+        {"predictor": f"{HOURS}_lag_6"},
+        "response train_rows n_observed coverage kept",
+        [("df_real", 33, 33, 1, True), ("mttr", 25, 25, 1, True)],
+    ),
+    (
+        training.training_set,
+        {"asset_id": "A1", "split": "holdout"},
+        "response current_value label n_observed",
+        [("df_real", 72, 74, 21), ("df_real", 74, 76, 21), ("df_real", 76, 78, 21)],
+    ),
+    (
+        training.walk_forward_folds,
+        {},
+        "fold train_rows test_rows last_train_month test_months",
+        [(0, 21, 6, MONTHS[9], [MONTHS[10]]), (1, 27, 6, MONTHS[10], [MONTHS[11]])],
+    ),
+    (
+        training.holdout_overlap_check,
+        {},
+        "scheme train_rows holdout_rows shared_months out_of_sample",
+        [("by_month", 33, 18, 0, True), ("by_asset", 30, 21, 3, False)],
+    ),
+    (
+        training.persistence_baseline,
+        {"asset_id": "A0"},
+        "actual predicted error abs_error",
+        [(74, 72, -2, 2), (76, 74, -2, 2), (78, 76, -2, 2)],
+    ),
+    (models.impute_and_standardize, {"predictor": f"{HOURS}_lag_0"}, "n_imputed median", [(0, 8)]),
+    (models.impute_and_standardize, {"n_imputed": 33}, "median center scale holdout_max", [(0, 0, 1, 0)] * 14),
+]
+
+
+@pytest.mark.parametrize(
+    ("job", "where", "columns", "wanted"), HISTORY_CASES, ids=[case[0].__name__ for case in HISTORY_CASES]
+)
+def test_training_job_gives_the_worked_result(spark, history, job, where, columns, wanted):
+    rows = [row for row in job(spark, history).collect() if where.items() <= row.asDict().items()]
+    found = [tuple(row[name] for name in columns.split()) for row in rows]
+    assert len(found) == len(wanted) and all(found.count(row) == wanted.count(row) for row in wanted)
+
+
 def test_roles_at_the_edges_of_their_rules(spark):
     columns = {
         "numeric": [*map(str, range(38)), None, "x"],
         "count_only": [*map(str, range(37)), None, "x", "x"],
         "near_unique": [f"x{min(i, 38)}" for i in range(40)],
         "categorical": [f"x{i % 20}" for i in range(40)],
+        "categorical_too": [f"x{i}" if i < 20 else None for i in range(40)],
         "count_only_too": [f"x{i % 21}" for i in range(40)],
     }
     table = small_table(spark, zip(*columns.values()), ", ".join(f"{name} string" for name in columns))
-    plan = features.plan_roles({"source": table})
+    plan = features.plan_features({"source": table})
     assert [item.role for item in plan] == [name.removesuffix("_too") for name in columns]
+    twenty = sorted(f"x{i}" for i in range(20))
+    assert [item.categories for item in plan] == [[], [], [], twenty, twenty, []]
 
 
 def test_a_refresh_replaces_only_touched_months_and_can_be_repeated_after_a_stop(spark, tmp_path, monkeypatch):
