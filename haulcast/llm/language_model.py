@@ -2,6 +2,10 @@
 
 Both are bigram models with interpolated absolute discounting over one vocabulary, so their losses can be compared
 token by token. The target model is counted on all examples of wanted text, the background model on the whole corpus.
+
+The vocabulary and the models grow with the corpus, so only frequent words are broadcast and all others are joined.
+Texts travel in blocks of a few megabytes. A block asks once for each of its distinct words and bigrams, so even the
+commonest is no hot key.
 """
 
 from collections.abc import Iterator
@@ -9,31 +13,58 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.llm.shared import checkpoint_and_release, in_slices, split_words
+from haulcast.llm.shared import checkpoint_and_release, in_slices, run_starts, scramble, split_words
 
 # The token that ends a text and is the context of its first word, and the token for all words outside the vocabulary.
 BOUNDARY = 0
 UNKNOWN = 1
+FIRST_WORD = 2
+
+# Two tokens make one 64-bit bigram. Numbers from here on stand for the words that a block has yet to look up.
+PENDING = 2**31
 
 MODELS = ("target", "background")
+UNIGRAM_COUNTS = [*MODELS, *[f"{model}_followers" for model in MODELS]]
 SLICE_BYTES = 4 * 2**20
+SHARD_TOKENS = 2**21
+
+
+def _compress(*columns: np.ndarray) -> bytes:
+    """Store equally long columns of integers. With bytes of equal rank side by side, small numbers take little room."""
+    planes = np.array(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.array([len(columns), len(columns[0])], "<i8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
 
+def _decompress(cell: pa.BinaryScalar) -> np.ndarray:
+    """The columns that `_compress` stored."""
+    data = cell.as_buffer()
+    shape = np.frombuffer(data, "<i8", count=2)
+    planes = np.frombuffer(pa.decompress(data[shape.nbytes :], 8 * int(shape.prod()), "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.copy().view("<i8").reshape(shape)
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every token of the texts as `context << 32 | token`, and the row of its text."""
-    words = split_words(texts)
-    known = pc.index_in(pc.utf8_lower(words.distinct), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-    tokens = np.insert((known + UNKNOWN + 1)[words.ids], words.offsets[1:], BOUNDARY)
-    return np.roll(tokens, 1) << 32 | tokens, np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
 
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """Every token of a block as `context << 32 | token`."""
+    return np.roll(tokens, 1) << 32 | tokens
 
-def shared_vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
-    """The lower-cased words that occur twice in the target and make up `min_word_share` of it.
 
-    There can be no more than 1 / `min_word_share` of them, which bounds what is collected and broadcast.
+def _deal(bigrams: np.ndarray, n_shards: int) -> dict[int, np.ndarray]:
+    """For each shard, the ascending positions of the bigrams that it counts."""
+    shards = (scramble(bigrams.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    starts = run_starts(shards[order])
+    return dict(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
+def shared_vocabulary(target: DataFrame, broadcast_share: float) -> tuple[pa.Array, DataFrame]:
+    """Every lower-cased word that occurs at least twice in the target, as a head and a tail.
+
+    The head lists those with `broadcast_share` of the target, commonest first, and their tokens count up from
+    `FIRST_WORD`. The tail is a table of all others (`word`, `token`), whose tokens follow without a gap.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,113 +76,207 @@ def shared_vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
         target.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     )
     n_words = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(2, min_word_share * n_words))
-    return frequent.select("word").toArrow()["word"].combine_chunks().sort()
+    vocabulary, is_frequent = counts.where(F.col("n") >= 2), F.col("n") >= broadcast_share * n_words
+    head = vocabulary.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
+    # Row numbers are consecutive within a partition, so shifting each partition closes the gaps between them.
+    numbered = checkpoint_and_release(
+        vocabulary.where(~is_frequent).select(
+            "word", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
+        )
+    )
+    words_before = len(head) + F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    shifts = (
+        numbered.groupBy("part")
+        .agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+        .select("part", (FIRST_WORD + words_before - F.col("first_row")).alias("shift"))
+    )
+    tail = numbered.join(F.broadcast(shifts), "part").select("word", (F.col("row") + F.col("shift")).alias("token"))
+    return head["word"].combine_chunks(), tail
 
-def bigram_losses(target: DataFrame, background: DataFrame, vocabulary: pa.Array, discount: float) -> DataFrame:
-    """For each `bigram` of the background, its `share` of the background and its loss in bits under both models.
 
-    P(token | context) takes `discount` from every bigram seen and spreads it by the add-one unigram probability.
-    """
+def token_blocks(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """One row per `block` of texts: their `doc_ids`, and their `n_tokens` compressed `tokens`, end to end."""
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
-            bigrams, counts = np.unique(_bigrams(batch["text"], vocabulary)[0], return_counts=True)
-            yield pa.record_batch({"bigram": bigrams, "n": counts})
+            words = split_words(batch["text"])
+            lowered = pc.utf8_lower(words.distinct)
+            ranks = pc.index_in(lowered, head.value).fill_null(-1).to_numpy().astype(np.int64)
+            is_pending = ranks < 0
+            tokens = np.where(is_pending, PENDING + np.cumsum(is_pending) - 1, FIRST_WORD + ranks)
+            yield pa.record_batch(
+                {
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "n_tokens": [len(words.ids) + len(batch)],
+                    "tokens": [_compress(np.insert(tokens[words.ids], words.offsets[1:], BOUNDARY))],
+                    "pending": [" ".join(lowered.filter(is_pending).to_numpy(zero_copy_only=False))],
+                }
+            )
 
-    in_target = target.mapInArrow(count_bigrams, "bigram long, n long").toDF("bigram", "target")
-    in_background = background.mapInArrow(count_bigrams, "bigram long, n long").toDF("bigram", "background")
-    counts = checkpoint_and_release(
-        in_target.unionByName(in_background, allowMissingColumns=True)
-        .groupBy("bigram")
-        .agg(*[F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS])
-    ).withColumns({"context": F.shiftright("bigram", 32), "token": F.col("bigram").bitwiseAND(2**32 - 1)})
-
-    # Every token is also a context once, so this table, with a row per token of the vocabulary, serves both roles.
-    contexts = checkpoint_and_release(
-        counts.groupBy("context").agg(
-            *[F.sum(model).alias(f"{model}_context") for model in MODELS],
-            *[F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in MODELS],
-        )
+    def fill_in_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in (batch.slice(i, 1) for i in range(len(batch))):
+                (tokens,), found = _decompress(block["tokens"][0]), block["found"].flatten()
+                answers = np.full(len(tokens), UNKNOWN)
+                answers[found.field("place").to_numpy()] = found.field("token").to_numpy()
+                is_pending = tokens >= PENDING
+                tokens[is_pending] = answers[tokens[is_pending] - PENDING]
+                kept = {name: block[name] for name in ("block", "doc_ids", "n_tokens")}
+                yield pa.record_batch(kept | {"tokens": [_compress(tokens)]})
+
+    # The block numbers are stored before anything relies on them.
+    schema = "doc_ids array<long>, n_tokens long, tokens binary"
+    blocks = checkpoint_and_release(
+        texts.mapInArrow(look_up_head, f"{schema}, pending string").withColumn("block", F.monotonically_increasing_id())
+    )
+    in_tail = (
+        blocks.select("block", F.posexplode(F.split("pending", " ")).alias("place", "word"))
+        .join(tail.hint("merge"), "word")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "token")).alias("found"))
     )
-    unigrams = contexts.select(
-        F.col("context").alias("token"), *[F.col(f"{model}_context").alias(f"{model}_token") for model in MODELS]
+    return checkpoint_and_release(
+        blocks.drop("pending")
+        .join(in_tail.hint("merge"), "block", "left")
+        .mapInArrow(fill_in_tail, f"block long, {schema}")
     )
-    totals = contexts.agg(*[F.coalesce(F.sum(f"{model}_context"), F.lit(0)).alias(model) for model in MODELS]).first()
 
-    def loss(model: str) -> Column:
-        unigram = (F.col(f"{model}_token") + 1) / (totals[model] + len(vocabulary) + 2)
-        mass = F.greatest(F.col(model) - discount, F.lit(0.0)) + discount * F.col(f"{model}_followers") * unigram
-        return -F.log2(F.coalesce(F.try_divide(mass, F.col(f"{model}_context")), unigram))
 
-    return (
-        counts.where(F.col("background") > 0)
-        .join(F.broadcast(contexts), "context")
-        .join(F.broadcast(unigrams), "token")
-        .select(
-            "bigram",
-            (F.col("background") / max(totals["background"], 1)).alias("share"),
-            *[loss(model).alias(model) for model in MODELS],
+def count_models(target: DataFrame, background: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
+    """Count all bigrams and unigrams of two tables of blocks.
+
+    A corpus has nearly as many bigrams as words, so they are shuffled in one parcel per block and shard. The first
+    result answers each parcel of the background (`block`, `shard`) with the `counts` of its bigrams in both models.
+    The second has each `token` with its counts and its numbers of distinct followers.
+    """
+
+    def make_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, tokens in zip(batch["block"], batch["tokens"]):
+                bigrams, counts = np.unique(_bigrams(_decompress(tokens)[0]), return_counts=True)
+                dealt = _deal(bigrams, n_shards)
+                # Contexts ascend, so their steps are small numbers.
+                parcels = [
+                    _compress(np.diff(bigrams[own] >> 32, prepend=0), bigrams[own] & (2**32 - 1), counts[own])
+                    for own in dealt.values()
+                ]
+                yield pa.record_batch({"block": pa.repeat(block, len(dealt)), "shard": list(dealt), "parcel": parcels})
+
+    def count_shard(shard: pa.Table) -> pa.Table:
+        parcels = [_decompress(parcel) for parcel in shard["parcel"]]
+        sizes, is_target = [parcel.shape[1] for parcel in parcels], shard["is_target"].to_numpy()
+        listed = np.concatenate([np.cumsum(steps) << 32 | tokens for steps, tokens, _ in parcels])
+        n, in_target = np.concatenate([parcel[2] for parcel in parcels]), np.repeat(is_target, sizes)
+        bigrams, places = np.unique(listed, return_inverse=True)
+        counts = np.array([np.bincount(places, n * in_target), np.bincount(places, n * ~in_target)], np.int64)
+
+        places = np.split(places, np.cumsum(sizes)[:-1])
+        answers = [_compress(*counts[:, places[i]]) for i in np.flatnonzero(~is_target)]
+        # A last row, without a block, sums up the shard by context.
+        starts = run_starts(bigrams >> 32)
+        summary = _compress(bigrams[starts] >> 32, *np.add.reduceat(np.vstack([counts, counts > 0]), starts, axis=1))
+        blocks = pa.array([*shard["block"].filter(~is_target).to_pylist(), None], pa.int64())
+        return pa.table(
+            {"block": blocks, "shard": pa.repeat(shard["shard"][0], len(blocks)), "counts": [*answers, summary]}
         )
+
+    def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for summary in batch["counts"]:
+                yield pa.record_batch(dict(zip(["token", *UNIGRAM_COUNTS], _decompress(summary))))
+
+    schema = "block long, shard long, parcel binary"
+    from_target = target.mapInArrow(make_parcels, schema).withColumn("is_target", F.lit(True))
+    from_background = background.mapInArrow(make_parcels, schema).withColumn("is_target", F.lit(False))
+    counted = checkpoint_and_release(
+        from_target.unionByName(from_background)
+        .groupBy("shard")
+        .applyInArrow(count_shard, "block long, shard long, counts binary")
+    )
+    # Every token is also a context once, so the sums by context serve both roles.
+    unigrams = checkpoint_and_release(
+        counted.where(F.col("block").isNull())
+        .mapInArrow(list_contexts, ", ".join(f"{name} long" for name in ["token", *UNIGRAM_COUNTS]))
+        .groupBy("token")
+        .agg(*[F.sum(name).alias(name) for name in UNIGRAM_COUNTS])
     )
+    return counted.where(F.col("block").isNotNull()), unigrams
 
 
 def cross_entropy_difference(
-    documents: DataFrame,
-    target: DataFrame,
-    min_word_share: float = 1e-5,
-    discount: float = 0.7,
-    broadcast_share: float = 5e-7,
+    documents: DataFrame, target: DataFrame, *, discount: float = 0.7, broadcast_share: float = 5e-7
 ) -> DataFrame:
     """Give each row its bits per token under both models, and their difference: the lower, the more like `target`.
 
     Tokens are the lower-cased words between ASCII white space and one end mark, so a null or empty text has one
-    token. An empty target gives a uniform model. Every row is counted and scored, repeated rows and null ids too;
-    other columns are ignored.
+    token. Words that the target holds less than twice are one unknown word, and an empty target gives a uniform
+    model. Every row is counted and scored, repeated rows and null ids too; other columns are ignored.
 
-    Bigrams with at least `broadcast_share` of the corpus, of which there are at most 1 / `broadcast_share`, are
-    broadcast. All others are joined, so the models may be of any size, and no key of that join is hot.
+    P(token | context) takes `discount` from every bigram seen and spreads it by the add-one unigram probability.
+
+    Words with at least `broadcast_share` of the text, of which there are at most 1 / `broadcast_share`, are
+    broadcast. All others are joined, so the models may be of any size, and that share does not change the result.
     """
-    corpus = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    target = checkpoint_and_release(target.select(F.col("text").cast("string")))
-    vocabulary = shared_vocabulary(target, min_word_share)
-    losses = bigram_losses(target, corpus.select("text"), vocabulary, discount)
-    is_frequent = F.col("share") >= broadcast_share
-    frequent = documents.sparkSession.sparkContext.broadcast(losses.where(is_frequent).drop("share").toArrow())
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value.to_pandas().set_index("bigram")
-        for batch in in_slices(batches, "text", SLICE_BYTES):
-            bigrams, rows = _bigrams(batch["text"], vocabulary)
-            places = known.index.get_indexer(bigrams)
-            rare = np.flatnonzero(places < 0)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.bincount(rows),
-                "rare": pa.ListArray.from_arrays(np.searchsorted(rows[rare], np.arange(len(batch) + 1)), bigrams[rare]),
-            }
-            sums = {model: np.bincount(rows, np.append(known[model], 0.0)[places]) for model in MODELS}
-            yield pa.record_batch(columns | sums)
-
-    # The row numbers are stored before anything relies on them.
-    schema = "doc_id long, n_tokens long, rare array<long>, target double, background double"
-    partly_scored = checkpoint_and_release(
-        corpus.mapInArrow(score_frequent, schema).withColumn("row", F.monotonically_increasing_id())
-    )
-    rare_losses = (
-        partly_scored.select("row", F.explode("rare").alias("bigram"))
-        .join(losses.where(~is_frequent).hint("merge"), "bigram")
-        .groupBy("row")
-        .agg(*[F.sum(model).alias(f"rare_{model}") for model in MODELS])
+    spark, text = documents.sparkSession, F.col("text").cast("string")
+    target = target.select(F.lit(None).cast("long").alias("doc_id"), text)
+    head, tail = shared_vocabulary(target, broadcast_share)
+    n_token_ids = FIRST_WORD + len(head) + tail.count()
+    if n_token_ids > PENDING:
+        raise ValueError(f"a vocabulary of {n_token_ids} tokens does not fit into 31-bit ids")
+    shared_head = spark.sparkContext.broadcast(head)
+    blocks = {
+        "target": token_blocks(target, shared_head, tail),
+        "background": token_blocks(documents.select(F.col("doc_id").cast("long"), text), shared_head, tail),
+    }
+    totals = {model: blocks[model].agg(F.sum("n_tokens")).first()[0] or 0 for model in MODELS}
+    n_shards = sum(totals.values()) // SHARD_TOKENS + 1
+    bigram_counts, unigrams = count_models(blocks["target"], blocks["background"], n_shards)
+    is_frequent = F.col("background") >= broadcast_share * max(totals["background"], 1)
+    frequent = spark.sparkContext.broadcast(unigrams.where(is_frequent).toArrow())
+
+    def list_rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, tokens in zip(batch["block"], batch["tokens"]):
+                distinct = pc.unique(_decompress(tokens)[0])
+                rare = distinct.filter(pc.invert(pc.is_in(distinct, frequent.value["token"])))
+                yield pa.record_batch({"block": pa.repeat(block, len(rare)), "token": rare})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in (batch.slice(i, 1) for i in range(len(batch))):
+                (tokens,), rare = _decompress(block["tokens"][0]), block["rare"].flatten()
+                bigrams, places = np.unique(_bigrams(tokens), return_inverse=True)
+                dealt, counts = _deal(bigrams, n_shards), np.zeros((len(MODELS), len(bigrams)))
+                for answer in block["answers"].flatten():
+                    counts[:, dealt[answer["shard"].as_py()]] = _decompress(answer["counts"])
+
+                words = {name: np.append(frequent.value[name], rare.field(name)) for name in ["token", *UNIGRAM_COUNTS]}
+                token = pc.index_in(tokens, pa.array(words["token"])).to_numpy()
+                context = np.roll(token, 1)
+                ends = np.flatnonzero(tokens == BOUNDARY) + 1
+                n_tokens = np.diff(ends, prepend=0)
+                columns = {"doc_id": block["doc_ids"].flatten(), "n_tokens": n_tokens}
+                for model, seen in zip(MODELS, counts):
+                    n, followers = words[model], words[f"{model}_followers"]
+                    unigram = (n[token] + 1) / (totals[model] + n_token_ids)
+                    mass = np.maximum(seen[places] - discount, 0) + discount * followers[context] * unigram
+                    probability = np.where(n[context] > 0, mass / np.maximum(n[context], 1), unigram)
+                    columns[f"{model}_entropy"] = np.add.reduceat(-np.log2(probability), ends - n_tokens) / n_tokens
+                yield pa.record_batch(columns)
+
+    corpus = blocks["background"]
+    rare_unigrams = (
+        corpus.mapInArrow(list_rare_tokens, "block long, token long")
+        .join(unigrams.where(~is_frequent).hint("merge"), "token")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("token", *UNIGRAM_COUNTS)).alias("rare"))
     )
-    entropies = [
-        ((F.col(model) + F.coalesce(f"rare_{model}", F.lit(0.0))) / F.col("n_tokens")).alias(f"{model}_entropy")
-        for model in MODELS
-    ]
+    answers = bigram_counts.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("answers"))
     return (
-        partly_scored.join(rare_losses.hint("merge"), "row", "left")
-        .select("doc_id", "n_tokens", *entropies)
+        corpus.join(answers.hint("merge"), "block")
+        .join(rare_unigrams.hint("merge"), "block", "left")
+        .mapInArrow(score, "doc_id long, n_tokens long, target_entropy double, background_entropy double")
         .withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
     )
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haulcast.llm import language_model
 from haulcast.llm.language_model import cross_entropy_difference
 from haulcast.llm.quality import Training, apply_quality_rules, quality_scores, train_quality_model
 from haulcast.session import small_table
@@ -110,7 +111,7 @@ def test_entropies_equal_those_of_plain_bigram_models(spark, n_targets):
     expected = zip(plain_entropies(texts, target, vocabulary), plain_entropies(texts, texts, vocabulary))
     expected = {doc_id: (a, b, a - b) for (doc_id, _), (a, b) in zip(rows, expected)}
 
-    # With this share some bigrams are broadcast, and most are joined.
+    # With this share some words are broadcast, and most are joined.
     scored = cross_entropy_difference(
         documents_of(spark, rows), documents_of(spark, enumerate(target)), broadcast_share=0.001
     ).collect()
@@ -120,6 +121,29 @@ def test_entropies_equal_those_of_plain_bigram_models(spark, n_targets):
     assert not n_targets or expected[7][2] < expected[8][2]
 
 
+def test_words_seen_twice_stay_in_the_vocabulary_of_a_large_target(spark):
+    target = [*[prose(i, 25_000) for i in range(10)], "quartz zephyr", "Quartz Zephyr"]
+    texts = ["quartz zephyr", "never heard", target[0], prose(99, 5000)]
+    vocabulary = {word for word, n in Counter(words_of(" ".join(target).lower())).items() if n > 1}
+
+    scored = cross_entropy_difference(documents_of(spark, enumerate(texts)), documents_of(spark, enumerate(target)))
+    found = sorted(scored.collect())
+    assert [row.target_entropy for row in found] == pytest.approx(plain_entropies(texts, target, vocabulary))
+    assert [row.background_entropy for row in found] == pytest.approx(plain_entropies(texts, texts, vocabulary))
+
+
+def test_entropies_hold_over_many_blocks_and_shards_with_every_word_joined(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    target, texts = [prose(i, 200) for i in range(10)], [*ODD_TEXTS, *[prose(i, 200) for i in range(5, 20)]]
+    vocabulary = {word for word, n in Counter(words_of(" ".join(target))).items() if n > 1}
+
+    documents, examples = documents_of(spark, enumerate(texts)), documents_of(spark, enumerate(target))
+    found = sorted(cross_entropy_difference(documents, examples, broadcast_share=1).collect())
+    assert [row.target_entropy for row in found] == pytest.approx(plain_entropies(texts, target, vocabulary))
+    assert [row.background_entropy for row in found] == pytest.approx(plain_entropies(texts, texts, vocabulary))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     nothing = documents_of(spark, [])
     assert apply_quality_rules(nothing).collect() == cross_entropy_difference(nothing, nothing).collect() == []
