@@ -6,6 +6,7 @@ length (Li, Deng, Wang and Feng, 2011). Candidates are verified with a banded bi
 is written with built-in functions, so no Python runs on the executors.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,9 +72,18 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     return F.aggregate(columns, start, advance, lambda last: last.distance)
 
 
-def within_edits(first: Column, second: Column, max_edits: int) -> Column:
+def _lengths_for_edits(max_edits: int, full_length: int) -> list[int]:
+    """The length that the longer of two lines needs for one edit, for two, and so on up to `max_edits`.
+
+    `full_length` characters earn `max_edits`. The first edit has to be earned in full; further ones are rounded.
+    """
+    return [math.ceil(max(edits - 0.5, 1) * full_length / max_edits) for edits in range(1, max_edits + 1)]
+
+
+def within_edits(first: Column, second: Column, max_edits: int, full_length: int | None = None) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions of code points separate two strings.
 
+    If the longer one has less than `full_length` characters, the edits shrink in proportion.
     Their common prefix and suffix cost no edits, so only what lies between enters the matrix.
     """
 
@@ -91,32 +101,56 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
 
         return let(_common_length(lambda n: F.startswith(first, F.left(second, n)), shorter), after)
 
-    comparable = F.abs(F.length(first) - F.length(second)) <= max_edits
-    return F.when(comparable, let(F.least(F.length(first), F.length(second)), distance) <= max_edits).otherwise(False)
+    allowed = F.lit(max_edits)
+    if full_length:
+        longer = F.greatest(F.length(first), F.length(second))
+        allowed = sum((longer >= needed).cast("int") for needed in _lengths_for_edits(max_edits, full_length))
+    comparable = F.abs(F.length(first) - F.length(second)) <= allowed
+    return F.when(comparable, let(F.least(F.length(first), F.length(second)), distance) <= allowed).otherwise(False)
 
 
 def _substring_keys(utf32: Column, length: Column, max_edits: int, min_length: int) -> Column:
-    """The index keys that a line looks up. The first `max_edits + 1` are its own segments.
+    """The index keys that a line looks up. Its own segments are among the first `max_edits + 1`.
 
     Some unchanged segment i has at most i edits before it and the others after it. So the first segment is sought
     only at the start, the last only at the end, and segment i at most i places from its own. The line comes
     as UTF-32, in which a substring is found without walking over the characters before it.
+
+    Below `min_length` each length has its own index, with no more segments than its fewer edits need.
     """
 
-    def keys(length_class: Column) -> Column:
-        size = F.floor(F.greatest(length_class * LENGTH_CLASS, F.lit(min_length)) / (max_edits + 1)).cast("int")
-        places = [(i, i * size) for i in range(max_edits)] + [(max_edits, length - size)]
-        places += [(i, i * size + shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
+    def keys(index: Column, shortest: Column, edits: int) -> Column:
+        size = F.floor(shortest / (edits + 1)).cast("int")
+        places = [(i, i * size) for i in range(edits)] + [(edits, length - size)]
+        places += [(i, i * size + shift) for i in range(edits) for shift in range(-i, i + 1) if shift]
         substrings = [(F.lit(i), F.substring(utf32, 4 * start + 1, 4 * size)) for i, start in places]
-        return F.array(*[F.xxhash64(length_class, *substring) for substring in substrings])
+        return F.array(*[F.xxhash64(index, *substring) for substring in substrings])
+
+    def class_keys(length_class: Column) -> Column:
+        return keys(length_class, F.greatest(length_class * LENGTH_CLASS, F.lit(min_length)), max_edits)
+
+    def short_keys(other: Column) -> Column:
+        # A line is cut for the most edits that it is allowed with any partner, which may be as much longer.
+        found = F.array()
+        for edits, needed in enumerate(_lengths_for_edits(max_edits, min_length), start=1):
+            applies = (other + edits >= needed) & (F.abs(other - length) <= edits)
+            found = F.when(applies, keys(-other, other, edits)).otherwise(found)
+        return found
 
     own, lowest, highest = (F.floor((length + change) / LENGTH_CLASS) for change in (0, -max_edits, max_edits))
-    neighbouring = F.when(lowest != highest, keys(lowest + highest - own)).otherwise(F.array())
-    return F.when(length >= min_length, F.array_distinct(F.concat(keys(own), neighbouring)))
+    neighbouring = F.when(lowest != highest, class_keys(lowest + highest - own)).otherwise(F.array())
+    in_long = F.when(length + max_edits >= min_length, F.concat(class_keys(own), neighbouring)).otherwise(F.array())
+    nearby = F.array(*[length + change for change in sorted(range(-max_edits, max_edits + 1), key=abs)])
+    in_short = F.flatten(F.transform(F.filter(nearby, lambda other: other.between(1, min_length - 1)), short_keys))
+    return F.array_distinct(
+        F.when(length < min_length, F.concat(in_short, in_long))
+        .when(length < min_length + max_edits, F.concat(in_long, in_short))
+        .otherwise(in_long)
+    )
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The positions of the candidate lines that are within `max_edits` of an earlier line with the same key.
+def _near_repeats(candidates: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """The positions of the candidate lines that are within the allowed edits of an earlier line with the same key.
 
     A segment that many lines share, such as the start of a template, says little, so two more exact filters apply
     there. An edit touches at most two characters. If the alphabet is dealt into 2 * max_edits + 1 parts, similar
@@ -160,14 +194,17 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
         & (F.abs(F.col("probe.length") - F.col("index.length")) <= max_edits)
         & (F.bit_count(F.col("probe.parities").bitwiseXOR(F.col("index.parities"))) <= 2 * max_edits)
         & (F.col("probe.position") > F.col("index.position"))
-        & within_edits(F.col("probe.line"), F.col("index.line"), max_edits),
+        & within_edits(F.col("probe.line"), F.col("index.line"), max_edits, min_length),
         "left_semi",
     )
     return repeats.select("position.*")
 
 
 def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 24) -> DataFrame:
-    """Remove every line that equals an earlier one or, both having `min_length` characters, is within `max_edits`.
+    """Remove every line that equals an earlier one or is within a few edits of it.
+
+    Two lines may differ by `max_edits` if the longer has `min_length` characters. Shorter pairs get edits in
+    proportion, so that "Yes" is no repeat of "Yet": by default one edit from 12 characters, and two from 18.
 
     Lines end at a line feed and are ordered by `doc_id`, then by their place in the text; a removed line still
     counts as earlier. Blank lines always stay. Each row comes back as the struct `document`, whatever its columns
@@ -215,7 +252,8 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length:
     )
     candidates = rows.join(hits.hint("merge"), ROW).select(*ROW, F.inline(with_lines))
 
-    near = _near_repeats(candidates, max_edits).groupBy(*ROW).agg(F.collect_set("line_no").alias("near"))
+    repeats = _near_repeats(candidates, max_edits, min_length)
+    near = repeats.groupBy(*ROW).agg(F.collect_set("line_no").alias("near"))
     first = first_lines.groupBy(*ROW).agg(F.collect_list("line_no").alias("first"))
     decisions = checkpoint_and_release(first.join(near.hint("merge"), ROW, "left"))
 
