@@ -1,9 +1,9 @@
 """Pack documents into training sequences in which neighbours are lexically related.
 
-Documents are tokenised once and dealt into shards of bounded size. Each shard builds a BM25 inverted index of
-its documents, with the statistics of the whole corpus. A seed document opens a window, the index ranks the unused
-documents against it, and the best of them fill the window. The one that overflows is cut and seeds the next
-window, so only the last sequence of a shard needs padding.
+Documents are tokenised once, ordered by their key terms and cut into shards of bounded size. Each shard builds a
+BM25 inverted index of its documents, with the statistics of the whole corpus. A seed document opens a window, the
+index ranks the unused documents against it, and the best of them fill the window. The one that overflows is cut and
+seeds the next window, so only the last sequence of a shard needs padding.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.llm.shared import in_slices, pack_bytes, scramble, unpack_bytes
+from haulcast.llm.shared import checkpoint_and_release, in_slices, pack_bytes, scramble, unpack_bytes
 from haulcast.llm.tokens import SLICE_BYTES, BytePairCodec
 from haulcast.session import ensure_checkpoint_dir
 
@@ -23,6 +23,16 @@ B = 0.75
 
 SEQUENCES_PER_SHARD = 2**32
 
+# A term that one in so many documents of a shard holds is also kept as a dense row, which is faster to add up.
+DENSE_RATIO = 24
+
+# A term that a document holds less often is not its topic, since one edit could bring in such a term.
+MIN_TOPIC_COUNT = 4
+
+# Within its topic a document is routed by so many of its terms, drawn with odds of their idf to this power.
+ROUTE_TERMS = 3
+IDF_POWER = 2
+
 
 def _postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of term and document, sorted by term, and how often each occurs."""
@@ -45,20 +55,30 @@ class Bm25Index:
         self.by_document = np.argsort(self.documents.astype(np.min_scalar_type(self.n_documents)), kind="stable")
         self.document_starts = np.append(0, np.cumsum(np.bincount(self.documents)))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every document for a query made of the seed's weightiest terms."""
+        self.is_common = np.diff(self.term_starts) * DENSE_RATIO >= max(self.n_documents, 2 * DENSE_RATIO)
+        self.dense_rows = np.cumsum(self.is_common) - 1
+        self.dense = np.zeros((self.is_common.sum(), self.n_documents), np.float32)
+        common = self.is_common[self.terms]
+        self.dense[self.dense_rows[self.terms[common]], self.documents[common]] = self.weights[common]
+
+    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
+        """The BM25 score of every document for a query of all the seed's terms, or its `query_terms` weightiest."""
         own = self.by_document[self.document_starts[seed] : self.document_starts[seed + 1]]
-        if len(own) > query_terms:
+        if query_terms and len(own) > query_terms:
             own = own[np.argpartition(self.weights[own], -query_terms)[-query_terms:]]
-        query = self.terms[own]
+        terms = self.terms[own]
+        from_common = self.dense[self.dense_rows[terms[self.is_common[terms]]]].sum(axis=0)
+        query = terms[~self.is_common[terms]]
         starts = self.term_starts[query]
         sizes = self.term_starts[query + 1] - starts
         ends = np.cumsum(sizes)
-        hits = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
-        return np.bincount(self.documents[hits], self.weights[hits], self.n_documents)
+        hits = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+        return from_common + np.bincount(self.documents[hits], self.weights[hits], self.n_documents)
 
 
-def fill_windows(index: Bm25Index, lengths: list[int], window: int, query_terms: int) -> Iterator[tuple[int, ...]]:
+def fill_windows(
+    index: Bm25Index, lengths: list[int], window: int, query_terms: int | None
+) -> Iterator[tuple[int, ...]]:
     """Yield (document, start, length, sequence, offset) for each piece. Of equal scores the first document wins."""
     penalty = np.zeros(len(lengths))
     ranking, seed, ranked_for, position = penalty.copy(), None, None, 0
@@ -78,13 +98,83 @@ def fill_windows(index: Bm25Index, lengths: list[int], window: int, query_terms:
             position += length
 
 
+def route_to_shards(tokenized: DataFrame, id_type: np.dtype, idf: np.ndarray, shard_tokens: int) -> DataFrame:
+    """Give each document (`doc_id`, `ids`) a `shard` of about `shard_tokens`, keeping those with like terms together.
+
+    A document's route is its topic, the recurring term with the highest tf-idf if there is one; then a few min-hashes
+    of its terms, weighted so that rare terms win; and last a hash of all its tokens. Routes lie in order, end to end,
+    on a line of tokens that is cut into shards. A hot topic is thus divided by content, and `doc_id` only spreads
+    copies that lie across a cut.
+    """
+    draws = scramble(np.arange(ROUTE_TERMS * len(idf), dtype=np.uint64)).reshape(ROUTE_TERMS, -1)
+    arrivals = -np.log((draws + 0.5) / 2.0**64) / idf**IDF_POWER
+    ranks = arrivals.argsort(axis=1).argsort(axis=1).astype(id_type)
+    topic_ranks = idf.argsort(kind="stable").argsort()
+    route_type = f"S{4 * (ROUTE_TERMS + 2)}"
+
+    def routes_of(batch: pa.RecordBatch) -> np.ndarray:
+        ids, offsets = unpack_bytes(batch["ids"], id_type)
+        terms, documents, counts = _postings(ids, offsets)
+        weights = np.where(counts >= MIN_TOPIC_COUNT, counts * idf[terms], 0)
+        highest, topics = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+        np.maximum.at(highest, documents, weights)
+        winners = np.flatnonzero((weights > 0) & (weights == highest[documents]))
+        np.maximum.at(topics, documents[winners], 1 + topic_ranks[terms[winners]])
+        keys = [topics, *[np.minimum.reduceat(rank.take(ids), offsets[:-1]) for rank in ranks]]
+        keys.append(np.add.reduceat(scramble(ids.astype(np.uint64)), offsets[:-1]).astype(np.uint32))
+        return np.column_stack(keys).astype(">u4").view(route_type).ravel()
+
+    def list_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "ids", 2**20):
+            routes = pack_bytes(routes_of(batch), np.arange(len(batch) + 1))
+            yield pa.record_batch({"route": routes, "doc_tokens": batch["doc_tokens"]})
+
+    # The running total of tokens is taken within ranges of routes, so that no task sees all of them.
+    ranges = checkpoint_and_release(
+        tokenized.mapInArrow(list_routes, "route binary, doc_tokens long")
+        .groupBy("route")
+        .agg(F.sum("doc_tokens").alias("size"))
+        .repartitionByRange("route")
+        .withColumn("range", F.spark_partition_id())
+    )
+    range_starts = (
+        ranges.groupBy("range")
+        .agg(F.sum("size").alias("size"))
+        .select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("range_start"))
+    )
+    # Only the routes that reach a cut are collected, at most one per shard.
+    at_cuts = (
+        ranges.join(F.broadcast(range_starts), "range")
+        .withColumn("end", F.col("range_start") + F.sum("size").over(Window.partitionBy("range").orderBy("route")))
+        .where(F.col("end") % shard_tokens < F.col("size"))
+        .select("route", "size", "end")
+        .toArrow()
+        .sort_by("end")
+    )
+    cut_routes = np.array(at_cuts["route"].to_pylist(), route_type)
+    sizes, ends = np.append(0, at_cuts["size"]), np.append(0, at_cuts["end"])
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "ids", 2**20):
+            routes = routes_of(batch)
+            n_passed = np.searchsorted(cut_routes, routes, "right")
+            spread = np.where(np.searchsorted(cut_routes, routes) < n_passed, sizes[n_passed], 0)
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "ids": batch["ids"], "start": ends[n_passed] - spread, "spread": spread}
+            )
+
+    place = F.col("start") + F.pmod(F.xxhash64("doc_id", "ids"), F.greatest("spread", F.lit(1)))
+    located = tokenized.mapInArrow(locate, "doc_id long, ids binary, start long, spread long")
+    return located.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
+
+
 def pack_documents(
     documents: DataFrame,
     codec: BytePairCodec,
     window: int = 2048,
     end_id: int = 1,
     shard_tokens: int = 2**21,
-    query_terms: int = 32,
+    query_terms: int | None = None,
 ) -> DataFrame:
     """Return one row per piece of a document, each document being its token ids followed by `end_id`.
 
@@ -99,9 +189,6 @@ def pack_documents(
     id_type = np.min_scalar_type(n_terms - 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A document's topic is its first term in a fixed random order, so similar documents tend to share it.
-        term_order = np.argsort(scramble(np.arange(n_terms, dtype=np.uint64))).astype(id_type)
-        term_order[end_id] = n_terms - 1
         for batch in in_slices(batches, "text", SLICE_BYTES):
             encoded = codec.encode(batch["text"])
             offsets = encoded.offsets.to_numpy()
@@ -110,7 +197,6 @@ def pack_documents(
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "topic": np.minimum.reduceat(term_order[ids], offsets[:-1]).astype(np.int32),
                     "doc_tokens": np.diff(offsets),
                     "ids": pack_bytes(ids, offsets),
                 }
@@ -127,11 +213,11 @@ def pack_documents(
 
     tokenized = (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(tokenize, "doc_id long, topic int, doc_tokens long, ids binary")
+        .mapInArrow(tokenize, "doc_id long, doc_tokens long, ids binary")
         .checkpoint()
     )
 
-    # Terms and topics are token ids, so the vocabulary bounds both of these tables.
+    # Terms are token ids, so the vocabulary bounds this table.
     statistics = (
         tokenized.select("ids")
         .mapInArrow(count_terms, "term long, n_documents long, n_tokens long")
@@ -144,11 +230,6 @@ def pack_documents(
     corpus_size = max(frequency[end_id], 1)
     idf = np.log1p((corpus_size - frequency + 0.5) / (frequency + 0.5))
     mean_length = statistics["n_tokens"].to_numpy().sum() / corpus_size
-    topics = (
-        tokenized.groupBy("topic")
-        .agg(F.sum("doc_tokens").alias("topic_tokens"))
-        .withColumn("topic_start", F.sum("topic_tokens").over(Window.orderBy("topic")) - F.col("topic_tokens"))
-    )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -169,11 +250,8 @@ def pack_documents(
             }
         )
 
-    # Topics lie end to end on a line of tokens that is cut into shards, so a hot topic spreads over many of them.
-    place = F.col("topic_start") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("topic_tokens"))
     return (
-        tokenized.join(F.broadcast(topics), "topic")
-        .select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
+        route_to_shards(tokenized, id_type, idf, shard_tokens)
         .groupBy("shard")
         .applyInArrow(
             pack_shard,
