@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 STATISTICS = ("sum", "mean", "median", "min", "max", "count", "nunique")
@@ -23,48 +23,51 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def running_weights(values: DataFrame, keys: Sequence[str], max_values: int | None = None) -> DataFrame:
+def running_weights(
+    values: DataFrame, keys: Sequence[str], max_values: int | None = None, suffixes: Sequence[str] = ("",)
+) -> DataFrame:
     """Add `below`, the weight of a key's smaller values, and `total`, the weight of all its values.
 
     `values` has one row per key and distinct `value`, with its `weight`. Exact medians and ranks follow
     from the two sums. Unless `max_values` proves that every key is small, the rows are cut into ranges
     of equal size: each range is sorted by its own task, and only the subtotals of a key's ranges meet.
+
+    Several weightings of the same values share the sort. The names of their columns end in the `suffixes`.
     """
-    if max_values is not None and max_values <= MAX_VALUES_PER_TASK:
-        ordered = Window.partitionBy(*keys).orderBy("value")
+
+    def sums(column: str, ordered: WindowSpec) -> dict[str, Column]:
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return values.withColumns(
-            {"below": F.sum("weight").over(so_far) - F.col("weight"), "total": F.sum("weight").over(whole)}
-        )
+        found = {}
+        for suffix in suffixes:
+            weight = F.col(column + suffix)
+            found[f"below{suffix}"] = F.sum(weight).over(so_far) - weight
+            found[f"total{suffix}"] = F.sum(weight).over(whole)
+        return found
+
+    if max_values is not None and max_values <= MAX_VALUES_PER_TASK:
+        return values.withColumns(sums("weight", Window.partitionBy(*keys).orderBy("value")))
 
     # The range bounds come from a sample, so the range numbers are stored before anything relies on them.
     ranges = values.repartitionByRange(*keys, "value").withColumn("part", F.spark_partition_id()).checkpoint()
-    parts = Window.partitionBy(*keys).orderBy("part")
-    all_parts = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    across_parts = sums("subtotal", Window.partitionBy(*keys).orderBy("part"))
     offsets = (
         ranges.groupBy(*keys, "part")
-        .agg(F.sum("weight").alias("subtotal"))
-        .select(
-            *keys,
-            "part",
-            (F.sum("subtotal").over(parts) - F.col("subtotal")).alias("offset"),
-            F.sum("subtotal").over(all_parts).alias("total"),
-        )
+        .agg(*[F.sum(f"weight{suffix}").alias(f"subtotal{suffix}") for suffix in suffixes])
+        .select(*keys, "part", *[column.alias(name) for name, column in across_parts.items()])
     )
-    in_part = Window.partitionBy(*keys, "part").orderBy("value")
-    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_part = sums("weight", Window.partitionBy(*keys, "part").orderBy("value"))
     return (
         ranges.join(offsets.hint("merge"), [*keys, "part"])
-        .withColumn("below", F.col("offset") + F.sum("weight").over(so_far) - F.col("weight"))
-        .drop("part", "offset")
+        .withColumns({name: F.col(name) + column for name, column in in_part.items() if name.startswith("below")})
+        .drop("part")
     )
 
 
-def weighted_median() -> Column:
+def weighted_median(suffix: str = "") -> Column:
     """Aggregate over `running_weights`: the middle value, or the mean of the two middle values."""
-    below, weight, total = F.col("below"), F.col("weight"), F.col("total")
-    return F.avg(F.when((2 * below <= total) & (2 * (below + weight) >= total), F.col("value")))
+    below, weight, total = (F.col(name + suffix) for name in ("below", "weight", "total"))
+    return F.avg(F.when((weight > 0) & (2 * below <= total) & (2 * (below + weight) >= total), F.col("value")))
 
 
 def centred_rank() -> Column:
