@@ -16,19 +16,20 @@ from haulcast.operators.hierarchy import group_indicators
 from haulcast.operators.indicators import clean_sheet_rows
 from haulcast.operators.models import (
     ELASTIC_NET,
+    END,
     FittedModel,
+    Fitter,
     Forecast,
-    TrainingWindow,
-    Trial,
     fit_models,
     forecast_holdout,
-    learn_medians,
     predict_assets,
 )
 from haulcast.operators.predictors import align_panel, compact_panel
 from haulcast.operators.training import (
     OUTER_FOLDS,
     TrainingData,
+    TrainingWindow,
+    Trial,
     add_errors,
     baseline_predictions,
     compact_training,
@@ -56,6 +57,11 @@ class Stage(NamedTuple):
     def window(self) -> TrainingWindow:
         return TrainingWindow(self.response, self.test_months[0])
 
+    def rivals(self, family: str, settings: Settings) -> list[Candidate]:
+        """The family's candidates on the grid; its untuned one if there is no grid or no fold to tune it on."""
+        tuned = [candidate for candidate in settings.grid if candidate.model == family and self.tuning_folds]
+        return tuned or [candidate for candidate in settings.untuned if candidate.model == family][-1:]
+
     def validations(self, candidate: Candidate) -> list[tuple[Trial, date]]:
         """For each tuning fold, the candidate's trial and the last month that it is tested on."""
         return [(Trial(TrainingWindow(self.response, fold[0]), candidate), fold[-1]) for fold in self.tuning_folds]
@@ -83,6 +89,24 @@ def plan_stages(data: TrainingData, settings: Settings, nested: bool) -> list[St
     return [stage if len(stage.tuning_folds) > 1 else stage._replace(tuning_folds=[]) for stage in stages]
 
 
+def plan_trials(
+    data: TrainingData, settings: Settings, families: Sequence[str], nested: bool = True, with_refits: bool = False
+) -> list[Trial]:
+    """Every fit that a backtest may need, and if `with_refits`, that of each possible winner on the full history.
+
+    Another candidate adds work to the passes of the fit, but no pass. So all that a stage might choose are fitted
+    right away, instead of the chosen one in a second series of passes.
+    """
+    trials = []
+    for stage in plan_stages(data, settings, nested):
+        windows = [stage.window, *[TrainingWindow(stage.response, fold[0]) for fold in stage.tuning_folds]]
+        if with_refits and stage.fold == "final":
+            windows.append(TrainingWindow(stage.response, END))
+        for family in families:
+            trials += [Trial(window, candidate) for candidate in stage.rivals(family, settings) for window in windows]
+    return list(dict.fromkeys(trials))
+
+
 def _validation_errors(
     data: TrainingData, fitted: dict[Trial, FittedModel], validations: Sequence[tuple[Trial, date]]
 ) -> dict[tuple[Trial, date], float]:
@@ -98,6 +122,7 @@ def run_backtest(
     settings: Settings = Settings(),
     families: Sequence[str] = ("elastic_net",),
     nested: bool = True,
+    fit: Fitter = fit_models,
 ) -> Backtest:
     """Tune and test each model family at every stage, next to the baseline.
 
@@ -105,21 +130,16 @@ def run_backtest(
     once however many stages ask for it. A response with a trial that cannot be fitted is left out.
     """
     spark = data.examples.sparkSession
-    stages = plan_stages(data, settings, nested)
     grid = [candidate for candidate in settings.grid if candidate.model in families]
-    untuned = {candidate.model: candidate for candidate in settings.untuned if candidate.model in families}
 
-    # Fit and test every candidate on every tuning fold. Another linear candidate costs no further pass, so
-    # all that a stage might choose are fitted right away.
-    validations = [one for stage in stages for candidate in grid for one in stage.validations(candidate)]
-    trials = [trial for trial, _ in validations]
-    linear = [candidate for candidate in [*grid, *untuned.values()] if candidate.model == "elastic_net"]
-    trials += [Trial(stage.window, candidate) for stage in stages for candidate in linear]
-    medians = learn_medians(data, [trial.window for trial in trials] + [stage.window for stage in stages])
-    fitted = fit_models(data, trials, settings, medians)
+    # Fit every candidate, and test it on every tuning fold.
+    trials = plan_trials(data, settings, families, nested)
+    fitted = fit(data, trials, settings)
     failed = {trial.window.response for trial in trials if trial not in fitted}
-    stages = [stage for stage in stages if stage.response not in failed]
-    mae = _validation_errors(data, fitted, [(trial, month) for trial, month in validations if trial in fitted])
+    data = data.of_responses([response for response in data.months if response not in failed])
+    stages = plan_stages(data, settings, nested)
+    validations = [one for stage in stages for candidate in grid for one in stage.validations(candidate)]
+    mae = _validation_errors(data, fitted, validations)
 
     # Choose each stage's candidate of each family.
     chosen, scores = [], []
@@ -131,7 +151,7 @@ def run_backtest(
                 if candidate.model == family and stage.tuning_folds
             }
             # Rounding lets candidates tie whose errors differ only by the order of summation.
-            best = min(mean_mae, key=lambda candidate: round(mean_mae[candidate], 10), default=untuned[family])
+            best = min(stage.rivals(family, settings), key=lambda candidate: round(mean_mae.get(candidate, 0), 10))
             chosen.append((stage, Trial(stage.window, best)))
             scores += [
                 (stage.response, stage.fold, *candidate, len(stage.tuning_folds), error, candidate == best)
@@ -144,10 +164,6 @@ def run_backtest(
     )
 
     # Predict each stage's test months with the chosen candidates.
-    fitted |= fit_models(data, [trial for _, trial in chosen if trial not in fitted], settings, medians)
-    failed |= {stage.response for stage, trial in chosen if trial not in fitted}
-    chosen = [(stage, trial) for stage, trial in chosen if stage.response not in failed]
-    data = data.of_responses([response for response in data.months if response not in failed])
     forecasts = [Forecast(fitted[trial], stage.test_months[0], stage.test_months[-1]) for stage, trial in chosen]
     descriptions = small_table(
         spark,

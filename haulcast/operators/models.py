@@ -2,27 +2,20 @@
 
 A backtest needs hundreds of fits that differ only in response, training months and hyperparameters. They
 therefore share their work: one aggregation finds the medians of all training windows, the linear problems
-share their passes, and the tree ensembles, all grown by Spark ML, share each prepared window. Every model
-learns its medians and scaling from its own window alone. Only the models themselves reach the Spark driver.
+share their passes, and so do the tree ensembles. Every model learns its medians, scaling and bins from its own
+window alone. Only the models themselves reach the Spark driver.
 """
 
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
-from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml import PredictionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +26,17 @@ from haulcast.functions.statistics import (
     running_weights,
     weighted_median,
 )
-from haulcast.operators.features import GROUP_MONTH, Feature
+from haulcast.operators.features import Feature
 from haulcast.operators.predictors import compact_panel, predictor_catalog, wide_panel
-from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, compact_training, wide_training
+from haulcast.operators.training import (
+    EXAMPLE_KEYS,
+    TrainingData,
+    TrainingWindow,
+    Trial,
+    compact_training,
+    wide_training,
+)
+from haulcast.operators.trees import Ensemble, grow_ensembles
 from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import FOCUS_RESPONSES, Candidate, DataValidationError, Settings
 
@@ -52,18 +53,8 @@ BEGINNING, END = date(1899, 12, 1), date(2200, 2, 1)
 WORKING_SET = 128
 
 
-class TrainingWindow(NamedTuple):
-    """The examples of one response whose label months lie before the cutoff."""
-
-    response: str
-    cutoff: date
-
-
-class Trial(NamedTuple):
-    """One fit: a candidate on a training window."""
-
-    window: TrainingWindow
-    candidate: Candidate
+class NoModelError(ArithmeticError):
+    """None of the trials could be fitted."""
 
 
 class LinearModel(NamedTuple):
@@ -89,7 +80,11 @@ class FittedModel(NamedTuple):
     trial: Trial
     predictors: list[str]
     medians: np.ndarray
-    learner: LinearModel | PredictionModel
+    learner: LinearModel | Ensemble
+
+
+# `fit_models`, or a stand-in that remembers earlier fits.
+Fitter = Callable[[TrainingData, Sequence[Trial], Settings], dict[Trial, FittedModel]]
 
 
 class Forecast(NamedTuple):
@@ -103,6 +98,13 @@ class Forecast(NamedTuple):
 # Filling and scaling
 
 
+def _spread_examples(data: TrainingData, n_examples: int) -> DataFrame:
+    """The examples are few next to the values that they turn into, so they are spread by the latter."""
+    n_cells = n_examples * len(data.features)
+    n_partitions = math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
+    return data.examples.repartition(n_partitions, *EXAMPLE_KEYS)
+
+
 def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> DataFrame:
     """Each example once per window that it belongs to, with that window's number as `problem`."""
     numbered = small_table(
@@ -110,30 +112,56 @@ def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> D
         [(number, *window) for number, window in enumerate(windows)],
         "problem int, response string, cutoff date",
     )
-    # The examples are few next to the values that they turn into, so they are spread by the latter.
-    n_cells = sum(data.n_examples(*window) for window in windows) * len(data.features)
-    n_partitions = math.ceil(max(1, min(n_cells / 200_000, 32), n_cells / MATRIX_CELLS))
-    examples = data.examples.repartition(n_partitions, *EXAMPLE_KEYS)
+    examples = _spread_examples(data, sum(data.n_examples(*window) for window in windows))
     return examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
 
 
 def learn_medians(data: TrainingData, windows: Iterable[TrainingWindow]) -> dict[TrainingWindow, np.ndarray]:
-    """Each window's exact median of every predictor that its response uses, or 0 if it is never observed."""
-    windows = sorted(set(windows))
-    keys = ["problem", "position"]
-    counts = (
-        _window_examples(data, windows)
-        .select("problem", "weight", F.posexplode("values").alias("position", "value"))
+    """Each window's exact median of every predictor that its response uses, or 0 if it is never observed.
+
+    The windows of a response are nested. Each cell is therefore exploded and counted once, with the first window
+    that holds its label month, and a value's weight in a window is the sum of its counts up to that one. A single
+    sort of a predictor's values then gives the medians of all windows.
+    """
+    cutoffs = defaultdict(list)
+    for response, cutoff in sorted(set(windows)):
+        cutoffs[response].append(cutoff)
+    if not cutoffs:
+        return {}
+    nests = small_table(
+        data.examples.sparkSession,
+        [(nest, *entry) for nest, entry in enumerate(cutoffs.items())],
+        "nest int, response string, cutoffs array<date>",
+    )
+    sizes = [data.n_examples(response, own[-1]) for response, own in cutoffs.items()]
+    suffixes, keys = [f"_{place}" for place in range(max(map(len, cutoffs.values())))], ["nest", "position"]
+    first_window = F.size(F.filter("cutoffs", lambda cutoff: cutoff <= F.col("label_month")))
+    weights = [
+        F.sum(F.when(F.col("first_window") <= place, F.col("weight")).otherwise(0)).alias(f"weight{suffix}")
+        for place, suffix in enumerate(suffixes)
+    ]
+    found = (
+        _spread_examples(data, sum(sizes))
+        .join(F.broadcast(nests), "response")
+        .where(F.col("label_month") < F.array_max("cutoffs"))
+        .select("nest", first_window.alias("first_window"), "weight", "values")
+        .select("nest", "first_window", "weight", F.posexplode("values").alias("position", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*weights)
+        .transform(running_weights, keys, max(sizes), suffixes)
+        .groupBy(keys)
+        .agg(*[F.zeroifnull(weighted_median(suffix)).alias(suffix) for suffix in suffixes])
+        .toArrow()
+        .to_pandas()
     )
-    largest = max((data.n_examples(*window) for window in windows), default=0)
-    found = running_weights(counts, keys, largest).groupBy(keys).agg(weighted_median().alias("median")).toArrow()
-
-    medians = np.zeros((len(windows), len(data.features)))
-    medians[found["problem"].to_numpy(), found["position"].to_numpy()] = found["median"].to_numpy()
-    return {window: row[data.positions[window.response]] for window, row in zip(windows, medians)}
+    medians = np.zeros((len(cutoffs), len(data.features), len(suffixes)))
+    medians[found["nest"], found["position"]] = found[suffixes]
+    return {
+        TrainingWindow(response, cutoff): medians[nest, data.positions[response], place]
+        for nest, (response, own) in enumerate(cutoffs.items())
+        for place, cutoff in enumerate(own)
+    }
 
 
 def learn_scaling(data: TrainingData, medians: dict[TrainingWindow, np.ndarray]) -> DataFrame:
@@ -336,65 +364,6 @@ def _fit_elastic_nets(
     return learners
 
 
-# Trees
-
-
-def _tree_input(data: TrainingData, window: TrainingWindow, family: str, medians: np.ndarray) -> DataFrame:
-    """A filled window in a fixed layout, so that seeded sampling repeats when a task is retried.
-
-    A forest draws its bootstrap samples from the asset-months. Boosting draws none, so it takes the merged examples.
-    """
-    in_window = (F.col("response") == window.response) & (F.col("label_month") < window.cutoff)
-    features = array_to_vector(filled_values(data.positions[window.response], medians))
-    rows = data.examples.where(in_window).select(*GROUP_MONTH, features.alias("features"), "label", "weight")
-    keys, n_rows = GROUP_MONTH, data.n_examples(*window)
-    if family == "random_forest":
-        rows = data.labelled.where(in_window).join(rows.drop("label").withColumn("weight", F.lit(1)), GROUP_MONTH)
-        keys, n_rows = ["asset_id", "month"], data.n_rows(*window)
-    # Every partition sends a histogram of every predictor for every node, so they are as few as memory allows.
-    spread = rows.repartition(n_rows * len(medians) // MATRIX_CELLS + 1, *keys).sortWithinPartitions(keys)
-    return spread.select("features", "label", "weight").checkpoint()
-
-
-def _grow_trees(train: DataFrame, candidate: Candidate, settings: Settings) -> PredictionModel:
-    # Several ensembles grow at once, so each keeps fewer histograms in memory than Spark ML would by default.
-    shared = {"maxDepth": candidate.max_depth, "weightCol": "weight", "maxMemoryInMB": 64}
-    if candidate.model == "boosted_trees":
-        booster = GBTRegressor(maxIter=candidate.n_trees, stepSize=settings.learning_rate, seed=settings.seed, **shared)
-        return booster.fit(train)
-
-    # Spark ML draws each row independently, so a sample of a handful of rows can be empty. Its tree is a single
-    # leaf that predicts 0, and the forest is drawn again.
-    estimator = RandomForestRegressor(numTrees=candidate.n_trees, featureSubsetStrategy="all", **shared)
-    n_rows, lowest = train.agg(F.count("*"), F.min("label")).first()
-    can_be_empty = candidate.n_trees * math.exp(-n_rows) > 1e-9 and lowest > 0
-    for seed in range(settings.seed, settings.seed + 100):
-        forest = estimator.setSeed(seed).fit(train)
-        origin = Vectors.zeros(forest.numFeatures)
-        if not (can_be_empty and any(tree.predict(origin) == 0 for tree in forest.trees)):
-            return forest
-    raise ValueError(f"{n_rows} rows are too few to draw {candidate.n_trees} bootstrap samples from")
-
-
-def _fit_trees(
-    data: TrainingData, trials: Sequence[Trial], medians: dict[TrainingWindow, np.ndarray], settings: Settings
-) -> dict[Trial, PredictionModel]:
-    """Fit the ensembles with Spark ML, several at a time. The candidates of a family share each prepared window."""
-
-    def fit_family(family: str, window: TrainingWindow) -> dict[Trial, PredictionModel]:
-        own = [trial for trial in trials if (trial.candidate.model, trial.window) == (family, window)]
-        try:
-            train = _tree_input(data, window, family, medians[window])
-            return {trial: _grow_trees(train, trial.candidate, settings) for trial in own}
-        except (PySparkException, Py4JJavaError, ValueError):
-            logger.exception("Cannot fit %s to %s before %s", family, *window)
-            return {}
-
-    groups = sorted({(trial.candidate.model, trial.window) for trial in trials})
-    fits = run_concurrently(data.examples.sparkSession, [partial(fit_family, *group) for group in groups])
-    return {trial: learner for fit in fits for trial, learner in fit.items()}
-
-
 # Fitting and predicting
 
 
@@ -402,30 +371,42 @@ def fit_models(
     data: TrainingData,
     trials: Iterable[Trial],
     settings: Settings = Settings(),
-    medians: dict[TrainingWindow, np.ndarray] | None = None,
+    on_fitted: Callable[[list[FittedModel]], None] | None = None,
 ) -> dict[Trial, FittedModel]:
-    """Fit the trials. One that cannot be fitted is logged and left out; if none can, that is an error."""
+    """Fit the trials. One whose numbers allow no fit is logged and left out; if that is all of them, it is an error.
+
+    `on_fitted` is given each batch of models as soon as it is finished. A failure of the cluster is never caught.
+    """
     trials = list(dict.fromkeys(trials))
     if not trials:
         return {}
-    medians = medians or learn_medians(data, [trial.window for trial in trials])
-    linear = [trial for trial in trials if trial.candidate.model == "elastic_net"]
-    trees = [trial for trial in trials if trial.candidate.model != "elastic_net"]
-    learners = _fit_elastic_nets(data, linear, medians) | _fit_trees(data, trees, medians, settings)
-
-    if failed := sorted({(trial.window.response, trial.candidate.model) for trial in trials if trial not in learners}):
-        if not learners:
-            raise ArithmeticError(f"no model could be fitted: {failed}")
+    medians = learn_medians(data, [trial.window for trial in trials])
+    names = {response: data.predictor_names(response) for response in data.months}
+    fitted = {}
+
+    def accept(learners: dict[Trial, LinearModel | Ensemble]) -> None:
+        models = [
+            FittedModel(trial, names[trial.window.response], medians[trial.window], learner)
+            for trial, learner in learners.items()
+        ]
+        if models and on_fitted:
+            on_fitted(models)
+        fitted.update({model.trial: model for model in models})
+
+    def fit_linear() -> None:
+        accept(_fit_elastic_nets(data, [trial for trial in trials if trial.candidate.model == "elastic_net"], medians))
+
+    def fit_trees() -> None:
+        trees = [trial for trial in trials if trial.candidate.model != "elastic_net"]
+        for ensembles in grow_ensembles(data, trees, medians, settings):
+            accept(ensembles)
+
+    run_concurrently(data.examples.sparkSession, [fit_linear, fit_trees])
+    if failed := sorted({(trial.window.response, trial.candidate.model) for trial in trials if trial not in fitted}):
+        if not fitted:
+            raise NoModelError(f"no model could be fitted: {failed}")
         logger.error("These models could not be fitted and are left out: %s", failed)
-    names = {
-        response: [data.features[position].predictor for position in positions]
-        for response, positions in data.positions.items()
-    }
-    return {
-        trial: FittedModel(trial, names[trial.window.response], medians[trial.window], learners[trial])
-        for trial in trials
-        if trial in learners
-    }
+    return {trial: fitted[trial] for trial in trials if trial in fitted}
 
 
 def fit_before_holdout(
@@ -440,11 +421,12 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
     """Apply each model to the group-months of its response and label months.
 
     `vectors` has `response`, `group_id`, `month` and the `values` of `features`, which models find by name.
-    The result has these keys, the forecast's number in `forecast`, and `predicted`.
+    The result has these keys, the forecast's number in `forecast`, and `predicted`. All models of all families
+    are applied in one pass.
     """
     slots = {feature.predictor: position for position, feature in enumerate(features)}
     vectors = vectors.select(*EXAMPLE_KEYS, F.add_months("month", 1).alias("label_month"), "values")
-    batched, parts = defaultdict(list), []
+    batched = defaultdict(list)
     for number, (model, first, last) in enumerate(forecasts):
         response = model.trial.window.response
         if absent := [name for name in model.predictors if name not in slots]:
@@ -453,13 +435,8 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
                 source=f"{response} model",
                 remedy="prepare the input with the feature plan and lags that the model was trained on",
             )
-        positions = [slots[name] for name in model.predictors]
-        if isinstance(model.learner, PredictionModel):
-            own = vectors.where((F.col("response") == response) & F.col("label_month").between(first, last))
-            filled = own.withColumn("features", array_to_vector(filled_values(positions, model.medians)))
-            parts.append(model.learner.transform(filled).select(*EXAMPLE_KEYS, F.lit(number), "prediction"))
-        else:
-            batched[response].append((number, first, last, np.array(positions, int), model.medians, model.learner))
+        positions = np.array([slots[name] for name in model.predictors], np.int32)
+        batched[response].append((number, first, last, positions, model.medians, model.learner))
 
     def apply_models(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -474,12 +451,10 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
                 keys = rows[EXAMPLE_KEYS].iloc[np.concatenate(chosen)]
                 yield keys.assign(forecast=np.concatenate(numbers), predicted=np.concatenate(predictions))
 
-    # In one plan, every task would have to load all the Spark ML models.
-    parts = run_concurrently(vectors.sparkSession, [part.checkpoint for part in parts])
     earliest = min((forecast.first_month for forecast in forecasts), default=END)
     wanted = vectors.where(F.col("response").isin(list(batched)) & (F.col("label_month") >= earliest))
     schema = "response string, group_id string, month date, forecast int, predicted double"
-    return reduce(DataFrame.union, parts, wanted.mapInPandas(apply_models, schema))
+    return wanted.mapInPandas(apply_models, schema)
 
 
 def predict_assets(data: TrainingData, forecasts: Sequence[Forecast]) -> DataFrame:
@@ -545,7 +520,7 @@ def wide_elastic_net_forecast(spark: SparkSession, data_dir: str, settings: Sett
 def tree_forecast(
     spark: SparkSession, data_dir: str, response: str, candidate: Candidate, settings: Settings = Settings()
 ) -> DataFrame:
-    """Fit a Spark ML tree ensemble on one response's training months, and predict both splits."""
+    """Fit a tree ensemble on one response's training months, and predict both splits."""
     data = compact_training(compact_panel(spark, data_dir, settings), settings, [response])
     models = fit_before_holdout(data, candidate, settings)
     in_holdout = F.col("label_month").isin(data.label_months(response, "holdout"))

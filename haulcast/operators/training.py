@@ -4,11 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.statistics import constant_array
 from haulcast.operators.features import GROUP_MONTH, Feature
 from haulcast.operators.indicators import label_next_month
 from haulcast.operators.predictors import (
@@ -21,7 +23,7 @@ from haulcast.operators.predictors import (
     wide_panel,
 )
 from haulcast.session import small_table
-from haulcast.settings import BASELINE, RESPONSES, Settings
+from haulcast.settings import BASELINE, RESPONSES, Candidate, Settings
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +31,20 @@ EXAMPLE_KEYS = ["response", *GROUP_MONTH]
 OUTER_FOLDS = 3
 
 
+class TrainingWindow(NamedTuple):
+    """The examples of one response whose label months lie before the cutoff."""
+
+    response: str
+    cutoff: date
+
+
+class Trial(NamedTuple):
+    """One fit: a candidate on a training window."""
+
+    window: TrainingWindow
+    candidate: Candidate
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """A labelled panel, ready for fitting.
@@ -58,6 +74,9 @@ class TrainingData:
     def n_predictors(self) -> dict[str, int]:
         return {response: len(positions) for response, positions in self.positions.items()}
 
+    def predictor_names(self, response: str) -> list[str]:
+        return [self.features[position].predictor for position in self.positions[response]]
+
     def label_months(self, response: str, split: str) -> list[date]:
         return [month.label_month for month in self.months.get(response, []) if month.split == split]
 
@@ -140,17 +159,18 @@ def split_panel(
 
     # One row per response comes back, with its list of months.
     coverage = _summarize_coverage(examples, responses, settings)
-    months, holdout_start = {}, F.lit(None).cast("date")
+    months, starts = {}, {}
     for row in sorted(coverage.collect()):
         if row.status == "ok":
             months[row.response] = row.months
-            start = F.lit(row.months[row.train_months].label_month)
-            holdout_start = F.when(F.col("response") == row.response, start).otherwise(holdout_start)
+            starts[row.response] = row.months[row.train_months].label_month
         else:
             logger.warning(
                 "%s is insufficient: %d training months, %d training rows and %d holdout rows",
                 row.response, row.train_months, row.train_rows, row.holdout_rows,
             )
+    dates = constant_array(map(str, starts.values()), "date")
+    holdout_start = F.map_from_arrays(constant_array(starts, "string"), dates)[F.col("response")]
     usable = (
         examples.where(F.col("covered") & F.col("response").isin(list(months)))
         .withColumn("split", F.when(F.col("label_month") < holdout_start, "train").otherwise("holdout"))

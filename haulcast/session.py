@@ -1,11 +1,14 @@
-"""What the jobs need from a Spark session: a shared checkpoint folder, small lookup tables and threads."""
+"""What the jobs need from a Spark session: a checkpoint folder, small tables, threads, and kinds of failure."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import ArithmeticException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,3 +49,13 @@ def run_concurrently(spark: SparkSession, calls: Iterable[Callable], max_workers
     with ThreadPoolExecutor(max_workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
+
+
+def is_data_error(error: Exception) -> bool:
+    """Whether a computation failed on its numbers, so that it would fail again and only its own response is affected.
+
+    Anything else, such as a lost executor or a lack of memory, says nothing about a model and must end the job.
+    """
+    if isinstance(error, PythonException):
+        return re.search(r"^[\w.]*(Arithmetic|Overflow|FloatingPoint|LinAlg)Error: ", str(error), re.M) is not None
+    return isinstance(error, (ArithmeticError, ArithmeticException, np.linalg.LinAlgError))

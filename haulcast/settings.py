@@ -16,6 +16,21 @@ DRIVER_FIELDS = {
 }
 SOURCES = tuple(DRIVER_FIELDS)
 
+# The usual columns of the exports. The order, point and equipment numbers are integers, and all others text.
+INTEGER_FIELDS = ("point", "equnr", "aufnr", "qmnum", "aufpl")
+TEXT_FIELDS = (
+    "tplnr", "calmonth", "equipamento", "grupo",
+    "idate", "pyear", "readg", "imaindi383", "imaindi384", "imaindi385", "utilizacao", "rotacao", "recdu", "mdtxt",
+    "amsyear", "amsmon", "amsweek", "amsday_date", "amscalc", "itosmpt", "iteosmpt",
+    "imaindi265", "imaindi292", "imaindi370", "imaindi378", "imaindi382", "data_realizacao",
+    "amcyear", "amcmon", "qmart", "strmn", "ltrmn", "amccalc", "amccalc_na",
+    "imaindi189", "imaindi189_actual", "imaindi189_actual_na", "imaindi190", "qmtxt",
+    "aplzl", "vornr", "fsavd", "wwsdt", "wwfdt", "imaindi63", "imaindi64", "imaindi65", "hh_meta", "arbeh", "arbpl",
+    "mandt", "priok", "data_criacao", "data_vencimento_new", "data_revisao", "dias_para_venc_new", "venc_new",
+    "imaindi37", "imaindi38", "imaindi266", "imaindi354", "imaindi381", "imaindi389", "imaindi390", "imaindi401",
+    "ktext",
+)
+
 # The forecast indicators: availability, mean hours between failures, between stops and to repair,
 # and the number of corrective jobs. The focus ones are listed by priority.
 RESPONSES = ("df_real", "mtbf_real", "mtbs_real", "mttr", "nic_vmina")
@@ -31,8 +46,8 @@ MEASURES = (
 MODELS = ("elastic_net", "random_forest", "boosted_trees")
 BASELINE = "baseline_t1"
 
-# The deepest tree that Spark ML can grow.
-UNLIMITED_DEPTH = 30
+# Deeper than any tree gets.
+UNLIMITED_DEPTH = 2**31 - 1
 
 
 class DataValidationError(ValueError):
@@ -111,9 +126,11 @@ class Settings:
     max_vif: float = 10.0
     algebraic_relations: tuple[str, ...] = ()
 
-    # The monthly run. `export_models` names model families, or is ("recommended",).
+    # The monthly run. `export_models` names model families, or is ("recommended",). Groups come from the paths,
+    # unless the map gives them or the sources carry their own; with both, the two must agree.
     override_audit: bool = False
     use_group_map: bool = False
+    use_own_groups: bool = False
     use_feature_specs: bool = False
     export_models: tuple[str, ...] = MODELS
 
@@ -131,3 +148,5 @@ class Settings:
                 raise ValueError(f"unknown model in {candidate}")
             if candidate.model == "elastic_net" and not (candidate.alpha > 0 and 0 <= candidate.l1_ratio < 1):
                 raise ValueError(f"{candidate} has no unique optimum; use alpha > 0 and 0 <= l1_ratio < 1")
+            if candidate.model != "elastic_net" and min(candidate.n_trees, candidate.max_depth) < 1:
+                raise ValueError(f"{candidate} needs at least one tree of depth 1 or more")

@@ -3,7 +3,6 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from haulcast.operators import equivalent_sql, explanations, models
@@ -97,7 +96,7 @@ def test_a_forest_on_a_handful_of_rows_stays_within_their_labels(fleet_data):
     window = TrainingWindow("df_real", fleet_data.label_months("df_real", "train")[4])
     labelled = fleet_data.labelled.where(F.col("asset_id") == "G2X0").withColumn("label", F.lit(90.0))
     [model] = models.fit_models(replace(fleet_data, labelled=labelled), [Trial(window, models.RANDOM_FOREST)]).values()
-    assert model.learner.predict(Vectors.dense(model.medians)) == pytest.approx(90)
+    assert model.learner.predict(model.medians[None]) == pytest.approx(90)
 
 
 def test_holdout_labels_and_partitioning_never_change_a_model(fleet_data):
@@ -112,10 +111,8 @@ def test_holdout_labels_and_partitioning_never_change_a_model(fleet_data):
     )
     before, after = models.fit_models(fleet_data, trials), models.fit_models(spoiled, trials)
     x = np.random.default_rng(0).uniform(20, 60, (50, 35))
-    assert after[trials[0]].learner.predict(x) == pytest.approx(before[trials[0]].learner.predict(x), abs=1e-9)
-    for trial in trials[1:]:
-        for row in map(Vectors.dense, x):
-            assert after[trial].learner.predict(row) == pytest.approx(before[trial].learner.predict(row), abs=1e-9)
+    for trial in trials:
+        assert after[trial].learner.predict(x) == pytest.approx(before[trial].learner.predict(x), abs=1e-9)
 
 
 @pytest.mark.parametrize(
