@@ -6,7 +6,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from haulcast.plans.monthly_run import REPORT_TABLES, STARTS, copy_to_csv, run
+from haulcast.operators.features import Formula
+from haulcast.plans.monthly_run import STARTS, copy_to_csv, run
 from haulcast.settings import MODELS, Settings
 
 
@@ -25,20 +26,30 @@ def main() -> int:
         parser.add_argument(f"--{limit}", type=float, help="a limit that a valid model must keep")
     parser.add_argument("--override-audit", action="store_true", help="go on despite audit errors")
     parser.add_argument("--use-group-map", action="store_true", help="take groups from the map, not the paths")
+    parser.add_argument("--use-own-groups", action="store_true", help="take groups from the sources' own columns")
+    parser.add_argument(
+        "--formula",
+        nargs=4,
+        action="append",
+        default=[],
+        metavar=("NAME", "SOURCE", "FIELD,...", "SQL"),
+        help="add the monthly sum of an expression over numeric fields as a feature",
+    )
     parser.add_argument("--use-feature-specs", action="store_true", help="add the configured derived features")
     parser.add_argument("--export-models", nargs="*", choices=[*MODELS, "recommended"], help="the models to save")
     parser.add_argument("--csv", action="store_true", default=False, help="also copy the report tables to CSV")
     options = vars(parser.parse_args())
     data_dir, output_dir, wants_csv = options.pop("data_dir"), options.pop("output_dir"), options.pop("csv")
     start_from = options.pop("start_from")
+    formulas = [Formula(name, source, fields.split(","), sql) for name, source, fields, sql in options.pop("formula")]
     settings = Settings(**options)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("haulcast").getOrCreate()
-    status = run(spark, data_dir, output_dir, settings, start_from)
+    status, reason, results = run(spark, data_dir, output_dir, settings, start_from, formulas)
     if wants_csv and status != "failed":
-        copy_to_csv(spark, output_dir, REPORT_TABLES if status == "completed" else ["audit"])
-    print(status)
+        copy_to_csv(spark, results, f"{output_dir}/csv/{results.version or status}")
+    print(status, reason)
     return 0 if status == "completed" else 1
 
 

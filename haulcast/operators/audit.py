@@ -6,7 +6,7 @@ per partition. `tables` is always a dictionary of raw operational tables by sour
 """
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -33,7 +33,7 @@ from haulcast.operators.indicators import (
     data_rows,
     lost_cells,
 )
-from haulcast.session import ensure_checkpoint_dir, small_table
+from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, UNIVERSES, DataValidationError, Settings
 
 logger = logging.getLogger(__name__)
@@ -371,12 +371,17 @@ def _grouping_findings(
 
 
 def audit_gate_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    group_findings: DataFrame | None = None,
 ) -> DataFrame:
     """Write all audit findings; `run_status` is `audit_only` if any of them is an ERROR, else `passed`.
 
     A table that cannot be loaded becomes a finding and is audited as empty; an essential column that is absent
-    becomes a finding and is audited as null. One run thus reports everything that needs correcting.
+    becomes a finding and is audited as null. One run thus reports everything that needs correcting. The
+    `group_findings` of `gate_own_groups` take the place of the checks of the paths or the map.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/audit_gate_run-{uuid4()}"
@@ -403,7 +408,12 @@ def audit_gate_run(
     sheet_rows = sheet_rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     cleaned = clean_sheet_rows(sheet_rows, MEASURES).checkpoint()
 
-    parts = _source_findings(sheet_rows, cleaned, tables) + _grouping_findings(cleaned, tables, group_map)
+    parts = _source_findings(sheet_rows, cleaned, tables)
+    if group_findings is None:
+        parts += _grouping_findings(cleaned, tables, group_map)
+    else:
+        counted = group_findings.groupBy("source", "category", "severity").agg(F.count("*").alias("value"))
+        parts.append(counted.withColumns({"field": F.lit(""), "message": F.lit("keys listed in group_findings")}))
     zero_matters = F.col("category").isin("constant", "common_months")
     findings = (
         reduce(DataFrame.unionByName, parts, small_table(spark, failures, FINDING_SCHEMA))
@@ -447,7 +457,9 @@ def gate_own_groups(
             remedy=f"correct the keys listed in {output_dir}/group_findings",
         )
 
-    for source, rows in sources.items():
-        grouped = keep_grouped_rows(rows, keys.where(F.col("source") == source))
+    def write_grouped(source: str) -> None:
+        grouped = keep_grouped_rows(sources[source], keys.where(F.col("source") == source))
         grouped.write.mode("overwrite").parquet(f"{output_dir}/grouped/{source}")
+
+    run_concurrently(spark, [partial(write_grouped, source) for source in sources])
     return keys.withColumn("run_status", F.lit("audit_only" if n_errors else "passed"))

@@ -25,7 +25,7 @@ from haulcast.operators.correlations import REDUNDANT, strongest_correlations, w
 from haulcast.operators.features import GROUP_MONTH
 from haulcast.operators.predictors import Panel, compact_panel, predictor_catalog, screen_predictors
 from haulcast.operators.training import EXAMPLE_KEYS, TrainingData, add_errors, compact_training
-from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
+from haulcast.session import ensure_checkpoint_dir, is_data_error, run_concurrently, small_table
 from haulcast.settings import BASELINE, RESPONSES, Settings
 
 logger = logging.getLogger(__name__)
@@ -360,8 +360,27 @@ def measure_autocorrelation(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
-    """The (response, diagnostic, value, failure) of every check; a singular result has an infinite value."""
+def _run_in_turn(checks: dict[Callable[[], DataFrame], list[str]]) -> list[tuple]:
+    """The (response, diagnostic, value, failure) of each check. Only the numbers can fail one, not the cluster."""
+    results = []
+    for check, names in checks.items():
+        try:
+            found = check()
+            if "response" not in found.columns:
+                found = found.withColumn("response", F.explode(F.lit(list(RESPONSES))))
+            rows, failure = {row.response: row.asDict() for row in found.collect()}, None
+        except Exception as error:
+            if not is_data_error(error):
+                raise
+            logger.exception("The %s check failed", check.__name__)
+            rows, failure = {}, f"the check failed: {error}"
+        for response in RESPONSES:
+            results += [(response, name, rows.get(response, {}).get(name), failure) for name in names]
+    return results
+
+
+def check_design(panel: Panel) -> list[tuple]:
+    """The results of the checks that need no model; a singular result has an infinite value."""
     singular = F.when(F.col("status") == "singular", float("inf"))
     least_squares = cache(lambda: fit_responses(panel))
     residuals = cache(lambda: compute_residuals(panel, least_squares()))
@@ -390,28 +409,6 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
             F.count_if("is_outlier").alias("outliers"), F.count_if("is_influential").alias("influence")
         )
 
-    def serial_dependence() -> DataFrame:
-        flagged = measure_autocorrelation(predictions).where(F.col("scope") == "holdout")
-        return flagged.groupBy("response").agg(
-            F.sum(F.col("durbin_watson_warns").cast("int")).alias("durbin_watson"),
-            F.sum(F.col("autocorrelation_warns").cast("int")).alias("autocorrelation"),
-        )
-
-    def run_in_turn(checks: dict[Callable[[], DataFrame], list[str]]) -> list[tuple]:
-        results = []
-        for check, names in checks.items():
-            try:
-                found = check()
-                if "response" not in found.columns:
-                    found = found.withColumn("response", F.explode(F.lit(list(RESPONSES))))
-                rows, failure = {row.response: row.asDict() for row in found.collect()}, None
-            except Exception as error:
-                logger.exception("The %s check failed", check.__name__)
-                rows, failure = {}, f"the check failed: {error}"
-            for response in RESPONSES:
-                results += [(response, name, rows.get(response, {}).get(name), failure) for name in names]
-        return results
-
     # The checks that share the least-squares fit run in turn; the other chains are independent of them.
     chains = [
         {
@@ -421,20 +418,32 @@ def _run_checks(panel: Panel, predictions: DataFrame) -> list[tuple]:
         },
         {sample: ["sample"], inflation: ["vif"]},
         {redundancy: ["correlation"]},
-        {serial_dependence: ["durbin_watson", "autocorrelation"]},
     ]
-    outcomes = run_concurrently(predictions.sparkSession, [partial(run_in_turn, checks) for checks in chains])
+    outcomes = run_concurrently(panel.rows.sparkSession, [partial(_run_in_turn, checks) for checks in chains])
     return [result for results in outcomes for result in results]
 
 
-def diagnose(panel: Panel, predictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Run every check, for the predictions of one model per response.
+def diagnose(
+    panel: Panel, predictions: DataFrame, settings: Settings = Settings(), design: list[tuple] | None = None
+) -> DataFrame:
+    """Run every check, for the predictions of one model per response. `design` may hold `check_design`'s results.
 
     A check that fails is a row of severity ERROR, so a model that could not be checked is never approved.
     """
     spark = predictions.sparkSession
+
+    def serial_dependence() -> DataFrame:
+        flagged = measure_autocorrelation(predictions).where(F.col("scope") == "holdout")
+        return flagged.groupBy("response").agg(
+            F.sum(F.col("durbin_watson_warns").cast("int")).alias("durbin_watson"),
+            F.sum(F.col("autocorrelation_warns").cast("int")).alias("autocorrelation"),
+        )
+
+    of_errors = _run_in_turn({serial_dependence: ["durbin_watson", "autocorrelation"]})
     results = small_table(
-        spark, _run_checks(panel, predictions), "response string, diagnostic string, value double, failure string"
+        spark,
+        [*(design or check_design(panel)), *of_errors],
+        "response string, diagnostic string, value double, failure string",
     )
     value = F.col("value")
     rules = {

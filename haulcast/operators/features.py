@@ -12,6 +12,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -276,8 +277,8 @@ def driver_values(located: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def tally_drivers(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and driver sums per asset, group and month: one scan that serves both the votes and the driver means."""
+def tally_drivers(tables: dict[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Rows and driver sums per asset, group, month and further `keys`: one scan for the votes and the driver means."""
     parts = []
     for source, table in tables.items():
         place = F.struct(
@@ -285,11 +286,11 @@ def tally_drivers(tables: dict[str, DataFrame]) -> DataFrame:
             path_group("tplnr").alias("group_id"),
             row_month(table.columns).alias("month"),
         )
-        parts.append(table.select(F.inline(F.array(place)), parse_number(DRIVER_FIELDS[source]).alias(source)))
+        parts.append(table.select(F.inline(F.array(place)), *keys, parse_number(DRIVER_FIELDS[source]).alias(source)))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .dropna(subset=["group_id"])
-        .groupBy("asset_id", *GROUP_MONTH)
+        .groupBy("asset_id", *GROUP_MONTH, *keys)
         .agg(
             F.count("*").alias("votes"),
             *[F.sum(source).alias(f"{source}_sum") for source in tables],
@@ -300,7 +301,11 @@ def tally_drivers(tables: dict[str, DataFrame]) -> DataFrame:
 
 def groups_and_drivers(tables: dict[str, DataFrame]) -> tuple[DataFrame, FeatureTable]:
     """Each asset's majority group, and the compact feature set: the monthly mean of each source's driver field."""
-    tally = tally_drivers(tables).checkpoint()
+    return summarize_tally(tally_drivers(tables).checkpoint())
+
+
+def summarize_tally(tally: DataFrame) -> tuple[DataFrame, FeatureTable]:
+    """The majority groups and driver means that follow from the rows of `tally_drivers`."""
     votes = tally.dropna(subset=["asset_id"]).groupBy("asset_id", "group_id").agg(F.sum("votes").alias("votes"))
     means = [F.try_divide(F.sum(f"{source}_sum"), F.sum(f"{source}_count")) for source in DRIVER_FIELDS]
     vectors = tally.dropna(subset=["month"]).groupBy(GROUP_MONTH).agg(F.array(*means).alias("values"))
@@ -449,16 +454,46 @@ class Formula(NamedTuple):
     """A feature computed from each row's numeric `fields`, then aggregated by one of the seven monthly statistics.
 
     `compute` gets one column per field and returns a column, so it may be a plain expression or a pandas UDF.
+    It may also be an SQL expression over the fields' names, which is the form that a monthly run saves.
     """
 
     name: str
     source: str
     fields: Sequence[str]
-    compute: Callable[..., Column]
+    compute: Callable[..., Column] | str
     aggregation: str = "sum"
     semantic_status: str = "nao_confirmado"
     row_transform: str = "formula"
 
+    @property
+    def column(self) -> Column:
+        return F.expr(self.compute) if isinstance(self.compute, str) else self.compute(*map(F.col, self.fields))
+
+
+FORMULA_SCHEMA = (
+    "name string, source string, fields array<string>, compute string, aggregation string, "
+    "semantic_status string, row_transform string"
+)
+
+
+def formula_as_sql(spark: SparkSession, formula: Formula) -> Formula:
+    """The formula with SQL text as its `compute`, so that it can be saved and rebuilt without any Python code."""
+    if formula.aggregation not in STATISTICS:
+        raise ValueError(f"aggregation must be one of {STATISTICS}, got {formula.aggregation!r}")
+    numbers = small_table(spark, [], ", ".join(f"`{field}` double" for field in dict.fromkeys(formula.fields)))
+    try:
+        if not isinstance(formula.compute, str):
+            plan = numbers.select(formula.column.alias("value"))._jdf.queryExecution().analyzed()
+            formula = formula._replace(compute=plan.projectList().head().child().sql())
+        numbers.select(formula.column.cast("double"))
+    except AnalysisException as error:
+        raise DataValidationError(
+            f"it is no SQL expression of {list(formula.fields)}",
+            source=f"formula {formula.name}",
+            remedy="list all its fields, and register any UDF under its name with spark.udf.register",
+        ) from error
+    return formula
+
 
 def _row_sum(*numbers: Column) -> Column:
     return sum(F.coalesce(number, F.lit(0.0)) for number in numbers)
@@ -520,10 +555,7 @@ def build_user_features(located: dict[str, DataFrame], formulas: Sequence[Formul
     for source, rows in located.items():
         own = {position: formula for position, formula in enumerate(formulas) if formula.source == source}
         fields = {field for formula in own.values() for field in formula.fields}
-        results = {
-            position: F.nanvl(formula.compute(*map(F.col, formula.fields)).cast("double"), F.lit(None))
-            for position, formula in own.items()
-        }
+        results = {position: F.nanvl(formula.column.cast("double"), F.lit(None)) for position, formula in own.items()}
         # A source without formulas still adds its group-months to the grid.
         results = results or {-1: F.lit(0.0)}
         entries = [

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.cells import non_blank, path_asset, path_group, row_month
-from haulcast.operators.indicators import clean_sheet_rows, data_rows, newest_versions
+from haulcast.operators.indicators import clean_sheet_rows, data_rows, newest_versions, type_measures
 from haulcast.session import ensure_checkpoint_dir
-from haulcast.settings import RESPONSES, SOURCES, DataValidationError
+from haulcast.settings import MEASURES, RESPONSES, SOURCES, DataValidationError
 
 logger = logging.getLogger(__name__)
 
@@ -297,6 +297,13 @@ def _own_keys(columns: list[str]) -> Column:
     return F.struct(source_key.alias("source_key"), own_group.alias("own_group"))
 
 
+def keyed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables as the gate for own groups takes them: the indicators cleaned, and keyed by the cleaned asset."""
+    sources = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
+    typed = type_measures(data_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")), MEASURES)
+    return sources | {"fleet_indicators": typed.withColumn("equipamento", F.col("asset_id"))}
+
+
 def judge_own_groups(sources: dict[str, DataFrame], mapping: DataFrame | None) -> DataFrame:
     """Compare each source's distinct keys and own groups with the usable map; `group_id` is null unless all is ok.
 

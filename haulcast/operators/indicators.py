@@ -62,12 +62,12 @@ def clean_sheet_rows(sheet_rows: DataFrame, measures: Sequence[str] = RESPONSES)
     return typed.select("row_id", "universe", "asset_id", "month", *measures)
 
 
-def newest_versions(cleaned: DataFrame) -> DataFrame:
+def newest_versions(cleaned: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per asset and month: the newest, whole, so a restated null stays null."""
     return (
         cleaned.groupBy("asset_id", "month")
         .agg(
-            F.max_by(F.struct("row_id", "universe", *RESPONSES), "row_id").alias("newest"),
+            F.max_by(F.struct("row_id", "universe", *RESPONSES, *carried), "row_id").alias("newest"),
             F.count("*").alias("n_versions"),
         )
         .select("asset_id", "month", "newest.*", "n_versions")

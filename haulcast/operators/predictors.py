@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.cells import name_key, non_blank
+from haulcast.functions.cells import name_key, non_blank, row_month
 from haulcast.functions.statistics import constant_array
 from haulcast.operators.features import (
     FEATURE_ROLES,
@@ -43,7 +43,7 @@ from haulcast.operators.hierarchy import (
     look_up_keys,
     usable_map,
 )
-from haulcast.operators.indicators import clean_sheet_rows
+from haulcast.operators.indicators import clean_sheet_rows, newest_versions
 from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import MEASURES, RESPONSES, SOURCES, DataValidationError, Settings
 
@@ -298,6 +298,11 @@ def align_panel(indicators: DataFrame, monthly: FeatureTable, max_lag: int) -> P
     return Panel(rows.where(F.col("month") >= F.lit(first_month)), vectors, lagged.features, first_month)
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Each asset's greatest `month`, with the group that it has then."""
+    return rows.groupBy("asset_id").agg(F.max_by("group_id", "month").alias("group_id"), F.max("month").alias("month"))
+
+
 def narrow_panel(panel: Panel, catalog: DataFrame) -> Panel:
     """The panel with only those predictors that a filtered catalog still lists."""
     positions = catalog.agg(F.sort_array(F.collect_set("position"))).first()[0]
@@ -343,6 +348,7 @@ def write_analytic_base(
     plan: list[FieldPlan] | None = None,
     specs: DataFrame | None = None,
     formulas: Sequence[Formula] = (),
+    groups_dir: str | None = None,
 ) -> Panel:
     """Build the wide panel from the raw tables, and write it with the reports on how it came about.
 
@@ -352,22 +358,33 @@ def write_analytic_base(
 
     The user's features join the automatic ones: those of `specs`, which `settings.use_feature_specs` takes from
     the data folder, and the `formulas`. A spec that shares its name with another feature gets its id appended.
+
+    `groups_dir` replaces the data folder as the place of the group map. With `settings.use_own_groups` it is the
+    output of `gate_own_groups`, and only the rows that passed count.
     """
     ensure_checkpoint_dir(spark)
     cleaned = clean_sheet_rows(spark.read.parquet(f"{data_dir}/fleet_indicators.parquet")).checkpoint()
     tables = {source: spark.read.parquet(f"{data_dir}/{source}.parquet") for source in SOURCES}
 
-    if settings.use_group_map:
-        mapping = usable_map(spark.read.parquet(f"{data_dir}/group_map.parquet")).checkpoint()
+    outputs = {}
+    if settings.use_own_groups:
+        grouped = {name: spark.read.parquet(f"{groups_dir}/grouped/{name}") for name in ["fleet_indicators", *SOURCES]}
+        indicators = newest_versions(grouped.pop("fleet_indicators"), ["group_id"])
+        groups = latest_rows(indicators)
+        located = {
+            source: rows.withColumn("month", row_month(rows.columns)).dropna(subset=["month"])
+            for source, rows in grouped.items()
+        }
+    elif settings.use_group_map:
+        mapping = usable_map(spark.read.parquet(f"{groups_dir or data_dir}/group_map.parquet")).checkpoint()
         groups = mapping.withColumnRenamed("source_key", "asset_id")
+        indicators = group_indicators(cleaned, groups)
         located = locate_by_map(tables, look_up_keys(tables, mapping).checkpoint(), output_dir)
     else:
         votes = count_votes(tables).checkpoint()
         groups = elect_groups(votes)
-        located = locate_by_path(tables)
-        find_ambiguous(cleaned, votes).write.mode("overwrite").parquet(f"{output_dir}/ambiguous_assets")
-    find_uncovered(cleaned, groups).write.mode("overwrite").parquet(f"{output_dir}/uncovered_assets")
-    indicators = group_indicators(cleaned, groups)
+        indicators, located = group_indicators(cleaned, groups), locate_by_path(tables)
+        outputs["ambiguous_assets"] = find_ambiguous(cleaned, votes)
 
     plan = plan_features(located, settings) if plan is None else plan
     monthly = build_features(located, plan)
@@ -401,8 +418,9 @@ def write_analytic_base(
     )
     roles = small_table(spark, plan, PLAN_SCHEMA).drop("n_distinct")
     excluded = roles.where(~F.col("role").isin(*FEATURE_ROLES))
-    outputs = {
+    outputs |= {
         "asset_groups": groups.select("asset_id", "group_id"),
+        "uncovered_assets": find_uncovered(cleaned, groups),
         "analytic_base/asset_months": panel.rows,
         "analytic_base/predictors": predictors,
         "lineage": count_observations(catalog, panel.vectors).drop("position"),

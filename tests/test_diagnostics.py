@@ -246,10 +246,19 @@ def test_dependent_predictors_are_singular_and_spoil_no_others(collinear, monkey
     assert found[found.response == "mtbf_real"].studentized.isna().all()
 
 
-def test_a_failing_check_becomes_an_error_row(spark, collinear, monkeypatch):
+def test_a_failure_of_the_cluster_is_no_finding(spark, collinear, monkeypatch):
     def fail(*_):
         raise MemoryError("made up for the test")
 
+    monkeypatch.setattr(diagnostics, "strongest_correlations", fail)
+    with pytest.raises(MemoryError):
+        diagnostics.diagnose(collinear[1], small_table(spark, [], PREDICTION_SCHEMA))
+
+
+def test_a_failing_check_becomes_an_error_row(spark, collinear, monkeypatch):
+    def fail(*_):
+        raise ArithmeticError("made up for the test")
+
     monkeypatch.setattr(diagnostics, "strongest_correlations", fail)
     settings = Settings(algebraic_relations=("b = 3a + 1",))
     report = diagnostics.diagnose(collinear[1], small_table(spark, [], PREDICTION_SCHEMA), settings).collect()
