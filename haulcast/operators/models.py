@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.functions.gram import GramMatrix, solve_by_blocks
 from haulcast.functions.statistics import (
     MATRIX_CELLS,
     constant_array,
@@ -52,6 +53,9 @@ BEGINNING, END = date(1899, 12, 1), date(2200, 2, 1)
 # An elastic net is first solved on so many predictors, and may double them in each further pass.
 WORKING_SET = 128
 
+# A working set whose factor would hold more doubles than this is not given to one task, but solved by blocks.
+MAX_FACTOR_CELLS = MATRIX_CELLS
+
 
 class NoModelError(ArithmeticError):
     """None of the trials could be fitted."""
@@ -341,6 +345,40 @@ def _measure_pulls(
     return {windows[problem]: np.array(values) for problem, values in found.collect()}
 
 
+def _solve_dense_window(
+    data: TrainingData, window: TrainingWindow, medians: np.ndarray, starts: dict[Trial, LinearModel]
+) -> dict[Trial, LinearModel]:
+    """Solve the trials of a window on all its predictors by blocks, each from its solution on a working set."""
+    positions, width = data.positions, len(medians)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, x, labels, weights in _window_batches(batch, {window: medians}, positions):
+                yield pd.DataFrame({"rows": [np.column_stack([weights, x, labels]).tobytes()]})
+
+    in_window = (F.col("response") == window.response) & (F.col("label_month") < window.cutoff)
+    packed = data.examples.where(in_window).mapInPandas(pack, "rows binary").checkpoint()
+    rows = packed.rdd.map(lambda row: np.frombuffer(row.rows).reshape(-1, width + 2))
+
+    # Columns are brought to the size of 1 before anything is squared, so even absurdly large values do not overflow.
+    sizes = rows.map(lambda own: np.abs(own[:, 1:]).max(axis=0)).treeReduce(np.maximum)
+    sizes[sizes == 0] = 1.0
+    sums = rows.map(lambda own: own[:, 0] @ np.column_stack([np.ones(len(own)), own[:, 1:] / sizes])).treeReduce(np.add)
+    n_rows, means = sums[0], sums[1:] / sums[0]
+    centred = rows.map(lambda own: (own[:, 1:] / sizes - means) * np.sqrt(own[:, :1] / n_rows))
+    squares, products = centred.map(lambda z: np.array([(z * z).sum(axis=0), z[:, -1] @ z])).treeReduce(np.add)
+    lengths = np.where(squares > 0, np.sqrt(squares), 1.0)
+    xy, deviations = (products / lengths / lengths[-1])[:-1], lengths * sizes
+
+    learners, unit, centers = {}, deviations[-1], np.append(medians, 0.0) + means * sizes
+    with GramMatrix(centred.map(lambda z: (z / lengths)[:, :-1]), width) as gram:
+        for trial, start in starts.items():
+            lasso = trial.candidate.alpha * trial.candidate.l1_ratio
+            w = solve_by_blocks(gram, xy, lasso / unit, trial.candidate.alpha - lasso, start.coefficients / unit)
+            learners[trial] = LinearModel(centers[-1], centers[:-1], deviations[:-1], unit * w)
+    return learners
+
+
 def _fit_elastic_nets(
     data: TrainingData, trials: Sequence[Trial], medians: dict[TrainingWindow, np.ndarray]
 ) -> dict[Trial, LinearModel]:
@@ -348,6 +386,7 @@ def _fit_elastic_nets(
 
     The rows stay distributed. One pass factorizes the working set, and another adds up the gradients of all
     predictors. A task's memory thus follows the number of predictors that matter, not the size of the window.
+    If too many matter for one task, their Gram matrix is spread over many, which takes more passes.
     """
     working = {trial.window: np.arange(min(len(medians[trial.window]), WORKING_SET)) for trial in trials}
     learners = {}
@@ -360,7 +399,13 @@ def _fit_elastic_nets(
             if n_entering := min(np.count_nonzero(pulls > 0), len(working[window])):
                 grown[window] = np.union1d(working[window], np.argsort(-pulls, kind="stable")[:n_entering])
         learners |= {trial: learner for trial, learner in solved.items() if trial.window not in grown}
-        working = grown
+        working = {}
+        for window, chosen in grown.items():
+            if len(chosen) * min(len(chosen), data.n_examples(*window)) <= MAX_FACTOR_CELLS:
+                working[window] = chosen
+            else:
+                starts = {trial: learner for trial, learner in solved.items() if trial.window == window}
+                learners |= _solve_dense_window(data, window, medians[window], starts)
     return learners
 
 

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from haulcast.functions import gram
 from haulcast.operators import equivalent_sql, explanations, models
 from haulcast.operators.models import TrainingWindow, Trial
 from haulcast.operators.predictors import compact_panel
@@ -75,6 +76,33 @@ def test_a_growing_working_set_reaches_the_same_optimum(fleet_data, monkeypatch)
         assert grown.learner.coefficients == pytest.approx(at_once[trial].learner.coefficients, abs=1e-9)
 
 
+@pytest.mark.parametrize("n_months", [3, 20])
+def test_a_solution_too_dense_for_one_task_is_found_by_blocks(fleet_data, monkeypatch, n_months):
+    window = TrainingWindow("mtbf_real", fleet_data.label_months("mtbf_real", "train")[n_months - 1])
+    trials = [Trial(window, Settings().grid[0 if n_months > 3 else 2])]
+    [at_once] = models.fit_models(fleet_data, trials).values()
+    monkeypatch.setattr(models, "WORKING_SET", 3)
+    monkeypatch.setattr(models, "MAX_FACTOR_CELLS", 0)
+    monkeypatch.setattr(gram, "PANEL_PREDICTORS", 13)
+    [by_blocks] = models.fit_models(fleet_data, trials).values()
+    assert np.count_nonzero(by_blocks.learner.coefficients) > 13
+    assert by_blocks.learner.coefficients == pytest.approx(at_once.learner.coefficients, abs=1e-8)
+    x = np.random.default_rng(0).uniform(20, 60, (50, 35))
+    assert by_blocks.learner.predict(x) == pytest.approx(at_once.learner.predict(x), abs=1e-7)
+
+
+def test_the_block_solver_copes_with_duplicate_and_constant_columns(spark, monkeypatch):
+    monkeypatch.setattr(gram, "PANEL_PREDICTORS", 16)
+    random = np.random.default_rng(1)
+    x, y = random.normal(size=(25, 40)) / 5, random.normal(size=25) / 6
+    x[:, 30], x[:, 2] = x[:, 0], 0
+    with gram.GramMatrix(spark.sparkContext.parallelize(np.array_split(x, 2), 3), 40) as matrix:
+        assert max(matrix.panels.values().map(len).collect()) == 16
+        for lasso, ridge in [(0.02, 0.3), (1e6, 1.0)]:
+            w = gram.solve_by_blocks(matrix, x.T @ y, lasso, ridge, np.zeros(40))
+            assert w == pytest.approx(proximal_gradient(x, y, lasso, ridge), abs=1e-8)
+
+
 def test_an_absurd_label_affects_only_its_own_response(fleet_data):
     # Damage made up for the test: one label too large to square, and one that is not even finite.
     is_first = (F.col("group_id") == "G1") & (F.col("label_month") == fleet_data.label_months("mttr", "train")[0])
