@@ -3,13 +3,15 @@
 The regression checks rest on an unpenalised fit of the same month's response on the predictors, over the
 rows where all of them are known. The predictors are taken a block at a time: Spark reduces the rows to a small
 factor, and every row then sheds what the block explains of its remaining columns. The fit, its rank and the
-leverages build up in the rows, so no task and no driver ever holds a matrix of all predictors by all.
+leverages build up in the rows. Each block's step is stored once, as a panel of a block-triangular factor, and
+the factor is inverted by substitution, a block of rows per task. So no task and no driver ever holds a matrix of
+all predictors by all.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,7 +21,7 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.statistics import MATRIX_CELLS, factorize_designs, pearson
+from haulcast.functions.statistics import factorize_designs, pearson
 from haulcast.operators.backtests import Backtest, run_backtest, score_predictions
 from haulcast.operators.correlations import REDUNDANT, strongest_correlations, weighted_vectors
 from haulcast.operators.features import GROUP_MONTH
@@ -55,13 +57,9 @@ class LeastSquares(NamedTuple):
 
 
 # A row under elimination. `values` are its remaining columns, of which the response is the last.
-#
-# A probe is a weightless row with a 1 in the column of its number, the constant being column 0. It undergoes the
-# same steps, so its `coordinates` become a row of the inverse of the design's factor, its `leverage` an entry on
-# the diagonal of the inverse Gram matrix, and its `slack` the column's part in linear dependencies.
 ROW_SCHEMA = (
-    "response string, group_id string, month date, probe long, weight double, observed double, constant double, "
-    "values array<double>, leverage double, slack double, coordinates array<double>"
+    "response string, group_id string, month date, weight double, observed double, values array<double>, "
+    "leverage double"
 )
 STEP_SCHEMA = (
     "response string, condition double, means array<double>, lengths array<double>, "
@@ -100,10 +98,21 @@ def _solve_block(matrix: np.ndarray, size: int, before: Progress) -> dict:
     }
 
 
+def _apply_step(step: pd.Series, constant: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows' columns after the block, their orthonormal coordinates in it, and what of it lies in no direction."""
+    size, rank = len(step["lengths"]), len(step["strengths"])
+    directions, centred = step["directions"].reshape(rank, size), values - np.outer(constant, step["means"])
+    scaled = centred[:, :size] / step["lengths"]
+    along = scaled @ directions.T
+    whitened = along / step["strengths"]
+    remaining = centred[:, size:] - whitened @ step["loadings"].reshape(rank, values.shape[1] - size)
+    return remaining, whitened, scaled - along @ directions
+
+
 def _eliminate_block(
     rows: DataFrame, size: int, progress: dict[str, Progress], n_examples: int
-) -> tuple[DataFrame, dict[str, Progress], dict[str, float]]:
-    """Remove the first `size` remaining columns. Returns the rows, the new progress and the block's condition."""
+) -> tuple[DataFrame, dict[str, Progress], DataFrame]:
+    """Remove the first `size` remaining columns. Returns the rows, the new progress and the block's stored panel."""
     responses = list(progress)
 
     def designs(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
@@ -115,26 +124,17 @@ def _eliminate_block(
         response = responses[factor["problem"].iloc[0]]
         return pd.DataFrame([{"response": response, **_solve_block(np.stack(factor["row"]), size, progress[response])}])
 
-    examples = rows.where(F.col("probe").isNull()).select("response", "weight", "values")
+    examples = rows.select("response", "weight", "values")
     n_carried = len(progress[responses[0]].spent) - size
     factors = factorize_designs(examples, designs, n_examples, size + 1, n_carried)
-    steps = factors.groupBy("problem").applyInPandas(solve, STEP_SCHEMA).toArrow().to_pandas().set_index("response")
+    panel = factors.groupBy("problem").applyInPandas(solve, STEP_SCHEMA).checkpoint()
+    steps = panel.toArrow().to_pandas().set_index("response")
 
     def eliminate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for response, own in batch.groupby("response"):
-                _, means, lengths, directions, strengths, loadings = steps.loc[response]
-                directions = directions.reshape(len(strengths), size)
-                centred = np.stack(own["values"]) - np.outer(own["constant"], means)
-                scaled = centred[:, :size] / lengths
-                along = scaled @ directions.T
-                whitened = along / strengths
-                yield own.assign(
-                    values=list(centred[:, size:] - whitened @ loadings.reshape(len(strengths), n_carried)),
-                    leverage=own["leverage"] + (whitened**2).sum(axis=1),
-                    slack=own["slack"] + ((scaled - along @ directions) ** 2).sum(axis=1),
-                    coordinates=[a if a is None else np.append(a, b) for a, b in zip(own["coordinates"], whitened)],
-                )
+                remaining, whitened, _ = _apply_step(steps.loc[response], np.ones(len(own)), np.stack(own["values"]))
+                yield own.assign(values=list(remaining), leverage=own["leverage"] + (whitened**2).sum(axis=1))
 
     advanced = {}
     for response, before in progress.items():
@@ -146,17 +146,42 @@ def _eliminate_block(
             lengths=np.append(before.lengths, lengths),
             rank=before.rank + len(strengths),
         )
-    return rows.mapInPandas(eliminate, ROW_SCHEMA), advanced, dict(steps["condition"])
+    return rows.mapInPandas(eliminate, ROW_SCHEMA), advanced, panel
 
 
-def _probes(spark: SparkSession, responses: list[str], width: int) -> DataFrame:
-    columns = F.sequence(F.lit(1), F.lit(width + 1))
-    return spark.range(width + 1, numPartitions=len(responses) * width**2 // MATRIX_CELLS + 1).select(
-        F.explode(F.lit(responses).cast("array<string>")).alias("response"),
-        F.col("id").alias("probe"),
-        (F.col("id") == 0).cast("double").alias("constant"),
-        F.transform(columns, lambda column: (column == F.col("id")).cast("double")).alias("values"),
-    )
+def _invert_factor(panels: list[DataFrame], response: str, width: int, n_rows: int) -> DataFrame:
+    """The rows of the inverse of a design's factor, by the `column` that each belongs to; the constant is column 0.
+
+    A row starts as a unit vector and undergoes the steps from its own block on. Its squared length, `inverse_gram`,
+    is on the diagonal of the inverse Gram matrix, and `slack` is its column's part in linear dependencies. A task
+    takes one block of rows through the stored panels in order, so nothing is written between the steps.
+    """
+
+    def substitute(first: int, size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = np.arange(first + (first > 0), first + size + 1)
+        constant = (columns == 0).astype(float)
+        values = (columns[:, None] == np.arange(first + 1, width + 2)).astype(float)
+        coordinates, slack = [constant[:, None] / math.sqrt(n_rows), np.zeros((len(columns), first))], 0.0
+        for batch in batches:
+            for _, step in batch.iterrows():
+                values, whitened, unexplained = _apply_step(step, constant, values)
+                coordinates.append(whitened)
+                slack += (unexplained**2).sum(axis=1)
+        inverse = np.hstack(coordinates)
+        found = {"column": columns, "inverse_gram": (inverse**2).sum(axis=1), "slack": slack, "row": list(inverse)}
+        yield pd.DataFrame(found)
+
+    blocks = [
+        reduce(DataFrame.union, panels[number:])
+        .where(F.col("response") == response)
+        .coalesce(1)
+        .mapInPandas(
+            partial(substitute, number * BLOCK, min(BLOCK, width - number * BLOCK)),
+            "column long, inverse_gram double, slack double, row array<double>",
+        )
+        for number in range(len(panels))
+    ]
+    return reduce(DataFrame.union, blocks)
 
 
 def _spectral_norm(rows: DataFrame) -> float:
@@ -168,7 +193,7 @@ def fit_least_squares(
     panel: Panel, observations: DataFrame, spare_rows: int = 3, with_vif: bool = False
 ) -> LeastSquares:
     """Regress `observed` on the predictors per `response`, if it has `spare_rows` more rows than predictors."""
-    spark, width, response = observations.sparkSession, len(panel.features), F.col("response")
+    width, response = len(panel.features), F.col("response")
     complete = panel.vectors.where(F.forall("values", lambda value: value.isNotNull()))
     examples = (
         observations.groupBy(EXAMPLE_KEYS)
@@ -187,37 +212,29 @@ def fit_least_squares(
     rows = (
         examples.where(response.isin(list(progress)))
         .withColumn("values", F.array_append("values", F.col("observed")))
-        .withColumns({"probe": F.lit(None).cast("long"), "constant": F.lit(1.0)})
-    )
-    if with_vif or width > BLOCK:
-        rows = rows.unionByName(_probes(spark, list(progress), width), allowMissingColumns=True)
-    is_probe, on_constant = F.col("probe").isNotNull(), F.col("constant") / F.sqrt(by_response(n_rows))
-    rows = rows.withColumns(
-        {"leverage": on_constant**2, "slack": F.lit(0.0), "coordinates": F.when(is_probe, F.array(on_constant))}
+        .withColumn("leverage", 1 / by_response(n_rows))
     )
-    conditions = {}
+    panels = []
     for start in range(0, max(width, 1) if progress else 0, BLOCK):
-        if start:
-            # The condition number needs probes only as long as the design has full rank.
-            probed = [name for name, fit in progress.items() if with_vif or fit.rank > start]
-            rows = rows.where(~is_probe | response.isin(probed)).checkpoint()
-        size = min(BLOCK, width - start)
-        rows, progress, conditions = _eliminate_block(rows, size, progress, max(n_examples.values()))
+        rows, size = rows.checkpoint() if start else rows, min(BLOCK, width - start)
+        rows, progress, step = _eliminate_block(rows, size, progress, max(n_examples.values()))
+        panels.append(step)
+    conditions = dict(panels[0].select("response", "condition").collect()) if len(panels) == 1 else {}
 
     def condition(name: str) -> float:
-        if width <= BLOCK:
+        if name in conditions:
             return conditions[name]
         if progress[name].rank <= width:
             return np.inf
         weighted = F.transform(F.array_prepend("values", 1.0), lambda value: value * F.sqrt("weight"))
-        inverse = rows.where(is_probe & (response == name)).select("coordinates")
+        inverse = _invert_factor(panels, name, width, n_rows[name]).select("row").checkpoint()
         return _spectral_norm(examples.where(response == name).select(weighted)) * _spectral_norm(inverse)
 
     def inflation(name: str) -> np.ndarray:
-        probes = rows.where((F.col("probe") > 0) & (response == name)).select("probe", "leverage", "slack")
-        probes, squares = probes.toArrow().sort_by("probe").to_pandas(), progress[name].lengths ** 2
-        is_independent = probes["slack"] * squares < 1e-9
-        return np.where(is_independent, np.maximum(probes["leverage"] * squares, 1), np.inf)
+        inverse = _invert_factor(panels, name, width, n_rows[name]).where(F.col("column") > 0).drop("row")
+        inverse, squares = inverse.toArrow().sort_by("column").to_pandas(), progress[name].lengths ** 2
+        is_independent = inverse["slack"] * squares < 1e-9
+        return np.where(is_independent, np.maximum(inverse["inverse_gram"] * squares, 1), np.inf)
 
     fits = pd.DataFrame(
         [
@@ -227,7 +244,7 @@ def fit_least_squares(
         index=list(progress),
         columns=["explained", "condition", "vif"],
     )
-    fitted = rows.where(~is_probe).select(
+    fitted = rows.select(
         *EXAMPLE_KEYS,
         (F.col("observed") - F.get("values", 0)).alias("fitted"),
         "leverage",
