@@ -1,11 +1,11 @@
-import shutil
 import sys
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from haulcast.__main__ import main
 from haulcast.operators import equivalent_sql
@@ -13,6 +13,7 @@ from haulcast.operators.audit import audit_gate_run
 from haulcast.operators.predictors import compact_panel, write_analytic_base
 from haulcast.operators.training import compact_training
 from haulcast.plans import monthly_run, publishing
+from haulcast.plans.snapshots import OutputFolder, current_snapshot
 from haulcast.settings import BASELINE, MODELS, RESPONSES, DataValidationError, Settings
 from tests.brute_force import ElasticNet, assert_same, mae
 from tests.fleet import QUICK, build_fleet, write_tables
@@ -22,11 +23,11 @@ from tests.fleet import QUICK, build_fleet, write_tables
 def finished(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
     board = monthly_run.reliability_run(spark, data_dir, str(folder), replace(QUICK, override_audit=True))
-    return folder, board.toArrow().to_pandas()
+    return current_snapshot(spark, str(folder)), board.toArrow().to_pandas()
 
 
 def test_leaderboard(finished, expected):
-    folder, board = finished
+    results, board = finished
     coverage = expected.query(equivalent_sql.ROW_COVERAGE_AUDIT)
     sizes = ["response", "n_predictors", "train_rows", "holdout_rows"]
     assert_same(board[sizes].drop_duplicates(), coverage[sizes], ["response"])
@@ -37,7 +38,7 @@ def test_leaderboard(finished, expected):
         assert set(own.verdict) == {"INVALIDO"}
 
     train, holdout = expected.wide_training("df_real")
-    tuning = pd.read_parquet(folder / "tuning")
+    tuning = pd.read_parquet(results.path("tuning"))
     chosen = tuning.query("selected and response == 'df_real' and fold == 'final' and model == 'elastic_net'").iloc[0]
     scored = ElasticNet(train, chosen.alpha, chosen.l1_ratio).predict(holdout)
     errors = board[board.response == "df_real"].set_index("model").mae
@@ -47,78 +48,111 @@ def test_leaderboard(finished, expected):
 def test_each_verdict_has_its_own_reason(finished, request):
     if request.config.getoption("--tables"):
         pytest.skip("the reasons are planted in the built fleet")
-    verdicts = pd.read_parquet(finished[0] / "verdicts").set_index("response")
+    verdicts = pd.read_parquet(finished[0].path("verdicts")).set_index("response")
     # Availability is forecast well, but from a field that the dictionary marks as leaking. Job counts are noise.
     assert verdicts.reason["df_real"] == "leakage" and verdicts.mae["df_real"] < verdicts.baseline_mae["df_real"] / 3
     assert (verdicts.reason["nic_vmina"], list(verdicts.violations["nic_vmina"])) == ("thresholds", ["r2 below 0.0"])
 
 
-def test_every_table_is_written(finished, expected):
-    folder, _ = finished
+def test_every_table_is_written(spark, finished, expected):
+    results, _ = finished
     names = """audit asset_groups ambiguous_assets uncovered_assets lineage excluded_columns source_coverage
         predictor_screen excluded_predictors row_coverage folds tuning predictions metrics metric_stability
         diagnostics coefficients permutation_importances verdicts summary forecast_series error_histogram
         actual_vs_target attainment_summary correlations manifest"""
-    tables = {name: pd.read_parquet(folder / name) for name in names.split()}
+    tables = {name: pd.read_parquet(results.path(name)) for name in names.split()}
     assert not [name for name, table in tables.items() if table.empty]
     assert "error" not in set(tables["diagnostics"].status)
     assert set(tables["predictions"].fold) == {"0", "1", "2", "final"}
-    assert pd.read_parquet(folder / "run_status").status.tolist() == ["completed"]
+    assert OutputFolder(spark, results.output_dir).attempts()[0]["status"] == "completed"
 
     values = expected.query(equivalent_sql.PREDICTOR_VALUES).drop(columns=["feature", "lag"])
-    assert_same(pd.read_parquet(folder / "analytic_base/predictors"), values, ["group_id", "month", "predictor"])
+    stored = pd.read_parquet(results.path("analytic_base/predictors"))
+    assert_same(stored, values, ["group_id", "month", "predictor"])
 
 
-def test_csv_copies(spark, finished):
-    folder, board = finished
-    monthly_run.copy_to_csv(spark, str(folder))
+def test_csv_copies(spark, finished, tmp_path):
+    results, board = finished
+    monthly_run.copy_to_csv(spark, results, str(tmp_path))
     copies = {
-        name: pd.concat(map(pd.read_csv, folder.glob(f"csv/{name}/*.csv"))) for name in monthly_run.REPORT_TABLES
+        name: pd.concat(map(pd.read_csv, tmp_path.glob(f"{name}/*.csv"))) for name in monthly_run.REPORT_TABLES
     }
-    assert all(len(copy) == len(pd.read_parquet(folder / name)) for name, copy in copies.items())
+    assert all(len(copy) == len(pd.read_parquet(results.path(name))) for name, copy in copies.items())
     assert_same(copies["leaderboard"], board, ["response", "model"])
 
 
 def test_the_saved_models_score_predictors_rebuilt_from_the_saved_plan(spark, data_dir, finished, expected, tmp_path):
-    folder, board = finished
-    manifest, shared = pd.read_parquet(folder / "manifest"), ["response", "model", "recommended", "verdict"]
+    results, board = finished
+    manifest, shared = pd.read_parquet(results.path("manifest")), ["response", "model", "recommended", "verdict"]
     assert_same(manifest[shared], board[board.model != BASELINE][shared], shared[:2])
     assert len(manifest) == 15 and set(manifest.fit_scope) == {"full_history"}
 
     latest, wanted = expected.wide_panel.sort_values("month").groupby("asset_id").tail(1), []
     for line in manifest[manifest.recommended].itertuples():
-        model = publishing.load_model(spark, f"{folder}/{line.artifact_path}").model
+        model = publishing.load_model(spark, f"{results.output_dir}/{line.artifact_path}").model
         filled = latest[model.predictors].fillna(dict(zip(model.predictors, model.medians)))
-        if line.model == "elastic_net":
-            predicted = model.learner.predict(filled.to_numpy())
-        else:
-            predicted = [model.learner.predict(Vectors.dense(row)) for row in filled.to_numpy()]
+        predicted = model.learner.predict(filled.to_numpy())
         counts = {"n_predictors": len(model.predictors), "n_observed": latest[model.predictors].count(axis=1)}
         wanted.append(latest[["asset_id"]].assign(response=line.response, predicted=predicted, **counts))
-    scores = monthly_run.score_with_run(spark, data_dir, str(folder), str(tmp_path), allow_invalid=True)
+    scores = monthly_run.score_with_run(spark, data_dir, results.output_dir, str(tmp_path), allow_invalid=True)
     assert_same(scores.select(*wanted[0].columns), pd.concat(wanted), ["response", "asset_id"])
 
 
-def test_scoring_refuses_a_missing_field_and_a_run_that_did_not_complete(spark, data_dir, finished, tmp_path):
-    run_dir, newer_dir = shutil.copytree(finished[0], tmp_path / "run"), write_tables(tmp_path / "data", {})
+def test_scoring_refuses_a_missing_field_and_a_folder_without_a_completed_run(spark, data_dir, finished, tmp_path):
+    newer_dir = write_tables(tmp_path / "data", {})
     backlog = f"{newer_dir}/backlog_orders.parquet"
     pq.write_table(pq.read_table(backlog).drop_columns("imaindi37"), backlog)
     with pytest.raises(DataValidationError, match="backlog_orders.*imaindi37"):
-        monthly_run.score_with_run(spark, newer_dir, str(run_dir), allow_invalid=True)
-
-    assert monthly_run.run(spark, str(tmp_path / "nowhere"), str(run_dir), start_from="files") == "failed"
-    assert "caminhao" in pd.read_parquet(run_dir / "run_status").reason[0]
-    with pytest.raises(DataValidationError, match="status is failed"):
-        monthly_run.score_with_run(spark, data_dir, str(run_dir), allow_invalid=True)
-    with pytest.raises(DataValidationError, match="status is failed"):
-        publishing.load_model(spark, f"{run_dir}/models/v1/df_real/elastic_net")
+        monthly_run.score_with_run(spark, newer_dir, finished[0].output_dir, allow_invalid=True)
+
+    outcome = monthly_run.run(spark, str(tmp_path / "nowhere"), str(tmp_path / "run"), start_from="files")
+    assert outcome.status == "failed" and "caminhao" in outcome.reason
+    with pytest.raises(DataValidationError, match="no run has completed"):
+        monthly_run.score_with_run(spark, data_dir, str(tmp_path / "run"), allow_invalid=True)
+
+
+def test_a_stopped_run_leaves_the_last_one_in_use_and_resumes_without_a_fit(spark, data_dir, finished, monkeypatch):
+    results, board = finished
+    # Other settings make this another run, with the same numbers.
+    settings = replace(QUICK, override_audit=True, export_models=("recommended",))
+    fitted, real_fit = [], monthly_run.fit_models
+
+    def count_fits(data, trials, *arguments):
+        fitted.extend(trials)
+        return real_fit(data, trials, *arguments)
+
+    def fail_in_a_task(*_):
+        spark.range(1).select(F.raise_error("a task failure made up for the test")).collect()
+
+    monkeypatch.setattr(monthly_run, "fit_models", count_fits)
+    before = monthly_run.describe_current_run(spark, results.output_dir).collect()
+    with monkeypatch.context() as failing:
+        failing.setattr(monthly_run, "shuffle_predictors", fail_in_a_task)
+        assert monthly_run.run(spark, data_dir, results.output_dir, settings).status == "failed"
+    assert monthly_run.run(spark, "nowhere", results.output_dir).status == "audit_only"
+    assert sorted(monthly_run.describe_current_run(spark, results.output_dir).collect()) == sorted(before)
+    assert {(row.version, row.n_models) for row in before} == {(1, 3)} and len(fitted) == len(set(fitted)) > 100
+
+    fitted.clear()
+    for finished_stage in ("write_analytic_base", "audit_gate_run", "correlate_responses", "check_design"):
+        monkeypatch.setattr(monthly_run, finished_stage, None)
+    resumed = monthly_run.completed(monthly_run.run(spark, data_dir, results.output_dir, settings))
+    assert not fitted and resumed == current_snapshot(spark, results.output_dir) and resumed.version == 2
+    assert_same(resumed.read(spark, "leaderboard"), board, ["response", "model"])
+    retired = pd.read_parquet(results.path("manifest")).artifact_path[0]
+    with pytest.raises(DataValidationError, match="retired"):
+        publishing.load_model(spark, f"{results.output_dir}/{retired}")
+    statuses = [attempt["status"] for attempt in OutputFolder(spark, results.output_dir).attempts()]
+    assert statuses == ["completed", "failed", "audit_only", "completed"]
 
 
 def test_audit_errors_stop_the_command_line_run(spark, fleet_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(sys, "argv", ["haulcast", fleet_dir, str(tmp_path), "--export-models", "recommended", "--csv"])
+    formula = ["--formula", "double", "backlog_orders", "imaindi37", "2 * imaindi37"]
+    monkeypatch.setattr(sys, "argv", ["haulcast", fleet_dir, str(tmp_path), *formula, "--csv"])
     assert main() == 1
-    assert {folder.name for folder in tmp_path.iterdir()} == {"audit", "csv", "run_status"}
-    assert pd.read_parquet(tmp_path / "run_status").status.tolist() == ["audit_only"]
+    [attempt] = OutputFolder(spark, str(tmp_path)).attempts()
+    assert (attempt["status"], list(attempt["results"]["tables"])) == ("audit_only", ["audit"])
+    assert Path(tmp_path, "csv/audit_only/audit").exists() and not Path(tmp_path, "versions").exists()
 
 
 def test_an_unexpected_error_is_recorded(spark, tmp_path, monkeypatch):
@@ -126,14 +160,14 @@ def test_an_unexpected_error_is_recorded(spark, tmp_path, monkeypatch):
         raise OSError("made up for the test")
 
     monkeypatch.setattr(monthly_run, "audit_gate_run", fail)
-    assert monthly_run.run(spark, "unused", str(tmp_path)) == "failed"
-    assert pd.read_parquet(tmp_path / "run_status").reason.tolist() == ["made up for the test"]
+    assert monthly_run.run(spark, "unused", str(tmp_path)).status == "failed"
+    assert [attempt["reason"] for attempt in OutputFolder(spark, str(tmp_path)).attempts()] == ["made up for the test"]
 
 
 def test_a_failing_response_does_not_stop_the_others(spark, fleet_dir, monkeypatch):
     real_backtest = monthly_run.run_backtest
 
-    def fail_for_three(data, settings, _):
+    def fail_for_three(data, settings, *_, **__):
         if set(data.months) - {"mttr", "df_real"}:
             raise ArithmeticError("made up for the test")
         return real_backtest(data, settings)
