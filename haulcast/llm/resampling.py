@@ -149,7 +149,7 @@ def count_buckets(texts: DataFrame, head: Broadcast, resampling: Resampling) ->
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_buckets, np.int64)
         for batch in in_slices(batches, "text", SLICE_BYTES):
-            for _, states in hash_features(_fold_words(batch["text"]), head.value, max_words):
+            for _, states in hash_features(_fold_words(batch["text"]), Head(*head.value), max_words):
                 totals += np.bincount(states % n_buckets, minlength=n_buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "count": totals[totals > 0]})
 
@@ -168,13 +168,14 @@ def bucket_gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
 def weigh_documents(docs: DataFrame, target: DataFrame, resampling: Resampling = Resampling()) -> DataFrame:
     """Each document's `n_words`, `n_features` and `weight`: the mean gain of its features, rounded down."""
     texts = docs.select("text")
-    head = docs.sparkSession.sparkContext.broadcast(learn_head(texts, resampling))
+    # A broadcast is pickled by name, and executors need not have this package, so the head travels as a plain tuple.
+    head = docs.sparkSession.sparkContext.broadcast(tuple(learn_head(texts, resampling)))
     gains = bucket_gains(count_buckets(texts, head, resampling), count_buckets(target.select("text"), head, resampling))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             words, (n_features, gained) = _fold_words(batch["text"]), np.zeros((2, len(batch)), np.int64)
-            for rows, states in hash_features(words, head.value, resampling.max_words):
+            for rows, states in hash_features(words, Head(*head.value), resampling.max_words):
                 n_features += np.bincount(rows, minlength=len(batch))
                 gained += np.bincount(rows, gains[states % len(gains)], len(batch)).astype(np.int64)
             columns = [batch["doc_id"], np.diff(words.offsets), n_features, gained // np.maximum(n_features, 1)]
