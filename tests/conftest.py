@@ -20,8 +20,8 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
@@ -30,8 +30,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import this package, just like executors that do not have it.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session)
     yield session
