@@ -48,6 +48,9 @@ from haulcast.settings import Settings
 SLICE_CELLS = 16_000_000
 SLICE_EXAMPLES = 20_000
 
+# A task costs about as much as searching so many cells, so passes with little left to do get fewer tasks.
+TASK_CELLS = 1_200_000
+
 # One task adds up the histograms of so many nodes and predictors at a time, or merges so many sketches.
 NODES_PER_KEY = 64
 PREDICTORS_PER_KEY = 1024
@@ -475,6 +478,7 @@ def grow_ensembles(
     weight, size = np.array([[part[sample] for part in measures.get(window, nothing)] for window, sample in samples]).T
     growers["unit"] = np.ldexp(1.0, np.maximum(np.frexp(weight)[1] + np.frexp(size)[1] - 51, -1000))
     is_sound = ~growers["window"].isin(growers["window"][~np.isfinite(size)])
+    growers["cells"] = np.array([data.n_examples(*one) * len(medians[one]) for one in windows])[growers["window"]]
     growers = growers[is_sound & (weight > 0)].reset_index(drop=True)
     needs = {
         trial: _growers_of(trial, windows.index(trial.window), growers) for trial in trials if trial.window in windows
@@ -495,7 +499,9 @@ def grow_ensembles(
                 continue
             earlier.unpersist()
             is_growing = np.isin(growers.index, growth.open)
-            earlier, slices, pending = slices, _stored(slices.flatMap(partial(_carry_over, pending, is_growing))), []
+            carried = slices.flatMap(partial(_carry_over, pending, is_growing))
+            n_tasks = max(int(growers["cells"][is_growing].sum()) // TASK_CELLS + 1, max(sizes))
+            earlier, slices, pending = slices, _stored(carried.coalesce(n_tasks)), []
 
             finished = {trial: needs.pop(trial) for trial, own in list(needs.items()) if not is_growing[own].any()}
             if finished:
