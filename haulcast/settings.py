@@ -148,5 +148,5 @@ class Settings:
                 raise ValueError(f"unknown model in {candidate}")
             if candidate.model == "elastic_net" and not (candidate.alpha > 0 and 0 <= candidate.l1_ratio < 1):
                 raise ValueError(f"{candidate} has no unique optimum; use alpha > 0 and 0 <= l1_ratio < 1")
-            if candidate.model != "elastic_net" and min(candidate.n_trees, candidate.max_depth) < 1:
-                raise ValueError(f"{candidate} needs at least one tree of depth 1 or more")
+            if candidate.model != "elastic_net" and (candidate.n_trees < 1 or candidate.max_depth < 0):
+                raise ValueError(f"{candidate} needs at least one tree, and a depth that is not negative")
