@@ -29,6 +29,7 @@ def simhash(documents: DataFrame) -> DataFrame:
 
     A tie gives a 0 bit, so a null or blank text has the fingerprint 0. Repeated rows give one result row, a null
     id is an id like any other, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
 
     def term(word: Column) -> Column:

@@ -217,6 +217,7 @@ def cross_entropy_difference(
 
     Words with at least `broadcast_share` of the text, of which there are at most 1 / `broadcast_share`, are
     broadcast. All others are joined, so the models may be of any size, and that share does not change the result.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     spark, text = documents.sparkSession, F.col("text").cast("string")
     target = target.select(F.lit(None).cast("long").alias("doc_id"), text)

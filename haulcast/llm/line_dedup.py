@@ -212,6 +212,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length:
 
     A null text stays null and has no lines. Rows without an id come last, different texts with one id are ordered
     by their hash, and repeated rows are one document and get the same result.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     if not 0 <= max_edits <= 14 or min_length <= max_edits:
         raise ValueError(f"need 0 <= max_edits <= 14 and min_length > max_edits, got {max_edits} and {min_length}")

@@ -227,6 +227,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     Words are separated by ASCII white space, and A to Z are read in lower case. A text without words, null too,
     is linked with nothing. A row without `doc_id` takes no part: it has no component and is kept. Rows that share
     an id count as one document, and each gets a result row. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     n_registers = similarity.n_bands * similarity.band_registers
     doc_id, component = F.col("doc_id"), F.col("component")

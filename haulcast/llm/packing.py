@@ -183,6 +183,7 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one fills several sequences. Every row is packed, repeated
     rows and null ids too; other columns are ignored. The result does not depend on how the input is partitioned.
+    An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     n_terms = max(codec.n_ids, end_id + 1)

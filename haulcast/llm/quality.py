@@ -100,6 +100,7 @@ def apply_quality_rules(documents: DataFrame, limits: RepetitionLimits = Repetit
 
     Rows are judged one by one and without a shuffle. A null or empty text has no words and fails; repeated rows
     and null ids stay as they are; other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

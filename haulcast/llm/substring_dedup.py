@@ -480,6 +480,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, shardin
 
     Only texts matter, so ids may be null, and repeated rows are copies of each other. A null text has no bytes,
     and its `kept_text` is null.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     if not 2 <= min_bytes < 2**15:
         raise ValueError(f"min_bytes must lie between 2 and 32,767, got {min_bytes}")

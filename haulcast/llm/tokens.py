@@ -269,6 +269,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, with_decoded: b
 
     `with_decoded` adds `decoded`, the text that these ids decode to. Rows are encoded one by one and without a
     shuffle: a null text is empty, repeated rows and null ids stay as they are, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
