@@ -2,13 +2,22 @@
 
 Both are bigram models with interpolated absolute discounting over one vocabulary, so their losses can be compared
 token by token. The target model is counted on all examples of wanted text, the background model on the whole corpus.
+Two things keep the comparison fair:
+
+- **Cross-fitting.** A checksum deals the texts into two folds, and each is scored by the models of the other. No text
+  meets its own counts, or those of its exact copies.
+- **Matched sizes.** A larger corpus knows more bigrams, and so wins on any rare text. It is therefore weighted down to
+  the size of the smaller one. Nothing is sampled: the model uses the counts that a sample of that size would have on
+  average (expected counts, as in Zhang and Chiang, 2014).
 
 The vocabulary and the models grow with the corpus, so only frequent words are broadcast and all others are joined.
 Texts travel in blocks of a few megabytes. A block asks once for each of its distinct words and bigrams, so even the
 commonest is no hot key.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +40,16 @@ MODELS = ("target", "background")
 UNIGRAM_COUNTS = [*MODELS, *[f"{model}_followers" for model in MODELS]]
 SLICE_BYTES = 4 * 2**20
 SHARD_TOKENS = 2**21
+FOLDS = (0, 1)
+
+# A sender makes at most so many parcels. More shards than that are reached through relays.
+FAN_OUT = 256
+
+# Expected numbers of followers are summed in fixed point, so that the order of the sum does not matter.
+FOLLOWER_UNIT = 2**30
+
+PARCELS = "block long, fold long, is_target boolean, shard long, parcel binary"
+ANSWERS = "block long, shard long, counts binary"
 
 
 def _compress(*columns: np.ndarray) -> bytes:
@@ -60,6 +79,58 @@ def _deal(bigrams: np.ndarray, n_shards: int) -> dict[int, np.ndarray]:
     return dict(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
 
 
+def _make_parcels(sender: dict[str, pa.Scalar], bigrams: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
+    """A parcel of the ascending `bigrams` for each shard. Contexts ascend, so their steps are small numbers."""
+    dealt = _deal(bigrams, n_shards)
+    parcels = [
+        _compress(np.diff(bigrams[own] >> 32, prepend=0), bigrams[own] & (2**32 - 1), counts[own])
+        for own in dealt.values()
+    ]
+    labels = {name: pa.repeat(value, len(dealt)) for name, value in sender.items()}
+    return pa.table(labels | {"shard": list(dealt), "parcel": parcels})
+
+
+class _Opened(NamedTuple):
+    """Parcels with `sizes` entries, end to end. Entry `i` reports `counts[i]` of `bigrams[places[i]]`."""
+
+    bigrams: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    def places_by_parcel(self) -> list[np.ndarray]:
+        return np.split(self.places, np.cumsum(self.sizes)[:-1])
+
+
+def _open_parcels(cells: Iterable[pa.BinaryScalar]) -> _Opened:
+    parcels = [_decompress(cell) for cell in cells]
+    listed = np.concatenate([np.cumsum(steps) << 32 | tokens for steps, tokens, _ in parcels])
+    counts = [parcel[2] for parcel in parcels]
+    return _Opened(*np.unique(listed, return_inverse=True), np.concatenate(counts), np.array([*map(len, counts)]))
+
+
+def _read_answers(bigrams: np.ndarray, n_shards: int, shards: pa.Array, answers: pa.Array) -> np.ndarray:
+    """The counts of `bigrams` in both models, from the answers to the parcels that were made of them."""
+    dealt, counts = _deal(bigrams, n_shards), np.zeros((len(MODELS), len(bigrams)), np.int64)
+    for shard, answer in zip(shards.to_pylist(), answers):
+        counts[:, dealt[shard]] = _decompress(answer)
+    return counts
+
+
+def _chance_seen(counts: np.ndarray, rate: np.ndarray | float) -> np.ndarray:
+    """How likely a bigram is to occur at all in a sample that keeps each occurrence with probability `rate`."""
+    return 1 - (1 - rate) ** counts
+
+
+def routing_levels(n_shards: int) -> list[int]:
+    """Into how many parts the bigrams are split at each step of their way to at least `n_shards` shards."""
+    n_levels = 1
+    while FAN_OUT**n_levels < n_shards:
+        n_levels += 1
+    fan_out = min(math.ceil(n_shards ** (1 / n_levels)), FAN_OUT)
+    return [fan_out ** (level + 1) for level in range(n_levels)]
+
+
 def shared_vocabulary(target: DataFrame, broadcast_share: float) -> tuple[pa.Array, DataFrame]:
     """Every lower-cased word that occurs at least twice in the target, as a head and a tail.
 
@@ -96,10 +167,11 @@ def shared_vocabulary(target: DataFrame, broadcast_share: float) -> tuple[pa.Arr
 
 
 def token_blocks(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
-    """One row per `block` of texts: their `doc_ids`, and their `n_tokens` compressed `tokens`, end to end."""
+    """One row per `block` of texts of one `fold`: their `doc_ids`, and their `n_tokens` compressed `tokens`."""
 
     def look_up_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", SLICE_BYTES):
+        slices = in_slices(batches, "text", len(FOLDS) * SLICE_BYTES)
+        for batch in filter(len, (both.filter(pc.equal(both["fold"], fold)) for both in slices for fold in FOLDS)):
             words = split_words(batch["text"])
             lowered = pc.utf8_lower(words.distinct)
             ranks = pc.index_in(lowered, head.value).fill_null(-1).to_numpy().astype(np.int64)
@@ -107,6 +179,7 @@ def token_blocks(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFram
             tokens = np.where(is_pending, PENDING + np.cumsum(is_pending) - 1, FIRST_WORD + ranks)
             yield pa.record_batch(
                 {
+                    "fold": batch["fold"][:1],
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                     "n_tokens": [len(words.ids) + len(batch)],
                     "tokens": [_compress(np.insert(tokens[words.ids], words.offsets[1:], BOUNDARY))],
@@ -122,13 +195,15 @@ def token_blocks(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFram
                 answers[found.field("place").to_numpy()] = found.field("token").to_numpy()
                 is_pending = tokens >= PENDING
                 tokens[is_pending] = answers[tokens[is_pending] - PENDING]
-                kept = {name: block[name] for name in ("block", "doc_ids", "n_tokens")}
+                kept = {name: block[name] for name in ("block", "fold", "doc_ids", "n_tokens")}
                 yield pa.record_batch(kept | {"tokens": [_compress(tokens)]})
 
     # The block numbers are stored before anything relies on them.
-    schema = "doc_ids array<long>, n_tokens long, tokens binary"
+    schema = "fold long, doc_ids array<long>, n_tokens long, tokens binary"
     blocks = checkpoint_and_release(
-        texts.mapInArrow(look_up_head, f"{schema}, pending string").withColumn("block", F.monotonically_increasing_id())
+        texts.withColumn("fold", F.crc32(F.coalesce("text", F.lit(""))) % len(FOLDS))
+        .mapInArrow(look_up_head, f"{schema}, pending string")
+        .withColumn("block", F.monotonically_increasing_id())
     )
     in_tail = (
         blocks.select("block", F.posexplode(F.split("pending", " ")).alias("place", "word"))
@@ -143,62 +218,90 @@ def token_blocks(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFram
     )
 
 
-def count_models(target: DataFrame, background: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
-    """Count all bigrams and unigrams of two tables of blocks.
+def _answer_parcels(parcels: DataFrame, levels: list[int], rates: np.ndarray) -> DataFrame:
+    """Answer each parcel of the background with the other fold's counts. Rows without a block sum up a shard.
 
-    A corpus has nearly as many bigrams as words, so they are shuffled in one parcel per block and shard. The first
-    result answers each parcel of the background (`block`, `shard`) with the `counts` of its bigrams in both models.
-    The second has each `token` with its counts and its numbers of distinct followers.
+    Before the last level, a relay merges the parcels of several senders for one part of the bigrams. It then acts as
+    a block of its own, which splits that part further, and hands the answers back.
     """
 
-    def make_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, tokens in zip(batch["block"], batch["tokens"]):
-                bigrams, counts = np.unique(_bigrams(_decompress(tokens)[0]), return_counts=True)
-                dealt = _deal(bigrams, n_shards)
-                # Contexts ascend, so their steps are small numbers.
-                parcels = [
-                    _compress(np.diff(bigrams[own] >> 32, prepend=0), bigrams[own] & (2**32 - 1), counts[own])
-                    for own in dealt.values()
-                ]
-                yield pa.record_batch({"block": pa.repeat(block, len(dealt)), "shard": list(dealt), "parcel": parcels})
-
     def count_shard(shard: pa.Table) -> pa.Table:
-        parcels = [_decompress(parcel) for parcel in shard["parcel"]]
-        sizes, is_target = [parcel.shape[1] for parcel in parcels], shard["is_target"].to_numpy()
-        listed = np.concatenate([np.cumsum(steps) << 32 | tokens for steps, tokens, _ in parcels])
-        n, in_target = np.concatenate([parcel[2] for parcel in parcels]), np.repeat(is_target, sizes)
-        bigrams, places = np.unique(listed, return_inverse=True)
-        counts = np.array([np.bincount(places, n * in_target), np.bincount(places, n * ~in_target)], np.int64)
-
-        places = np.split(places, np.cumsum(sizes)[:-1])
-        answers = [_compress(*counts[:, places[i]]) for i in np.flatnonzero(~is_target)]
-        # A last row, without a block, sums up the shard by context.
-        starts = run_starts(bigrams >> 32)
-        summary = _compress(bigrams[starts] >> 32, *np.add.reduceat(np.vstack([counts, counts > 0]), starts, axis=1))
+        opened = _open_parcels(shard["parcel"])
+        fold, is_target, n_bigrams = shard["fold"].to_numpy(), shard["is_target"].to_numpy(), len(opened.bigrams)
+        series = np.repeat((1 - fold) * len(MODELS) + ~is_target, opened.sizes)
+        counts = np.bincount(series * n_bigrams + opened.places, opened.counts, rates.size * n_bigrams)
+        counts = counts.astype(np.int64).reshape(*rates.shape, n_bigrams)
+        places = opened.places_by_parcel()
+        answers = [_compress(*counts[fold[i]][:, places[i]]) for i in np.flatnonzero(~is_target)]
+
+        starts, contexts = run_starts(opened.bigrams >> 32), []
+        for scored in FOLDS:
+            seen = np.rint(_chance_seen(counts[scored], rates[scored, :, None]) * FOLLOWER_UNIT).astype(np.int64)
+            sums = np.add.reduceat(np.vstack([counts[scored], seen]), starts, axis=1)
+            contexts.append(np.vstack([opened.bigrams[starts] >> 32 << 1 | scored, sums])[:, sums.any(axis=0)])
+        summary = _compress(*np.hstack(contexts))
         blocks = pa.array([*shard["block"].filter(~is_target).to_pylist(), None], pa.int64())
         return pa.table(
             {"block": blocks, "shard": pa.repeat(shard["shard"][0], len(blocks)), "counts": [*answers, summary]}
         )
 
+    def forward(relay: pa.Table) -> pa.Table:
+        opened = _open_parcels(relay["parcel"])
+        sender = {"block": relay["relay"][0], "fold": relay["fold"][0], "is_target": relay["is_target"][0]}
+        return _make_parcels(sender, opened.bigrams, np.bincount(opened.places, opened.counts), levels[1])
+
+    def hand_back(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        opened = _open_parcels(relay["parcel"])
+        counts = _read_answers(opened.bigrams, levels[1], answers["shard"], answers["counts"])
+        returned = [_compress(*counts[:, places]) for places in opened.places_by_parcel()]
+        return pa.table({"block": relay["block"], "shard": relay["shard"], "counts": returned})
+
+    if len(levels) == 1:
+        return checkpoint_and_release(parcels.groupBy("shard").applyInArrow(count_shard, ANSWERS))
+    # There are as many relays of each kind as shards, so none gets more than a shard does.
+    place = F.pmod(F.xxhash64("block"), F.lit(levels[-1] // levels[0])) * levels[0] + F.col("shard")
+    parcels = checkpoint_and_release(
+        parcels.withColumn("relay", (place * len(FOLDS) + F.col("fold")) * 2 + F.col("is_target").cast("long"))
+    )
+    counted = _answer_parcels(parcels.groupBy("relay").applyInArrow(forward, PARCELS), levels[1:], rates)
+    return checkpoint_and_release(
+        parcels.where(~F.col("is_target"))
+        .groupBy("relay")
+        .cogroup(counted.where(F.col("block").isNotNull()).groupBy("block"))
+        .applyInArrow(hand_back, ANSWERS)
+        .unionByName(counted.where(F.col("block").isNull()))
+    )
+
+
+def count_models(
+    target: DataFrame, background: DataFrame, levels: list[int], rates: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
+    """Count all bigrams and unigrams of two tables of blocks. `rates[fold, model]` weighs the models that score a fold.
+
+    A corpus has nearly as many bigrams as words, so they are shuffled in parcels, along the `routing_levels`. The first
+    result answers each parcel of the background (`block`, `shard`) with the `counts` of its bigrams in both models.
+    The second has, under the `key` `token << 1 | fold`, a token's counts and its expected numbers of followers.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, tokens in enumerate(batch["tokens"]):
+                sender = {name: batch[name][i] for name in ("block", "fold", "is_target")}
+                bigrams, counts = np.unique(_bigrams(_decompress(tokens)[0]), return_counts=True)
+                yield from _make_parcels(sender, bigrams, counts, levels[0]).to_batches()
+
     def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for summary in batch["counts"]:
-                yield pa.record_batch(dict(zip(["token", *UNIGRAM_COUNTS], _decompress(summary))))
-
-    schema = "block long, shard long, parcel binary"
-    from_target = target.mapInArrow(make_parcels, schema).withColumn("is_target", F.lit(True))
-    from_background = background.mapInArrow(make_parcels, schema).withColumn("is_target", F.lit(False))
-    counted = checkpoint_and_release(
-        from_target.unionByName(from_background)
-        .groupBy("shard")
-        .applyInArrow(count_shard, "block long, shard long, counts binary")
-    )
+                yield pa.record_batch(dict(zip(["key", *UNIGRAM_COUNTS], _decompress(summary))))
+
+    blocks = target.withColumn("is_target", F.lit(True)).unionByName(background.withColumn("is_target", F.lit(False)))
+    counted = _answer_parcels(blocks.drop("doc_ids").mapInArrow(send, PARCELS), levels, rates)
     # Every token is also a context once, so the sums by context serve both roles.
     unigrams = checkpoint_and_release(
         counted.where(F.col("block").isNull())
-        .mapInArrow(list_contexts, ", ".join(f"{name} long" for name in ["token", *UNIGRAM_COUNTS]))
-        .groupBy("token")
+        .mapInArrow(list_contexts, ", ".join(f"{name} long" for name in ["key", *UNIGRAM_COUNTS]))
+        .groupBy("key")
         .agg(*[F.sum(name).alias(name) for name in UNIGRAM_COUNTS])
     )
     return counted.where(F.col("block").isNotNull()), unigrams
@@ -210,8 +313,9 @@ def cross_entropy_difference(
     """Give each row its bits per token under both models, and their difference: the lower, the more like `target`.
 
     Tokens are the lower-cased words between ASCII white space and one end mark, so a null or empty text has one
-    token. Words that the target holds less than twice are one unknown word, and an empty target gives a uniform
-    model. Every row is counted and scored, repeated rows and null ids too; other columns are ignored.
+    token. Words that the target holds less than twice are one unknown word. Where the other fold of the target or of
+    the documents is empty, both models are uniform and the score is 0. Every row is counted and scored, repeated rows
+    and null ids too; other columns are ignored. The target may be a part of the documents.
 
     P(token | context) takes `discount` from every bigram seen and spreads it by the add-one unigram probability.
 
@@ -219,6 +323,8 @@ def cross_entropy_difference(
     broadcast. All others are joined, so the models may be of any size, and that share does not change the result.
     Texts of any length are read whole, and an empty table gives no rows.
     """
+    if not 0 < discount <= 1:
+        raise ValueError(f"the discount must be above 0 and at most 1, got {discount}")
     spark, text = documents.sparkSession, F.col("text").cast("string")
     target = target.select(F.lit(None).cast("long").alias("doc_id"), text)
     head, tail = shared_vocabulary(target, broadcast_share)
@@ -230,48 +336,55 @@ def cross_entropy_difference(
         "target": token_blocks(target, shared_head, tail),
         "background": token_blocks(documents.select(F.col("doc_id").cast("long"), text), shared_head, tail),
     }
-    totals = {model: blocks[model].agg(F.sum("n_tokens")).first()[0] or 0 for model in MODELS}
-    n_shards = sum(totals.values()) // SHARD_TOKENS + 1
-    bigram_counts, unigrams = count_models(blocks["target"], blocks["background"], n_shards)
-    is_frequent = F.col("background") >= broadcast_share * max(totals["background"], 1)
+    totals = np.zeros((len(FOLDS), len(MODELS)), np.int64)
+    for i, model in enumerate(MODELS):
+        for fold, n_tokens in blocks[model].groupBy("fold").agg(F.sum("n_tokens")).collect():
+            totals[1 - fold, i] = n_tokens
+    matched_sizes = totals.min(axis=1)
+    rates = matched_sizes[:, None] / np.maximum(totals, 1)
+    levels = routing_levels(int(totals.sum()) // SHARD_TOKENS + 1)
+    bigram_counts, unigrams = count_models(blocks["target"], blocks["background"], levels, rates)
+    is_frequent = F.col("background") >= broadcast_share * max(int(totals[:, 1].sum()), 1)
     frequent = spark.sparkContext.broadcast(unigrams.where(is_frequent).toArrow())
 
     def list_rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, tokens in zip(batch["block"], batch["tokens"]):
-                distinct = pc.unique(_decompress(tokens)[0])
-                rare = distinct.filter(pc.invert(pc.is_in(distinct, frequent.value["token"])))
-                yield pa.record_batch({"block": pa.repeat(block, len(rare)), "token": rare})
+            for block, fold, tokens in zip(batch["block"], batch["fold"].to_pylist(), batch["tokens"]):
+                distinct = pc.unique(_decompress(tokens)[0] << 1 | fold)
+                rare = distinct.filter(pc.invert(pc.is_in(distinct, frequent.value["key"])))
+                yield pa.record_batch({"block": pa.repeat(block, len(rare)), "key": rare})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in (batch.slice(i, 1) for i in range(len(batch))):
-                (tokens,), rare = _decompress(block["tokens"][0]), block["rare"].flatten()
+                (tokens,), fold = _decompress(block["tokens"][0]), block["fold"][0].as_py()
+                rare, answers = block["rare"].flatten(), block["answers"].flatten()
                 bigrams, places = np.unique(_bigrams(tokens), return_inverse=True)
-                dealt, counts = _deal(bigrams, n_shards), np.zeros((len(MODELS), len(bigrams)))
-                for answer in block["answers"].flatten():
-                    counts[:, dealt[answer["shard"].as_py()]] = _decompress(answer["counts"])
+                counts = _read_answers(bigrams, levels[0], answers.field("shard"), answers.field("counts"))
 
-                words = {name: np.append(frequent.value[name], rare.field(name)) for name in ["token", *UNIGRAM_COUNTS]}
-                token = pc.index_in(tokens, pa.array(words["token"])).to_numpy()
+                # A token that the other fold lacks points at a last row of zeros.
+                words = {name: np.append(frequent.value[name], rare.field(name)) for name in ["key", *UNIGRAM_COUNTS]}
+                token = pc.index_in(tokens << 1 | fold, pa.array(words["key"])).fill_null(-1).to_numpy()
                 context = np.roll(token, 1)
                 ends = np.flatnonzero(tokens == BOUNDARY) + 1
                 n_tokens = np.diff(ends, prepend=0)
                 columns = {"doc_id": block["doc_ids"].flatten(), "n_tokens": n_tokens}
-                for model, seen in zip(MODELS, counts):
-                    n, followers = words[model], words[f"{model}_followers"]
-                    unigram = (n[token] + 1) / (totals[model] + n_token_ids)
-                    mass = np.maximum(seen[places] - discount, 0) + discount * followers[context] * unigram
-                    probability = np.where(n[context] > 0, mass / np.maximum(n[context], 1), unigram)
+                for model, seen, rate in zip(MODELS, counts, rates[fold]):
+                    n = np.append(words[model], 0) * rate
+                    followers = np.append(words[f"{model}_followers"], 0) / FOLLOWER_UNIT
+                    unigram = (n[token] + 1) / (matched_sizes[fold] + n_token_ids)
+                    discounted = seen * rate - discount * _chance_seen(seen, rate)
+                    mass = discounted[places] + discount * followers[context] * unigram
+                    probability = np.divide(mass, n[context], out=unigram, where=n[context] > 0)
                     columns[f"{model}_entropy"] = np.add.reduceat(-np.log2(probability), ends - n_tokens) / n_tokens
                 yield pa.record_batch(columns)
 
     corpus = blocks["background"]
     rare_unigrams = (
-        corpus.mapInArrow(list_rare_tokens, "block long, token long")
-        .join(unigrams.where(~is_frequent).hint("merge"), "token")
+        corpus.mapInArrow(list_rare_tokens, "block long, key long")
+        .join(unigrams.where(~is_frequent).hint("merge"), "key")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("token", *UNIGRAM_COUNTS)).alias("rare"))
+        .agg(F.collect_list(F.struct("key", *UNIGRAM_COUNTS)).alias("rare"))
     )
     answers = bigram_counts.groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("answers"))
     return (

@@ -289,6 +289,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     In each round every shard continues from the common state, and the shards' states are then averaged. Shards
     and their order follow from the ids, so the model does not depend on how the input is partitioned. Labels with
     a null id or quality, or without a document, are ignored; conflicting labels of a document are averaged.
+    Each row of a repeated document is an example of its own.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))

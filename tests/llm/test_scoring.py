@@ -3,15 +3,17 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haulcast.llm import language_model
 from haulcast.llm.language_model import cross_entropy_difference
-from haulcast.llm.quality import Training, apply_quality_rules, quality_scores, train_quality_model
+from haulcast.llm.quality import Training, apply_quality_rules, hashed_features, quality_scores, train_quality_model
 from haulcast.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, words_of
 
@@ -73,6 +75,43 @@ def test_the_model_ignores_partitioning_and_unusable_labels(spark):
     assert scores[-2] > 0.7 > 0.3 > scores[-1]
 
 
+def plain_ftrl(examples, z, n, training):
+    """Algorithm 1 of McMahan et al. (2013), one coordinate at a time."""
+    for features, label in examples * training.passes_per_round:
+        weights = {i: plain_weight(z[i], n[i], training) for i in features}
+        error = 1 / (1 + math.exp(-sum(weights[i] * x for i, x in features.items()))) - label
+        for i, x in features.items():
+            sigma = (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / training.alpha
+            z[i] += error * x - sigma * weights[i]
+            n[i] += (error * x) ** 2
+    return z, n
+
+
+def plain_weight(z, n, training):
+    scale = (training.beta + math.sqrt(n)) / training.alpha + training.l2
+    return 0.0 if abs(z) <= training.l1 else (math.copysign(training.l1, z) - z) / scale
+
+
+def test_the_weights_equal_those_of_plain_ftrl_averaged_over_shards(spark):
+    training = Training(n_features=2**14, n_shards=2, n_rounds=2)
+    rows = [(i, prose(i, 12) if i % 2 else prose(i, 12).upper()) for i in range(20)]
+    labels = small_table(spark, [(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    # A repeated document row is an example each time.
+    rows.append(rows[3])
+    turns = dict(labels.select("doc_id", F.xxhash64("doc_id")).collect())
+    shards = [[], []]
+    for doc_id, text in sorted(rows, key=lambda row: turns[row[0]]):
+        features, _ = hashed_features(pa.array([text]), training.n_features)
+        shards[turns[doc_id] % 2].append((dict(features.tolist()), doc_id % 2))
+
+    state = np.zeros((2, training.n_features))
+    for _ in range(training.n_rounds):
+        state = np.mean([plain_ftrl(shard, *state.tolist(), training) for shard in shards], axis=0)
+    model = train_quality_model(documents_of(spark, rows), labels, training)
+    assert model.n_examples == 21 and np.count_nonzero(model.weights) > 20
+    assert model.weights == pytest.approx([plain_weight(z, n, training) for z, n in state.T], abs=1e-5)
+
+
 def test_without_examples_every_score_is_one_half(spark):
     documents = documents_of(spark, [(1, "text"), (None, None)])
     model = train_quality_model(documents, small_table(spark, [], "doc_id long, quality int"))
@@ -80,25 +119,46 @@ def test_without_examples_every_score_is_one_half(spark):
     assert documents_of(spark, []).select(model.score(F.col("text"))).collect() == []
 
 
-def plain_entropies(texts, training_texts, vocabulary):
+def plain_entropies(texts, target):
+    """For each text its entropies under the target and the background model of the other fold, and their difference."""
+    vocabulary = {word for word, n in Counter(words_of(" ".join(filter(None, target)).lower())).items() if n > 1}
+
+    def fold_of(text):
+        return zlib.crc32((text or "").encode()) % 2
+
     def bigrams(text):
         tokens = [word if word in vocabulary else "unknown word" for word in words_of((text or "").lower())]
         return list(zip(["text boundary", *tokens], [*tokens, "text boundary"]))
 
-    counts = Counter(bigram for text in training_texts for bigram in bigrams(text))
-    contexts, tokens = (Counter(bigram[side] for bigram in counts.elements()) for side in (0, 1))
-    followers = Counter(context for context, _ in counts)
+    def fit(counts, size):
+        rate = size / max(counts.total(), 1)
+        seen, tokens, followers = Counter(), Counter(), Counter()
+        for (context, token), n in counts.items():
+            seen[context, token] = 1 - (1 - rate) ** n
+            followers[context] += seen[context, token]
+            tokens[token] += n * rate
+
+        def probability(context, token):
+            unigram = (tokens[token] + 1) / (size + len(vocabulary) + 2)
+            discounted = counts[context, token] * rate - 0.7 * seen[context, token]
+            return (discounted + 0.7 * followers[context] * unigram) / tokens[context] if tokens[context] else unigram
 
-    def probability(context, token):
-        unigram = (tokens[token] + 1) / (n_tokens + len(vocabulary) + 2)
-        if not contexts[context]:
-            return unigram
-        return (max(counts[context, token] - 0.7, 0) + 0.7 * followers[context] * unigram) / contexts[context]
+        everything = [*vocabulary, "unknown word", "text boundary"]
+        assert sum(probability("unknown word", token) for token in everything) == pytest.approx(1)
+        return probability
 
-    n_tokens = counts.total()
-    everything = [*vocabulary, "unknown word", "text boundary"]
-    assert sum(probability("unknown word", token) for token in everything) == pytest.approx(1)
-    return [np.mean([-math.log2(probability(*bigram)) for bigram in bigrams(text)]) for text in texts]
+    models = {}
+    for fold in (0, 1):
+        counts = [Counter(b for t in corpus if fold_of(t) != fold for b in bigrams(t)) for corpus in (target, texts)]
+        models[fold] = [fit(own, min(map(Counter.total, counts))) for own in counts]
+    losses = np.array([[np.mean([-math.log2(p(*b)) for b in bigrams(t)]) for p in models[fold_of(t)]] for t in texts])
+    return np.column_stack([losses, losses[:, 0] - losses[:, 1]])
+
+
+def assert_plain_entropies(spark, texts, target, **options):
+    documents, examples = documents_of(spark, enumerate(texts)), documents_of(spark, enumerate(target))
+    found = sorted(cross_entropy_difference(documents, examples, **options).collect())
+    assert np.array([row[2:] for row in found]) == pytest.approx(plain_entropies(texts, target), abs=1e-6)
 
 
 @pytest.mark.parametrize("n_targets", [30, 0])
@@ -106,10 +166,7 @@ def test_entropies_equal_those_of_plain_bigram_models(spark, n_targets):
     target = [None, *[f"{prose(i, 50)} the quick brown fox jumps" for i in range(30)]][:n_targets]
     texts = [*ODD_TEXTS, "The quick brown fox jumps", "jumps fox brown quick the", prose(99, 50_000), *target[:5]]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
-    texts = [text for _, text in rows]
-    vocabulary = {word for word, n in Counter(words_of(" ".join(filter(None, target)))).items() if n > 1}
-    expected = zip(plain_entropies(texts, target, vocabulary), plain_entropies(texts, texts, vocabulary))
-    expected = {doc_id: (a, b, a - b) for (doc_id, _), (a, b) in zip(rows, expected)}
+    expected = dict(zip([doc_id for doc_id, _ in rows], plain_entropies([text for _, text in rows], target)))
 
     # With this share some words are broadcast, and most are joined.
     scored = cross_entropy_difference(
@@ -117,31 +174,42 @@ def test_entropies_equal_those_of_plain_bigram_models(spark, n_targets):
     ).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        assert row[2:] == pytest.approx(expected[row.doc_id])
-    assert not n_targets or expected[7][2] < expected[8][2]
+        assert row[2:] == pytest.approx(expected[row.doc_id], abs=1e-6)
+    assert expected[7][2] < expected[8][2] if n_targets else all(row.score == 0 for row in scored)
 
 
 def test_words_seen_twice_stay_in_the_vocabulary_of_a_large_target(spark):
     target = [*[prose(i, 25_000) for i in range(10)], "quartz zephyr", "Quartz Zephyr"]
-    texts = ["quartz zephyr", "never heard", target[0], prose(99, 5000)]
-    vocabulary = {word for word, n in Counter(words_of(" ".join(target).lower())).items() if n > 1}
+    assert_plain_entropies(spark, ["quartz zephyr", "never heard", *target[:3], prose(99, 5000)], target)
 
-    scored = cross_entropy_difference(documents_of(spark, enumerate(texts)), documents_of(spark, enumerate(target)))
-    found = sorted(scored.collect())
-    assert [row.target_entropy for row in found] == pytest.approx(plain_entropies(texts, target, vocabulary))
-    assert [row.background_entropy for row in found] == pytest.approx(plain_entropies(texts, texts, vocabulary))
 
-
-def test_entropies_hold_over_many_blocks_and_shards_with_every_word_joined(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [256, 3])
+def test_entropies_hold_over_many_blocks_shards_and_relays_with_every_word_joined(spark, monkeypatch, fan_out):
     monkeypatch.setattr(language_model, "SLICE_BYTES", 2000)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
     target, texts = [prose(i, 200) for i in range(10)], [*ODD_TEXTS, *[prose(i, 200) for i in range(5, 20)]]
-    vocabulary = {word for word, n in Counter(words_of(" ".join(target))).items() if n > 1}
+    assert_plain_entropies(spark, texts, target, broadcast_share=1)
 
-    documents, examples = documents_of(spark, enumerate(texts)), documents_of(spark, enumerate(target))
-    found = sorted(cross_entropy_difference(documents, examples, broadcast_share=1).collect())
-    assert [row.target_entropy for row in found] == pytest.approx(plain_entropies(texts, target, vocabulary))
-    assert [row.background_entropy for row in found] == pytest.approx(plain_entropies(texts, texts, vocabulary))
+
+@pytest.mark.parametrize("n_shards", [1, 256, 257, 65_536, 10**7])
+def test_no_sender_addresses_more_parts_than_the_fan_out(n_shards):
+    levels = language_model.routing_levels(n_shards)
+    assert n_shards <= levels[-1] <= 2 * n_shards
+    assert all(finer % parts == 0 and finer <= 256 * parts for parts, finer in zip([1, *levels], levels))
+
+
+def test_good_documents_outside_the_target_score_like_its_members_and_better_than_bad_ones(spark, sample_dir):
+    folder = sample_dir.replace("sf0.001", "sf0.01")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    target = documents.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id", "left_semi")
+    scored = cross_entropy_difference(documents, target).join(labels, "doc_id").toPandas()
+    members, others, bad = (
+        scored.query(condition)["score"].to_numpy()
+        for condition in ("quality == 1 and doc_id % 2 == 0", "quality == 1 and doc_id % 2 == 1", "quality == 0")
+    )
+    assert np.less.outer(others, bad).mean() > 0.75
+    assert np.less.outer(members, others).mean() == pytest.approx(0.5, abs=0.08)
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
