@@ -61,11 +61,9 @@ class Bm25Index:
         common = self.is_common[self.terms]
         self.dense[self.dense_rows[self.terms[common]], self.documents[common]] = self.weights[common]
 
-    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
-        """The BM25 score of every document for a query of all the seed's terms, or its `query_terms` weightiest."""
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for a query of all the seed's terms."""
         own = self.by_document[self.document_starts[seed] : self.document_starts[seed + 1]]
-        if query_terms and len(own) > query_terms:
-            own = own[np.argpartition(self.weights[own], -query_terms)[-query_terms:]]
         terms = self.terms[own]
         from_common = self.dense[self.dense_rows[terms[self.is_common[terms]]]].sum(axis=0)
         query = terms[~self.is_common[terms]]
@@ -76,15 +74,13 @@ class Bm25Index:
         return from_common + np.bincount(self.documents[hits], self.weights[hits], self.n_documents)
 
 
-def fill_windows(
-    index: Bm25Index, lengths: list[int], window: int, query_terms: int | None
-) -> Iterator[tuple[int, ...]]:
+def fill_windows(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[int, ...]]:
     """Yield (document, start, length, sequence, offset) for each piece. Of equal scores the first document wins."""
     penalty = np.zeros(len(lengths))
     ranking, seed, ranked_for, position = penalty.copy(), None, None, 0
     for _ in lengths:
         if seed != ranked_for:
-            ranking, ranked_for = index.scores(seed, query_terms) + penalty, seed
+            ranking, ranked_for = index.scores(seed) + penalty, seed
         document = int(ranking.argmax())
         ranking[document] = penalty[document] = -np.inf
         start = 0
@@ -174,7 +170,6 @@ def pack_documents(
     window: int = 2048,
     end_id: int = 1,
     shard_tokens: int = 2**21,
-    query_terms: int | None = None,
 ) -> DataFrame:
     """Return one row per piece of a document, each document being its token ids followed by `end_id`.
 
@@ -236,7 +231,7 @@ def pack_documents(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, offsets = unpack_bytes(shard["ids"].combine_chunks(), id_type)
         doc_tokens = np.diff(offsets)
-        pieces = fill_windows(Bm25Index(ids, offsets, idf, mean_length), doc_tokens.tolist(), window, query_terms)
+        pieces = fill_windows(Bm25Index(ids, offsets, idf, mean_length), doc_tokens.tolist(), window)
         document, start, length, sequence, offset = np.array(list(pieces)).T
         stream = np.concatenate([ids[first : first + n] for first, n in zip(offsets[document] + start, length)])
         return pa.table(
