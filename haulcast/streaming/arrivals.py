@@ -1,7 +1,8 @@
 """Keep stored tables current as files, operational rows and indicator rows arrive.
 
-Rows may come months late and in any order, and all of them count, so no stream has a watermark. State is
-kept per result row, never per input row. By default a job processes what has arrived and stops; with a `trigger`
+Rows may come months late and in any order, and all of them count, so no stream has a watermark. Aggregates keep
+state per result row. The indicator streams keep none: each batch is merged into the stored months that it touches,
+so their cost does not grow with the history. By default a job processes what has arrived and stops; with a `trigger`
 such as `{"processingTime": "1 minute"}` it keeps running. Started again on the same `output_dir`, it resumes
 from its checkpoint.
 
@@ -10,7 +11,7 @@ folder of files. Batches are processed in the job's session, because a stateful
 adaptive execution, and with it the handling of skewed joins, turned off.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -50,14 +51,20 @@ OPERATIONAL_SCHEMAS = {
 }
 
 
-def upsert_batch(
-    spark: SparkSession, changes: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], partition: str
+def merge_batch(
+    spark: SparkSession,
+    changes: DataFrame,
+    batch_id: int,
+    table_dir: str,
+    partition: str,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> list:
-    """Upsert a batch of changed rows into an existing Parquet table, and return the partitions that it touched.
+    """Merge a batch into an existing Parquet table exactly once, and return the partitions that it touched.
 
-    Replacing a partition is not atomic, so the merged partitions are first staged next to the table and marked
-    with the batch's number. A batch that is replayed after a stop finds its mark and only repeats the copy.
-    `partition` is one of the `keys`, and has few values.
+    `merge` is given the stored rows of those partitions, and returns what they hold from now on. `partition` has
+    few values. Replacing a partition is not atomic, so the merged partitions are first staged next to the table and
+    marked with the batch's number. A batch that is replayed after a stop finds its mark and only repeats the copy,
+    so a merge may add to what is stored.
     """
     staged_dir, mark_dir = f"{table_dir}_staged", f"{table_dir}_staged_batch"
     changes.persist()
@@ -66,8 +73,7 @@ def upsert_batch(
     spark.range(0).write.mode("ignore").parquet(mark_dir)
     if spark.read.schema("id bigint").parquet(mark_dir).where(F.col("id") == batch_id).isEmpty():
         stored = spark.read.schema(changes.schema).parquet(table_dir).where(F.col(partition).isin(touched))
-        merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
-        merged.hint("rebalance", partition).write.mode("overwrite").parquet(staged_dir)
+        merge(stored).hint("rebalance", partition).write.mode("overwrite").parquet(staged_dir)
         spark.range(batch_id, batch_id + 1, numPartitions=1).write.mode("overwrite").parquet(mark_dir)
     changes.unpersist()
 
@@ -82,6 +88,36 @@ def upsert_batch(
     return touched
 
 
+def upsert_batch(
+    spark: SparkSession, changes: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], partition: str
+) -> list:
+    """Replace or add the rows with the `keys` of a batch. `partition` is one of those keys."""
+
+    def replace(stored: DataFrame) -> DataFrame:
+        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    return merge_batch(spark, changes, batch_id, table_dir, partition, replace)
+
+
+def merge_indicator_batch(spark: SparkSession, cleaned: DataFrame, batch_id: int, table_dir: str) -> list:
+    """Fold cleaned sheet rows into the stored newest row of each asset and month; return the touched months.
+
+    A stored row stays if the batch has only older versions of it, and `n_versions` adds up.
+    """
+    changes = newest_versions(cleaned)
+    content = [name for name in changes.columns if name not in ("asset_id", "month", "n_versions")]
+
+    def keep_newest(stored: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(changes)
+            .groupBy("asset_id", "month")
+            .agg(F.max_by(F.struct(*content), "row_id").alias("newest"), F.sum("n_versions").alias("n_versions"))
+            .select("asset_id", "month", "newest.*", "n_versions")
+        )
+
+    return merge_batch(spark, changes, batch_id, table_dir, "month", keep_newest)
+
+
 def stream_delivered_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Mapping = AVAILABLE_NOW
 ) -> DataFrame:
@@ -222,24 +258,24 @@ def stream_indicator_upsert(
     """Keep the newest cleaned indicator row per asset and month, in whatever order the versions arrive."""
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/stream_indicator_upsert-{uuid4()}"
-    table_dir, keys = f"{output_dir}/indicators", ["asset_id", "month"]
+    table_dir = f"{output_dir}/indicators"
     sheet_rows = (
         spark.readStream.schema(INDICATOR_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{fleet_indicators.parquet}}")
     )
-    indicators = newest_versions(clean_sheet_rows(sheet_rows))
+    cleaned = clean_sheet_rows(sheet_rows)
+    schema = newest_versions(cleaned).schema
 
-    small_table(spark, [], indicators.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
+    small_table(spark, [], schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(table_dir)
     (
-        indicators.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert_batch(spark, changes, batch_id, table_dir, keys, "month"))
+        cleaned.writeStream.foreachBatch(lambda rows, batch_id: merge_indicator_batch(spark, rows, batch_id, table_dir))
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(indicators.schema).parquet(table_dir).select(indicators.columns)
+    return spark.read.schema(schema).parquet(table_dir).select(schema.names)
 
 
 def stream_baseline_errors(
@@ -254,15 +290,16 @@ def stream_baseline_errors(
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(f"{data_dir}/{{fleet_indicators.parquet}}")
     )
-    indicators = newest_versions(clean_sheet_rows(sheet_rows))
+    cleaned = clean_sheet_rows(sheet_rows)
+    schema = newest_versions(cleaned).schema
 
-    def revise_errors(changes: DataFrame, batch_id: int) -> None:
-        changed = upsert_batch(spark, changes, batch_id, indicators_dir, ["asset_id", "month"], "month")
+    def revise_errors(rows: DataFrame, batch_id: int) -> None:
+        changed = merge_indicator_batch(spark, rows, batch_id, indicators_dir)
         # A changed month is the actual of its own pairs and the forecast of the next month's.
         one_month = relativedelta(months=1)
         label_months = sorted({*changed, *[month + one_month for month in changed]})
         needed_months = label_months + [month - one_month for month in label_months]
-        current = spark.read.schema(changes.schema).parquet(indicators_dir)
+        current = spark.read.schema(schema).parquet(indicators_dir)
         error = F.col("current_value") - F.col("label")
         errors = (
             label_next_month(current.where(F.col("month").isin(needed_months)))
@@ -287,10 +324,9 @@ def stream_baseline_errors(
 
     stored = small_table(spark, [], "response string, label_month date, n bigint, mae double, rmse double")
     stored.write.mode("ignore").partitionBy("label_month").parquet(errors_dir)
-    small_table(spark, [], indicators.schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(indicators_dir)
+    small_table(spark, [], schema.toDDL()).write.mode("ignore").partitionBy("month").parquet(indicators_dir)
     (
-        indicators.writeStream.outputMode("update")
-        .foreachBatch(revise_errors)
+        cleaned.writeStream.foreachBatch(revise_errors)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
         .start()
