@@ -211,14 +211,17 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_length:
     are called, beside `kept_text`, `n_lines`, `n_exact_repeats`, `n_near_repeats` and `n_original_lines`.
 
     A null text stays null and has no lines. Rows without an id come last, different texts with one id are ordered
-    by their hash, and repeated rows are one document and get the same result.
+    by their MD5, and repeated rows are one document and get the same result.
     Texts of any length are read whole, and an empty table gives no rows.
     """
     if not 0 <= max_edits <= 14 or min_length <= max_edits:
         raise ValueError(f"need 0 <= max_edits <= 14 and min_length > max_edits, got {max_edits} and {min_length}")
     text, line = F.col("document.text").cast("string"), F.col("line")
+    # Any number of rows may lack an id, so these are told apart by their whole digest. Beside an id, half of it does.
+    doc_id = F.col("document.doc_id").cast("long")
+    version = F.substring(F.unhex(F.md5(F.coalesce(text, F.lit("")))), 1, F.when(doc_id.isNull(), 16).otherwise(8))
     rows = documents.select(F.struct("*").alias("document")).withColumns(
-        {"owner": F.coalesce(F.col("document.doc_id").cast("long"), F.lit(LAST_ID)), "version": F.hash(text)}
+        {"owner": F.coalesce(doc_id, F.lit(LAST_ID)), "version": version}
     )
 
     # Exact repeats collapse before the shuffle, which carries digests and keys but no text.
