@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from haulcast.llm.shared import (
     checkpoint_and_release,
     hash_strings,
+    hot_keys,
     in_slices,
     join_with_salt,
     pack_bytes,
@@ -169,7 +170,10 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _link_tiles(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the components on the left and right of each tile. Texts travel only for the plausible pairs."""
+    """Link the components on the left and right of each tile. Texts travel only for the plausible pairs.
+
+    The first document of a large bucket sits in all of its tiles, so both joins on the document are salted.
+    """
 
     def screen(tile: pa.Table) -> pa.Table:
         return _screen_tile(tile, similarity)
@@ -177,11 +181,15 @@ def _link_tiles(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
-    return (
-        tiles.join(candidates.select("doc_id", "n_shingles", "registers").hint("merge"), "doc_id")
+    tiles = checkpoint_and_release(tiles)
+    hot = checkpoint_and_release(hot_keys(tiles.groupBy("doc_id").agg(F.count("*").alias("size")), "doc_id"))
+    plausible = (
+        join_with_salt(tiles, candidates.select("doc_id", "n_shingles", "registers"), "doc_id", hot=hot)
         .groupBy("tile")
         .applyInArrow(screen, "tile string, doc_id long, component long, partners array<long>")
-        .join(candidates.select("doc_id", "text").hint("merge"), "doc_id")
+    )
+    return (
+        join_with_salt(plausible, candidates.select("doc_id", "text"), "doc_id", hot=hot)
         .groupBy("tile")
         .applyInArrow(verify, "node long, other long")
     )

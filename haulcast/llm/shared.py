@@ -37,18 +37,26 @@ def checkpoint_and_release(frame: DataFrame) -> DataFrame:
         spark.conf.set(RELEASE_SHUFFLES, before)
 
 
-def join_with_salt(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to the summary of their group, although one group may hold a large part of all rows.
-
-    `groups` is checkpointed and has one row per `key`, with the number of its rows as `size`. The rows of the
-    largest groups are dealt over many tasks by a hash of their content, and each task gets a copy of the summary.
-    """
-    hot = F.broadcast(
+def hot_keys(groups: DataFrame, key: str) -> DataFrame:
+    """The keys of the largest `groups` by `size`, at most `MAX_HOT_KEYS`, and over how many tasks to deal each."""
+    return (
         groups.where(F.col("size") > ROWS_PER_SALT)
         .orderBy(F.desc("size"), key)
         .limit(MAX_HOT_KEYS)
         .select(key, F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts"))
     )
+
+
+def join_with_salt(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to the summary of their group, although one group may hold a large part of all rows.
+
+    `groups` is checkpointed and has one row per `key`, with the number of its rows as `size`. The rows of the
+    largest groups are dealt over many tasks by a hash of their content, and each task gets a copy of the summary.
+    If the `hot_keys` are given, `groups` may be any table.
+    """
+    hot = F.broadcast(hot_keys(groups, key) if hot is None else hot)
     n_salts = F.col("n_salts")
     # A struct may hold a map, which Spark hashes only as text.
     content = [F.col(name).cast("string") if kind.startswith("struct") else name for name, kind in rows.dtypes]
