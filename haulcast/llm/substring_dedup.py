@@ -8,16 +8,15 @@ common prefix of `min_bytes` are repeated windows. A home with too many fragment
 the same steps with longer anchors, until an anchor is the whole window.
 """
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.llm.external_memory import UNKNOWN, Scratch, SuffixQueue
 from haulcast.llm.shared import (
     checkpoint_and_release,
     in_slices,
@@ -37,76 +36,6 @@ HASH_BLOCK = 2**14
 HOME_BYTES = 2**13
 POPULAR = 64
 
-# Marks a common prefix that induction cannot give, and that is measured on the text instead.
-UNKNOWN = -1
-
-
-@dataclass(frozen=True)
-class Scratch:
-    """A task's working arrays. Those above `memory_bytes` are mapped files in `folder`, and are read in blocks.
-
-    The files have no name, so they vanish with their task however it ends. Without a folder all is in memory.
-    """
-
-    folder: str | None = None
-    memory_bytes: int = 8 * 2**20
-    block: int = 2**15
-
-    def array(self, length: int, dtype: np.dtype | type | str) -> np.ndarray:
-        if self.folder is None or length * np.dtype(dtype).itemsize <= self.memory_bytes:
-            return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=length))
-
-    def append(self, array: np.ndarray, used: int, values: np.ndarray) -> np.ndarray:
-        if used + len(values) > len(array):
-            larger = self.array(2 * (used + len(values)), array.dtype)
-            larger[:used] = array[:used]
-            array = larger
-        array[used : used + len(values)] = values
-        return array
-
-    def blocks(self, start: int, stop: int) -> list[slice]:
-        return [slice(first, min(first + self.block, stop)) for first in range(start, stop, self.block)]
-
-
-class SuffixQueue:
-    """A disk-backed priority queue of (suffix, common prefix with the suffix that leaves before it).
-
-    The number of tuples of each priority is known beforehand. Each priority therefore owns a stretch of the
-    queue's files that is filled first in, first out, and popping reads the files from front to back.
-    """
-
-    def __init__(self, sizes: np.ndarray, position_type: np.dtype, scratch: Scratch, with_common: bool):
-        self.block, self.front, self.length = scratch.block, 0, int(sizes.sum())
-        self.tails = scratch.array(len(sizes), np.int64)
-        np.cumsum(sizes[:-1], out=self.tails[1:])
-        self.suffixes = scratch.array(self.length, position_type)
-        self.suffixes.fill(-1)
-        self.common = scratch.array(self.length if with_common else 0, np.int16)
-
-    def push(self, priorities: np.ndarray, suffixes: np.ndarray, common: np.ndarray | int = UNKNOWN) -> None:
-        """Add tuples that are in order of priority."""
-        places = np.arange(len(priorities))
-        firsts = places.copy()
-        firsts[1:] *= priorities[1:] != priorities[:-1]
-        priorities = priorities.astype(np.intp)
-        slots = self.tails.take(priorities) + (places - np.maximum.accumulate(firsts))
-        np.add.at(self.tails, priorities, 1)
-        self.suffixes[slots] = suffixes
-        if len(self.common):
-            self.common[slots] = common
-
-    def peek(self) -> np.ndarray:
-        """The next suffixes: up to a block of those that nothing can overtake any more."""
-        suffixes = self.suffixes[self.front : self.front + self.block]
-        return suffixes[: (suffixes < 0).argmax() or None].astype(np.intp)
-
-    def pop(self, n_tuples: int) -> slice:
-        """Remove the next tuples, and return their slots."""
-        self.front += n_tuples
-        return slice(self.front - n_tuples, self.front)
-
 
 class InducedSort:
     """One level of induced suffix sorting (Nong, Zhang and Chan, 2009) with queues (Bingmann et al., 2013).
@@ -158,10 +87,19 @@ class InducedSort:
             np.add.at(self.seeded_sizes, codes, (is_seed | ~rises).astype(np.int64))
         self.seeds = seeds[:n_seeds]
 
-    def sort(self, max_common: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def sorted_blocks(self, max_common: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The suffixes in ascending order, and each one's common prefix with the next, up to `max_common`."""
         return self._induce(self._sorted_seeds(), max_common)
 
+    def sort(self, max_common: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """All `sorted_blocks` end to end."""
+        suffixes = self.scratch.array(len(self.text), self.position_type)
+        common, used = self.scratch.array(len(self.text) if max_common else 0, np.int16), 0
+        for own_suffixes, own_common in self.sorted_blocks(max_common):
+            block = slice(used, used + len(own_suffixes))
+            suffixes[block], common[block], used = own_suffixes, own_common, block.stop
+        return suffixes, common
+
     def _sorted_seeds(self) -> np.ndarray:
         if len(self.seeds) < 2:
             return self.seeds
@@ -179,10 +117,9 @@ class InducedSort:
         seed_number = scratch.array(len(self.text), self.position_type)
         for block in scratch.blocks(0, len(seeds)):
             seed_number[seeds[block]] = np.arange(block.start, block.stop) + 1
-        suffixes, _ = self._induce(seeds, 0)
         order, used = scratch.array(len(seeds), self.position_type), 0
-        for block in scratch.blocks(0, len(suffixes)):
-            numbers = seed_number[suffixes[block]]
+        for suffixes, _ in self._induce(seeds, 0):
+            numbers = seed_number[suffixes]
             numbers = numbers[numbers > 0] - 1
             order[used : used + len(numbers)] = numbers
             used += len(numbers)
@@ -202,29 +139,29 @@ class InducedSort:
             name += int(differs.sum())
         return order, names, name + 1
 
-    def _induce(self, seeds: np.ndarray, max_common: int) -> tuple[np.ndarray, np.ndarray]:
-        scratch, codes = self.scratch, self.codes
-        upwards = SuffixQueue(self.seeded_sizes, self.position_type, scratch, max_common > 0)
-        last_run = len(codes) - 1 - np.arange(-self.run_before[-1])
-        upwards.push(codes[last_run], last_run)
-        for block in scratch.blocks(0, len(seeds)):
-            priorities = codes[seeds[block]]
-            by_priority = np.argsort(priorities, kind="stable")
-            upwards.push(priorities[by_priority], seeds[block][by_priority])
-        self._drain(upwards, max_common, rising=False)
-
-        downwards = SuffixQueue(self.sizes[::-1], self.position_type, scratch, max_common > 0)
-        for block in reversed(scratch.blocks(0, upwards.length)):
-            suffixes = upwards.suffixes[block][::-1]
-            own_codes, common = codes.take(suffixes), UNKNOWN
-            falling = np.flatnonzero(~self.rises.take(suffixes))
-            if max_common:
-                inherited = np.where(own_codes[1:] == own_codes[:-1], upwards.common[block][:0:-1], UNKNOWN)
-                common = np.append(UNKNOWN, inherited)[falling]
-            downwards.push(self.top_code - own_codes[falling], suffixes[falling], common)
-        del upwards
-        self._drain(downwards, max_common, rising=True)
-        return downwards.suffixes[::-1], downwards.common[::-1]
+    def _induce(self, seeds: np.ndarray, max_common: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        with SuffixQueue(self.sizes[::-1], self.position_type, self.scratch, max_common > 0) as downwards:
+            for suffixes, common in self._induce_falling(seeds, max_common):
+                own_codes, inherited = self.codes.take(suffixes), UNKNOWN
+                falling = np.flatnonzero(~self.rises.take(suffixes))
+                if max_common:
+                    inherited = np.where(own_codes[1:] == own_codes[:-1], common[:-1], UNKNOWN)
+                    inherited = np.append(UNKNOWN, inherited)[falling]
+                downwards.push(self.top_code - own_codes[falling], suffixes[falling], inherited)
+            self._drain(downwards, max_common, rising=True)
+            yield from downwards.backwards()
+
+    def _induce_falling(self, seeds: np.ndarray, max_common: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The seeds and the falling suffixes, in descending order."""
+        with SuffixQueue(self.seeded_sizes, self.position_type, self.scratch, max_common > 0) as upwards:
+            last_run = len(self.codes) - 1 - np.arange(-self.run_before[-1])
+            upwards.push(self.codes[last_run], last_run)
+            for block in self.scratch.blocks(0, len(seeds)):
+                priorities = self.codes[seeds[block]]
+                by_priority = np.argsort(priorities, kind="stable")
+                upwards.push(priorities[by_priority], seeds[block][by_priority])
+            self._drain(upwards, max_common, rising=False)
+            yield from upwards.backwards()
 
     def _drain(self, queue: SuffixQueue, max_common: int, rising: bool) -> None:
         """Pop every suffix, and push the run of one symbol before it if that run is of the kind being induced.
@@ -243,7 +180,7 @@ class InducedSort:
             lengths = np.maximum(runs if rising else -runs, 0, dtype=np.intp)
             ends = lengths.cumsum()
             lengths = lengths[: ends.searchsorted(queue.block) + 1]
-            slots = queue.pop(len(lengths))
+            before, common = queue.pop(len(lengths))
             sources = np.arange(len(lengths)).repeat(lengths)
             induced = (suffixes - ends).take(sources) + np.arange(len(sources))
             priorities = self.top_code - self.codes.take(induced) if rising else self.codes.take(induced)
@@ -253,13 +190,11 @@ class InducedSort:
                 queue.push(priorities, induced)
                 continue
 
-            queue.common[0] = 0
-            common = queue.common[slots]
-            unknown = slots.start + np.flatnonzero(common == UNKNOWN)
-            first, second = queue.suffixes[unknown - 1], queue.suffixes[unknown]
+            unknown = np.flatnonzero(common == UNKNOWN)
+            first, second = before[unknown], suffixes[unknown]
             mismatches = prefixes[first] != prefixes[second]
             mismatches[:, -1] = True
-            queue.common[unknown] = np.minimum(mismatches.argmax(axis=1), len(self.text) - np.maximum(first, second))
+            common[unknown] = np.minimum(mismatches.argmax(axis=1), len(self.text) - np.maximum(first, second))
 
             sources, popped = sources.take(by_priority), np.append(common, np.int16(max_common))
             firsts = run_starts(priorities)
@@ -292,12 +227,11 @@ def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, scratch: Sc
         is_window[block] = positions + min_bytes <= bounds[np.searchsorted(bounds, positions, "right")]
 
     # A suffix that runs over the end of its fragment is no window, but may be sorted between two equal windows.
-    suffixes, common = InducedSort(text[:n_bytes], 256, scratch).sort(min_bytes)
     windows, intervals, n_intervals = np.empty(0, np.int64), np.empty(0, np.int64), 0
-    for block in scratch.blocks(0, n_bytes):
-        closes = common[block] < min_bytes
-        counted = np.flatnonzero(is_window[suffixes[block]])
-        windows = np.append(windows[-1:], suffixes[block][counted])
+    for suffixes, common in InducedSort(text[:n_bytes], 256, scratch).sorted_blocks(min_bytes):
+        closes = common < min_bytes
+        counted = np.flatnonzero(is_window[suffixes])
+        windows = np.append(windows[-1:], suffixes[counted])
         intervals = np.append(intervals[-1:], (n_intervals + np.cumsum(closes) - closes)[counted])
         twins = np.flatnonzero(intervals[1:] == intervals[:-1])
         repeated[windows[twins]] = repeated[windows[twins + 1]] = True
@@ -365,7 +299,7 @@ def _anchor_runs(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa
 class Sharding:
     """How the search is spread over tasks; none of it changes the result.
 
-    Without `scratch`, the queues use the checkpoint folder if it is a mounted file system, and memory otherwise.
+    Without `scratch`, the queues spill to the checkpoint folder, be it a mounted path, HDFS or an object store.
     """
 
     shard_bytes: int = 3 * 2**20
@@ -445,8 +379,7 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, anchor_sizes: Sequence[i
     n_bytes, any_crowded = open_homes.agg(F.sum("n_bytes"), F.bool_or("crowded")).first()
     undecided = join_with_salt(fragments.drop("size"), open_homes, "home")
 
-    folder = urlparse(ensure_checkpoint_dir(texts.sparkSession))
-    scratch = sharding.scratch or Scratch(folder.path if folder.scheme in ("", "file") else None)
+    scratch = sharding.scratch or Scratch.under(ensure_checkpoint_dir(texts.sparkSession))
     found = (
         undecided.where(~F.col("crowded"))
         .repartition((n_bytes or 0) // sharding.shard_bytes + 1, "home")
