@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.skew import join_evenly
 from haulcast.functions.statistics import (
     MATRIX_CELLS,
     centred_rank,
@@ -160,7 +161,7 @@ def spearman_by_response(targets: DataFrame, vectors: DataFrame, width: int) ->
         .checkpoint()
     )
     rank_sums = (
-        ties.join(target_ranks.hint("merge"), ["response", "value"])
+        join_evenly(ties, target_ranks, ["response", "value"], GROUP_MONTH, max_values)
         .select("response", *GROUP_MONTH, "weight", F.inline("ranks"))
         .groupBy("response", *GROUP_MONTH, "pattern")
         .agg(

@@ -21,6 +21,7 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.skew import join_evenly
 from haulcast.functions.statistics import factorize_designs, pearson
 from haulcast.operators.backtests import Backtest, run_backtest, score_predictions
 from haulcast.operators.correlations import REDUNDANT, strongest_correlations, weighted_vectors
@@ -298,7 +299,8 @@ def measure_conditioning(least_squares: LeastSquares) -> DataFrame:
 
 def compute_residuals(panel: Panel, least_squares: LeastSquares) -> DataFrame:
     """The `fitted` value, `residual` and `leverage` of every asset-month in each response's fit."""
-    rows = _same_month_responses(panel).join(least_squares.examples.hint("merge"), EXAMPLE_KEYS)
+    max_rows = max(least_squares.n_rows.values(), default=0)
+    rows = join_evenly(_same_month_responses(panel), least_squares.examples, EXAMPLE_KEYS, ["asset_id"], max_rows)
     return rows.withColumn("residual", F.col("observed") - F.col("fitted")).checkpoint()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.gram import GramMatrix, solve_by_blocks
+from haulcast.functions.skew import join_evenly
 from haulcast.functions.statistics import (
     MATRIX_CELLS,
     constant_array,
@@ -505,7 +506,9 @@ def predict(vectors: DataFrame, features: Sequence[Feature], forecasts: Sequence
 def predict_assets(data: TrainingData, forecasts: Sequence[Forecast]) -> DataFrame:
     """The labelled asset-months of each forecast with `actual` and `predicted`."""
     predictions = predict(data.examples, data.features, forecasts)
-    return data.labelled.withColumnRenamed("label", "actual").join(predictions, EXAMPLE_KEYS)
+    actuals = data.labelled.withColumnRenamed("label", "actual")
+    max_rows = max((month.n_rows for months in data.months.values() for month in months), default=0)
+    return join_evenly(actuals, predictions, EXAMPLE_KEYS, ["asset_id"], max_rows)
 
 
 def forecast_holdout(data: TrainingData) -> DataFrame:

@@ -8,10 +8,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions import statistics
-from haulcast.operators import equivalent_sql, features, hierarchy, models, predictors, training
+from haulcast.functions import skew, statistics
+from haulcast.operators import (
+    correlations,
+    diagnostics,
+    equivalent_sql,
+    explanations,
+    features,
+    hierarchy,
+    models,
+    predictors,
+    training,
+)
 from haulcast.plans import publishing
-from haulcast.settings import SOURCES
+from haulcast.settings import SOURCES, Settings
 from tests.brute_force import assert_same
 
 
@@ -106,6 +116,40 @@ def test_the_compact_features_read_only_the_columns_they_need(spark, fleet_dir,
     assert plan.count(") Exchange") == 1 and "Python" not in plan
 
 
+def test_a_hot_key_is_joined_by_many_tasks_without_adaptive_execution(spark, options, monkeypatch):
+    options("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 200)
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 500)
+    rows = spark.range(30_000).withColumn("key", key)
+    lookup = spark.range(-1, 400).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("tag"))
+
+    joined = skew.join_evenly(rows, lookup, ["key"], ["id"], 30_000).withColumn("task", F.spark_partition_id())
+    found = joined.toPandas()
+    assert_same(joined.drop("task"), rows.join(lookup, "key").toPandas(), ["id", "tag"])
+    assert found.query("key == -1").task.value_counts(normalize=True).max() < 0.35
+
+
+def test_dealing_groups_over_tasks_changes_no_result(spark, fleet_dir, monkeypatch):
+    panel = predictors.compact_panel(spark, fleet_dir)
+    data, fits = training.compact_training(panel, Settings(), ["mttr"]), diagnostics.fit_responses(panel)
+    forecasts = [models.Forecast(model) for model in models.fit_before_holdout(data)]
+    vectors = data.examples.where(F.col("split") == "holdout").select(*training.EXAMPLE_KEYS, "values")
+    targets = panel.rows.unpivot(["group_id", "month"], ["nic_vmina"], "response", "target").dropna()
+
+    def results():
+        frames = [
+            diagnostics.compute_residuals(panel, fits),
+            models.predict_assets(data, forecasts),
+            explanations.shuffle_holdout(data, vectors, 1),
+            correlations.spearman_by_response(targets, panel.vectors, len(panel.features)),
+        ]
+        return [sorted(map(repr, frame.collect())) for frame in frames]
+
+    plain = results()
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 2)
+    assert all(plain) and results() == plain
+
+
 @pytest.mark.parametrize("join", ["panel", "training rows", "predictions", "scores"])
 def test_adaptive_execution_splits_a_hot_group_in_the_joins_of_assets(spark, options, monkeypatch, capsys, join):
     options("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
