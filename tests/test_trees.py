@@ -165,3 +165,18 @@ def test_nested_windows_get_their_own_medians_from_one_count(data, monkeypatch,
     for window, medians in learn_medians(data, [TrainingWindow("mttr", month) for month in MONTHS[2::3]]).items():
         seen = (rows.label_month < window.cutoff).to_numpy()
         assert list(medians) == list(np.nanmedian(x[seen].repeat(rows.weight[seen], axis=0), axis=0))
+
+
+def test_deep_trees_are_finished_by_tasks_and_never_held_whole(data, fitted, monkeypatch):
+    limits = {"MAX_HELD_LEAVES": 0, "STUB_DEPTH": 1, "STUB_WEIGHT": 150, "MAX_NODES": 500, "SLICE_EXAMPLES": 200}
+    for name, value in (limits | {"MAX_PENDING_LEVELS": 3}).items():
+        monkeypatch.setattr(trees, name, value, raising=False)
+    trials = [TRIALS[4], TRIALS[5], TRIALS[7]]
+    assert len(fitted[TRIALS[5]].learner.value) > limits["MAX_NODES"]
+    x = np.random.default_rng(0).uniform(0, 40, (2000, 7))
+    for trial, model in fit_models(data, trials).items():
+        wanted, whole = fitted[trial].learner, model.self_contained().learner
+        assert model.learner.predict(x) == pytest.approx(wanted.predict(x), abs=1e-9)
+        assert whole.is_whole(7) and len(whole.value) == len(wanted.value)
+        assert whole.predict(x) == pytest.approx(wanted.predict(x), abs=1e-9)
+        assert model.learner.importances(7) == pytest.approx(wanted.importances(7))
