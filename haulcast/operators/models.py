@@ -16,10 +16,12 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.gram import GramMatrix, solve_by_blocks
+from haulcast.functions.matrices import as_matrix, cut_into_blocks, fits_a_block, reduce_blocks
 from haulcast.functions.skew import join_evenly
 from haulcast.functions.statistics import (
     MATRIX_CELLS,
@@ -125,12 +127,63 @@ def _window_examples(data: TrainingData, windows: Sequence[TrainingWindow]) -> D
     return examples.join(F.broadcast(numbered), "response").where(F.col("label_month") < F.col("cutoff"))
 
 
+def _medians_by_blocks(
+    nested: DataFrame, positions: Sequence[list[int]], sizes: Sequence[int], suffixes: Sequence[str]
+) -> DataFrame:
+    """Each nest's predictors travel in packed blocks, and a task orders them one at a time."""
+    blocks = [(nest, block) for nest, own in enumerate(positions) for block in cut_into_blocks(own, sizes[nest])]
+
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        x, nests = as_matrix(batch["values"]), batch["nest"].to_numpy()
+        carried = np.vstack([batch["weight"].to_numpy(), batch["first_window"].to_numpy()])
+        rows = {nest: np.flatnonzero(nests == nest) for nest in np.unique(nests).tolist()}
+        for block, (nest, chosen) in enumerate(blocks):
+            if nest in rows:
+                yield block, np.vstack([carried[:, rows[nest]], x[np.ix_(rows[nest], chosen)].T])
+
+    def finish(block: int, pieces: list[np.ndarray]) -> dict:
+        (nest, chosen), (weights, first_windows) = blocks[block], np.hstack([piece[:2] for piece in pieces])
+        medians = np.zeros((len(suffixes), len(chosen)))
+        for slot in range(len(chosen)):
+            values = np.concatenate([piece[2 + slot] for piece in pieces])
+            order = np.argsort(values)[: np.count_nonzero(~np.isnan(values))]
+            own_weights, own_windows = weights[order], first_windows[order]
+            for place in range(len(suffixes) if len(order) else 0):
+                reached = np.cumsum(own_weights * (own_windows <= place))
+                if reached[-1]:
+                    middle = [reached.searchsorted(reached[-1] / 2, side) for side in ("left", "right")]
+                    low, high = values[order[middle]]
+                    medians[place, slot] += low if low == high else (low + high) / 2
+        return {"nest": np.full(len(chosen), nest), "position": chosen} | dict(zip(suffixes, medians))
+
+    schema = ", ".join(["nest long, position long", *[f"{suffix} double" for suffix in suffixes]])
+    return reduce_blocks(nested, cut, finish, [sizes[nest] * (len(chosen) + 2) for nest, chosen in blocks], schema)
+
+
+def _medians_by_ranges(nested: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """The same for predictors that are too long for one task: cells are counted, and sorted in ranges of values."""
+    keys = ["nest", "position"]
+    weights = [
+        F.sum(F.when(F.col("first_window") <= place, F.col("weight")).otherwise(0)).alias(f"weight{suffix}")
+        for place, suffix in enumerate(suffixes)
+    ]
+    return (
+        nested.select("nest", "first_window", "weight", F.posexplode("values").alias("position", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "value")
+        .agg(*weights)
+        .transform(running_weights, keys, None, suffixes)
+        .groupBy(keys)
+        .agg(*[F.zeroifnull(weighted_median(suffix)).alias(suffix) for suffix in suffixes])
+    )
+
+
 def learn_medians(data: TrainingData, windows: Iterable[TrainingWindow]) -> dict[TrainingWindow, np.ndarray]:
     """Each window's exact median of every predictor that its response uses, or 0 if it is never observed.
 
-    The windows of a response are nested. Each cell is therefore exploded and counted once, with the first window
-    that holds its label month, and a value's weight in a window is the sum of its counts up to that one. A single
-    sort of a predictor's values then gives the medians of all windows.
+    The windows of a response are nested. Each cell is therefore moved once, with the first window that holds its
+    label month, and counts in all windows from that one on. A single sort of a predictor's values then gives the
+    medians of all windows.
     """
     cutoffs = defaultdict(list)
     for response, cutoff in sorted(set(windows)):
@@ -143,27 +196,18 @@ def learn_medians(data: TrainingData, windows: Iterable[TrainingWindow]) -> dict
         "nest int, response string, cutoffs array<date>",
     )
     sizes = [data.n_examples(response, own[-1]) for response, own in cutoffs.items()]
-    suffixes, keys = [f"_{place}" for place in range(max(map(len, cutoffs.values())))], ["nest", "position"]
+    suffixes = [f"_{place}" for place in range(max(map(len, cutoffs.values())))]
     first_window = F.size(F.filter("cutoffs", lambda cutoff: cutoff <= F.col("label_month")))
-    weights = [
-        F.sum(F.when(F.col("first_window") <= place, F.col("weight")).otherwise(0)).alias(f"weight{suffix}")
-        for place, suffix in enumerate(suffixes)
-    ]
-    found = (
-        _spread_examples(data, sum(sizes))
-        .join(F.broadcast(nests), "response")
+    nested = (
+        data.examples.join(F.broadcast(nests), "response")
         .where(F.col("label_month") < F.array_max("cutoffs"))
         .select("nest", first_window.alias("first_window"), "weight", "values")
-        .select("nest", "first_window", "weight", F.posexplode("values").alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(*weights)
-        .transform(running_weights, keys, max(sizes), suffixes)
-        .groupBy(keys)
-        .agg(*[F.zeroifnull(weighted_median(suffix)).alias(suffix) for suffix in suffixes])
-        .toArrow()
-        .to_pandas()
     )
+    if fits_a_block(max(sizes)):
+        found = _medians_by_blocks(nested, [data.positions[response] for response in cutoffs], sizes, suffixes)
+    else:
+        found = _medians_by_ranges(nested, suffixes)
+    found = found.toArrow().to_pandas()
     medians = np.zeros((len(cutoffs), len(data.features), len(suffixes)))
     medians[found["nest"], found["position"]] = found[suffixes]
     return {

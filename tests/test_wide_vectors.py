@@ -5,14 +5,17 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
-from haulcast.operators import correlations
+from haulcast.operators import correlations, models, training
+from haulcast.operators.features import Feature
 from haulcast.session import small_table
 
 MONTH = date(2025, 1, 1)
 N_GROUPS, WIDTH = 60, 9
+FEATURES = [Feature(f"x{position}", "source", f"x{position}", "mean") for position in range(WIDTH)]
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,14 @@ def test_predictors_are_ranked_once_for_all_responses(x, vectors, targets, monke
     assert "posexplode" not in plan_of(ranked, capsys)
     found = {(row.response, row.position): row.spearman for row in ranked.collect()}
     assert found == pytest.approx(plain_correlations(x, targets, "spearman"), abs=1e-12)
+
+
+def test_medians_come_from_packed_columns(x, vectors, monkeypatch):
+    monkeypatch.setattr("haulcast.functions.matrices.BLOCK_PREDICTORS", 2)
+    monkeypatch.setattr(F, "posexplode", None)
+    weight = F.col("group_id").cast("long") % 3 + 1
+    examples = vectors.withColumns({"response": F.lit("mttr"), "label_month": F.col("month"), "weight": weight})
+    months, used = {"mttr": [Row(label_month=MONTH, n_examples=N_GROUPS)]}, [0, 2, 3, 6, 8]
+    data = training.TrainingData(None, examples, FEATURES, {"mttr": [*used, 7]}, months, None)
+    [medians] = models.learn_medians(data, [training.TrainingWindow("mttr", models.END)]).values()
+    assert list(medians) == [*np.nanmedian(x[:, used].repeat(np.arange(N_GROUPS) % 3 + 1, axis=0), axis=0), 0.0]
