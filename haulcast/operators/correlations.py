@@ -8,6 +8,7 @@ at six decimals, so that rounding noise does not count as variation.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -86,6 +87,38 @@ def column_centres(vectors: DataFrame, width: int) -> list[float]:
 # Predictors against targets
 
 
+def _sum_where(values: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """For each column of `observed`, the sum of the values in its rows. An overflow in another row has no effect."""
+    return values @ observed if np.isfinite(values).all() else np.where(observed, values[:, None], 0.0).sum(axis=0)
+
+
+def _target_sums(x_centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, key and observed predictor: the sums of a correlation, and the extremes of both sides."""
+    for batch in filter(len, batches):
+        values, observed, entries = as_matrix(batch["values"]), is_observed(batch["values"]), batch["sums"].flatten()
+        owners = np.arange(len(batch)).repeat(batch["sums"].value_lengths().to_numpy())
+        centred, keys = np.where(observed, values - x_centres, 0.0), entries.field("key").dictionary_encode()
+        # Predictors that are observed in the same rows share all that depends on the target alone.
+        _, firsts, pattern_of = np.unique(np.packbits(observed, axis=0), return_index=True, return_inverse=True, axis=1)
+        for number, key in enumerate(keys.dictionary):
+            own = np.flatnonzero(keys.indices.to_numpy() == number)
+            n, y, yy, y_min, y_max = (column.to_numpy()[own] for column in entries.flatten()[1:])
+            x, raw, seen = centred[owners[own]], values[owners[own]], observed[np.ix_(owners[own], firsts)]
+            shared = {
+                "n": n @ seen,
+                "y": _sum_where(y, seen),
+                "yy": _sum_where(yy, seen),
+                "y_min": np.where(seen, y_min[:, None], np.inf).min(axis=0),
+                "y_max": np.where(seen, y_max[:, None], -np.inf).max(axis=0),
+            }
+            sums = {name: column[pattern_of.ravel()] for name, column in shared.items()}
+            sums |= {"x": n @ x, "xx": n @ (x * x), "xy": y @ x}
+            sums |= {"x_min": np.fmin.reduce(raw), "x_max": np.fmax.reduce(raw)}
+            kept = np.flatnonzero(sums["n"])
+            places = {"key": pa.repeat(key, len(kept)), "position": kept.astype(np.int32)}
+            yield pa.record_batch(places | {name: column[kept] for name, column in sums.items()})
+
+
 def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: int) -> DataFrame:
     """`n` and `pearson` per `key` and predictor `position`, for pairs with three rows in which both vary.
 
@@ -104,25 +137,22 @@ def pearson_by_target(targets: DataFrame, key: str, vectors: DataFrame, width: i
             F.min(_millionths("target")).alias("y_min"),
             F.max(_millionths("target")).alias("y_max"),
         )
+        .groupBy(GROUP_MONTH)
+        .agg(F.collect_list(F.struct(F.col(key).alias("key"), "n", "y", "yy", "y_min", "y_max")).alias("sums"))
         .join(vectors.hint("merge"), GROUP_MONTH)
     )
-    x_centres = constant_array(column_centres(vectors, width), "double")
-    n, x = F.col("n"), F.col("x")
+    doubles = ", ".join(f"{name} double" for name in ("y", "yy", "y_min", "y_max", "x", "xx", "xy", "x_min", "x_max"))
+    schema = f"key {dict(targets.dtypes)[key]}, position int, n long, {doubles}"
     return (
-        _observed_values(group_months, key, "n", "y", "yy", "y_min", "y_max")
-        .withColumn("x", F.col("value") - F.get(x_centres, "position"))
-        .groupBy(key, "position")
+        group_months.select("sums", "values")
+        .mapInArrow(partial(_target_sums, np.array(column_centres(vectors, width))), schema)
+        .groupBy(F.col("key").alias(key), "position")
         .agg(
-            F.sum(n).alias("n"),
-            F.sum(n * x).alias("x"),
-            F.sum("y").alias("y"),
-            F.sum(n * x * x).alias("xx"),
-            F.sum("yy").alias("yy"),
-            F.sum(x * F.col("y")).alias("xy"),
-            (F.min(_millionths("value")) < F.max(_millionths("value"))).alias("x_varies"),
+            *[F.sum(name).alias(name) for name in ("n", "x", "y", "xx", "yy", "xy")],
+            (F.min(_millionths("x_min")) < F.max(_millionths("x_max"))).alias("x_varies"),
             (F.min("y_min") < F.max("y_max")).alias("y_varies"),
         )
-        .where((n >= 3) & F.col("x_varies") & F.col("y_varies"))
+        .where((F.col("n") >= 3) & F.col("x_varies") & F.col("y_varies"))
         .select(key, "position", "n", _pearson().alias("pearson"))
     )
 

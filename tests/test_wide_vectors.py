@@ -74,3 +74,10 @@ def test_medians_come_from_packed_columns(x, vectors, monkeypatch):
     data = training.TrainingData(None, examples, FEATURES, {"mttr": [*used, 7]}, months, None)
     [medians] = models.learn_medians(data, [training.TrainingWindow("mttr", models.END)]).values()
     assert list(medians) == [*np.nanmedian(x[:, used].repeat(np.arange(N_GROUPS) % 3 + 1, axis=0), axis=0), 0.0]
+
+
+def test_pearson_sums_are_taken_per_batch(x, vectors, targets, capsys):
+    correlated = correlations.pearson_by_target(targets, "response", vectors, WIDTH)
+    assert "posexplode" not in plan_of(correlated, capsys)
+    found = {(row.response, row.position): row.pearson for row in correlated.collect()}
+    assert found == pytest.approx(plain_correlations(x, targets, "pearson"), abs=1e-12)
