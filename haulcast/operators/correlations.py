@@ -8,7 +8,7 @@ at six decimals, so that rounding noise does not count as variation.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 import numpy as np
@@ -42,6 +42,9 @@ TILE = 256
 # A task adds up the moments of at most so many row slices of a tile.
 FAN_IN = 16
 
+# A slice has the rows of so many matrices of a tile's width, so that its moments are small next to its rows.
+MATRICES_PER_SLICE = 4
+
 RANK_SUMS = ["response", "pattern", "n", "y", "yy"]
 
 
@@ -426,43 +429,66 @@ def pair_correlations(moments: np.ndarray) -> np.ndarray:
     return np.where((x_min < x_max) & (y_min < y_max) & (x_spread > 0) & (y_spread > 0), r, np.nan)
 
 
+def _short_tiles(vectors: DataFrame, width: int) -> DataFrame:
+    """The tiles of so few rows that these are smaller than their moments. Each tile's rows go to one task."""
+    sketched = dict(_observed_values(vectors).groupBy("position").agg(_centre("value")).collect())
+    centres = np.array([sketched.get(position, 0.0) for position in range(width)])
+    starts = range(0, width, TILE)
+    corners = [{"left": left, "right": right} for left in starts for right in starts if left <= right]
+
+    def multiply(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        x, y, weight = np.stack(rows["x"]), np.stack(rows["y"]), rows["weight"].to_numpy(float)
+        moments = pair_moments(x, y, weight, centres[key[0] :][:TILE], centres[key[1] :][:TILE])
+        return pd.DataFrame([(*key, pair_correlations(moments).ravel())], columns=["left", "right", "cells"])
+
+    x, y = (F.slice("values", F.col(side) + 1, TILE) for side in ("left", "right"))
+    return (
+        vectors.select("*", F.inline(constant_array(corners, "struct<left: int, right: int>")))
+        .select("left", "right", "weight", x.alias("x"), y.alias("y"))
+        .groupBy("left", "right")
+        .applyInPandas(multiply, "left int, right int, cells array<double>")
+    )
+
+
 def correlation_tiles(vectors: DataFrame, width: int) -> DataFrame:
     """The upper half of the correlation matrix, one row per tile: its corner (`left`, `right`) and its `cells`.
 
-    `vectors` has a `weight` and `values` per group-month, and is read several times. The rows are cut into
-    slices. A task multiplies one slice of one tile, so its memory depends on neither the rows nor the
-    predictors, and the slices of a tile are then added up as whole arrays. No pair ever becomes a row.
+    `vectors` has a `weight` and `values` per group-month, and is read once per band of tiles. The rows stay where
+    they are: a task runs through a slice of them and keeps the moments of one band, and only these are shuffled and
+    added up as whole arrays. No pair ever becomes a row.
     """
+    if (n_rows := vectors.count()) <= 5 * TILE or not width:
+        return _short_tiles(vectors, width)
     centres = np.array(column_centres(vectors, width))
-    n_slices = max(1, math.ceil(vectors.count() * min(width, TILE) / MATRIX_CELLS))
-    starts = range(0, width, TILE)
-    corners = [{"left": left, "right": right} for left in starts for right in starts if left <= right]
+    # Spark would run the bands one after another in a single task if each had just one partition.
+    n_slices = max(2, math.ceil(n_rows * min(width, TILE) / (MATRICES_PER_SLICE * MATRIX_CELLS)))
     keys, schema = ["left", "right", "slice"], "left int, right int, slice long, cells array<double>"
 
-    def tile_row(key: tuple[int, int, int], moments: np.ndarray) -> pd.DataFrame:
-        cells = pair_correlations(moments) if n_slices == 1 else moments
-        return pd.DataFrame([(*key, cells.ravel())], columns=[*keys, "cells"])
-
-    def multiply(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        x, y, weight = np.stack(rows["x"]), np.stack(rows["y"]), rows["weight"].to_numpy(float)
-        return tile_row(key, pair_moments(x, y, weight, centres[key[0] :][:TILE], centres[key[1] :][:TILE]))
+    def multiply(left: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band = {}
+        for batch in filter(len, batches):
+            values, weight = as_matrix(batch["values"]), batch["weight"].to_numpy().astype(float)
+            for right in range(left, width, TILE):
+                x, y = values[:, :TILE], values[:, right - left :][:, :TILE]
+                moments = pair_moments(x, y, weight, centres[left:][:TILE], centres[right:][:TILE]).ravel()
+                band[right] = merge_moments([band[right], moments]).ravel() if right in band else moments
+        for right, moments in band.items():
+            corner = [pa.array([side], pa.int32()) for side in (left, right)]
+            cells = pa.ListArray.from_arrays([0, len(moments)], moments)
+            yield pa.record_batch([*corner, batch["slice"][:1], cells], [*keys, "cells"])
 
     def add_up(key: tuple[int, int, int], slices: pd.DataFrame) -> pd.DataFrame:
-        return tile_row(key, merge_moments(list(slices["cells"])))
+        moments = merge_moments(list(slices["cells"]))
+        cells = pair_correlations(moments) if n_slices == 1 else moments
+        return pd.DataFrame([(*key, cells.ravel())], columns=[*keys, "cells"])
 
-    tiles = (
-        vectors.select("*", F.inline(constant_array(corners, "struct<left: int, right: int>")))
-        .select(
-            "left",
-            "right",
-            F.pmod(F.xxhash64(*GROUP_MONTH), F.lit(n_slices)).alias("slice"),
-            "weight",
-            F.slice("values", F.col("left") + 1, TILE).alias("x"),
-            F.slice("values", F.col("right") + 1, TILE).alias("y"),
-        )
-        .groupBy(keys)
-        .applyInPandas(multiply, schema)
-    )
+    sliced = vectors.coalesce(n_slices).withColumn("slice", F.spark_partition_id().cast("long"))
+    bands = [
+        sliced.select("slice", "weight", F.slice("values", left + 1, width).alias("values"))
+        .mapInArrow(partial(multiply, left), schema)
+        for left in range(0, width, TILE)
+    ]
+    tiles = reduce(DataFrame.union, bands)
     while n_slices > 1:
         n_slices = math.ceil(n_slices / FAN_IN)
         tiles = tiles.withColumn("slice", F.floor(F.col("slice") / FAN_IN)).groupBy(keys).applyInPandas(add_up, schema)

@@ -81,3 +81,16 @@ def test_pearson_sums_are_taken_per_batch(x, vectors, targets, capsys):
     assert "posexplode" not in plan_of(correlated, capsys)
     found = {(row.response, row.position): row.pearson for row in correlated.collect()}
     assert found == pytest.approx(plain_correlations(x, targets, "pearson"), abs=1e-12)
+
+
+def test_the_correlation_matrix_is_summed_before_anything_is_shuffled(x, vectors, monkeypatch, capsys):
+    for name, value in {"TILE": 4, "MATRIX_CELLS": 5, "FAN_IN": 2}.items():
+        monkeypatch.setattr(correlations, name, value)
+    tiles = correlations.correlation_tiles(vectors.withColumn("weight", F.lit(1)), WIDTH)
+    plan = plan_of(tiles, capsys)
+    assert "Generate" not in plan and plan.rindex("Exchange") < plan.index("MapInArrow")
+    wanted, corners = pd.DataFrame(x).corr().to_numpy(), []
+    for left, right, cells in tiles.collect():
+        corners.append((left, right))
+        np.testing.assert_allclose(np.array(cells, float), wanted[left:][:4, right:][:, :4].ravel(), atol=1e-12)
+    assert sorted(corners) == [(0, 0), (0, 4), (0, 8), (4, 4), (4, 8), (8, 8)]
