@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
 
@@ -28,6 +29,26 @@ def is_observed(lists: pa.Array) -> np.ndarray:
     return lists.flatten().is_valid().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def count_observed(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Per `position` of the array `values`, the sum of each whole weight over the rows where it is not null."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = None
+        for batch in filter(len, batches):
+            own = np.array([batch[name].to_numpy() for name in weights], float) @ is_observed(batch["values"])
+            totals = own if totals is None else totals + own
+        if totals is not None:
+            positions = np.arange(totals.shape[1], dtype=np.int32)
+            yield pa.record_batch([positions, *totals.astype(np.int64)], ["position", *weights])
+
+    return (
+        rows.select(*weights, "values")
+        .mapInArrow(add_up, ", ".join(["position int", *[f"{name} long" for name in weights]]))
+        .groupBy("position")
+        .agg(*[F.sum(name).alias(name) for name in weights])
+    )
+
+
 def cut_into_blocks(positions: Sequence[int], n_rows: int) -> list[np.ndarray]:
     """The positions in blocks whose columns one task can hold."""
     size = max(1, min(BLOCK_PREDICTORS, BLOCK_CELLS // max(n_rows, 1)))

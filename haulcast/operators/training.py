@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.matrices import count_observed
 from haulcast.functions.statistics import constant_array
 from haulcast.operators.features import GROUP_MONTH, Feature
 from haulcast.operators.indicators import label_next_month
@@ -193,13 +194,7 @@ def decide_predictors(panel: Panel, labelled: DataFrame, responses: Sequence[str
     weights = labelled.groupBy(GROUP_MONTH).agg(
         *[F.count_if(F.col("response") == response).alias(response) for response in responses]
     )
-    observations = (
-        weights.join(panel.vectors.hint("merge"), GROUP_MONTH)
-        .select(*responses, F.posexplode("values").alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("position")
-        .agg(*[F.sum(response).alias(response) for response in responses])
-    )
+    observations = count_observed(weights.join(panel.vectors.hint("merge"), GROUP_MONTH), responses)
     by_content = F.when(F.col("n_observed") == 0, "never_observed").otherwise("kept")
     return (
         predictor_catalog(labelled.sparkSession, panel.features)
@@ -338,14 +333,12 @@ def column_coverage_filter(spark: SparkSession, data_dir: str, settings: Setting
         ],
         "response string, position int, predictor string",
     )
+    sizes = [(response, data.n_rows(response, data.holdout_start(response))) for response in data.months]
+    weights = {name: F.when(F.col("response") == name, F.col("weight")).otherwise(0) for name in RESPONSES}
     return (
-        data.examples.where(F.col("split") == "train")
-        .select("response", "weight", F.posexplode("values").alias("position", "value"))
-        .groupBy("response", "position")
-        .agg(
-            F.sum("weight").alias("train_rows"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)).alias("n_observed"),
-        )
+        count_observed(data.examples.where(F.col("split") == "train").withColumns(weights), RESPONSES)
+        .unpivot("position", list(RESPONSES), "response", "n_observed")
+        .join(F.broadcast(small_table(spark, sizes, "response string, train_rows bigint")), "response")
         .join(F.broadcast(usable), ["response", "position"])
         .select("response", "predictor", "train_rows", "n_observed")
         .withColumn("coverage", F.col("n_observed") / F.col("train_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from haulcast.functions import statistics
-from haulcast.operators import correlations, models, training
+from haulcast.operators import correlations, models, predictors, training
 from haulcast.operators.features import Feature
 from haulcast.session import small_table
 
@@ -94,3 +94,13 @@ def test_the_correlation_matrix_is_summed_before_anything_is_shuffled(x, vectors
         corners.append((left, right))
         np.testing.assert_allclose(np.array(cells, float), wanted[left:][:4, right:][:, :4].ravel(), atol=1e-12)
     assert sorted(corners) == [(0, 0), (0, 4), (0, 8), (4, 4), (4, 8), (8, 8)]
+
+
+def test_observations_are_counted_per_batch(x, vectors, targets, capsys):
+    panel = predictors.Panel(None, vectors, FEATURES, MONTH)
+    decisions = training.decide_predictors(panel, targets, ["mttr", "df_real"])
+    assert "posexplode" not in plan_of(decisions, capsys)
+    found = {(row.response, row.position): row.n_observed for row in decisions.collect()}
+    for response, rows in targets.toPandas().groupby("response"):
+        wanted = (~np.isnan(x[rows.group_id.astype(int)])).sum(axis=0)
+        assert [found[response, at] for at in range(WIDTH)] == list(wanted)
