@@ -104,3 +104,12 @@ def test_observations_are_counted_per_batch(x, vectors, targets, capsys):
     for response, rows in targets.toPandas().groupby("response"):
         wanted = (~np.isnan(x[rows.group_id.astype(int)])).sum(axis=0)
         assert [found[response, at] for at in range(WIDTH)] == list(wanted)
+
+
+def test_the_predictors_of_users_are_stored_in_files_of_their_own(x, vectors, tmp_path):
+    features = [*FEATURES[:4], FEATURES[4]._replace(row_transform="sum"), *FEATURES[5:]]
+    predictors._long_predictors(predictors.Panel(None, vectors, features, MONTH)).write.parquet(f"{tmp_path}/base")
+    files = [pd.read_parquet(path) for path in tmp_path.glob("base/*.parquet")]
+    assert all(file.predictor.eq("x4_lag_0").nunique() <= 1 for file in files)
+    stored = pd.concat(files).astype({"group_id": int}).pivot(index="group_id", columns="predictor", values="value")
+    np.testing.assert_array_equal(stored.to_numpy(), x)
