@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -57,6 +58,9 @@ LATER_WORDS = ("FUTURE", "POSTERIOR", "LEAK", "VAZAMENTO", "DATACONCLUSAO", "DAT
 LEAKING_RISKS = ("alto", "confirmado", "true", "sim", "leakage")
 LATER_AVAILABILITY = ("posterior", "futuro", "depois", "after")
 
+# A choice of predictors in more runs than this is picked one by one, which keeps the generated code small.
+MAX_RUNS = 64
+
 
 class Panel(NamedTuple):
     """The modelling table, kept in two parts that join on `group_id` and `month`.
@@ -302,7 +306,12 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 def narrow_panel(panel: Panel, catalog: DataFrame) -> Panel:
     """The panel with only those predictors that a filtered catalog still lists."""
     positions = catalog.agg(F.sort_array(F.collect_set("position"))).first()[0]
-    values = F.transform(constant_array(positions, "int"), lambda position: F.get("values", position))
+    # Predictors are dropped field by field, so most that stay lie in a few runs, which are copied whole.
+    runs = [[at for _, at in run] for _, run in groupby(enumerate(positions), lambda pair: pair[1] - pair[0])]
+    if 0 < len(runs) <= MAX_RUNS:
+        values = F.concat(*[F.slice("values", run[0] + 1, len(run)) for run in runs])
+    else:
+        values = F.transform(constant_array(positions, "int"), lambda position: F.get("values", position))
     return panel._replace(
         vectors=panel.vectors.withColumn("values", values),
         features=[panel.features[position] for position in positions],

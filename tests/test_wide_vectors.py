@@ -113,3 +113,14 @@ def test_the_predictors_of_users_are_stored_in_files_of_their_own(x, vectors, tm
     assert all(file.predictor.eq("x4_lag_0").nunique() <= 1 for file in files)
     stored = pd.concat(files).astype({"group_id": int}).pivot(index="group_id", columns="predictor", values="value")
     np.testing.assert_array_equal(stored.to_numpy(), x)
+
+
+@pytest.mark.parametrize("max_runs", [64, 1])
+def test_a_panel_is_narrowed_by_runs_of_predictors(spark, x, vectors, monkeypatch, capsys, max_runs):
+    monkeypatch.setattr(predictors, "MAX_RUNS", max_runs, raising=False)
+    chosen = [0, 1, 2, 5, 7, 8]
+    catalog = predictors.predictor_catalog(spark, FEATURES).where(F.col("position").isin(chosen))
+    narrowed = predictors.narrow_panel(predictors.Panel(None, vectors, FEATURES, MONTH), catalog).vectors
+    assert ("lambdafunction" in plan_of(narrowed, capsys)) == (max_runs == 1)
+    for group_id, _, values in narrowed.collect():
+        np.testing.assert_array_equal(np.array(values, float), x[int(group_id), chosen])
