@@ -360,8 +360,8 @@ def _measure_samples(examples: RDD) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return measures.reduceByKeyLocally(lambda one, other: (one[0] + other[0], np.maximum(one[1], other[1])))
 
 
-def _search_level(slices: RDD, pending: Sequence[Level], is_spread: bool) -> Splits:
-    """One pass: the best split of every open node. Histograms are complete as they are if no window `is_spread`."""
+def _search_level(slices: RDD, pending: Sequence[Level], n_keys: int) -> Splits:
+    """One pass: the best split of every open node. Histograms are added under about `n_keys` keys, or 0 if whole."""
 
     def summarize(own: Iterator[Slice]) -> Iterator[tuple]:
         # A reused worker otherwise searches all its imported modules for garbage after each of these short tasks.
@@ -375,8 +375,8 @@ def _search_level(slices: RDD, pending: Sequence[Level], is_spread: bool) -> Spl
         return found and [best_splits(found)]
 
     histograms = slices.mapPartitions(summarize)
-    if is_spread:
-        histograms = histograms.reduceByKey(add_histograms, slices.getNumPartitions())
+    if n_keys:
+        histograms = histograms.reduceByKey(add_histograms, min(n_keys, slices.getNumPartitions()))
     return best_splits(histograms.mapPartitions(search).collect())
 
 
@@ -692,7 +692,9 @@ def grow_ensembles(
     grafts = pd.DataFrame({"file": [], "root": []}, dtype=int)
     try:
         while needs:
-            pending.append(growth.decide(_search_level(slices, pending, max(sizes) > 1)))
+            keys = set(zip(growers["window"].to_numpy()[growth.open], np.arange(len(growth.open)) // NODES_PER_KEY))
+            n_keys = len(keys) * math.ceil(max(map(len, edges.values())) / PREDICTORS_PER_KEY) * (max(sizes) > 1)
+            pending.append(growth.decide(_search_level(slices, pending, n_keys)))
             n_pending = sum(len(level.bins) for level in pending)
             if len(growth.open) and len(pending) < MAX_PENDING_LEVELS and n_pending < MAX_PENDING_NODES:
                 continue
@@ -701,6 +703,8 @@ def grow_ensembles(
             moved = slices.map(partial(Slice.descend, levels=pending))
             carried = slices.flatMap(partial(_carry_over, pending, is_growing))
             n_tasks = max(int(growers["cells"][is_growing].sum()) // TASK_CELLS + 1, max(sizes))
+            # A task adds up its slices one after another, so tasks beyond the cores only add to the cost of a pass.
+            n_tasks = min(n_tasks, slices.context.defaultParallelism)
             earlier, slices, pending = slices, _stored(carried.coalesce(n_tasks)), []
 
             # The examples of the growers that have just ended are about to leave the slices.

@@ -180,3 +180,19 @@ def test_deep_trees_are_finished_by_tasks_and_never_held_whole(data, fitted, mon
         assert whole.is_whole(7) and len(whole.value) == len(wanted.value)
         assert whole.predict(x) == pytest.approx(wanted.predict(x), abs=1e-9)
         assert model.learner.importances(7) == pytest.approx(wanted.importances(7))
+
+
+def test_a_pass_has_no_more_tasks_than_cores_however_many_slices(spark, data, monkeypatch):
+    [wanted] = fit_models(data, [TRIALS[4]]).values()
+    cores, tasks, search = spark.sparkContext.defaultParallelism, [], trees._search_level
+    monkeypatch.setattr(trees, "SLICE_EXAMPLES", max(1, 360 // (2 * cores)))
+    monkeypatch.setattr(trees, "MAX_PENDING_LEVELS", 1)
+
+    def count_tasks(slices, *arguments):
+        tasks.append(slices.getNumPartitions())
+        return search(slices, *arguments)
+
+    monkeypatch.setattr(trees, "_search_level", count_tasks)
+    [model] = fit_models(data, [TRIALS[4]]).values()
+    assert tasks[0] > cores >= tasks[-1]
+    assert np.array_equal(model.learner.value, wanted.learner.value)
