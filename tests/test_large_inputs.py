@@ -175,3 +175,11 @@ def test_adaptive_execution_splits_a_hot_group_in_the_joins_of_assets(spark, opt
     assert len(joined.collect()) == 50_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_large_map_stages_only_columns_that_can_become_features(spark, sql, fleet_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(hierarchy, "MAX_BROADCAST_BYTES", 0)
+    found = features.mapped_feature_run(spark, fleet_dir, str(tmp_path))
+    assert_same(found, sql(fleet_dir, equivalent_sql.MAPPED_FEATURES), ["group_id", "month", "feature"], 1e-9)
+    staged = spark.read.parquet(f"{tmp_path}/located/backlog_orders").columns
+    assert "imaindi37" in staged and not {"aufnr", "loaded_at"} & set(staged)
