@@ -1,13 +1,17 @@
 """Replay every past monthly cycle from only the rows that had arrived by then.
 
 An ordinary backtest sees history as it is known today, with late rows and restatements in place, and so flatters
-the models. Here each cycle is a fleet of its own: its assets, groups and responses carry the cycle in their names.
-The ordinary steps then rebuild all cycles side by side, from one scan of the tables and with shared passes for all
-fits. Only aggregates are copied for each cycle, never operational rows.
+the models. Here each cycle is a fleet of its own: its groups and responses carry the cycle in their names. The ordinary
+steps then rebuild all cycles side by side, from one scan of the tables and with shared passes for all fits.
+
+Only aggregates and indicator rows are copied for each cycle, never operational rows. They are first laid out by
+group, so the task that makes the copies also sums them up, and only what a cycle knows of a group-month is shuffled.
 """
 
+import math
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +21,35 @@ from haulcast.functions.statistics import constant_array
 from haulcast.operators.backtests import rolling_origin_backtest
 from haulcast.operators.features import GROUP_MONTH, summarize_tally, tally_drivers
 from haulcast.operators.hierarchy import group_indicators
-from haulcast.operators.indicators import data_rows, label_next_month, type_measures
+from haulcast.operators.indicators import data_rows, label_next_month, newest_versions, type_measures
 from haulcast.operators.models import ELASTIC_NET, END, Forecast, fit_models, predict
 from haulcast.operators.predictors import Panel, add_lags
-from haulcast.operators.training import EXAMPLE_KEYS, TrainingWindow, Trial, split_panel
+from haulcast.operators.training import TrainingWindow, Trial, split_panel
 from haulcast.session import ensure_checkpoint_dir, run_concurrently, small_table
 from haulcast.settings import RESPONSES, SOURCES, Settings
 
 # A predictor counts as revised if it has moved by more than this.
 REVISION = 1e-6
 
+# A task copies so many rows for the cycles at most, which it can sort without spilling.
+COPIES_PER_TASK = 2_000_000
+
+# What tells an asset's histories apart. `home`, its group today, is named so that Spark sees they lie in one task.
+HISTORY_KEYS = ["home", "cycle"]
+
+
+class Replay(NamedTuple):
+    """The `cycles` with their compact panels as one, whose rows name their `cycle`.
+
+    The panel's vectors include the cycle `END`, which knows all rows. That cycle's indicator rows are `indicators`,
+    and those of them that its panel has are `today`.
+    """
+
+    cycles: list[date]
+    panel: Panel
+    today: DataFrame
+    indicators: DataFrame
+
 
 def _in_cycle(name: str, cycle: Column) -> Column:
     return F.concat(cycle.cast("string"), F.lit("/"), name)
@@ -47,27 +70,64 @@ def _as_known(rows: DataFrame, cycles: list[date], names: list[str]) -> DataFram
     return copies.withColumns({name: _in_cycle(name, F.col("cycle")) for name in names})
 
 
-def rebuild_panels(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[list[date], Panel, DataFrame]:
-    """The cycles, their compact panels as one, and their indicator rows. The cycle `END` knows all rows."""
+def _lay_out(rows: DataFrame, n_copies: int, *keys: str) -> DataFrame:
+    """The rows in even ranges of their keys, so many that each range can make its share of the copies."""
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_copies / COPIES_PER_TASK))
+    return rows.repartitionByRange(n_tasks, *keys)
+
+
+def _known_indicators(versions: DataFrame, groups: DataFrame, n_copies: int) -> DataFrame:
+    """Per cycle, the newest of the `versions` loaded by then for each asset and month, with the asset's group then.
+
+    An asset travels as one row with its versions and groups, of which the calendar bounds the number.
+    """
+    memberships = groups.groupBy("asset_id").agg(
+        F.max_by("group_id", "cycle").alias("home"),
+        F.collect_list(F.when(F.col("cycle") != END, F.struct("cycle", "group_id"))).alias("memberships"),
+    )
+    assets = (
+        versions.groupBy("asset_id")
+        .agg(F.collect_list(F.struct(*versions.drop("asset_id").columns)).alias("versions"))
+        .join(memberships.hint("merge"), "asset_id")
+        .checkpoint()
+    )
+    copies = (
+        _lay_out(assets, n_copies, "home", "asset_id")
+        .select("home", "asset_id", "versions", F.inline("memberships"))
+        .select(*HISTORY_KEYS, "asset_id", "group_id", F.inline("versions"))
+        .where(F.col("cycle") >= F.col("load_month"))
+    )
+    return newest_versions(copies, ["group_id"], HISTORY_KEYS).drop("row_id", "universe", "n_versions")
+
+
+def rebuild_panels(spark: SparkSession, data_dir: str, settings: Settings) -> Replay:
+    """The compact panel of every cycle, and today's."""
     tables = {
         name: spark.read.parquet(f"{data_dir}/{name}.parquet").withColumn("load_month", F.trunc("loaded_at", "month"))
         for name in ("fleet_indicators", *SOURCES)
     }
     sheet_rows = tables.pop("fleet_indicators")
-    cycles = sheet_rows.agg(F.sort_array(F.collect_set("load_month"))).first()[0]
+    cycles, n_rows = sheet_rows.agg(F.sort_array(F.collect_set("load_month")), F.count("*")).first()
 
-    tally = tally_drivers(tables, ["load_month"]).checkpoint()
+    versions = newest_versions(type_measures(data_rows(sheet_rows), RESPONSES), keys=["load_month"]).drop("n_versions")
+    tally = tally_drivers(tables, ["load_month"])
+    versions, tally = run_concurrently(spark, [versions.checkpoint, tally.checkpoint])
+    tally = _lay_out(tally, tally.count() * (len(cycles) + 1), "group_id", "asset_id").checkpoint()
     groups, drivers = summarize_tally(_as_known(tally, cycles, ["asset_id", "group_id"]))
-    cleaned = _as_known(type_measures(data_rows(sheet_rows), RESPONSES), cycles, ["asset_id"])
+    groups = groups.select(_cycle_of("asset_id").alias("cycle"), _plain("asset_id").alias("asset_id"), "group_id")
     lagged = add_lags(drivers, settings.max_lag)
-    indicators = group_indicators(cleaned, groups).select("asset_id", "month", "group_id", *RESPONSES)
-    vectors, indicators = run_concurrently(spark, [lagged.vectors.checkpoint, indicators.checkpoint])
+    vectors, groups = run_concurrently(spark, [lagged.vectors.checkpoint, groups.checkpoint])
 
     first_month = F.add_months(F.min("month"), settings.max_lag).alias("first_month")
-    starts = vectors.groupBy(_cycle_of("group_id").alias("cycle")).agg(first_month)
-    aligned = (F.col("cycle") == _cycle_of("asset_id")) & (F.col("month") >= F.col("first_month"))
-    rows = indicators.join(F.broadcast(starts), aligned, "left_semi")
-    return cycles, Panel(rows, vectors, lagged.features, None), indicators
+    starts = vectors.groupBy(_cycle_of("group_id").alias("of_cycle")).agg(first_month)
+    indicators = group_indicators(versions, groups.where(F.col("cycle") == END)).withColumn("cycle", F.lit(END))
+    known, indicators, starts = run_concurrently(
+        spark,
+        [partial(_known_indicators, versions, groups, n_rows * len(cycles)), indicators.checkpoint, starts.checkpoint],
+    )
+    aligned = (F.col("cycle") == F.col("of_cycle")) & (F.col("month") >= F.col("first_month"))
+    rows, today = (own.join(F.broadcast(starts), aligned, "left_semi") for own in (known, indicators))
+    return Replay(cycles, Panel(rows, vectors, lagged.features, None), today, indicators)
 
 
 def _count_revisions(then: str, now: str) -> Column:
@@ -90,13 +150,13 @@ def as_known_replay(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/as_known_replay-{uuid4()}"
-    cycles, panel, indicators = rebuild_panels(spark, data_dir, settings)
-    cycle, is_today = _cycle_of("asset_id"), _cycle_of("asset_id") == END
+    cycles, panel, today, indicators = rebuild_panels(spark, data_dir, settings)
+    cycle = F.col("cycle")
 
-    labelled = label_next_month(panel.rows.where(~is_today)).withColumn("response", _in_cycle("response", cycle))
+    labelled = label_next_month(panel.rows, keys=HISTORY_KEYS).withColumn("response", _in_cycle("response", cycle))
     cutoffs = {f"{month}/{response}": month for month in cycles for response in RESPONSES}
     positions = dict.fromkeys(cutoffs, list(range(len(panel.features))))
-    data = split_panel(panel, labelled.checkpoint(), positions, settings)
+    data = split_panel(panel, labelled, positions, settings)
     windows = [TrainingWindow(name, cutoffs[name]) for name in data.months if data.n_rows(name, cutoffs[name])]
     fitted, hindsight = run_concurrently(
         spark,
@@ -108,35 +168,50 @@ def as_known_replay(
     sizes = [(trial.window.response, data.n_rows(*trial.window)) for trial in fitted]
     sizes = F.broadcast(small_table(spark, sizes, "response string, train_rows bigint"))
 
+    # Rows stay narrow and hold all responses until the last join, so no vector is shuffled once per forecast.
     unobserved = F.array_repeat(F.lit(None).cast("double"), len(panel.features))
-    rows = (
-        panel.rows.where(is_today | (F.add_months("month", 1) == cycle))
-        .join(panel.vectors.hint("merge"), GROUP_MONTH, "left")
+    by_response = F.map_from_arrays(F.lit(list(RESPONSES)), F.array(*RESPONSES))
+    next_month, asset_month = F.add_months("month", 1), ["asset_id", "month"]
+    due = (
+        panel.rows.where(next_month == cycle)
+        .select("cycle", "asset_id", *GROUP_MONTH, by_response.alias("baselines"))
+        .checkpoint()
+    )
+    inputs = (
+        due.select(GROUP_MONTH)
+        .distinct()
+        .join(panel.vectors.where(next_month == _cycle_of("group_id")).hint("merge"), GROUP_MONTH, "left")
         .withColumn("values", F.coalesce("values", unobserved))
         .checkpoint()
     )
-    due = (
-        rows.where(~is_today)
-        .unpivot(["asset_id", *GROUP_MONTH, "values"], list(RESPONSES), "response", "baseline")
-        .withColumn("response", _in_cycle("response", cycle))
+    wanted = inputs.withColumn("response", F.explode(F.lit(list(RESPONSES))))
+    wanted = wanted.withColumn("response", _in_cycle("response", _cycle_of("group_id")))
+    predictions = (
+        predict(wanted, panel.features, [*map(Forecast, fitted.values())])
         .join(sizes, "response")
+        .groupBy(GROUP_MONTH)
+        .agg(F.collect_list(F.struct(_plain("response").alias("response"), "train_rows", "predicted")).alias("models"))
     )
-    predictions = predict(due.dropDuplicates(EXAMPLE_KEYS), panel.features, [*map(Forecast, fitted.values())])
-    today = rows.where(is_today).select(_plain("asset_id").alias("asset_id"), "month", F.col("values").alias("now"))
-    actuals = (
-        indicators.where(is_today)
-        .withColumns({"asset_id": _plain("asset_id"), "forecast_month": F.col("month")})
-        .unpivot(["asset_id", "forecast_month"], list(RESPONSES), "response", "actual")
+    actuals = indicators.select("asset_id", F.add_months("month", -1).alias("month"), by_response.alias("actuals"))
+    vectors_now = panel.vectors.where(_cycle_of("group_id") == END).toDF("group_now", "month", "now")
+    # An asset-month that today's panel lacks keeps its own group, where a null would send all of them to one task.
+    compared = (
+        due.join(actuals.hint("merge"), asset_month, "left")
+        .join(today.select(*asset_month, F.col("group_id").alias("group_now")).hint("merge"), asset_month, "left")
+        .withColumns({"is_present": F.col("group_now").isNotNull(), "group_now": F.coalesce("group_now", "group_id")})
+        .join(vectors_now.hint("merge"), ["group_now", "month"], "left")
+        .withColumn("now", F.coalesce("now", unobserved))
     )
     columns = ["response", "forecast_month", "asset_id", "group_id", "train_rows", "predicted", "baseline"]
     forecasts = (
-        due.join(predictions.hint("merge"), EXAMPLE_KEYS)
-        .withColumns({"forecast_month": cycle} | {name: _plain(name) for name in ("response", "asset_id", "group_id")})
-        .join(today.hint("merge"), ["asset_id", "month"], "left")
-        .join(actuals.hint("merge"), ["response", "asset_id", "forecast_month"], "left")
+        compared.join(inputs.join(predictions.hint("merge"), GROUP_MONTH).hint("merge"), GROUP_MONTH)
+        .withColumn("n_revised", F.when(F.col("is_present"), _count_revisions("values", "now")))
+        .select("*", F.inline("models"))
+        .withColumns({"forecast_month": cycle, "group_id": _plain("group_id")})
+        .withColumns({name: F.col(f"{name}s")[F.col("response")] for name in ("baseline", "actual")})
         .select(
             *columns,
-            F.when(F.col("now").isNotNull(), _count_revisions("values", "now")).alias("n_revised"),
+            "n_revised",
             "actual",
             *[F.get("values", position).alias(feature.predictor) for position, feature in enumerate(panel.features)],
         )

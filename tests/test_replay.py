@@ -3,10 +3,11 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from haulcast.operators import equivalent_sql
-from haulcast.plans.replay import as_known_replay
-from haulcast.settings import RESPONSES, SOURCES
+from haulcast.plans.replay import as_known_replay, rebuild_panels
+from haulcast.settings import RESPONSES, SOURCES, Settings
 from tests.brute_force import ElasticNet, assert_same
 from tests.fleet import build_fleet, write_tables
 
@@ -64,3 +65,22 @@ def test_each_cycle_equals_a_run_on_the_rows_known_by_then(spark, sql, tables, t
 
 def test_empty_tables_have_no_cycle(spark, tmp_path):
     assert as_known_replay(spark, write_tables(tmp_path, {})).isEmpty()
+
+
+def test_copies_are_not_shuffled_and_follow_an_asset_into_its_new_group(spark, sql, tables, tmp_path, capsys):
+    row = next(row for row in tables["ams_counter"] if row["tplnr"].count("-") >= 4)
+    segments = row["tplnr"].split("-")
+    moved = row | {"tplnr": "-".join([*segments[:3], "NEW", segments[4]]), "loaded_at": datetime(2026, 4, 5)}
+    tables = tables | {"ams_counter": tables["ams_counter"] + [moved] * 2000}
+    rows = rebuild_panels(spark, write_tables(tmp_path / "all", tables), Settings())[1].rows
+    rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+    found = rows.withColumn("group_id", F.substring_index("group_id", "/", -1)).toArrow().to_pandas()
+    for cycle, is_moved in ((date(2026, 3, 1), False), (date(2026, 4, 1), True)):
+        end = pd.Timestamp(cycle) + pd.DateOffset(months=1)
+        known = {name: [row for row in tables[name] if row["loaded_at"] < end] for name in RAW_TABLES}
+        panel = sql(write_tables(tmp_path / str(cycle), known), equivalent_sql.DRIVER_PANEL).to_pandas()
+        columns = ["asset_id", "month", "group_id", *RESPONSES]
+        assert ("NEW" in set(panel.group_id)) == is_moved
+        assert_same(found[found.cycle == cycle][columns], panel[columns], columns[:2])
