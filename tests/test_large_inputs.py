@@ -1,5 +1,6 @@
 """The methods that take over beyond a size limit give the same results, and spread hot keys over tasks."""
 
+from datetime import date, datetime
 from functools import reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ from haulcast.operators import (
     predictors,
     training,
 )
-from haulcast.plans import publishing
+from haulcast.plans import publishing, refresh
 from haulcast.settings import SOURCES, Settings
 from tests.brute_force import assert_same
 
@@ -183,3 +184,30 @@ def test_a_large_map_stages_only_columns_that_can_become_features(spark, sql, fl
     assert_same(found, sql(fleet_dir, equivalent_sql.MAPPED_FEATURES), ["group_id", "month", "feature"], 1e-9)
     staged = spark.read.parquet(f"{tmp_path}/located/backlog_orders").columns
     assert "imaindi37" in staged and not {"aufnr", "loaded_at"} & set(staged)
+
+
+@pytest.mark.parametrize("max_values", [1_000, 20])
+def test_stored_counts_are_dealt_out_by_their_number(spark, tmp_path, monkeypatch, max_values):
+    n_tasks, seen = spark.sparkContext.defaultParallelism + 3, []
+
+    def summarize(totals, *args, **options):
+        hot_parts = totals.select("group_id", F.spark_partition_id()).distinct().where(F.col("group_id") == "hot")
+        seen.append((totals.rdd.getNumPartitions(), hot_parts.count() > 1))
+        return statistics.summarize_value_counts(totals, *args, **options)
+
+    monkeypatch.setattr(refresh, "summarize_value_counts", summarize)
+    monkeypatch.setattr(refresh, "COUNTS_PER_TASK", 30, raising=False)
+    for module in (refresh, statistics):
+        monkeypatch.setattr(module, "MAX_VALUES_PER_TASK", max_values, raising=False)
+    cells = [("hot", load, float(value * load)) for load in (2, 3) for value in range(15)]
+    cells += [(f"G{number}", 3, None if number % 2 else 1.0) for number in range(30 * (n_tasks - 1))]
+    rows = [("source", group, date(2025, 1, 1), datetime(2025, load, 2), value) for group, load, value in cells]
+    schema = "source string, group_id string, month date, loaded_at timestamp_ntz, value double"
+    store = refresh.fold_in_loads(spark.createDataFrame(rows, schema), str(tmp_path))
+
+    assert seen == [(n_tasks, max_values < 30)]
+    by_group = pd.DataFrame(cells, columns=["group_id", "load", "value"]).groupby("group_id")
+    wanted = by_group.value.agg(list(statistics.STATISTICS)).add_prefix("value_")
+    wanted = wanted.assign(first_load=by_group.load.min(), last_load=by_group.load.max()).reset_index()
+    store = store.withColumns({name: F.month(name) for name in ("first_load", "last_load")})
+    assert_same(store.select(*wanted.columns), wanted, ["group_id"], 1e-12)
