@@ -1,13 +1,18 @@
 """The screened run against a plain greedy selection, and the user features that enter it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from haulcast.operators import equivalent_sql
 from haulcast.operators.predictors import user_feature_base
+from haulcast.plans import screened_run
 from haulcast.plans.screened_run import Screening, screened_forecast_run
+from haulcast.settings import Settings
 from tests.brute_force import ElasticNet, folds, mae, pearson, widen
+from tests.test_trees import training_data
 
 
 def inflation_factors(x):
@@ -57,6 +62,29 @@ def test_each_window_selects_and_fits_on_its_own_rows(spark, data_dir, expected,
         assert found["df_real", "final"].verdict != "INVALIDO"
 
 
+@pytest.mark.parametrize("n_varying", [40, 0])
+def test_examples_get_only_the_predictors_that_a_window_takes(spark, monkeypatch, n_varying):
+    random = np.random.default_rng(5)
+    x = np.ones((12 * 13, 40))
+    x[:, :n_varying] = random.normal(size=(len(x), n_varying))
+    labels = x[:, 7] + x[:, 30] + random.normal(size=len(x))
+    x[random.random(x.shape) < 0.02] = np.nan
+    data = training_data(spark, x, labels)
+    names = [feature.predictor for feature in data.features]
+    rows = data.rows.join(data.examples.select("group_id", "month", "values"), ["group_id", "month"]).toPandas()
+    rows[names] = np.array(rows["values"].tolist(), float)
+
+    widths, fit = [], screened_run.fit_models
+    monkeypatch.setattr(screened_run, "MATRIX_CELLS", 40 * 25)
+    monkeypatch.setattr(screened_run, "fit_models", lambda *given: widths.append(len(given[0].features)) or fit(*given))
+    bare = replace(data, examples=data.examples.drop("values"))
+    vectors = data.examples.select("group_id", "month", "values")
+    fits = screened_run.fit_screened(bare, vectors, Settings(), Screening(n_predictors=3))
+    for stage, model in fits:
+        assert model.predictors == select(rows[rows.label_month < stage.window.cutoff], names, 3)
+    assert set(widths) == {len({name for _, model in fits for name in model.predictors})}
+
+
 def test_user_features_are_named_lagged_and_screened(spark, sql, fleet_dir):
     found = user_feature_base(spark, fleet_dir).toArrow().to_pandas()
     assert set(found[["feature", "semantic_status", "eligible"]].itertuples(index=False)) == {

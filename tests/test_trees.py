@@ -196,3 +196,24 @@ def test_a_pass_has_no_more_tasks_than_cores_however_many_slices(spark, data, mo
     [model] = fit_models(data, [TRIALS[4]]).values()
     assert tasks[0] > cores >= tasks[-1]
     assert np.array_equal(model.learner.value, wanted.learner.value)
+
+
+def test_a_window_whose_bins_fit_one_slice_shuffles_no_histograms(data, fitted, monkeypatch):
+    keys, search = [], trees._search_level
+    monkeypatch.setattr(trees, "SLICE_CELLS", 7 * 50)
+    monkeypatch.setattr(trees, "_search_level", lambda *arguments: keys.append(arguments[-1]) or search(*arguments))
+    for trial, model in fit_models(data, [TRIALS[0], TRIALS[4], TRIALS[6]]).items():
+        for column, wanted in zip(model.learner, fitted[trial].learner):
+            assert np.array_equal(column, wanted)
+    assert set(keys) == {0}
+
+
+def test_the_deep_trees_of_a_window_of_one_slice_share_their_files(data, fitted, monkeypatch):
+    for name, value in {"MAX_HELD_LEAVES": 0, "STUB_DEPTH": 2, "SLICE_CELLS": 7 * 50}.items():
+        monkeypatch.setattr(trees, name, value)
+    x = np.random.default_rng(0).uniform(0, 40, (2000, 7))
+    for trial, model in fit_models(data, [TRIALS[5], TRIALS[7]]).items():
+        wanted = fitted[trial].learner
+        assert len(model.learner.paths) == 1
+        assert len(model.self_contained().learner.value) == len(wanted.value)
+        assert model.learner.predict(x) == pytest.approx(wanted.predict(x), abs=1e-9)
