@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,3 +218,47 @@ def test_the_deep_trees_of_a_window_of_one_slice_share_their_files(data, fitted,
         assert len(model.learner.paths) == 1
         assert len(model.self_contained().learner.value) == len(wanted.value)
         assert model.learner.predict(x) == pytest.approx(wanted.predict(x), abs=1e-9)
+
+
+def test_boosting_within_one_slice_takes_no_pass_per_level_and_gives_the_same_trees(data, fitted, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_PENDING_LEVELS", 4)
+    monkeypatch.setattr(trees, "_search_level", None)
+    for trial, model in fit_models(data, [TRIALS[2], TRIALS[6]]).items():
+        for column, wanted in zip(model.learner, fitted[trial].learner):
+            assert np.array_equal(column, wanted)
+
+
+def test_forests_grow_alike_beside_trees_that_are_boosted_in_place(data, fitted, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_PENDING_LEVELS", 4)
+    found = fit_models(data, TRIALS)
+    for trial in TRIALS:
+        for column, wanted in zip(found[trial].learner, fitted[trial].learner):
+            assert np.array_equal(column, wanted)
+
+
+def test_the_larger_child_of_a_node_is_not_counted_again(monkeypatch):
+    random, n_rows = np.random.default_rng(1), 3000
+    bins = random.integers(0, 64, (n_rows, 101)).astype(np.uint8)
+    labels = np.rint(1000 * (bins[:, 0] // 8 + bins[:, 100] // 8 + random.normal(size=n_rows)))
+    own = trees.Slice(0, bins, np.arange(n_rows), *np.zeros((2, n_rows), int), np.ones(n_rows), labels)
+    grower = pd.DataFrame([{"sample": 0, "n_trees": 2, "max_depth": 3, "rate": 0.3, "stub_weight": 0}])
+    counted, count = [], trees.count_bins
+    monkeypatch.setattr(trees, "count_bins", lambda *given: counted.append(len(given[1])) or count(*given))
+    found = trees._finish_growth(own, trees.Growth(grower))
+    assert 2 * n_rows < sum(counted) <= 4 * n_rows
+    monkeypatch.setattr(trees, "KEPT_BINS", 0)
+    assert found.equals(trees._finish_growth(own, trees.Growth(grower)))
+
+
+def test_the_search_of_a_small_node_ends_at_its_best_possible_split(monkeypatch):
+    random, nodes = np.random.default_rng(2), np.arange(60).repeat(np.arange(60) % 10 + 2)
+    bins = random.integers(0, 64, (len(nodes), 1000)).astype(np.uint8)
+    sums = random.integers(1, 4, len(nodes)) * (1 + 1j * random.integers(0, 10**6, len(nodes)))
+    listed = histograms.gather_histograms(nodes, bins, np.arange(len(nodes)), sums)
+    cells, rate = [], histograms._rate_cuts
+    monkeypatch.setattr(histograms, "_rate_cuts", lambda *given: cells.append(given[1].size) or rate(*given))
+    [found] = histograms.find_splits(listed, 0)
+    assert sum(cells) < 0.6 * bins.size
+    monkeypatch.setattr(histograms, "_SEARCH_STOPS", ())
+    for column, wanted in zip(found, *histograms.find_splits(listed, 0)):
+        assert np.array_equal(column, wanted)
