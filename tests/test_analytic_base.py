@@ -37,3 +37,7 @@ def assert_only_hot_groups_are_cut(build, **options):
 def test_a_users_median_is_cut_into_ranges_only_for_hot_groups(build):
     median = features.Formula("middle", "backlog_orders", ["imaindi37"], "2 * imaindi37", "median")
     assert_only_hot_groups_are_cut(build, plan=[], formulas=[median])
+
+
+def test_the_fields_of_a_saved_plan_are_cut_into_ranges_only_for_hot_groups(build):
+    assert_only_hot_groups_are_cut(build, plan=[features.FieldPlan("backlog_orders", "imaindi37", "numeric")])
