@@ -262,3 +262,14 @@ def test_the_search_of_a_small_node_ends_at_its_best_possible_split(monkeypatch)
     monkeypatch.setattr(histograms, "_SEARCH_STOPS", ())
     for column, wanted in zip(found, *histograms.find_splits(listed, 0)):
         assert np.array_equal(column, wanted)
+
+
+def test_a_large_forest_on_early_months_draws_nothing_more_from_later_ones(data, fitted, monkeypatch):
+    early, late = Trial(WINDOWS[0], CANDIDATES[0]), Trial(WINDOWS[1], CANDIDATES[1])
+    drawn, draw = [], trees.draw_samples
+    monkeypatch.setattr(trees, "draw_samples", lambda *given: drawn.append(draw(*given)) or drawn[-1])
+    for trial, model in fit_models(data, [early, late]).items():
+        for column, wanted in zip(model.learner, fitted[trial].learner):
+            assert np.array_equal(column, wanted)
+    sizes = drawn[0].select(F.add_months("month", 1) < early.window.cutoff, F.size("samples")).distinct()
+    assert set(map(tuple, sizes.collect())) == {(True, 4), (False, 3)}
